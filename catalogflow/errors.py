@@ -39,3 +39,7 @@ class ValidationError(CatalogError):
             if not check.success
         )
         super().__init__(f"quality checks failed: {failures}")
+
+
+class TrainingError(CatalogError):
+    """The rows at hand cannot train the model that was asked for."""

@@ -10,6 +10,7 @@ _A_DIGIT_AND_AT_MOST_ONE_POINT = r"\A(?=[^0-9]*+[0-9])[^.]*+\.?[^.]*+\z"
 _AMOUNT = r"(?<![0-9.,])((?:[0-9]{1,3}(?:,[0-9]{3})++|[0-9]++)(?:\.[0-9]++)?|\.[0-9]++)"
 _UNITS = {"millilitres": "ml", "grams": "g", "ounces": r"(?:fl\.? *)?oz"}
 _PACK = r"\A *([0-9]{1,4}) *[xX]"
+_MILLILITRES_PER_OUNCE = 29.5735
 
 
 def has_size_value(size: Column) -> Column:
@@ -44,6 +45,12 @@ def quantities(size: Column) -> dict[str, Column]:
     return {"pack_count": F.when(size.rlike(_quantity("|".join(_UNITS.values()))), pack), **amounts}
 
 
+def rough_amount(size: Column) -> Column:
+    """The content of the whole pack in millilitres or grams, taken as alike, for comparing sizes."""
+    read = quantities(size)
+    return read["pack_count"] * F.coalesce(read["millilitres"], read["grams"], read["ounces"] * _MILLILITRES_PER_OUNCE)
+
+
 def _quantity(unit: str) -> str:
     return rf"(?i){_AMOUNT} *+(?:{unit})(?![a-z])"
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.functions.dates import landed_late
-from catalogflow.operators.calendar import snapshot_names
+from catalogflow.operators.calendar import latest_snapshot_name, snapshot_names
 from catalogflow.operators.cleaning import clean
 from catalogflow.operators.ordering import dense_keys
 from catalogflow.operators.star import PRODUCT_ATTRIBUTES, lookup_dimension, review_facts
@@ -132,6 +132,6 @@ def reload_late_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def _backlog_then_latest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The clean snapshots as a table meets them: the backlog in one catch-up, then the latest day."""
     snapshots = read_table(spark, data_dir, SNAPSHOTS)
-    latest = snapshots.agg(F.max("snapshot")).first()[0]
+    latest = latest_snapshot_name(snapshots)
     cleaned = clean(snapshots)
     return cleaned.where(F.col("snapshot") < latest), cleaned.where(F.col("snapshot") == latest)

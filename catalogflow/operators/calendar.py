@@ -13,6 +13,11 @@ from catalogflow.errors import SchemaError
 MOST_SNAPSHOTS = 100_000
 
 
+def latest_snapshot_name(rows: DataFrame) -> str | None:
+    """The greatest snapshot name. Used as a literal in a filter, it lets the scan skip all others."""
+    return rows.agg(F.max("snapshot")).first()[0]
+
+
 def snapshot_names(rows: DataFrame) -> list[str]:
     """The distinct values of the column ``snapshot`` in code-point order."""
     names = rows.select("snapshot").distinct().orderBy("snapshot").take(MOST_SNAPSHOTS + 1)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from catalogflow.storage.scratch import pin
 
 _SLICE = "_slice"
+_EVERYTHING = "_all"
 
 
 def running_totals(
@@ -23,6 +24,8 @@ def running_totals(
 
     ``order_by`` must tell the rows of a group apart, and the amounts must not be null.
     """
+    if not by:
+        return running_totals(rows.withColumn(_EVERYTHING, F.lit(0)), amounts, order_by, [_EVERYTHING]).drop(_EVERYTHING)
     # Slice bounds come from a sample, so they are pinned before two plans rely on them.
     sliced = pin(rows.repartitionByRange(*by, *order_by).withColumn(_SLICE, F.spark_partition_id()))
     piece = Window.partitionBy(_SLICE, *by)

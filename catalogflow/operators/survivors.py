@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogflow.schemas import DERIVED_FROM
+from catalogflow.schemas import DERIVED_FROM, quoted
 
 _DECIDE_FIRST = ("name", "currentPrice")
 
@@ -28,16 +28,12 @@ def one_row_per_product(
     last = max(order.index(source) for name in wanted for source in DERIVED_FROM.get(name, (name,)))
     compared = [*order[: last + 1], *(name for name in wanted if name in DERIVED_FROM)]
     least = clean.groupBy(*keys).agg(
-        F.min(F.struct(*(_quoted(name) for name in compared))).alias("least"),
+        F.min(F.struct(*map(quoted, compared))).alias("least"),
         F.count("*").alias("source_rows"),
     )
-    return least.select(*keys, *(f"least.{_quoted(name)}" for name in wanted), "source_rows")
+    return least.select(*keys, *(f"least.{quoted(name)}" for name in wanted), "source_rows")
 
 
 def identified_products(clean: DataFrame, *columns: str) -> DataFrame:
     """``id`` and the given columns of every product that has an id."""
     return one_row_per_product(clean.where(F.col("id").isNotNull()), columns).drop("source_rows")
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogflow.errors import ConfigurationError, NoDatasetError, NoSourceError
+from catalogflow.errors import NoDatasetError, NoSourceError
 from catalogflow.session import side_by_side
 from catalogflow.sources.landing import (
     IGNORED,
@@ -33,8 +33,7 @@ def extract(spark: SparkSession, landing: str, raw: str, remote: str | None = No
     Broken files are skipped. Returns the report, which is also stored in the raw folder: one row
     per file with its status, encoding, and row and column counts.
     """
-    if remote and files.overlap(spark, raw, remote):
-        raise ConfigurationError(f"the remote folder {remote} overlaps the raw folder {raw}")
+    files.require_apart(spark, landing, raw, remote)
     delivered = Landing.open(spark, landing)
     report_path = files.join(raw, "_manifest", "last_report")
     report = overwrite(delivered.profile(), report_path)
@@ -72,6 +71,7 @@ def rescue(spark: SparkSession, landing: str, accepted: str, quarantine: str) ->
     Returns, for each source with a header, how many records were accepted, how many of those were
     short and padded with nulls, and how many were rejected as too long or cut off.
     """
+    files.require_apart(spark, landing, accepted, quarantine)
     delivered = Landing.open(spark, landing)
     records = delivered.records().withColumn("padded", F.size("cells") < F.size("header"))
     broken = F.col("fault").isNotNull()

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from catalogflow.errors import ConfigurationError
+from catalogflow.errors import ConfigurationError, NoDatasetError
 from catalogflow.operators.cleaning import clean
 from catalogflow.schemas import CLEAN_COLUMNS
 from catalogflow.sources.tables import SNAPSHOTS, read_table
 from catalogflow.storage.datasets import Dataset, dataset_path, latest_dataset, latest_in_table, overwrite, publish
 from catalogflow.storage.scratch import work_folder
 
+log = logging.getLogger(__name__)
+
 
 def load(spark: SparkSession, processed: str, target: str | None) -> Dataset:
     """Copy all of the finished processed dataset with the greatest name to ``target``.
@@ -24,7 +28,12 @@ def load(spark: SparkSession, processed: str, target: str | None) -> Dataset:
 
 def load_latest_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the latest snapshot cleaned but unchecked, publish it, and return the published rows."""
+    snapshots, columns = read_table(spark, data_dir, SNAPSHOTS), ("snapshot", *CLEAN_COLUMNS)
+    try:
+        latest = latest_in_table(snapshots, "snapshot")
+    except NoDatasetError as error:
+        log.error("Nothing was published: %s", error)
+        return clean(snapshots).select(*columns)
     processed = work_folder(spark, "processed")
-    latest = latest_in_table(read_table(spark, data_dir, SNAPSHOTS), "snapshot")
-    overwrite(clean(latest.rows).select("snapshot", *CLEAN_COLUMNS), dataset_path(processed, latest.name))
+    overwrite(clean(latest.rows).select(*columns), dataset_path(processed, latest.name))
     return load(spark, processed, work_folder(spark, "published")).rows

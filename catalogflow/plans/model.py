@@ -38,6 +38,7 @@ class Star(NamedTuple):
 
 def model(spark: SparkSession, processed: str, folder: str) -> Star:
     """Replace the star schema in ``folder`` by that of the processed dataset with the greatest name."""
+    files.require_apart(spark, processed, folder)
     latest = latest_dataset(spark, processed)
     star = store_star(latest.rows, folder)
     log.info("Modelled %s in %s", latest.name, folder)

@@ -13,7 +13,6 @@ from catalogflow.operators.cleaning import clean
 from catalogflow.operators.expectations import require
 from catalogflow.schemas import CLEAN_COLUMNS
 from catalogflow.sources.tables import FULL_EXPORT, SNAPSHOTS, UNTYPED_EXPORT, read_clean, table_path
-from catalogflow.storage import files
 from catalogflow.storage.datasets import (
     Dataset,
     dataset_path,
@@ -22,6 +21,7 @@ from catalogflow.storage.datasets import (
     overwrite,
     publish,
     read_or_empty,
+    read_parquet,
 )
 from catalogflow.storage.raw_zone import RawZone
 from catalogflow.storage.scratch import work_folder
@@ -39,6 +39,7 @@ def transform(
     ``raw`` is a folder of datasets or, with ``name_column``, one table in which that column names
     each row's dataset. A failed check raises ``ValidationError`` and leaves the output as it was.
     """
+    files.require_apart(spark, raw, processed, remote)
     latest = latest_raw(spark, raw, name_column)
     log.info("Transforming %s, which has the schema\n%s", latest.name, latest.rows.schema.treeString())
     name, cleaned = PROCESSED_PREFIX + latest.name, clean(latest.rows)
@@ -55,7 +56,7 @@ def transform(
 def latest_raw(spark: SparkSession, raw: str, name_column: str | None = None) -> Dataset:
     """The raw dataset with the greatest name, whoever filled the raw folder."""
     if name_column:
-        return latest_in_table(spark.read.parquet(files.literal(raw)), name_column)
+        return latest_in_table(read_parquet(spark, raw), name_column)
     zone = RawZone(spark, raw)
     return zone.latest() if zone.has_manifest() else latest_dataset(spark, raw)
 

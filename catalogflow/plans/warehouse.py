@@ -29,9 +29,10 @@ def build_warehouse(spark: SparkSession, lake: Lake) -> Star:
     Below ``all_sources`` in the lake's root it leaves ``refused`` (the check results of each
     refused source), ``processed`` and ``model``. Returns the published tables.
     """
+    if not lake.target:
+        raise ConfigurationError("no target location to publish to")
     folder = files.join(lake.root, "all_sources")
-    if not lake.target or files.overlap(spark, folder, lake.target):
-        raise ConfigurationError(f"the star schema needs a target location outside {folder}")
+    files.require_apart(spark, lake.landing, lake.raw, folder, lake.target)
     extract(spark, lake.landing, lake.raw)
     cleaned = clean(RawZone(spark, lake.raw).read())
     refused = _refused_sources(cleaned, files.join(folder, "refused"))

@@ -8,6 +8,7 @@ from pyspark.sql.types import BooleanType, DoubleType, FloatType, IntegralType,
 
 from catalogflow.functions.dates import landed_late, seconds_between
 from catalogflow.functions.text import digest, shortened
+from catalogflow.schemas import quoted
 from catalogflow.sources.tables import FULL_EXPORT, SNAPSHOTS, read_table
 
 
@@ -84,7 +85,7 @@ def describe_schema(rows: DataFrame) -> DataFrame:
 
 def _cell(position: int, field: StructField) -> Column:
     """A cell of any type in a shape common to all, in which different values stay different."""
-    value, data_type = F.col(f"`{field.name}`"), field.dataType
+    value, data_type = F.col(quoted(field.name)), field.dataType
     is_whole = isinstance(data_type, (IntegralType, BooleanType))
     as_text = not is_whole and not isinstance(data_type, (FloatType, DoubleType))
     slots = {

@@ -79,3 +79,8 @@ CLEAN_COLUMNS = (
 def raw_name(column: str) -> str:
     """The name that a cleaned column has in a shop export."""
     return next((old for old, new in RENAMED.items() if new == column), column)
+
+
+def quoted(column: str) -> str:
+    """A column name that Spark takes literally, even with a dot in it, as a supplier's own may have."""
+    return "`" + column.replace("`", "``") + "`"

@@ -1,4 +1,4 @@
-"""The Spark session for the command line, and two helpers for jobs with several actions."""
+"""The Spark session for the command line, and helpers for running work in it."""
 
 from __future__ import annotations
 
@@ -32,6 +32,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to use for work that far outweighs its input, which Spark would pack into few."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run a few independent Spark actions at once, so that one's small stages leave no cores idle.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from catalogflow.operators.cleaning import clean
 from catalogflow.operators.survivors import identified_products
 from catalogflow.storage import files
+from catalogflow.storage.datasets import read_parquet
 
 FULL_EXPORT = "catalog_raw"
 SNAPSHOTS = "catalog_snapshots"
@@ -21,7 +22,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table's rows as they were delivered."""
-    return spark.read.parquet(files.literal(table_path(data_dir, table)))
+    return read_parquet(spark, table_path(data_dir, table))
 
 
 def read_clean(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from catalogflow.errors import ConfigurationError, NoDatasetError
+from catalogflow.errors import NoDatasetError
+from catalogflow.schemas import quoted
 from catalogflow.storage import files
 
 log = logging.getLogger(__name__)
 
 MARKER = "_SUCCESS"
 DATASET = "dataset"
+HIDDEN_PREFIXES = ("_", ".")
 
 _PREFIX = f"{DATASET}="
 
@@ -46,11 +48,18 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a Parquet file or folder, with the schema stored in it."""
+    if not files.exists(spark, path):
+        raise NoDatasetError(f"there is no dataset at {path}")
+    return spark.read.parquet(files.literal(path))
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows stored at a path, or none if nothing has been written there."""
     if not files.exists(spark, path):
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(files.literal(path))
+    return spark.read.schema(schema).parquet(files.literal(path)).select(*map(quoted, schema.names))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -93,12 +102,12 @@ def overwrite_datasets(rows: DataFrame, zone: str, names: Sequence[str]) -> None
 
 
 def list_datasets(spark: SparkSession, zone: str) -> dict[str, str]:
-    """The paths of a zone's entries by dataset name, finished or not. Hidden names are left out."""
-    named = (
-        (unquote(entry.removeprefix(_PREFIX)) if entry.startswith(_PREFIX) else entry, entry)
+    """The paths of a zone's entries by dataset name, finished or not. Hidden entries are left out."""
+    return {
+        unquote(entry.removeprefix(_PREFIX)) if entry.startswith(_PREFIX) else entry: files.join(zone, entry)
         for entry in files.entries(spark, zone)
-    )
-    return {name: files.join(zone, entry) for name, entry in named if not name.startswith(("_", "."))}
+        if not entry.startswith(HIDDEN_PREFIXES)
+    }
 
 
 def latest_dataset(spark: SparkSession, zone: str) -> Dataset:
@@ -107,7 +116,7 @@ def latest_dataset(spark: SparkSession, zone: str) -> Dataset:
         if is_complete(spark, path):
             if not files.is_file(spark, path) and not files.entries(spark, path, "*.parquet"):
                 raise NoDatasetError(f"the dataset {path} has no Parquet file")
-            return Dataset(name, spark.read.parquet(files.literal(path)))
+            return Dataset(name, read_parquet(spark, path))
         log.warning("Passing over %s, which has no completion marker", path)
     raise NoDatasetError(f"no finished dataset in {zone}")
 
@@ -125,10 +134,8 @@ def latest_in_table(table: DataFrame, column: str) -> Dataset:
 
 def publish(dataset: Dataset, zone: str, remote: str) -> Dataset:
     """Copy a whole dataset of ``zone`` to a remote zone, replacing its earlier copy, marker last."""
-    spark = dataset.rows.sparkSession
     target = dataset_path(remote, dataset.name)
-    if files.overlap(spark, zone, target):
-        raise ConfigurationError(f"publishing to {remote} would change the source {zone}")
+    files.require_apart(dataset.rows.sparkSession, zone, target)
     published = overwrite(dataset.rows, target)
     log.info("Published %s to %s", dataset.name, target)
     return Dataset(dataset.name, published)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from catalogflow.errors import ConfigurationError
+
 
 def join(folder: str, *names: str) -> str:
     """A path or URI below ``folder``."""
@@ -55,10 +58,12 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
         system.deleteOnExit(location)
 
 
-def overlap(spark: SparkSession, first: str, second: str) -> bool:
-    """Whether two paths are the same or one lies inside the other."""
-    outer, inner = sorted((qualified(spark, path).rstrip("/") + "/" for path in (first, second)), key=len)
-    return inner.startswith(outer)
+def require_apart(spark: SparkSession, *paths: str | None) -> None:
+    """Refuse locations of which one is, or lies inside, another: writing to it would destroy that other."""
+    folders = [qualified(spark, path).rstrip("/") + "/" for path in paths if path]
+    for outer, inner in itertools.permutations(folders, 2):
+        if inner.startswith(outer):
+            raise ConfigurationError(f"the locations {outer} and {inner} overlap, but must lie apart")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -57,7 +57,7 @@ class CleanCatalog(StreamJob):
         return {name: rows.writeStream.format("parquet").option("path", self.path(name)) for name, rows in outputs.items()}
 
     def read(self) -> DataFrame:
-        schema = clean(no_rows(self.spark, self.feed_schema)).schema
+        schema = clean(no_rows(self.spark, self.feed_schema)).select("snapshot", *CLEAN_COLUMNS).schema
         return read_or_empty(self.spark, self.path("processed"), schema)
 
 
@@ -102,8 +102,7 @@ def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and check the snapshot rows as a stream, quarantine the bad ones, and return the others."""
-    processed = CleanCatalog(spark, work_folder(spark, "stream")).run(table_path(data_dir, SNAPSHOTS))
-    return processed.select("snapshot", *CLEAN_COLUMNS)
+    return CleanCatalog(spark, work_folder(spark, "stream")).run(table_path(data_dir, SNAPSHOTS))
 
 
 def stream_dedup_captures(spark: SparkSession, data_dir: str) -> DataFrame:

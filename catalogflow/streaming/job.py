@@ -40,6 +40,7 @@ class StreamJob(ABC):
 
     def start(self, feed: str, every: str | None = None, files_per_batch: int | None = None) -> list[StreamingQuery]:
         """Follow the location ``feed`` at an interval such as ``"5 minutes"``, or until it is drained."""
+        files.require_apart(self.spark, feed, self.folder)
         limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # By default Spark would pass over a file that is a week older than the newest it has seen.
