@@ -6,7 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def hashed(items: Column) -> Column:
+    """The items as 64-bit hashes, which are far cheaper to shuffle and compare than text."""
+    return F.transform(items, lambda item: F.xxhash64(item))
+
+
 def shared_count(first: Column, second: Column) -> Column:
+    """The size of the intersection."""
     return F.size(F.array_intersect(first, second))
 
 

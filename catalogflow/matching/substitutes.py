@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalogflow.functions.measures import is_real_price
-from catalogflow.functions.sets import jaccard, least_hashes
+from catalogflow.functions.sets import hashed, jaccard, least_hashes
 from catalogflow.functions.sizes import rough_amount
 from catalogflow.functions.text import folded, ingredient_list, words
 from catalogflow.operators.calendar import latest_snapshot_name
 from catalogflow.operators.cleaning import clean
+from catalogflow.operators.joins import every_tile, own_tile, spread_join
 from catalogflow.operators.survivors import one_row_per_product
 from catalogflow.session import task_count
 from catalogflow.sources.tables import SNAPSHOTS, read_table
@@ -30,11 +31,13 @@ WEIGHTS = {
     "size_similarity": 0.1,
 }
 
-TREES = 12
+INGREDIENT_TREES = 8
+DESCRIPTION_TREES = 4
 SMALL_BRANCH = 96
-HASH_LEVELS = 8
+# How many least hashes the products of a branch share, level by level.
+HASH_LEVELS = (0, 1, 2, 4, 8)
 # How many price bands a branch is split into for each factor of e, once the hashes are used up.
-PRICE_LEVELS = (2, 16, 128, 1024)
+PRICE_LEVELS = (16, 1024)
 
 _TRAITS = ("shelf", "ingredients", "words", "amount", "price")
 
@@ -64,83 +67,98 @@ def product_profiles(cleaned: DataFrame) -> DataFrame:
         "snapshot",
         "name",
         folded(F.col("category")).alias("shelf"),
-        _hashed(ingredient_list(F.coalesce("ingredients", F.lit("")))).alias("ingredients"),
-        _hashed(words(F.concat_ws(" ", "name", "details"))).alias("words"),
+        hashed(ingredient_list(F.coalesce("ingredients", F.lit("")))).alias("ingredients"),
+        hashed(words(F.concat_ws(" ", "name", "details"))).alias("words"),
         rough_amount(F.col("size")).alias("amount"),
         F.when(is_real_price(price), price).alias("price"),
     )
 
 
 def best_substitutes(departed: DataFrame, listed: DataFrame) -> DataFrame:
-    """The best-scoring listed profiles for each departed one; the lower id wins a tie."""
+    """The best-scoring listed profiles for each departed one; the lower id wins a tie.
+
+    Profiles travel to their branches and pairs are scored where they meet, so of all the pairs
+    only each task's best are shuffled.
+    """
     # Of listed products that are alike in every trait, only the lowest ids can ever be suggested.
     place_among_copies = F.row_number().over(Window.partitionBy(*_TRAITS).orderBy("id"))
     listed = pin(listed.withColumn("place", place_among_copies).where(F.col("place") <= SUGGESTIONS).drop("place"))
-    compared = (
-        _candidates(departed, listed)
-        .join(departed.select(F.col("id").alias("product_id"), F.struct("*").alias("gone")), "product_id")
-        .join(listed.select(F.col("id").alias("substitute_id"), F.struct("*").alias("offer")), "substitute_id")
-    )
     likeness = {
         "ingredient_similarity": jaccard(F.col("gone.ingredients"), F.col("offer.ingredients")),
         "description_similarity": jaccard(F.col("gone.words"), F.col("offer.words")),
         "price_similarity": _ratio(F.col("gone.price"), F.col("offer.price")),
         "size_similarity": _ratio(F.col("gone.amount"), F.col("offer.amount")),
     }
-    best_first = Window.partitionBy("product_id").orderBy(F.desc("score"), "substitute_id")
+    # A pair that meets in several trees takes one position.
+    position = F.dense_rank().over(Window.partitionBy("product_id").orderBy(F.desc("score"), "substitute_id"))
     return (
-        compared.select(
-            "product_id",
+        _sharing_a_branch(departed, listed)
+        .select(
+            F.col("gone.id").alias("product_id"),
             F.col("gone.name").alias("product_name"),
             F.col("gone.snapshot").alias("last_snapshot"),
-            "substitute_id",
+            F.col("offer.id").alias("substitute_id"),
             F.col("offer.name").alias("substitute_name"),
             *(F.zeroifnull(value).alias(name) for name, value in likeness.items()),
         )
         .withColumn("score", sum(F.col(name) * weight for name, weight in WEIGHTS.items()))
-        .withColumn("position", F.row_number().over(best_first))
+        .withColumn("position", position)
         .where(F.col("position") <= SUGGESTIONS)
+        .distinct()
     )
 
 
-def _candidates(departed: DataFrame, listed: DataFrame) -> DataFrame:
-    """Pairs of ``product_id`` and ``substitute_id`` that share a branch.
+def _sharing_a_branch(departed: DataFrame, listed: DataFrame) -> DataFrame:
+    """Pairs of profiles, ``gone`` and ``offer``. A branch that very many have left is cut into tiles."""
+    members = pin(_branches(listed).drop("tree"))
+    chosen = pin(_chosen_branches(departed, members))
+    demand, seekers = pin(chosen.groupBy("branch").agg(F.count("*").alias("seekers"))), F.col("seekers")
+    gone = chosen.join(demand, "branch").join(departed, "id").withColumn("tile", own_tile(F.col("id"), seekers))
+    offers = members.join(demand, "branch").join(listed, "id").withColumn("tile", every_tile(seekers))
+    keys = ["branch", "tile"]
+    return spread_join(
+        gone.select(*keys, F.struct(*departed.columns).alias("gone")),
+        offers.select(*keys, F.struct(*listed.columns).alias("offer")),
+        keys,
+    )
+
 
-    In each tree a departed product takes its first branch that is small. Should all of those hold
-    too few products to suggest, it also takes the smallest branch that holds enough.
+def _chosen_branches(departed: DataFrame, members: DataFrame) -> DataFrame:
+    """Each departed ``id`` with every ``branch`` to search for it.
+
+    In each tree that is its first branch with few ``members``. Should all of those hold too few
+    products to suggest, it is also the smallest branch that holds enough.
     """
-    members = _branches(listed).select("branch", F.col("id").alias("substitute_id"))
-    sizes = members.groupBy("branch").agg(F.count("*").alias("size"))
-    size = F.col("size")
+    sizes, size = members.groupBy("branch").agg(F.count("*").alias("size")), F.col("size")
     by_tree = (
         _branches(departed)
-        .join(sizes, "branch")
-        .groupBy(F.col("id").alias("product_id"), "tree")
+        .join(sizes.hint("merge"), "branch")
+        .groupBy("id", "tree")
         .agg(
             F.max(F.when(size <= SMALL_BRANCH, F.struct(size, "branch"))).alias("small"),
             F.min(F.when(size >= SUGGESTIONS, F.struct(size, "branch"))).alias("enough"),
         )
     )
     taken = F.array_union(F.collect_set("small.branch"), F.array(F.min("enough")["branch"]))
-    chosen = by_tree.groupBy("product_id").agg(taken.alias("taken")).withColumn("branch", F.explode("taken"))
-    pairs = chosen.join(members, "branch").select("product_id", "substitute_id")
-    return pairs.repartition(task_count(pairs.sparkSession), "product_id").distinct()
+    return by_tree.groupBy("id").agg(taken.alias("taken")).select("id", F.explode("taken").alias("branch")).dropna()
 
 
 def _branches(profiles: DataFrame) -> DataFrame:
     """Each ``id`` with every ``branch`` on its way down each ``tree``, starting at its category."""
     tree = F.col("tree")
-    by_ingredients = (tree % 3 != 0) & (F.size("ingredients") > 0)
-    hashes = least_hashes(F.when(by_ingredients, F.col("ingredients")).otherwise(F.col("words")), tree, HASH_LEVELS)
-    bands = F.array(*(F.floor(F.log("price") * bands) for bands in PRICE_LEVELS))
-    ways = profiles.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(TREES))))
-    ways = ways.select("id", tree, "shelf", F.concat(hashes, bands).alias("way"))
-    steps = ways.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("way"))))
-    return steps.select("id", tree, F.xxhash64(tree, "shelf", "depth", F.slice("way", 1, F.col("depth"))).alias("branch"))
-
-
-def _hashed(items: Column) -> Column:
-    return F.transform(items, lambda item: F.xxhash64(item))
+    by_ingredients = (tree > DESCRIPTION_TREES) & (F.size("ingredients") > 0)
+    items = F.when(by_ingredients, F.col("ingredients")).otherwise(F.col("words"))
+    sketched = (
+        profiles.repartition(task_count(profiles.sparkSession), "id")
+        .withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(DESCRIPTION_TREES + INGREDIENT_TREES))))
+        .withColumn("hashes", least_hashes(items, tree, max(HASH_LEVELS)))
+    )
+    levels = [
+        *([F.slice("hashes", 1, count)] for count in HASH_LEVELS),
+        *(["hashes", F.floor(F.log("price") * bands)] for bands in PRICE_LEVELS),
+    ]
+    branches = [F.xxhash64(tree, F.lit(depth), "shelf", *shared) for depth, shared in enumerate(levels)]
+    return sketched.select("id", tree, F.explode(F.array(*branches)).alias("branch"))
 
 
 def _ratio(first: Column, second: Column) -> Column:

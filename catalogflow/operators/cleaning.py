@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +44,7 @@ def use_clean_names(export: DataFrame) -> DataFrame:
 
 
 def drop_unused(export: DataFrame) -> DataFrame:
+    """Drop the columns that no later stage reads, if the export has them."""
     return export.drop(*DROPPED)
 
 
@@ -65,28 +66,30 @@ def is_present(name: str) -> Column:
     return filled & ~F.isnan(name) if name in NUMBERS else filled
 
 
+@cache
 def has_required_values() -> Column:
     """Whether a conformed row has every required value. Unlike ``dropna``, this reaches the scan."""
     return reduce(and_, map(is_present, REQUIRED))
 
 
 def drop_incomplete(conformed: DataFrame) -> DataFrame:
+    """Drop the rows that lack brand, category, price or rating. Blank text counts as a value."""
     return conformed.where(has_required_values())
 
 
-def normalize_names(export: DataFrame) -> DataFrame:
-    """Take the outer spaces off brand, category and name, and lower-case the first two."""
-    shelves = {name: normalized(F.col(name)) for name in ("brand", "category")}
-    return export.withColumns({**shelves, "name": F.trim("name")})
-
-
 def enrich(conformed: DataFrame) -> DataFrame:
     """Normalise the names and add size, discount and review density. No row is dropped."""
-    return normalize_names(conformed).withColumns(
-        {
-            "size_value": size_value(F.col("size")),
-            "size_unit": size_unit(F.col("size")),
-            "discount_percentage": discount_percentage(F.col("currentPrice"), F.col("originalPrice")),
-            "review_density": review_density(F.col("number_of_reviews"), F.col("liked")),
-        }
-    )
+    return conformed.withColumns(_enriched_columns())
+
+
+@cache
+def _enriched_columns() -> dict[str, Column]:
+    return {
+        "brand": normalized(F.col("brand")),
+        "category": normalized(F.col("category")),
+        "name": F.trim("name"),
+        "size_value": size_value(F.col("size")),
+        "size_unit": size_unit(F.col("size")),
+        "discount_percentage": discount_percentage(F.col("currentPrice"), F.col("originalPrice")),
+        "review_density": review_density(F.col("number_of_reviews"), F.col("liked")),
+    }

@@ -31,6 +31,9 @@ def every_tile(rows: Column) -> Column:
 
 
 def spread_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """An inner join on a fixed, generous number of tasks, however small its input looks."""
+    """An inner join on a fixed, generous number of tasks, however small its input looks.
+
+    Neither side is ever broadcast: Spark's estimate of a size ignores the rows that ``explode`` adds.
+    """
     tasks = task_count(left.sparkSession)
-    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys)
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)

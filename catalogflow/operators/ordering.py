@@ -25,19 +25,28 @@ def running_totals(
     ``order_by`` must tell the rows of a group apart, and the amounts must not be null.
     """
     if not by:
-        return running_totals(rows.withColumn(_EVERYTHING, F.lit(0)), amounts, order_by, [_EVERYTHING]).drop(_EVERYTHING)
+        one_group = rows.withColumn(_EVERYTHING, F.lit(0))
+        return running_totals(one_group, amounts, order_by, [_EVERYTHING]).drop(_EVERYTHING)
+
     # Slice bounds come from a sample, so they are pinned before two plans rely on them.
     sliced = pin(rows.repartitionByRange(*by, *order_by).withColumn(_SLICE, F.spark_partition_id()))
     piece = Window.partitionBy(_SLICE, *by)
     so_far = piece.orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {}
-    for name in amounts:
-        totals[f"running_{name}"] = F.sum(name).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0))
-        totals[f"total_{name}"] = F.coalesce(f"_whole_{name}", F.sum(name).over(piece))
-    # Only a slice's first and last group can reach beyond it: at most two rows per slice.
-    carried = F.broadcast(_totals_across_slices(sliced, amounts, by))
-    joined = sliced.join(carried, F.struct(_SLICE, *by) == F.col("_piece"), "left")
-    return joined.select(*rows.columns, *(total.alias(name) for name, total in totals.items()))
+    running = {name: F.sum(name).over(so_far) for name in amounts}
+    whole = {name: F.sum(name).over(piece) for name in amounts}
+
+    # Each slice has files of its own, so with a single file there is nothing to carry over.
+    if len(sliced.inputFiles()) > 1:
+        # Only a slice's first and last group can reach beyond it: at most two rows per slice.
+        carried = F.broadcast(_totals_across_slices(sliced, amounts, by))
+        sliced = sliced.join(carried, F.struct(_SLICE, *by) == F.col("_piece"), "left")
+        running = {name: total + F.zeroifnull(f"_before_{name}") for name, total in running.items()}
+        whole = {name: F.coalesce(f"_whole_{name}", total) for name, total in whole.items()}
+    return sliced.select(
+        *rows.columns,
+        *(total.alias(f"running_{name}") for name, total in running.items()),
+        *(total.alias(f"total_{name}") for name, total in whole.items()),
+    )
 
 
 def _totals_across_slices(sliced: DataFrame, amounts: Sequence[str], by: Sequence[str]) -> DataFrame:

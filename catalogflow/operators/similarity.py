@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogflow.functions.sets import jaccard, least_hashes, shared_count
+from catalogflow.functions.sets import hashed, jaccard, least_hashes, shared_count
 from catalogflow.operators.joins import every_tile, own_tile, spread_join
 from catalogflow.session import task_count
 from catalogflow.storage.scratch import pin
@@ -17,55 +17,66 @@ SKETCH_SIZE = 5
 # The chance of missing a pair in the worst case: a very small set, right at the threshold.
 WORST_MISS_RATE = 0.01
 
+# Keeps a pair that lies exactly on the threshold from being lost to floating-point error.
+_ROUNDING = 1e-9
+
 
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs of ``id`` whose sorted ``items`` have a Jaccard similarity of ``threshold`` or more.
 
     Returns ``id_a`` below ``id_b`` with exact ``shared_count`` and ``similarity``. Equal sets are
     always found, others with at least 99% certainty. Each set needs ``SKETCH_SIZE`` items or more.
-    Copies of a set are searched for once, and become pairs of ids only in the output.
+    Copies of a set are searched for once, under their least id, and become pairs only in the output.
     """
-    copies = pin(sets.select("id", "items", F.unhex(F.sha2(F.to_json("items"), 256)).alias("set")))
-    distinct = pin(copies.groupBy("set", "items").agg(F.count("*").alias("copies")))
+    sets = pin(sets.select("id", hashed(F.col("items")).alias("items")))
+    distinct = pin(sets.groupBy("items").agg(F.min("id").alias("set"), F.count("*").alias("copies")))
+    copied, unique = distinct.where(F.col("copies") > 1), distinct.where(F.col("copies") == 1)
+    members = sets.join(copied, "items").unionByName(unique.withColumn("id", F.col("set")))
+
     itself = F.struct("set", "copies")
-    equal = distinct.where(F.col("copies") > 1).select(
+    equal = copied.select(
         itself.alias("a"), itself.alias("b"), F.size("items").alias("shared_count"), F.lit(1.0).alias("similarity")
     )
-    members = copies.join(distinct.select("set", "copies"), "set").select("set", "id", "copies")
     return _as_pairs_of_ids(equal.unionByName(_near_pairs(distinct, threshold)), members)
 
 
 def seeds_needed(threshold: float) -> int:
     """How many sketches it takes to keep the chance of a miss under ``WORST_MISS_RATE``."""
-    agreement = min(
-        math.comb(max(math.ceil(threshold * union - 1e-9), SKETCH_SIZE), SKETCH_SIZE) / math.comb(union, SKETCH_SIZE)
-        for union in range(SKETCH_SIZE + 1, 100)
-    )
+
+    def chance_of_equal_sketches(union: int) -> float:
+        shared = max(math.ceil(threshold * union - _ROUNDING), SKETCH_SIZE)
+        return math.comb(shared, SKETCH_SIZE) / math.comb(union, SKETCH_SIZE)
+
+    agreement = min(map(chance_of_equal_sketches, range(SKETCH_SIZE + 1, 100)))
     return math.ceil(math.log(WORST_MISS_RATE) / math.log1p(-agreement)) if agreement < 1 else 1
 
 
-def _near_pairs(distinct: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of different sets. Each is verified where it is found, so only true pairs are shuffled."""
-    seeds = F.explode(F.sequence(F.lit(1), F.lit(seeds_needed(threshold))))
+def _in_shared_buckets(distinct: DataFrame, seed_count: int) -> DataFrame:
+    """Each set once for every ``bucket`` that it shares with another, and the number of ``sets`` there."""
+    seeds = F.explode(F.sequence(F.lit(1), F.lit(seed_count)))
     bucket = F.xxhash64(least_hashes(F.col("items"), F.col("seed"), SKETCH_SIZE)).alias("bucket")
     spread = distinct.repartition(task_count(distinct.sparkSession), "set")
     placed = pin(spread.withColumn("seed", seeds).select("set", bucket))
-    shared = placed.groupBy("bucket").agg(F.count("*").alias("sets")).where(F.col("sets") > 1)
-    entries = pin(placed.join(shared, "bucket").join(distinct, "set"))
+    shared = pin(placed.groupBy("bucket").agg(F.count("*").alias("sets")).where(F.col("sets") > 1))
+    return pin(placed.join(shared, "bucket").join(distinct, "set"))
+
 
-    entry, own, every = F.struct("set", "copies", "items"), own_tile(F.col("set"), F.col("sets")), every_tile(F.col("sets"))
+def _near_pairs(distinct: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of different sets. Each is verified where it is found, so only true pairs are shuffled."""
+    entries, entry = _in_shared_buckets(distinct, seeds_needed(threshold)), F.struct("set", "copies", "items")
+    own, every = own_tile(F.col("set"), F.col("sets")), every_tile(F.col("sets"))
     met = spread_join(
         entries.select("bucket", own.alias("row"), every.alias("column"), entry.alias("a")),
         entries.select("bucket", every.alias("row"), own.alias("column"), entry.alias("b")),
         ["bucket", "row", "column"],
     )
     first, second = F.col("a.items"), F.col("b.items")
-    sizes_allow = F.least(F.size(first), F.size(second)) / F.greatest(F.size(first), F.size(second)) >= threshold
+    least_shared = (F.size(first) + F.size(second)) * (threshold / (1 + threshold)) - _ROUNDING
     return (
-        met.where((F.col("a.set") < F.col("b.set")) & sizes_allow)
+        met.where((F.col("a.set") < F.col("b.set")) & (F.least(F.size(first), F.size(second)) >= least_shared))
         .withColumn("shared_count", shared_count(first, second))
+        .where(F.col("shared_count") >= least_shared)
         .withColumn("similarity", jaccard(first, second, F.col("shared_count")))
-        .where(F.col("similarity") >= threshold)
         .select(*(F.col(side).dropFields("items").alias(side) for side in "ab"), "shared_count", "similarity")
         .distinct()
     )

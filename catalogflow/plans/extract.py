@@ -35,13 +35,7 @@ def extract(spark: SparkSession, landing: str, raw: str, remote: str | None = No
     """
     files.require_apart(spark, landing, raw, remote)
     delivered = Landing.open(spark, landing)
-    report_path = files.join(raw, "_manifest", "last_report")
-    report = overwrite(delivered.profile(), report_path)
-    statuses = _log_totals(report, report_path)
-    if statuses <= {IGNORED}:
-        raise NoSourceError(f"no CSV file in {landing}")
-    if LOADED not in statuses:
-        raise NoDatasetError(f"none of the CSV files in {landing} could be read")
+    report = store_report(delivered, files.join(raw, "_manifest", "last_report"), landing)
 
     zone, sources = RawZone(spark, raw), report.where(F.col("status") == LOADED)
     failed = zone.replace(catalog_rows(delivered.loaded().records()), sources)
@@ -55,14 +49,21 @@ def extract(spark: SparkSession, landing: str, raw: str, remote: str | None = No
     return report
 
 
-def _log_totals(report: DataFrame, report_path: str) -> set[str]:
-    """Log one line per status, and return the statuses that occur."""
+def store_report(delivered: Landing, path: str, landing: str) -> DataFrame:
+    """Store what became of each file and log the totals. Fails unless some source can be loaded."""
+    report = overwrite(delivered.profile(), path)
     totals = report.groupBy("status").agg(F.count("*"), F.sum("row_count"), F.min("file_path")).collect()
     for status, file_count, row_count, example in totals:
         level = logging.ERROR if status == SKIPPED else logging.INFO
         message = "%d files %s, such as %s, giving %d rows; each is listed in %s"
-        log.log(level, message, file_count, status, example, row_count or 0, report_path)
-    return {total.status for total in totals}
+        log.log(level, message, file_count, status, example, row_count or 0, path)
+
+    statuses = {total.status for total in totals}
+    if statuses <= {IGNORED}:
+        raise NoSourceError(f"no CSV file in {landing}")
+    if LOADED not in statuses:
+        raise NoDatasetError(f"none of the CSV files in {landing} could be read")
+    return report
 
 
 def rescue(spark: SparkSession, landing: str, accepted: str, quarantine: str) -> DataFrame:

@@ -12,13 +12,13 @@ from catalogflow.errors import ConfigurationError
 from catalogflow.operators.cleaning import clean
 from catalogflow.operators.expectations import summarize
 from catalogflow.plans.daily import Lake, scratch_lake
-from catalogflow.plans.extract import extract
+from catalogflow.plans.extract import store_report
 from catalogflow.plans.model import Star, store_star
 from catalogflow.schemas import CLEAN_COLUMNS
 from catalogflow.session import side_by_side
+from catalogflow.sources.landing import Landing, catalog_rows
 from catalogflow.storage import files
 from catalogflow.storage.datasets import overwrite
-from catalogflow.storage.raw_zone import RawZone
 
 log = logging.getLogger(__name__)
 
@@ -26,15 +26,19 @@ log = logging.getLogger(__name__)
 def build_warehouse(spark: SparkSession, lake: Lake) -> Star:
     """Land all sources, check each by itself, model the accepted ones together and publish the star.
 
-    Below ``all_sources`` in the lake's root it leaves ``refused`` (the check results of each
-    refused source), ``processed`` and ``model``. Returns the published tables.
+    Below ``all_sources`` in the lake's root it leaves ``files`` (what became of each), ``raw``,
+    ``refused`` (the check results of each refused source), ``processed`` and ``model``. All are
+    rebuilt from the whole landing folder, so sources share files rather than having one each.
+    Returns the published tables.
     """
     if not lake.target:
         raise ConfigurationError("no target location to publish to")
     folder = files.join(lake.root, "all_sources")
-    files.require_apart(spark, lake.landing, lake.raw, folder, lake.target)
-    extract(spark, lake.landing, lake.raw)
-    cleaned = clean(RawZone(spark, lake.raw).read())
+    files.require_apart(spark, lake.landing, folder, lake.target)
+
+    delivered = Landing.open(spark, lake.landing)
+    store_report(delivered, files.join(folder, "files"), lake.landing)
+    cleaned = clean(overwrite(catalog_rows(delivered.loaded().records()), files.join(folder, "raw")))
     refused = _refused_sources(cleaned, files.join(folder, "refused"))
     accepted = cleaned.join(refused, "source", "left_anti").select(*CLEAN_COLUMNS, "extra_columns", "source")
     star = store_star(overwrite(accepted, files.join(folder, "processed")), files.join(folder, "model"))

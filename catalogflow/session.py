@@ -25,10 +25,10 @@ TUNING = {
 
 
 def build_session(
-    name: str = "catalogflow", master: str | None = None, settings: Mapping[str, str] | None = None
+    name: str = "catalogflow", master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName(name).config(map={**TUNING, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map={**TUNING, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -47,6 +47,19 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     return [action.result() for action in pending]
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for a block, and put their earlier values back."""
+    earlier = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for a block of actions. Lost partitions are computed again."""

@@ -7,12 +7,14 @@ row each (see ``LANDING_FILES``). Its *sources* are the files directly in it tha
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.errors import NoSourceError
 from catalogflow.functions import csv_text
+from catalogflow.functions.evaluation import evaluated_once
 from catalogflow.schemas import LANDING_FILES, RAW_CATALOG
 from catalogflow.sources.large_files import read_in_sections
 from catalogflow.storage import files
@@ -105,17 +107,13 @@ class Landing:
         """One row per record of each source with a header.
 
         It has ``source``, ``header``, ``record_no`` (from 1), ``text``, ``cells`` and, if the
-        record is broken, a ``fault``. ``places`` locates the catalogue columns in the header.
+        record is broken, a ``fault``. ``places`` has each catalogue column's index in the header, or -1.
         With ``keep_empty``, a source without records has a row whose ``record_no`` is null.
         """
         runs = self._spread(self.runs.where(F.col("header").isNotNull()))
         cut_off = csv_text.ends_in_quote(F.try_element_at("records", F.lit(-1)))
-        runs = runs.withColumns(
-            {
-                "places": F.array(*(F.array_position("header", name) for name in RAW_CATALOG.names)),
-                "unclosed_at": F.when(cut_off, F.size("records") - 1),
-            }
-        )
+        places = F.transform(F.lit(RAW_CATALOG.names), lambda name: F.array_position("header", name).cast("int") - 1)
+        runs = runs.withColumns({"places": places, "unclosed_at": F.when(cut_off, F.size("records") - 1)})
         exploded = runs.select("*", F.posexplode_outer("records").alias("offset", "text"))
         if not keep_empty:
             exploded = exploded.where(F.col("text").isNotNull())
@@ -142,16 +140,21 @@ def catalog_rows(records: DataFrame, *carried: str) -> DataFrame:
     Absent columns are null. Any other field, and a repeat of a name, is kept as text in
     ``extra_columns``, so that sources with different headers share one schema and lose nothing.
     """
-    columns = [
-        csv_text.typed(F.get("cells", (F.col("places")[index] - 1).cast("int")), field.dataType).alias(field.name)
+    return records.select("source", "record_no", *_bound_columns(), *carried)
+
+
+@cache
+def _bound_columns() -> tuple[Column, ...]:
+    """The catalogue columns and ``extra_columns``. They are built once, not for every batch of a stream."""
+    known = [
+        csv_text.typed(F.get("cells", F.get("places", index)), field.dataType).alias(field.name)
         for index, field in enumerate(RAW_CATALOG)
     ]
-    other_places = F.array_except(F.sequence(F.lit(1), F.size("header")), F.col("places").cast("array<int>"))
+    other_places = F.array_except(F.sequence(F.lit(0), F.size("header") - 1), "places")
     extras = F.transform(
-        other_places,
-        lambda place: F.struct(F.get("header", place - 1).alias("name"), F.get("cells", place - 1).alias("value")),
+        other_places, lambda place: F.struct(F.get("header", place).alias("name"), F.get("cells", place).alias("value"))
     )
-    return records.select("source", "record_no", *columns, extras.alias("extra_columns"), *carried)
+    return (*known, extras.alias("extra_columns"))
 
 
 def is_packed(location: str) -> bool:
@@ -170,10 +173,11 @@ def _read_whole(whole: DataFrame) -> DataFrame:
     """One run per file, from its ``file_path``, ``byte_count`` and ``content``."""
     content, utf8, text = F.col("content"), F.col("utf8"), F.col("text")
     decoded = csv_text.decode(csv_text.without_byte_order_mark(content, utf8), utf8)
+    source_text = F.when(F.col("file_path").rlike(_SOURCE), decoded)
     return (
         whole.withColumn("utf8", csv_text.is_utf8(content))
-        .withColumn("text", F.when(F.col("file_path").rlike(_SOURCE), decoded))
-        .withColumn("header", csv_text.first_record(text))
+        .withColumn("text", evaluated_once(source_text))
+        .withColumn("header", evaluated_once(csv_text.first_record(text)))
         .withColumn("header", csv_text.header_names(F.col("header")))
         .withColumn("records", F.slice(csv_text.split_records(text), 2, _ALL_THE_REST))
         .select(

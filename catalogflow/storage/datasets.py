@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from catalogflow.errors import NoDatasetError
 from catalogflow.schemas import quoted
+from catalogflow.session import settings, task_count
 from catalogflow.storage import files
 
 log = logging.getLogger(__name__)
@@ -32,8 +33,13 @@ _PREFIX = f"{DATASET}="
 # The characters that Spark percent-encodes in the name of a partition folder.
 _ENCODED_IN_FOLDER_NAMES = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
+# On a local or mounted disk, Hadoop would add a checksum file to every part. Parquet checks its own pages.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 class Dataset(NamedTuple):
+    """A dataset's rows, and its name within its zone."""
+
     name: str
     rows: DataFrame
 
@@ -45,6 +51,7 @@ def dataset_path(zone: str, name: str) -> str:
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that needs no Python worker, unlike one from ``createDataFrame``."""
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
@@ -59,7 +66,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """The rows stored at a path, or none if nothing has been written there."""
     if not files.exists(spark, path):
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(files.literal(path)).select(*map(quoted, schema.names))
+    # Left alone, Spark starts a task for every folder that it lists, which costs far more than the listing.
+    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)}):
+        return spark.read.schema(schema).parquet(files.literal(path)).select(*map(quoted, schema.names))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -77,7 +86,8 @@ def overwrite(rows: DataFrame, path: str) -> DataFrame:
 
 def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     """Replace, in one job, the partitions that have rows here, and leave all others untouched."""
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(columns))
+    writer = rows.write.options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
+    writer.parquet(path, mode="overwrite", partitionBy=list(columns))
 
 
 def replace_snapshots(rows: DataFrame, path: str) -> DataFrame:

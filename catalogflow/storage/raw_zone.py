@@ -119,7 +119,7 @@ class RawZone:
     def _empty_out(self, now_empty: DataFrame) -> None:
         """Replace the rare dataset that had rows and has come again with none, which no bulk write reaches."""
         stale = self.datasets().where(F.col("row_count") > 0).join(now_empty, DATASET, "left_semi")
-        for dataset in stale.collect():
+        for dataset in stale.toLocalIterator():
             overwrite(no_rows(self.spark, RAW_RECORDS), dataset_path(self.path, dataset[DATASET]))
 
     def _manifest(self) -> DataFrame:

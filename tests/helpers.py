@@ -1,7 +1,6 @@
 """Building small frames and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -9,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from catalogflow.session import settings
 from tests.awkward import SCHEMAS
 
 
@@ -78,18 +78,6 @@ def write_files(folder, files):
     return str(folder)
 
 
-@contextmanager
-def settings(spark, values):
-    earlier = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.set(key, value)
-
-
 def _read(data_dir, table):
     with open(Path(data_dir, f"{table}.parquet"), "rb") as file:
         return pq.read_table(file)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from catalogflow.errors import NoSourceError
 from catalogflow.plans.steps import csv_scan
 from catalogflow.schemas import RAW_CATALOG
+from catalogflow.session import settings
 from catalogflow.sources import large_files, reports
 from catalogflow.sources.landing import Landing, catalog_rows
 from tests import plain_csv
 from tests.awkward import awkward_files, csv_bytes, packed, product
-from tests.helpers import assert_same_rows, frame, plan_of, rows_of, settings, write_files
+from tests.helpers import assert_same_rows, frame, plan_of, rows_of, write_files
 
 NEEDED = "id brand category name size rating number_of_reviews love price value_price".split()
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from catalogflow.operators.components import connected_components
 from catalogflow.operators.itemsets import frequent_sets
 from catalogflow.operators.ordering import dense_keys, running_totals, with_previous
-from tests.helpers import assert_same_rows, groups_of, settings
+from catalogflow.session import settings
+from tests.helpers import assert_same_rows, groups_of
 
 
 @pytest.fixture
