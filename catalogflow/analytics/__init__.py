@@ -1,5 +1,6 @@
 """Reports on the range: brands, categories, products, prices and ingredients.
 
-Most count each product once, by the row that ``one_row_per_product`` keeps, and leave out rows
-without an id.
+Each report is a function of DataFrames, so it runs on any processed dataset, and has a query of
+``(spark, data_dir)`` that applies it to the tables of a data folder. Most reports count each
+product once, by the row that ``one_row_per_product`` keeps, and leave out rows without an id.
 """

@@ -7,44 +7,56 @@ from pyspark.sql import functions as F
 
 from catalogflow.functions.measures import exceeds
 from catalogflow.functions.text import list_items
-from catalogflow.sources.tables import SNAPSHOTS, read_clean, read_products
+from catalogflow.operators.survivors import identified_products
+from catalogflow.sources.tables import FULL_EXPORT, SNAPSHOTS, read_clean
 
 # The levels of the cube, in the order of Spark's grouping ids for (brand, category).
 _LEVELS = ["brand_category", "brand", "category", "total"]
 
 
 def brand_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brand's range, prices, discounts, reviews and favourites, counting no product twice.
+    """Each brand's range, prices, discounts, reviews and favourites in the full export."""
+    return scorecard(read_clean(spark, data_dir, FULL_EXPORT))
+
+
+def brand_category_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures for dashboards over all snapshots: by brand, by category, by both and overall."""
+    return listing_cube(read_clean(spark, data_dir, SNAPSHOTS))
+
+
+def marketing_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How widely each marketing badge is used, and how its products are priced, rated and liked."""
+    return badge_summary(read_clean(spark, data_dir, FULL_EXPORT))
+
+
+def scorecard(cleaned: DataFrame) -> DataFrame:
+    """One row per brand, counting no product twice.
 
     ``weighted_rating`` weighs each product by its reviews, and is null if none has any.
     """
-    columns = ("brand", "category", "currentPrice", "discount_percentage", "rating", "number_of_reviews", "liked")
+    products = identified_products(
+        cleaned, "brand", "category", "currentPrice", "discount_percentage", "rating", "number_of_reviews", "liked"
+    )
     reviews = F.when(F.col("number_of_reviews") > 0, F.col("number_of_reviews"))
-    return (
-        read_products(spark, data_dir, *columns)
-        .groupBy("brand")
-        .agg(
-            F.count("*").alias("product_count"),
-            F.count_distinct("category").alias("category_count"),
-            F.avg("currentPrice").alias("avg_price"),
-            F.count_if(exceeds(F.col("discount_percentage"), 0)).alias("discounted_products"),
-            F.zeroifnull(F.sum("number_of_reviews")).alias("total_reviews"),
-            F.zeroifnull(F.sum("liked")).alias("total_liked"),
-            (F.sum(F.col("rating") * reviews) / F.sum(reviews)).alias("weighted_rating"),
-        )
+    return products.groupBy("brand").agg(
+        F.count("*").alias("product_count"),
+        F.count_distinct("category").alias("category_count"),
+        F.avg("currentPrice").alias("avg_price"),
+        F.count_if(exceeds(F.col("discount_percentage"), 0)).alias("discounted_products"),
+        F.zeroifnull(F.sum("number_of_reviews")).alias("total_reviews"),
+        F.zeroifnull(F.sum("liked")).alias("total_liked"),
+        (F.sum(F.col("rating") * reviews) / F.sum(reviews)).alias("weighted_rating"),
     )
 
 
-def brand_category_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings, exact products, mean price and mean rating by brand, category, both and overall.
+def listing_cube(cleaned: DataFrame) -> DataFrame:
+    """Rows, exact distinct products, mean price and mean rating at each ``level`` of brand and category.
 
-    The history is first reduced to one row per product and shelf, so the cube multiplies those
-    rows and not the daily ones.
+    The rows are first reduced to one per product and shelf, so the cube multiplies those and not
+    the daily ones. A column that a level doesn't group by is null.
     """
-    listings = (
-        read_clean(spark, data_dir, SNAPSHOTS)
-        .groupBy("brand", "category", "id")
-        .agg(F.count("*").alias("rows"), F.sum("currentPrice").alias("prices"), F.sum("rating").alias("ratings"))
+    listings = cleaned.groupBy("brand", "category", "id").agg(
+        F.count("*").alias("rows"), F.sum("currentPrice").alias("prices"), F.sum("rating").alias("ratings")
     )
     cube = listings.cube("brand", "category").agg(
         F.lit(_LEVELS)[F.grouping_id().cast("int")].alias("level"),
@@ -56,9 +68,9 @@ def brand_category_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.select("level", "brand", "category", "row_count", "product_count", "avg_price", "avg_rating")
 
 
-def marketing_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How widely each marketing badge is used, and how its products are priced, rated and liked."""
-    products = read_products(spark, data_dir, "brand", "currentPrice", "rating", "liked", "MarketingFlags_content")
+def badge_summary(cleaned: DataFrame) -> DataFrame:
+    """One row per ``label``: a lower-cased badge. A product counts once under each badge that it shows."""
+    products = identified_products(cleaned, "brand", "currentPrice", "rating", "liked", "MarketingFlags_content")
     return (
         products.withColumn("label", F.explode(list_items(F.lower("MarketingFlags_content"), ";")))
         .groupBy("label")

@@ -8,15 +8,42 @@ from pyspark.sql import functions as F
 from catalogflow.functions.measures import is_finite
 from catalogflow.operators.ordering import exact_quantiles
 from catalogflow.operators.statistics import spearman
-from catalogflow.sources.tables import read_products
+from catalogflow.operators.survivors import identified_products
+from catalogflow.sources.tables import FULL_EXPORT, read_clean
+from catalogflow.storage.scratch import pin
 
 PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
 
 
 def category_price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's price range, exact interpolated percentiles and sample standard deviation."""
+    """Each category's exact price range, percentiles and spread in the full export."""
+    return price_distribution(read_clean(spark, data_dir, FULL_EXPORT))
+
+
+def discount_depth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deeply each category is discounted, and how the discounted products are priced and rated."""
+    return discount_bands(read_clean(spark, data_dir, FULL_EXPORT))
+
+
+def channel_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Online-only and exclusive products beside the rest of their category."""
+    return compare_channels(read_clean(spark, data_dir, FULL_EXPORT))
+
+
+def category_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which brand leads each category in reviews, and how far a few brands dominate it."""
+    return review_concentration(read_clean(spark, data_dir, FULL_EXPORT))
+
+
+def engagement_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: how closely favourites go with reviews, rating and price."""
+    return favourite_correlations(read_clean(spark, data_dir, FULL_EXPORT))
+
+
+def price_distribution(cleaned: DataFrame) -> DataFrame:
+    """Per category: the extremes, interpolated percentiles and sample standard deviation of finite prices."""
     price = F.col("currentPrice")
-    products = read_products(spark, data_dir, "category", "currentPrice").where(is_finite(price))
+    products = pin(identified_products(cleaned, "category", "currentPrice").where(is_finite(price)).drop("id"))
     percentiles = exact_quantiles(products, "currentPrice", ["category"], PERCENTILES)
     spread = products.groupBy("category").agg(
         F.count("*").alias("product_count"),
@@ -29,9 +56,9 @@ def category_price_distribution(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def discount_depth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products of each category by depth of discount, with their share, mean price and mean rating."""
-    products = read_products(spark, data_dir, "category", "currentPrice", "rating", "discount_percentage")
+def discount_bands(cleaned: DataFrame) -> DataFrame:
+    """The products of each category by ``band`` of discount, with their share, mean price and mean rating."""
+    products = identified_products(cleaned, "category", "currentPrice", "rating", "discount_percentage")
     count = F.count("*")
     return products.groupBy("category", _discount_band(F.col("discount_percentage")).alias("band")).agg(
         count.alias("product_count"),
@@ -41,24 +68,13 @@ def discount_depth_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _discount_band(discount: Column) -> Column:
-    return (
-        F.when(discount.isNull() | F.isnan(discount), "unknown")
-        .when(discount < 0, "markup")
-        .when(discount == 0, "none")
-        .when(discount <= 20, "up_to_20")
-        .when(discount <= 40, "up_to_40")
-        .otherwise("over_40")
-    )
-
-
-def channel_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Online-only and exclusive products beside the rest of their category; unknown flags stand apart.
+def compare_channels(cleaned: DataFrame) -> DataFrame:
+    """One row per category and combination of the two channel flags; an unknown flag stands apart.
 
     ``price_index`` is the group's mean price over the category's.
     """
     channel = ("category", "online_only", "exclusive")
-    products = read_products(spark, data_dir, *channel, "currentPrice", "rating", "review_density")
+    products = identified_products(cleaned, *channel, "currentPrice", "rating", "review_density")
     category = Window.partitionBy("category")
     category_price = F.sum(F.sum("currentPrice")).over(category) / F.sum(F.count("*")).over(category)
     return products.groupBy(*channel).agg(
@@ -70,11 +86,11 @@ def channel_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def category_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The brand with most reviews in each category, and the sum of all brands' squared shares."""
-    products = read_products(spark, data_dir, "category", "brand", "number_of_reviews")
+def review_concentration(cleaned: DataFrame) -> DataFrame:
+    """Per category: the brand with most reviews and, as ``concentration``, the sum of all brands' squared shares."""
     brands = (
-        products.where(F.col("number_of_reviews") > 0)
+        identified_products(cleaned, "category", "brand", "number_of_reviews")
+        .where(F.col("number_of_reviews") > 0)
         .groupBy("category", "brand")
         .agg(F.sum("number_of_reviews").alias("reviews"))
     )
@@ -89,7 +105,7 @@ def category_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def engagement_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def favourite_correlations(cleaned: DataFrame) -> DataFrame:
     """Per category: the rank correlation of favourites with reviews, rating and price.
 
     Only reviewed products count, since the rating of the others is a placeholder.
@@ -99,6 +115,17 @@ def engagement_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
         "rating_correlation": "rating",
         "price_correlation": "currentPrice",
     }
-    products = read_products(spark, data_dir, "category", "liked", *against.values())
+    products = identified_products(cleaned, "category", "liked", *against.values())
     reviewed = products.where(F.col("liked").isNotNull() & (F.col("number_of_reviews") > 0))
     return spearman(reviewed, "category", "liked", against).withColumnRenamed("row_count", "product_count")
+
+
+def _discount_band(discount: Column) -> Column:
+    return (
+        F.when(discount.isNull() | F.isnan(discount), "unknown")
+        .when(discount < 0, "markup")
+        .when(discount == 0, "none")
+        .when(discount <= 20, "up_to_20")
+        .when(discount <= 40, "up_to_40")
+        .otherwise("over_40")
+    )

@@ -20,13 +20,29 @@ QUANTILE_ACCURACY = 1000
 COMMON_PERCENT = 2
 
 
-def store_product_sketches(clean: DataFrame, path: str) -> DataFrame:
+def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct products per category, for each snapshot and up to it, within about 2%."""
+    cleaned = read_clean(spark, data_dir, SNAPSHOTS)
+    return products_to_date(store_product_sketches(cleaned, work_folder(spark, "sketches")))
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's price quantiles over all snapshots, at most 0.1% of its rows from the true rank."""
+    return brand_price_quantiles(read_clean(spark, data_dir, SNAPSHOTS))
+
+
+def approx_common_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ingredients named by at least 2% of all raw snapshot rows that name any."""
+    return common_ingredients(read_table(spark, data_dir, SNAPSHOTS))
+
+
+def store_product_sketches(cleaned: DataFrame, path: str) -> DataFrame:
     """Store a mergeable sketch of the ids per snapshot and category, and return all stored sketches.
 
     Only the snapshots among the rows are replaced, so a daily run passes just the new one.
     """
     sketches = (
-        clean.where(F.col("id").isNotNull())
+        cleaned.where(F.col("id").isNotNull())
         .groupBy("snapshot", "category")
         .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("id", SKETCH_BITS).alias("ids"))
     )
@@ -45,35 +61,26 @@ def products_to_date(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct products per category, for each snapshot and up to it, within about 2%."""
-    clean = read_clean(spark, data_dir, SNAPSHOTS)
-    return products_to_date(store_product_sketches(clean, work_folder(spark, "sketches")))
-
-
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brand's price quantiles over all snapshots, at most 0.1% of its rows from the true rank.
+def brand_price_quantiles(cleaned: DataFrame) -> DataFrame:
+    """Each brand's exact ``row_count`` and estimated ``QUANTILES``, each of which is one of its prices.
 
     Tasks exchange summaries rather than prices, so the house brand costs no more than any other.
     """
     estimates = F.percentile_approx("currentPrice", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
-        read_clean(spark, data_dir, SNAPSHOTS)
-        .groupBy("brand")
-        .agg(F.count("*").alias("row_count"), *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)))
-    )
+    named = (estimates[index].alias(name) for index, name in enumerate(QUANTILES))
+    return cleaned.groupBy("brand").agg(F.count("*").alias("row_count"), *named)
 
 
-def approx_common_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ingredients named by at least 2% of all raw snapshot rows that name any.
+def common_ingredients(rows: DataFrame, percent: float = COMMON_PERCENT) -> DataFrame:
+    """Each ``ingredient`` that at least ``percent`` of the rows with ingredients name, and in how many rows.
 
     The summary is a counter per ingredient and task. The vocabulary is small beside the history,
     so this is cheaper than a sketch, and the counts have no error at all.
     """
-    listing = read_table(spark, data_dir, SNAPSHOTS).where(has_ingredients(F.col("ingredients")))
+    listing = rows.where(has_ingredients(F.col("ingredients")))
     # No ingredient has the empty name, so it counts the rows in the same pass.
     named = F.explode(F.array_append(ingredient_list(F.col("ingredients")), "")).alias("ingredient")
     counts = pin(listing.select(named).groupBy("ingredient").agg(F.count("*").alias("estimated_rows")))
     is_total = F.col("ingredient") == ""
-    rows = counts.where(is_total).select("estimated_rows").scalar()
-    return counts.where(~is_total & (F.col("estimated_rows") * 100 >= rows * COMMON_PERCENT))
+    total = counts.where(is_total).select("estimated_rows").scalar()
+    return counts.where(~is_total & (F.col("estimated_rows") * 100 >= total * percent))

@@ -20,12 +20,20 @@ LARGEST_COMBINATION = 4
 
 
 def ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In how many products each ingredient occurs, and in how many it heads the list.
+    """In how many products each ingredient occurs, and in how many it heads the list."""
+    return count_usage(read_table(spark, data_dir, FULL_EXPORT))
 
-    A product's ingredients are those of all its raw rows. ``product_share`` is taken of the
-    products that list any.
+
+def frequent_ingredient_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All combinations of two to four ingredients in at least 2% of the products, and at least 20."""
+    return frequent_combinations(read_table(spark, data_dir, FULL_EXPORT))
+
+
+def count_usage(export: DataFrame) -> DataFrame:
+    """One row per ingredient. A product's ingredients are those of all its rows, clean or not.
+
+    ``product_share`` is taken of the products that list any.
     """
-    export = read_table(spark, data_dir, FULL_EXPORT)
     products = export.where(has_ingredients(F.col("ingredients"))).agg(F.count_distinct("id")).scalar()
     return (
         ingredient_mentions(export)
@@ -37,15 +45,14 @@ def ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def frequent_ingredient_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All combinations of two to four ingredients in at least 2% of the products, and at least 20.
+def frequent_combinations(export: DataFrame) -> DataFrame:
+    """One row per frequent ``ingredient_set``, with the exact number of products that contain it.
 
     ``lift`` says how many times more often the members go together than chance would have it.
+    Products with the same formula are searched as one, with their number as its weight.
     """
-    formulas = product_formulas(read_table(spark, data_dir, FULL_EXPORT))
-    baskets = pin(
-        formulas.groupBy(F.col("formula").alias("items")).agg(F.min("id").alias("basket"), F.count("*").alias("weight"))
-    )
+    formulas = product_formulas(export).groupBy(F.col("formula").alias("items"))
+    baskets = pin(formulas.agg(F.min("id").alias("basket"), F.count("*").alias("weight")))
     products = baskets.agg(F.sum("weight")).first()[0] or 1
     least_count = max(FREQUENT_PRODUCTS, math.ceil(products * FREQUENT_PERCENT / 100))
     by_chance = F.aggregate("item_counts", F.lit(1.0), lambda share, count: share * (count / products))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,42 +12,68 @@ from catalogflow.functions.measures import is_real_price
 from catalogflow.functions.sizes import quantities
 from catalogflow.functions.text import list_items
 from catalogflow.operators.ordering import running_totals, value_positions
-from catalogflow.sources.tables import (
-    FULL_EXPORT,
-    OUTLET_EXPORT,
-    UNTYPED_EXPORT,
-    read_clean,
-    read_products,
-    read_table,
-)
+from catalogflow.operators.survivors import identified_products
+from catalogflow.sources.tables import FULL_EXPORT, OUTLET_EXPORT, UNTYPED_EXPORT, read_clean, read_table
 from catalogflow.storage.scratch import pin
 
 TOP_PRODUCTS = 10
 TRUSTED_REVIEWS = 20
 
-# The exports whose prices are compared. The earlier one wins a tie.
 PRICE_SOURCES = {"raw": FULL_EXPORT, "untyped": UNTYPED_EXPORT, "outlet": OUTLET_EXPORT}
 
 
 def top_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best-rated products of each category among those with at least 20 reviews.
+    """The ten best-rated products of each category among those with at least 20 reviews."""
+    return best_rated(read_clean(spark, data_dir, FULL_EXPORT))
+
+
+def liked_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole range ranked by favourites, marking the few products that gather four fifths of them."""
+    return rank_by_favourites(read_clean(spark, data_dir, FULL_EXPORT))
+
+
+def size_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The true pack count and amounts in each raw row's size text, which ``size_value`` garbles."""
+    return read_table(spark, data_dir, FULL_EXPORT).select("id", "size").withColumns(quantities(F.col("size")))
+
+
+def unit_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products ranked within their category by price per millilitre or, failing that, per gram."""
+    return rank_by_unit_price(read_clean(spark, data_dir, FULL_EXPORT))
+
+
+def product_option_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A bridge table for the star schema: one row per product and shade on offer."""
+    return option_bridge(read_clean(spark, data_dir, FULL_EXPORT))
+
+
+def source_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's price in the full, the untyped and the outlet export, side by side."""
+    return compare_prices({source: read_clean(spark, data_dir, table) for source, table in PRICE_SOURCES.items()})
+
+
+def best_rated(cleaned: DataFrame, count: int = TOP_PRODUCTS, fewest_reviews: int = TRUSTED_REVIEWS) -> DataFrame:
+    """The first ``count`` products of each category by rating, then reviews, then id.
 
     Spark applies the limit in each task before the shuffle, so a huge category costs no more.
     """
     shown = ("brand", "rating", "number_of_reviews", "currentPrice")
     best_first = Window.partitionBy("category").orderBy(F.desc("rating"), F.desc("number_of_reviews"), "id")
     return (
-        read_products(spark, data_dir, "category", "name", *shown)
-        .where(F.col("number_of_reviews") >= TRUSTED_REVIEWS)
+        identified_products(cleaned, "category", "name", *shown)
+        .where(F.col("number_of_reviews") >= fewest_reviews)
         .withColumn("position", F.row_number().over(best_first))
-        .where(F.col("position") <= TOP_PRODUCTS)
+        .where(F.col("position") <= count)
         .select("category", "position", F.col("id").alias("product_id"), F.col("name").alias("product_name"), *shown)
     )
 
 
-def liked_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole range ranked by favourites; ``in_core`` marks the few that gather four fifths of them."""
-    products = read_products(spark, data_dir, "brand", "liked").where(F.col("liked") > 0)
+def rank_by_favourites(cleaned: DataFrame) -> DataFrame:
+    """Every liked product with its ``position`` and the ``cumulative_share`` of all favourites up to it.
+
+    ``in_core`` holds up to and including the product that reaches four fifths.
+    """
+    products = identified_products(cleaned, "brand", "liked").where(F.col("liked") > 0)
     ranked = running_totals(products.withColumn("products", F.lit(1)), ["products", "liked"], [F.desc("liked"), "id"])
     so_far, total = F.col("running_liked"), F.col("total_liked")
     return ranked.select(
@@ -59,17 +86,12 @@ def liked_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def size_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The true pack count and amounts in each raw row's size text, which ``size_value`` garbles."""
-    return read_table(spark, data_dir, FULL_EXPORT).select("id", "size").withColumns(quantities(F.col("size")))
-
-
-def unit_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products ranked within their category by price per millilitre or, failing that, per gram.
+def rank_by_unit_price(cleaned: DataFrame) -> DataFrame:
+    """Each product's ``unit_price`` and its ``price_rank`` in its category and unit, cheapest first.
 
     Equal unit prices share a rank. Products sized in ounces alone cannot be compared and are left out.
     """
-    sized = read_products(spark, data_dir, "category", "size", "currentPrice").withColumns(quantities(F.col("size")))
+    sized = identified_products(cleaned, "category", "size", "currentPrice").withColumns(quantities(F.col("size")))
     amount = F.col("pack_count") * F.coalesce("millilitres", "grams")
     measured = sized.where(F.col("currentPrice") > 0).select(
         F.col("id").alias("product_id"),
@@ -84,9 +106,9 @@ def unit_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(*priced.columns, F.col("first_position").alias("price_rank"))
 
 
-def product_option_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A bridge table for the star schema: one row per product and shade on offer, in page order."""
-    products = read_products(spark, data_dir, "options").withColumn("shades", list_items(F.col("options"), "|"))
+def option_bridge(cleaned: DataFrame) -> DataFrame:
+    """Each product's distinct shades, with their ``position`` on the page and their ``option_count``."""
+    products = identified_products(cleaned, "options").withColumn("shades", list_items(F.col("options"), "|"))
     offered = products.withColumn("option_count", F.size("shades")).select(
         "id", "option_count", F.posexplode("shades").alias("index", "option_name")
     )
@@ -95,17 +117,16 @@ def product_option_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def source_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lowest real price in each export, for every product that at least two of them list."""
-    offers = (
-        read_clean(spark, data_dir, table).select("id", "currentPrice", F.lit(source).alias("source"))
-        for source, table in PRICE_SOURCES.items()
-    )
+def compare_prices(exports: Mapping[str, DataFrame]) -> DataFrame:
+    """The lowest real price in each named clean export, for every product that at least two of them list.
+
+    ``cheapest_source`` names the export with the least price; the earlier one wins a tie.
+    """
+    offers = (rows.select("id", "currentPrice", F.lit(source).alias("source")) for source, rows in exports.items())
     lowest = [
-        F.min(F.when(F.col("source") == source, F.col("currentPrice"))).alias(f"{source}_price")
-        for source in PRICE_SOURCES
+        F.min(F.when(F.col("source") == source, F.col("currentPrice"))).alias(f"{source}_price") for source in exports
     ]
-    prices = {source: F.col(f"{source}_price") for source in PRICE_SOURCES}
+    prices = {source: F.col(f"{source}_price") for source in exports}
     least = F.least(*prices.values())
     return (
         reduce(DataFrame.unionByName, offers)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import argparse
 import logging
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,8 @@ from catalogflow.plans.transform import transform
 from catalogflow.plans.warehouse import build_warehouse
 from catalogflow.queries import all_queries, summary
 from catalogflow.session import build_session
+from catalogflow.sources import reports
+from catalogflow.sources.landing import Landing
 from catalogflow.storage import files
 from catalogflow.storage.datasets import overwrite, read_parquet
 from catalogflow.streaming.figures import DailyBrandStats, QualityMonitor
@@ -39,6 +41,14 @@ STREAM_JOBS = {
     "lookup": DimensionLookup,
 }
 
+LANDING_REPORTS = {
+    "files": Landing.profile,
+    "preview": reports.preview,
+    "types": reports.infer_types,
+    "headers": reports.header_drift,
+    "resent": reports.resent_sources,
+}
+
 LOCATIONS = {
     "landing": "folder of CSV files, or a .parquet table with one row per file",
     "raw": "folder of raw datasets",
@@ -76,17 +86,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="catalogflow", description=__doc__)
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="catalogflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable | None, purpose: str, needs: str = "", takes: str = "") -> argparse.ArgumentParser:
+    def command(name: str, run: Callable | None, purpose: str, needs: str = "", takes: str = "") -> ArgumentParser:
+        """Add a subcommand with the ``LOCATIONS`` that it needs, and those that it takes if they are given."""
         added = commands.add_parser(name, help=purpose, description=purpose)
         for location in (*needs.split(), *takes.split()):
             added.add_argument(f"--{location}", required=location in needs.split(), help=LOCATIONS[location])
         added.set_defaults(run=run)
         return added
 
+    inspect = command("inspect", _inspect, "report on the landed files without loading them", "landing", "output")
+    inspect.add_argument("report", choices=LANDING_REPORTS)
     command("extract", extract, "land the CSV files as raw Parquet", "landing raw", "remote")
     command("rescue", rescue, "keep the sound records of damaged CSV files", "landing accepted quarantine")
     stage = command("transform", transform, "clean, check and store the latest raw dataset", "raw processed", "remote")
@@ -102,7 +115,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("backfill", _backfill, "check and store every snapshot that isn't stored yet", "snapshots processed")
 
     command("merge-products", _merge_products, "merge snapshots into the product table", "snapshots folder", "export")
-    command("extend-brands", _extend_brands, "add the snapshots' new brands to a dimension", "snapshots folder", "export")
+    command("extend-brands", _extend_brands, "add new brands to the brand dimension", "snapshots folder", "export")
     command("store-facts", _store_facts, "replace the daily review facts of the given snapshots", "snapshots folder")
 
     stream = command("stream", _stream, "start or resume a streaming job", "feed folder", "dimension")
@@ -158,7 +171,15 @@ def _query(spark: SparkSession, name: str, data: str, output: str | None) -> Non
     if query is None:
         raise ConfigurationError(f"there is no query {name}; the command 'list' prints them all")
     files.require_apart(spark, data, output)
-    result = query(spark, data)
+    _write_or_show(query(spark, data), output)
+
+
+def _inspect(spark: SparkSession, report: str, landing: str, output: str | None) -> None:
+    files.require_apart(spark, landing, output)
+    _write_or_show(LANDING_REPORTS[report](Landing.open(spark, landing)), output)
+
+
+def _write_or_show(result: DataFrame, output: str | None) -> None:
     if output:
         overwrite(result, output)
     else:

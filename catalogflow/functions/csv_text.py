@@ -42,9 +42,12 @@ UTF8 = "utf-8"
 LATIN1 = "latin1"
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
-_OPENED = r'"(?:[^"]++|"")*+'
-_FIELD = rf'(?:{_OPENED}"?+)?+[^,\r\n]*+'
-_CLOSED_FIELD = rf'(?:{_OPENED}"|(?!"))[^,\r\n]*+'
+# Runs of characters are atomic groups, which Java matches in a tighter loop than possessive ones.
+_UP_TO_QUOTE = r'(?>[^"]*)'
+_UP_TO_SEPARATOR = r"(?>[^,\r\n]*)"
+_OPENED = rf'"{_UP_TO_QUOTE}(?:""{_UP_TO_QUOTE})*+'
+_FIELD = rf'(?:{_OPENED}"?+)?+{_UP_TO_SEPARATOR}'
+_CLOSED_FIELD = rf'(?:{_OPENED}"|(?!")){_UP_TO_SEPARATOR}'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 _LITERALS = {
@@ -101,7 +104,7 @@ def is_sound(text: Column, width: Column) -> Column:
 
 def unquoted(field: Column) -> Column:
     """A field's value: without its enclosing quotes, and with doubled quotes made single."""
-    inner = F.regexp_replace(field, r'(?s)\G(?:\A"|)([^"]*+)"(?:(")|(.*+))', "$1$2$3")
+    inner = F.regexp_replace(field, rf'(?s)\G(?:\A"|)({_UP_TO_QUOTE})"(?:(")|(.*+))', "$1$2$3")
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +31,23 @@ def least_hashes(items: Column, seed: Column, count: int) -> Column:
     the chance rises steeply with their similarity. Each seed is an independent try.
     """
     return F.slice(F.sort_array(F.transform(items, lambda item: F.xxhash64(seed, item))), 1, count)
+
+
+def band_hashes(items: Column, bands: int, width: int) -> Column:
+    """For a non-empty set of :func:`hashed` items: one hash per band, each of ``width`` MinHash values.
+
+    Two sets of similarity s agree in a band with the chance ``s ** width``. This takes hundreds of
+    minima per set, which NumPy finds many times faster than Spark's interpreted array functions.
+    """
+    # The items are random already, so multiplying them by an odd number puts them in a new random order.
+    multipliers = np.random.default_rng(0).integers(2**64, size=(bands, width), dtype=np.uint64) | np.uint64(1)
+
+    @F.arrow_udf("array<long>")
+    def minhash_bands(sets: pa.Array) -> pa.Array:
+        members, offsets = sets.flatten().to_numpy().view(np.uint64), sets.offsets.to_numpy()
+        starts = offsets[:-1] - offsets[0]
+        hashes = [sum(np.minimum.reduceat(members * factor, starts) for factor in band) for band in multipliers]
+        by_set = np.column_stack(hashes).view(np.int64).ravel()
+        return pa.FixedSizeListArray.from_arrays(by_set, bands).cast(pa.list_(pa.int64()))
+
+    return minhash_bands(items)

@@ -1 +1,5 @@
-"""What the daily snapshots show over time, and tables that are kept current rather than rebuilt."""
+"""What changes from snapshot to snapshot, and the stored tables that follow those changes.
+
+Each report first reduces a product to one row per day. Its window then holds at most as many rows
+as there are days, however often the product was repeated.
+"""

@@ -5,29 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from catalogflow.operators.calendar import snapshot_calendar, snapshot_names
+from catalogflow.operators.calendar import snapshot_calendar
 from catalogflow.operators.cleaning import clean
 from catalogflow.sources.tables import SNAPSHOTS, read_clean, read_table
 
 
 def assortment_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot and brand: the products listed, seen for the first time, back again and just dropped."""
-    snapshots = read_table(spark, data_dir, SNAPSHOTS)
-    in_order = Window.partitionBy("brand", "id").orderBy("snapshot")
-    listings = (
-        clean(snapshots)
-        .where(F.col("id").isNotNull())
-        .select("brand", "id", "snapshot")
-        .distinct()
-        .withColumns({"before": F.lag("snapshot").over(in_order), "after": F.lead("snapshot").over(in_order)})
-        .join(snapshot_calendar(spark, snapshot_names(snapshots)), "snapshot")
-    )
+    return churn(read_table(spark, data_dir, SNAPSHOTS))
+
+
+def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find exports that were cut short: they lack products that the days before and after both list."""
+    return completeness(read_table(spark, data_dir, SNAPSHOTS))
+
+
+def review_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each product gained in reviews and favourites, with withdrawn reviews kept apart."""
+    return counter_gains(read_clean(spark, data_dir, SNAPSHOTS))
+
+
+def churn(snapshots: DataFrame) -> DataFrame:
+    """From raw snapshot rows: each brand's listings, a listing being a clean brand and an id.
+
+    ``listed`` equals that of the snapshot before, plus ``first_seen`` and ``returned``, less ``dropped``.
+    """
+    listings = _listings(clean(snapshots), "brand").join(snapshot_calendar(snapshots), "snapshot")
     arrival = (
-        F.when(F.col("before").isNull(), "first_seen")
-        .when(F.col("before") != F.col("previous_snapshot"), "returned")
+        F.when(F.col("listed_before").isNull(), "first_seen")
+        .when(F.col("listed_before") != F.col("previous_snapshot"), "returned")
         .otherwise("stayed")
     )
-    gone_from = F.nullif("next_snapshot", "after")
+    gone_from = F.nullif("next_snapshot", "listed_next")
     events = F.stack(F.lit(2), "snapshot", arrival, gone_from, F.lit("dropped")).alias("snapshot", "event")
     counts = [F.count_if(F.col("event") == event).alias(event) for event in ("first_seen", "returned", "dropped")]
     return (
@@ -38,14 +47,35 @@ def assortment_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def review_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each product gained in reviews and favourites, with withdrawn reviews kept apart.
+def completeness(snapshots: DataFrame) -> DataFrame:
+    """Per snapshot: the ``expected_products``, which both its neighbours list, and how many of them it lacks.
 
-    The shop shows running counters, so gains are the rises between a product's snapshots.
+    Unlike a fall in the row count, this is not set off by products that really leave the range.
+    A snapshot of which nothing is expected, such as the first or the last, has no row.
+    """
+    listings = _listings(snapshots).join(snapshot_calendar(snapshots), "snapshot")
+    listed_between = (F.col("listed_before") == F.col("previous_snapshot")) & (
+        F.col("listed_next") == F.col("next_snapshot")
+    )
+    skips_next = F.col("listed_next") == F.col("next_but_one_snapshot")
+    present, absent = F.when(listed_between, F.col("snapshot")), F.when(skips_next, F.col("next_snapshot"))
+    return (
+        listings.select(F.stack(F.lit(2), present, F.lit(False), absent, F.lit(True)).alias("snapshot", "missing"))
+        .where(F.col("snapshot").isNotNull())
+        .groupBy("snapshot")
+        .agg(F.count("*").alias("expected_products"), F.count_if("missing").alias("missing_products"))
+        .withColumn("missing_share", F.col("missing_products") / F.col("expected_products"))
+    )
+
+
+def counter_gains(cleaned: DataFrame) -> DataFrame:
+    """One row per product whose counters are known in at least two snapshots.
+
+    The shop shows running counters, so gains are the rises between a product's snapshots and
+    withdrawals the falls. Within a snapshot the greatest reading counts.
     """
     counters = (
-        read_clean(spark, data_dir, SNAPSHOTS)
-        .where(F.col("id").isNotNull() & F.col("number_of_reviews").isNotNull() & F.col("liked").isNotNull())
+        cleaned.where(F.col("id").isNotNull() & F.col("number_of_reviews").isNotNull() & F.col("liked").isNotNull())
         .groupBy("id", "snapshot")
         .agg(F.max("number_of_reviews").alias("reviews"), F.max("liked").alias("liked"))
     )
@@ -63,3 +93,10 @@ def review_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("snapshot_count") > 1)
     )
+
+
+def _listings(rows: DataFrame, *qualifiers: str) -> DataFrame:
+    """Each id once per snapshot, with the nearest snapshots in which it was ``listed_before`` and ``listed_next``."""
+    in_order = Window.partitionBy("id", *qualifiers).orderBy("snapshot")
+    neighbours = {"listed_before": F.lag("snapshot").over(in_order), "listed_next": F.lead("snapshot").over(in_order)}
+    return rows.where(F.col("id").isNotNull()).select("id", *qualifiers, "snapshot").distinct().withColumns(neighbours)

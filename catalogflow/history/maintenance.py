@@ -10,7 +10,7 @@ from catalogflow.operators.calendar import latest_snapshot_name, snapshot_names
 from catalogflow.operators.cleaning import clean
 from catalogflow.operators.ordering import dense_keys
 from catalogflow.operators.star import PRODUCT_ATTRIBUTES, lookup_dimension, review_facts
-from catalogflow.operators.survivors import one_row_per_product
+from catalogflow.operators.survivors import last_listed_products
 from catalogflow.sources.tables import FULL_EXPORT, SNAPSHOTS, read_clean, read_table
 from catalogflow.storage.datasets import replace_snapshots
 from catalogflow.storage.merged_table import MergedTable
@@ -43,10 +43,8 @@ class ProductTable:
 
     @staticmethod
     def _products(cleaned: DataFrame, status: str) -> DataFrame:
-        products = one_row_per_product(cleaned.where(F.col("id").isNotNull()), _PRODUCT_VALUES, ("id", "snapshot"))
-        return products.select("id", *_PRODUCT_VALUES, "snapshot", F.lit(status).alias("status")).withColumnsRenamed(
-            {"id": "product_id", "name": "product_name", "snapshot": "last_snapshot"}
-        )
+        products = last_listed_products(cleaned, *_PRODUCT_VALUES).withColumn("status", F.lit(status))
+        return products.withColumnsRenamed({"id": "product_id", "name": "product_name", "snapshot": "last_snapshot"})
 
     @staticmethod
     def _latest_wins(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,4 @@
-"""The price history that overwriting the catalogue every day would lose.
-
-Each report first reduces a product to one row per day. Its window then holds at most as many rows
-as there are days, however often the product was repeated.
-"""
+"""How prices move from day to day."""
 
 from __future__ import annotations
 
@@ -10,32 +6,47 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalogflow.functions.dates import utc_date
-from catalogflow.functions.measures import exceeds
-from catalogflow.operators.calendar import snapshot_calendar, snapshot_names
+from catalogflow.functions.measures import exceeds, is_real_price
+from catalogflow.operators.calendar import snapshot_calendar
 from catalogflow.operators.cleaning import clean
 from catalogflow.sources.tables import SNAPSHOTS, read_clean, read_table
-from catalogflow.storage.datasets import overwrite
-from catalogflow.storage.scratch import work_folder
 
 PRIOR_DAYS = 7
 
 
+def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full daily snapshots as a change feed: products added, removed and repriced since the last."""
+    return change_feed(read_table(spark, data_dir, SNAPSHOTS))
+
+
+def lowest_prior_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day on which a product advertises a discount: does it beat its low of the last seven?"""
+    return check_discounts(read_clean(spark, data_dir, SNAPSHOTS))
+
+
+def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's price level over time, unmoved by products that enter or leave the range."""
+    return price_index(read_clean(spark, data_dir, SNAPSHOTS))
+
+
 def daily_prices(cleaned: DataFrame) -> DataFrame:
     """Each identified product's lowest ``price`` in each snapshot that lists it."""
     identified = cleaned.where(F.col("id").isNotNull())
     return identified.groupBy("id", "snapshot").agg(F.min("currentPrice").alias("price"))
 
 
-def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full daily snapshots as a change feed: products added, removed and repriced since the last."""
-    snapshots = read_table(spark, data_dir, SNAPSHOTS)
+def change_feed(snapshots: DataFrame) -> DataFrame:
+    """From raw snapshot rows: one row per product whose lowest clean price differs from the snapshot before.
+
+    Applying a snapshot's changes to the prices of the one before gives its own.
+    """
     in_order = Window.partitionBy("id").orderBy("snapshot")
     previous, this, following = F.col("previous_snapshot"), F.col("snapshot"), F.col("next_snapshot")
     listed = (
         daily_prices(clean(snapshots))
         .withColumn("listed_before", F.lag(F.struct("snapshot", "price")).over(in_order))
         .withColumn("listed_next", F.lead(this).over(in_order))
-        .join(snapshot_calendar(spark, snapshot_names(snapshots)), "snapshot")
+        .join(snapshot_calendar(snapshots), "snapshot")
     )
     price_before = F.when(F.col("listed_before.snapshot") == previous, F.col("listed_before.price"))
     # A listing tells how the product entered its snapshot, and whether it is gone from the next.
@@ -51,49 +62,55 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _step(earlier: Column, later: Column, old_price: Column, new_price: Column) -> Column:
-    return F.struct(
-        earlier.alias("previous_snapshot"),
-        later.alias("snapshot"),
-        old_price.alias("old_price"),
-        new_price.alias("new_price"),
-    )
-
-
-def price_versions(cleaned: DataFrame) -> DataFrame:
-    """One row per run of snapshots with one price. Absence doesn't end a run; any other price does."""
-    by_snapshot = Window.partitionBy("id").orderBy("snapshot")
-    repriced = ~F.col("price").eqNullSafe(F.lag("price").over(by_snapshot))
-    valid_to = F.lead("valid_from").over(Window.partitionBy("id").orderBy("version"))
-    return (
-        daily_prices(cleaned)
-        .withColumn("repriced", repriced)
-        .withColumn("version", F.count_if("repriced").over(by_snapshot).cast("int"))
-        .groupBy("id", "version", "price")
-        .agg(F.min("snapshot").alias("valid_from"), F.count("*").alias("snapshot_count"))
-        .withColumns({"valid_to": valid_to, "is_current": valid_to.isNull()})
-        .select("id", "version", "price", "valid_from", "valid_to", "is_current", "snapshot_count")
-    )
-
-
-def price_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored price history: numbered versions of each product, with the snapshots they are valid for."""
-    return overwrite(price_versions(read_clean(spark, data_dir, SNAPSHOTS)), work_folder(spark, "price_history"))
-
+def check_discounts(cleaned: DataFrame, prior_days: int = PRIOR_DAYS) -> DataFrame:
+    """One row per product and UTC day on which some row shows a price below the original one.
 
-def lowest_prior_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day on which a product advertises a discount: does it beat its low of the last seven?"""
+    It ``undercuts`` if the day's lowest price is below the lowest of the ``prior_days`` calendar
+    days before, advertised or not; null if the product wasn't read on any of those.
+    """
     price = F.col("currentPrice")
     days = (
-        read_clean(spark, data_dir, SNAPSHOTS)
-        .where(F.col("id").isNotNull() & F.col("captured_at").isNotNull() & (price > 0))
+        cleaned.where(F.col("id").isNotNull() & F.col("captured_at").isNotNull() & (price > 0))
         .groupBy("id", utc_date(F.col("captured_at")).alias("capture_date"))
         .agg(F.min(price).alias("day_price"), F.bool_or(exceeds(F.col("originalPrice"), price)).alias("advertised"))
     )
-    days_before = Window.partitionBy("id").orderBy(F.unix_date("capture_date")).rangeBetween(-PRIOR_DAYS, -1)
+    days_before = Window.partitionBy("id").orderBy(F.unix_date("capture_date")).rangeBetween(-prior_days, -1)
     return (
         days.withColumn("prior_low", F.min("day_price").over(days_before))
         .where("advertised")
         .withColumn("undercuts", F.col("day_price") < F.col("prior_low"))
         .drop("advertised")
     )
+
+
+def price_index(cleaned: DataFrame) -> DataFrame:
+    """Per category and snapshot: a chained Jevons ``price_index`` that starts at 100.
+
+    Each link is the geometric mean of the price ratios of the ``matched_products``: those with a
+    real price in the category both in this snapshot and in the one before. Without any, the index stays.
+    """
+    priced = cleaned.where(F.col("id").isNotNull() & is_real_price(F.col("currentPrice")))
+    prices = priced.groupBy("id", "category", "snapshot").agg(F.log(F.min("currentPrice")).alias("log_price"))
+    in_order = Window.partitionBy("id", "category").orderBy("snapshot")
+    steps = prices.withColumns(
+        {
+            "listed_before": F.lag("snapshot").over(in_order),
+            "log_ratio": F.col("log_price") - F.lag("log_price").over(in_order),
+        }
+    )
+    matched = F.when(F.col("listed_before") == F.col("previous_snapshot"), F.col("log_ratio"))
+    chained = F.sum(F.zeroifnull(F.avg(matched))).over(Window.partitionBy("category").orderBy("snapshot"))
+    return (
+        steps.join(snapshot_calendar(priced), "snapshot")
+        .groupBy("category", "snapshot")
+        .agg(F.count(matched).alias("matched_products"), (100 * F.exp(chained)).alias("price_index"))
+    )
+
+
+def _step(earlier: Column, later: Column, old_price: Column, new_price: Column) -> Column:
+    return F.struct(
+        earlier.alias("previous_snapshot"),
+        later.alias("snapshot"),
+        old_price.alias("old_price"),
+        new_price.alias("new_price"),
+    )

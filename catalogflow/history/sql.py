@@ -83,3 +83,39 @@ RELOAD_LATE_SNAPSHOTS_SQL = f"""
 SELECT snapshot, count(*) FILTER (NOT late) AS first_rows, count(*) AS final_rows, bool_or(late) AS reloaded,
        sum(coalesce(number_of_reviews, 0)) AS total_reviews
 FROM (SELECT *, coalesce({DELAY_SECONDS} > 86400, false) AS late FROM {CLEAN_SNAPSHOTS}) GROUP BY snapshot"""
+
+DIM_PRODUCT_HISTORY_SQL = f"""
+WITH daily AS (
+    SELECT id, snapshot, name, brand, category, size FROM {CLEAN_SNAPSHOTS} WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id, snapshot ORDER BY {SURVIVOR_ORDER}) = 1),
+islands AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY snapshot)
+              - row_number() OVER (PARTITION BY id, name, brand, category, size ORDER BY snapshot) AS island
+    FROM daily)
+SELECT *, CAST(row_number() OVER w AS INTEGER) AS version, lead(valid_from) OVER w AS valid_to,
+       valid_to IS NULL AS is_current
+FROM (SELECT id, name, brand, category, size, min(snapshot) AS valid_from, count(*) AS snapshot_count
+      FROM islands GROUP BY id, name, brand, category, size, island)
+WINDOW w AS (PARTITION BY id ORDER BY valid_from)"""
+
+CATEGORY_PRICE_INDEX_SQL = f"""
+WITH prices AS (
+    SELECT id, category, snapshot, min(currentPrice) AS price, dense_rank() OVER (ORDER BY snapshot) AS day
+    FROM {CLEAN_SNAPSHOTS} WHERE id IS NOT NULL AND isfinite(currentPrice) AND currentPrice > 0 GROUP BY 1, 2, 3),
+links AS (
+    SELECT t.category, t.snapshot, count(y.price) AS matched_products, coalesce(geomean(t.price / y.price), 1) AS link
+    FROM prices t LEFT JOIN prices y ON t.id = y.id AND t.category = y.category AND t.day = y.day + 1 GROUP BY 1, 2)
+SELECT category, snapshot, matched_products,
+       100 * product(link) OVER (PARTITION BY category ORDER BY snapshot) AS price_index
+FROM links"""
+
+SNAPSHOT_COMPLETENESS_SQL = """
+WITH days AS (SELECT snapshot, row_number() OVER (ORDER BY snapshot) AS day FROM catalog_snapshots GROUP BY snapshot),
+listed AS (SELECT DISTINCT id, day FROM catalog_snapshots JOIN days USING (snapshot))
+SELECT snapshot, count(*) AS expected_products, count(*) - count(today.id) AS missing_products,
+       missing_products / expected_products AS missing_share
+FROM listed earlier
+JOIN listed later ON later.id = earlier.id AND later.day = earlier.day + 2
+JOIN days ON days.day = earlier.day + 1
+LEFT JOIN listed today ON today.id = earlier.id AND today.day = days.day
+GROUP BY snapshot"""

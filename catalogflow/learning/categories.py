@@ -46,7 +46,8 @@ def predict_categories(export: DataFrame) -> Predictions:
     products = scored.groupBy("id").agg(F.collect_set("category").alias("labels"), surest.alias("predicted_category"))
     products = pin(products.join(training.select("id").distinct(), "id", "left_anti"))
     products = products.withColumn("has_label", F.size("labels") > 0)
-    accuracies = (F.avg(F.array_contains("labels", guess).cast("int")) for guess in (F.col("predicted_category"), labels[0]))
+    guesses = F.col("predicted_category"), F.lit(labels[0])
+    accuracies = (F.avg(F.array_contains("labels", guess).cast("int")) for guess in guesses)
     evaluation = evaluate(products.where("has_label"), "accuracy of the category", *accuracies)
     return Predictions(products.select("id", "has_label", "predicted_category"), evaluation)
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,10 @@ def brand_premiums(products: DataFrame, most_solved_directly: int = MOST_SOLVED_
     )
     targets = pin(_beyond_brands(cells.withColumnRenamed("log_prices", "total")))
     few = targets.take(most_solved_directly + 1)
-    levels = _solve_directly(cells, dict(few)) if len(few) <= most_solved_directly else _solve_iteratively(cells, targets)
+    if len(few) <= most_solved_directly:
+        levels = _solve_directly(cells, dict(few))
+    else:
+        levels = _solve_iteratively(cells, targets)
     effect = F.sum(F.col("log_prices") - F.col("products") * F.col("level")) / (F.sum("products") + PENALTY)
     return (
         cells.join(levels, "category")
@@ -56,21 +61,27 @@ def _beyond_brands(cells: DataFrame) -> DataFrame:
 
 
 def _solve_directly(cells: DataFrame, targets: dict[str, float]) -> DataFrame:
-    """The ``level`` of each of a checked, small number of categories."""
+    """The ``level`` of each of a checked, small number of categories.
+
+    A brand's ``mix`` is the vector of its shrunken shares in all categories. A category's equation
+    holds its own size, less the mixes of the brands of all its products.
+    """
+    names = F.lit(list(targets)).cast("array<string>")
     brands = cells.groupBy("brand").agg(
-        F.collect_list(F.struct("category", "products")).alias("cells"), (F.sum("products") + PENALTY).alias("weight")
+        F.map_from_entries(F.collect_list(F.struct("category", "products"))).alias("range"),
+        (F.sum("products") + PENALTY).alias("weight"),
     )
-    own = F.when(F.col("row.category") == F.col("column.category"), F.col("row.products")).otherwise(0)
-    coefficients = (
-        brands.withColumn("row", F.explode("cells"))
-        .withColumn("column", F.explode("cells"))
-        .groupBy("row.category", "column.category")
-        .agg(F.sum(own - F.col("row.products") * (F.col("column.products") / F.col("weight"))))
+    mix = F.transform(names, lambda name: F.zeroifnull(F.try_element_at("range", name)) / F.col("weight"))
+    equations = (
+        brands.withColumn("mix", array_to_vector(mix))
+        .select("mix", F.explode("range").alias("category", "products"))
+        .groupBy("category")
+        .agg(F.sum("products"), Summarizer.sum(F.col("mix"), F.col("products")))
     )
     place = {category: index for index, category in enumerate(targets)}
-    matrix = np.zeros((len(place), len(place)))
-    for row, column, coefficient in coefficients.collect():
-        matrix[place[row], place[column]] = coefficient
+    matrix = np.identity(len(place))
+    for category, size, mixes in equations.collect():
+        matrix[place[category]] = matrix[place[category]] * size - mixes.toArray()
     levels = np.linalg.solve(matrix, np.array(list(targets.values())))
     solved = pa.table({"category": pa.array(list(targets), pa.string()), "level": levels})
     return F.broadcast(cells.sparkSession.createDataFrame(solved))

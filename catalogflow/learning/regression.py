@@ -62,8 +62,8 @@ def impute_ratings(products: DataFrame) -> Predictions:
     scored = estimate(products, _within(F.col("rating"), 0.0, 5.0), F.col("reviewed") & ~is_held_out(), measures)
     errors = (F.sqrt(F.avg((F.col(guess) - F.col("rating")) ** 2)) for guess in ("estimate", "baseline"))
     evaluation = evaluate(scored.where("reviewed"), "root mean squared error of the rating", *errors)
-    rows = scored.select(F.col("id").alias("product_id"), "reviewed", "rating", F.col("estimate").alias("predicted_rating"))
-    return Predictions(rows, evaluation)
+    predicted = F.col("estimate").alias("predicted_rating")
+    return Predictions(scored.select(F.col("id").alias("product_id"), "reviewed", "rating", predicted), evaluation)
 
 
 def estimate(products: DataFrame, target: Column, is_learned: Column, measures: Mapping[str, Column]) -> DataFrame:
@@ -78,7 +78,8 @@ def estimate(products: DataFrame, target: Column, is_learned: Column, measures:
         {**logarithms, "target": target, "learned": is_learned, "words": words(F.col("details"))}
     )
     examples = pin(examples.drop("details"))
-    count, mean, low, high = examples.where("learned").agg(F.count("*"), *(f("target") for f in (F.avg, F.min, F.max))).first()
+    learned = examples.where("learned").agg(F.count("*"), F.avg("target"), F.min("target"), F.max("target"))
+    count, mean, low, high = learned.first()
     if not count:
         raise TrainingError("there is no product to learn from")
 

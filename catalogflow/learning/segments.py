@@ -1,4 +1,9 @@
-"""Divide the range into segments of similar price, rating and popularity."""
+"""Divide the range into segments of similar price, rating and popularity.
+
+k-means passes over its points dozens of times for each start. So the products are first summed up
+on a fine grid, and k-means runs on the cells, each at the mean of its products and weighing as much
+as they do. The products themselves are read only to fill the grid and to find their nearest centre.
+"""
 
 from __future__ import annotations
 
@@ -19,47 +24,71 @@ STARTS = 3
 # k-means stops once no centre moves by more than this many standard deviations.
 TOLERANCE = 0.01
 
+# The grid starts with cells this many standard deviations wide, and is refined until enough are in use.
+WIDEST_CELL = 0.25
+FEWEST_CELLS = 1000
+
 # These span orders of magnitude, so their logarithms are compared.
 SKEWED_MEASURES = ("currentPrice", "number_of_reviews", "liked")
+MEASURES = ("rating", *SKEWED_MEASURES)
 
 
 def product_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's ``segment``, from 0 to 5, by k-means on rating, price, reviews and favourites.
-
-    Products that lack one of the four, or have a negative or infinite one, get no segment.
-    """
-    return segment(read_products(spark, data_dir, "rating", *SKEWED_MEASURES))
+    """Each product's ``segment``, from 0 to 5, by k-means on rating, price, reviews and favourites."""
+    return segment(read_products(spark, data_dir, *MEASURES))
 
 
 def segment(products: DataFrame) -> DataFrame:
-    """Cluster the standardised measures from several starts, and keep the tightest clustering."""
-    for name in ("rating", *SKEWED_MEASURES):
+    """Cluster the standardised measures from several starts, and keep the tightest clustering.
+
+    Products that lack one of the measures, or have a negative or infinite one, get no segment.
+    """
+    for name in MEASURES:
         products = products.where((F.col(name) >= 0) & is_finite(F.col(name)))
     measures = pin(products.select("id", "rating", *(F.log1p(name).alias(name) for name in SKEWED_MEASURES)))
     if measures.isEmpty():
         return measures.select(F.col("id").alias("product_id"), F.lit(0).alias("segment"))
-    with cached(_standardised(measures)) as points:
-        model = _best_of_starts(points, init_steps=2)
+    points = _standardised(measures)
+    with cached(_with_features(_grid_cells(points))) as cells:
+        model = _best_of_starts(cells, init_steps=2)
         if _segments_used(model) < SEGMENTS:
             # A few very uneven points can escape a short search for starting centres.
-            model = _best_of_starts(points, init_steps=2 * SEGMENTS)
-    return model.transform(points).select(F.col("id").alias("product_id"), "segment")
+            model = _best_of_starts(cells, init_steps=2 * SEGMENTS)
+    return model.transform(_with_features(points)).select(F.col("id").alias("product_id"), "segment")
 
 
 def _standardised(measures: DataFrame) -> DataFrame:
-    names = measures.drop("id").columns
-    moments = measures.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in names)).first()
-    scaled = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(names, moments)]
-    return measures.select("id", array_to_vector(F.array(*scaled)).alias("features"))
+    """Each measure at mean 0 and standard deviation 1, or 0 if it is constant."""
+    moments = measures.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in MEASURES)).first()
+    scaled = {
+        name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(MEASURES, moments)
+    }
+    return measures.withColumns(scaled)
+
+
+def _grid_cells(points: DataFrame, width: float = WIDEST_CELL) -> DataFrame:
+    """The ``weight`` and mean measures of each cell, on a grid that is fine enough or tells all points apart."""
+    cells = pin(
+        points.groupBy(*(F.rint(F.col(name) / width).alias(f"{name}_step") for name in MEASURES)).agg(
+            F.count("*").alias("weight"),
+            F.greatest(*(F.min(name) < F.max(name) for name in MEASURES)).alias("mixed"),
+            *(F.avg(name).alias(name) for name in MEASURES),
+        )
+    )
+    count, mixed = cells.agg(F.count("*"), F.bool_or("mixed")).first()
+    return _grid_cells(points, width / 4) if mixed and count < FEWEST_CELLS else cells
 
 
-def _best_of_starts(points: DataFrame, init_steps: int) -> KMeansModel:
-    starts = (
-        KMeans(k=SEGMENTS, seed=seed, initSteps=init_steps, tol=TOLERANCE, maxIter=100, predictionCol="segment")
-        for seed in range(STARTS)
-    )
-    models = side_by_side(points.sparkSession, *(partial(start.fit, points) for start in starts))
-    return min(models, key=lambda model: model.summary.trainingCost)
+def _with_features(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*MEASURES)))
+
+
+def _best_of_starts(cells: DataFrame, init_steps: int) -> KMeansModel:
+    # MLlib's other solver fails if there are fewer cells than segments.
+    search = KMeans(k=SEGMENTS, initSteps=init_steps, tol=TOLERANCE, maxIter=100, solver="row")
+    search.setParams(weightCol="weight", predictionCol="segment")
+    starts = (partial(search.fit, cells, {search.seed: seed}) for seed in range(STARTS))
+    return min(side_by_side(cells.sparkSession, *starts), key=lambda model: model.summary.trainingCost)
 
 
 def _segments_used(model: KMeansModel) -> int:

@@ -14,10 +14,15 @@ LEAST_SIMILARITY = 0.8
 
 
 def similar_formula_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that share 80% of their joint ingredients, such as relaunches and imitations.
+    """Pairs of products that share 80% of their joint ingredients, such as relaunches and imitations."""
+    return similar_formulas(read_table(spark, data_dir, FULL_EXPORT))
+
+
+def similar_formulas(export: DataFrame, threshold: float = LEAST_SIMILARITY) -> DataFrame:
+    """``id_a``, ``id_b``, ``shared_count`` and ``similarity``, from the ingredients of all rows of each id.
 
     Products with fewer than five ingredients are too alike by chance to count. Every reported
-    figure is exact; equal formulas are always found, and about one in a thousand others is missed.
+    figure is exact. Equal formulas are always found, and any other pair with 99% certainty or more.
     """
-    formulas = product_formulas(read_table(spark, data_dir, FULL_EXPORT)).withColumnRenamed("formula", "items")
-    return similar_sets(formulas.where(F.size("items") >= FEWEST_INGREDIENTS), LEAST_SIMILARITY)
+    formulas = product_formulas(export).withColumnRenamed("formula", "items")
+    return similar_sets(formulas.where(F.size("items") >= FEWEST_INGREDIENTS), threshold)

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.functions.text import folded, normalized, shortened
 from catalogflow.operators.components import shared_key_components
+from catalogflow.operators.joins import with_group_figures
 from catalogflow.sources.tables import FULL_EXPORT, read_clean
 from catalogflow.storage.scratch import pin
 
@@ -15,49 +19,58 @@ SHORTEST_MISSPELT = 6
 
 
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the ids under which one product has been relisted; ``group_id`` is the group's least id.
+    """Group the ids under which one product of the full export has been relisted."""
+    return identity_groups(read_clean(spark, data_dir, FULL_EXPORT))
+
+
+def brand_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map every clean brand name to the most used spelling of its group, to repair the brand dimension."""
+    return preferred_spellings(read_clean(spark, data_dir, FULL_EXPORT))
+
+
+def identity_groups(cleaned: DataFrame) -> DataFrame:
+    """Each ``id`` with its group's least id as ``group_id``, and the ``group_size``.
 
     Ids are linked by a shared page, whatever its query or fragment, or by the same brand, name and
-    size, and links are followed through chains of any length.
+    size, and links are followed through chains of any length. Null and empty text link nothing.
     """
-    rows = read_clean(spark, data_dir, FULL_EXPORT).where(F.col("id").isNotNull())
-    page = F.array(F.regexp_extract("URL", r"\A[^?#]*", 0))
-    description = F.array("brand", normalized(F.col("name")), normalized(F.col("size")))
-    keys = rows.select(F.col("id").alias("node"), F.explode(F.array(page, description)).alias("key"))
-    filled = F.forall("key", lambda part: F.coalesce(part != "", F.lit(False)))
-    linked = shared_key_components(keys.where(filled).distinct())
-    groups = linked.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    grouped = linked.join(groups, "component").withColumnRenamed("node", "id")
+    rows = cleaned.where(F.col("id").isNotNull()).withColumnRenamed("id", "node")
+    page = _key_if_filled(F.substring_index(F.substring_index("URL", "?", 1), "#", 1))
+    description = _key_if_filled(F.col("brand"), normalized(F.col("name")), normalized(F.col("size")))
+    linked = shared_key_components(rows.select("node", F.explode(F.array(page, description)).alias("key")))
+    grouped = with_group_figures(linked, "component", F.min("node").alias("least"), F.count("*").alias("members"))
     return (
-        rows.select("id")
+        rows.select("node")
         .distinct()
-        .join(grouped, "id", "left")
-        .select("id", F.coalesce("group_id", "id").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
+        .join(grouped, "node", "left")
+        .select(
+            F.col("node").alias("id"),
+            F.coalesce("least", "node").alias("group_id"),
+            F.coalesce("members", F.lit(1)).alias("group_size"),
+        )
     )
 
 
-def brand_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map every clean brand name to the most used spelling of its group, to repair the brand dimension.
+def preferred_spellings(cleaned: DataFrame) -> DataFrame:
+    """Each ``brand_name`` with its ``row_count``, its group's ``preferred_name`` and the ``group_size``.
 
     Names are linked if their letters and digits are the same or, from six of those on, one edit apart.
     """
-    return preferred_spellings(read_clean(spark, data_dir, FULL_EXPORT))
-
-
-def preferred_spellings(cleaned: DataFrame) -> DataFrame:
-    """Each ``brand_name`` with its ``row_count``, its group's ``preferred_name`` and the ``group_size``."""
     names = pin(cleaned.groupBy(F.col("brand").alias("node")).agg(F.count("*").alias("row_count")))
     forms = names.select("node", folded(F.col("node")).alias("form")).where(F.col("form") != "")
     patterns = forms.select("node", F.explode(_one_edit_patterns(F.col("form"))).alias("key"))
     labelled = names.join(shared_key_components(patterns), "node", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    groups = labelled.groupBy("component").agg(
+    grouped = with_group_figures(
+        labelled.withColumn("component", F.coalesce("component", "node")),
+        "component",
         F.min_by("node", F.struct(-F.col("row_count"), "node")).alias("preferred_name"),
         F.count("*").alias("group_size"),
     )
-    return labelled.join(groups, "component").select(
-        F.col("node").alias("brand_name"), "row_count", "preferred_name", "group_size"
-    )
+    return grouped.select(F.col("node").alias("brand_name"), "row_count", "preferred_name", "group_size")
+
+
+def _key_if_filled(*parts: Column) -> Column:
+    return F.when(reduce(and_, (part != "" for part in parts)), F.array(*parts))
 
 
 def _one_edit_patterns(form: Column) -> Column:

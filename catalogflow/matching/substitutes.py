@@ -43,12 +43,17 @@ _TRAITS = ("shelf", "ingredients", "words", "amount", "price")
 
 
 def substitute_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to five listed products of the same category for each that the latest snapshot lacks.
+    """Up to five listed products of the same category for each that the latest snapshot lacks."""
+    return suggest_substitutes(read_table(spark, data_dir, SNAPSHOTS))
+
+
+def suggest_substitutes(snapshots: DataFrame) -> DataFrame:
+    """From raw snapshot rows: each departed ``product_id`` with its substitutes, best ``position`` first.
 
     ``score``, from 0 to 1, weighs the likeness of ingredients, description, price and size, each
     of which is shown. A departed product is described by its last clean row.
     """
-    snapshots = read_table(spark, data_dir, SNAPSHOTS).where(F.col("id").isNotNull())
+    snapshots = snapshots.where(F.col("id").isNotNull())
     is_latest = F.col("snapshot") == latest_snapshot_name(snapshots)
     cleaned = clean(snapshots)
     last_seen = cleaned.groupBy("id").agg(F.max("snapshot").alias("snapshot"))
@@ -129,10 +134,11 @@ def _chosen_branches(departed: DataFrame, members: DataFrame) -> DataFrame:
     In each tree that is its first branch with few ``members``. Should all of those hold too few
     products to suggest, it is also the smallest branch that holds enough.
     """
-    sizes, size = members.groupBy("branch").agg(F.count("*").alias("size")), F.col("size")
+    sought, size = pin(_branches(departed)), F.col("size")
+    sizes = members.groupBy("branch").agg(F.count("*").alias("size"))
+    sizes = pin(sizes.join(sought.select("branch").distinct(), "branch", "left_semi"))
     by_tree = (
-        _branches(departed)
-        .join(sizes.hint("merge"), "branch")
+        sought.join(sizes, "branch")
         .groupBy("id", "tree")
         .agg(
             F.max(F.when(size <= SMALL_BRANCH, F.struct(size, "branch"))).alias("small"),

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogflow.errors import SchemaError
@@ -12,6 +10,8 @@ from catalogflow.errors import SchemaError
 # Snapshots grow with the days, not with the data. This many would be centuries of daily exports.
 MOST_SNAPSHOTS = 100_000
 
+_NEIGHBOURS = {"previous_snapshot": -1, "snapshot": 0, "next_snapshot": 1, "next_but_one_snapshot": 2}
+
 
 def latest_snapshot_name(rows: DataFrame) -> str | None:
     """The greatest snapshot name. Used as a literal in a filter, it lets the scan skip all others."""
@@ -26,12 +26,9 @@ def snapshot_names(rows: DataFrame) -> list[str]:
     return [row.snapshot for row in names]
 
 
-def snapshot_calendar(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    """Each of :func:`snapshot_names` with its ``previous_snapshot`` and ``next_snapshot``, to broadcast."""
-    padded = F.lit([None, *names, None]).cast("array<string>")
-    calendar = spark.range(len(names), numPartitions=1).select(
-        padded[F.col("id").cast("int")].alias("previous_snapshot"),
-        padded[F.col("id").cast("int") + 1].alias("snapshot"),
-        padded[F.col("id").cast("int") + 2].alias("next_snapshot"),
-    )
-    return F.broadcast(calendar)
+def snapshot_calendar(rows: DataFrame) -> DataFrame:
+    """Each ``snapshot`` among the rows with the names of its neighbours. Its size is checked, so it is broadcast."""
+    names = snapshot_names(rows)
+    in_order, place = F.lit(names).cast("array<string>"), F.col("id").cast("int")
+    neighbours = (F.get(in_order, place + step).alias(name) for name, step in _NEIGHBOURS.items())
+    return F.broadcast(rows.sparkSession.range(len(names), numPartitions=1).select(*neighbours))

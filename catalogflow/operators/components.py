@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalogflow.operators.joins import with_group_figures
 from catalogflow.storage.scratch import pin
 
 # A graph that has shrunk to this many edges is finished by one task, in about a second.
@@ -21,10 +22,10 @@ def shared_key_components(links: DataFrame, remainder_edges: int = REMAINDER_EDG
     A key's nodes are joined to its least node rather than to each other, so a key with n nodes
     makes n - 1 edges.
     """
-    links = links.where(F.col("key").isNotNull())
-    hubs = links.groupBy("key").agg(F.min("node").alias("other"), F.max("node").alias("greatest"))
-    hubs = hubs.where(F.col("other") < F.col("greatest"))
-    return connected_components(links.join(hubs, "key").select("node", "other"), remainder_edges)
+    keyed = links.where(F.col("key").isNotNull())
+    ends = F.min("node").alias("other"), F.max("node").alias("greatest")
+    shared = with_group_figures(keyed, "key", *ends, having=F.col("other") < F.col("greatest"))
+    return connected_components(shared.select("node", "other"), remainder_edges)
 
 
 def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
@@ -44,8 +45,8 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
 
     labels = _label_remainder(edges)
     for merger in reversed(mergers):
-        later = labels.withColumnRenamed("node", "merged")
-        labels = merger.join(later, "merged", "left").select("node", F.coalesce("component", "merged").alias("component"))
+        merged = merger.join(labels.withColumnRenamed("node", "merged"), "merged", "left")
+        labels = merged.select("node", F.coalesce("component", "merged").alias("component"))
     return pin(labels)
 
 
@@ -63,7 +64,7 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Label a graph whose size has been checked."""
+    """Label a graph whose size has been checked: hook each edge's greater root to the lesser, until none differ."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = [column for side in zip(*(batch.columns for batch in batches)) for column in side]

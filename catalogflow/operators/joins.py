@@ -1,8 +1,9 @@
-"""Joins in which a key may be frequent on both sides.
+"""Joins that stay even when one key holds a large share of the rows.
 
-Spark splits skewed partitions by the size of their input, so it misses a key whose few megabytes
-multiply into billions of pairs. Here each key's pairs are cut into tiles of bounded size, and the
-tiles are spread over the tasks. No pair is lost or doubled.
+Adaptive execution splits an oversized join partition, with two gaps that this module closes. It
+leaves a join alone if one side comes straight from an aggregation (:func:`with_group_figures`). And
+it judges partitions by their input, so it misses a key whose few megabytes multiply into billions
+of pairs; such a key is cut into tiles of bounded size, so that no pair is lost or doubled.
 """
 
 from __future__ import annotations
@@ -11,10 +12,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogflow.session import task_count
+from catalogflow.storage.scratch import pin
 
 TILE_SIDE = 512
 
 
+def with_group_figures(rows: DataFrame, by: str, *figures: Column, having: Column | None = None) -> DataFrame:
+    """Add aggregates of each row's group, as a window would, but without a task for a whole group.
+
+    The figures are written out before the join, so Spark broadcasts them if they are under its
+    threshold and otherwise splits the large groups. Rows with a null key are left out, and so are
+    those of groups that don't meet ``having``.
+    """
+    groups = rows.groupBy(by).agg(*figures)
+    return rows.join(pin(groups if having is None else groups.where(having)), by)
+
+
 def tile_count(rows: Column) -> Column:
     """Into how many parts to cut a key that has this many rows on one side."""
     return F.ceil(rows / TILE_SIDE).cast("int")

@@ -36,9 +36,12 @@ def running_totals(
     whole = {name: F.sum(name).over(piece) for name in amounts}
 
     # Each slice has files of its own, so with a single file there is nothing to carry over.
-    if len(sliced.inputFiles()) > 1:
+    file_count = len(sliced.inputFiles())
+    if file_count > 1:
         # Only a slice's first and last group can reach beyond it: at most two rows per slice.
         carried = F.broadcast(_totals_across_slices(sliced, amounts, by))
+        # One task per slice; by their hashes, some tasks would get several and others none.
+        sliced = sliced.repartitionById(file_count, _SLICE)
         sliced = sliced.join(carried, F.struct(_SLICE, *by) == F.col("_piece"), "left")
         running = {name: total + F.zeroifnull(f"_before_{name}") for name, total in running.items()}
         whole = {name: F.coalesce(f"_whole_{name}", total) for name, total in whole.items()}

@@ -1,32 +1,41 @@
-"""Find the pairs of similar sets without comparing all of them."""
+"""Find the pairs of similar sets without comparing all of them.
+
+1. Copies of a set are searched for once, under their least id, and become pairs only in the output.
+2. MinHash bands put similar sets into common buckets. The bands widen as the sets grow in number,
+   so the chance meetings per set stay level and the work stays close to linear.
+3. A bucket that is crowded all the same, as when many products share a base, is split without loss
+   by the rarest items of its sets (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search").
+4. The sets that still meet are compared exactly, tile by tile.
+"""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogflow.functions.sets import hashed, jaccard, least_hashes, shared_count
-from catalogflow.operators.joins import every_tile, own_tile, spread_join
-from catalogflow.session import task_count
+from catalogflow.functions.evaluation import evaluated_once
+from catalogflow.functions.sets import band_hashes, hashed, jaccard, shared_count
+from catalogflow.operators.joins import every_tile, own_tile, spread_join, with_group_figures
 from catalogflow.storage.scratch import pin
 
-# Two sets are compared if, under some seed, their least hashes agree in this many places.
-SKETCH_SIZE = 5
-# The chance of missing a pair in the worst case: a very small set, right at the threshold.
+# The chance of missing a pair that lies right at the threshold. Closer pairs are missed far less.
 WORST_MISS_RATE = 0.01
+# A band takes one more MinHash value each time the sets multiply by this factor.
+GROWTH_PER_HASH = 6
+# A bucket with more sets than this is split by their rarest items.
+CROWDED = 64
 
 # Keeps a pair that lies exactly on the threshold from being lost to floating-point error.
 _ROUNDING = 1e-9
 
 
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of ``id`` whose sorted ``items`` have a Jaccard similarity of ``threshold`` or more.
+    """The pairs of ``id`` whose ``items`` have a Jaccard similarity of ``threshold`` or more.
 
-    Returns ``id_a`` below ``id_b`` with exact ``shared_count`` and ``similarity``. Equal sets are
-    always found, others with at least 99% certainty. Each set needs ``SKETCH_SIZE`` items or more.
-    Copies of a set are searched for once, under their least id, and become pairs only in the output.
+    The items must be sorted, distinct and not empty. Returns ``id_a`` below ``id_b`` with exact
+    ``shared_count`` and ``similarity``. Equal sets are always found, others with 99% certainty or more.
     """
     sets = pin(sets.select("id", hashed(F.col("items")).alias("items")))
     distinct = pin(sets.groupBy("items").agg(F.min("id").alias("set"), F.count("*").alias("copies")))
@@ -40,41 +49,73 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     return _as_pairs_of_ids(equal.unionByName(_near_pairs(distinct, threshold)), members)
 
 
-def seeds_needed(threshold: float) -> int:
-    """How many sketches it takes to keep the chance of a miss under ``WORST_MISS_RATE``."""
+def banding(set_count: int, threshold: float) -> tuple[int, int]:
+    """How many bands of what width keep the chance of a miss under ``WORST_MISS_RATE``."""
+    width = math.ceil(math.log(max(set_count, 2), GROWTH_PER_HASH))
+    agreement = threshold**width
+    return (math.ceil(math.log(WORST_MISS_RATE) / math.log1p(-agreement)) if agreement < 1 else 1), width
+
 
-    def chance_of_equal_sketches(union: int) -> float:
-        shared = max(math.ceil(threshold * union - _ROUNDING), SKETCH_SIZE)
-        return math.comb(shared, SKETCH_SIZE) / math.comb(union, SKETCH_SIZE)
+def candidate_buckets(distinct: DataFrame, threshold: float) -> DataFrame:
+    """Each ``set`` once for every ``bucket`` in which it meets another.
+
+    A pair needs comparing only where the smaller of its sets ``leads``. ``sets`` and ``leaders``
+    count the bucket's members.
+    """
+    buckets = band_hashes(F.col("items"), *banding(distinct.count(), threshold))
+    sketched = pin(distinct.select("set", buckets.alias("buckets")))
+    placed = pin(_in_company(sketched.select("set", F.explode("buckets").alias("bucket"), F.lit(True).alias("leads"))))
+    crowded = placed.where(F.col("sets") > CROWDED).select("set", "bucket")
+    if crowded.isEmpty():
+        return placed
+    rarest = _rarest_items(distinct.join(crowded, "set", "left_semi"), threshold)
+    split = pin(crowded.join(rarest, "set").select("set", F.xxhash64("bucket", "item").alias("bucket"), "leads"))
+    return placed.where(F.col("sets") <= CROWDED).unionByName(_in_company(split))
 
-    agreement = min(map(chance_of_equal_sketches, range(SKETCH_SIZE + 1, 100)))
-    return math.ceil(math.log(WORST_MISS_RATE) / math.log1p(-agreement)) if agreement < 1 else 1
 
+def _in_company(placed: DataFrame) -> DataFrame:
+    counts = F.count("*").alias("sets"), F.count_if("leads").alias("leaders")
+    return with_group_figures(placed, "bucket", *counts, having=(F.col("sets") > 1) & (F.col("leaders") > 0))
 
-def _in_shared_buckets(distinct: DataFrame, seed_count: int) -> DataFrame:
-    """Each set once for every ``bucket`` that it shares with another, and the number of ``sets`` there."""
-    seeds = F.explode(F.sequence(F.lit(1), F.lit(seed_count)))
-    bucket = F.xxhash64(least_hashes(F.col("items"), F.col("seed"), SKETCH_SIZE)).alias("bucket")
-    spread = distinct.repartition(task_count(distinct.sparkSession), "set")
-    placed = pin(spread.withColumn("seed", seeds).select("set", bucket))
-    shared = pin(placed.groupBy("bucket").agg(F.count("*").alias("sets")).where(F.col("sets") > 1))
-    return pin(placed.join(shared, "bucket").join(distinct, "set"))
+
+def _rarest_items(distinct: DataFrame, threshold: float) -> DataFrame:
+    """Each ``set`` with every ``item`` that can be the rarest one it shares with a similar set.
+
+    Such an item has enough commoner ones behind it to reach the threshold. It ``leads`` if that
+    holds even against a set that is no smaller, which takes more shared items.
+    """
+    mentions = distinct.select("set", F.size("items").alias("size"), F.explode("items").alias("item"))
+    counted = with_group_figures(mentions, "item", F.count("*").alias("uses"))
+    most_shared = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("uses"), "item"))
+    size = F.col("size")
+    return (
+        counted.withColumn("most_shared", most_shared)
+        .where(F.col("most_shared") >= size * threshold - _ROUNDING)
+        .select("set", "item", (F.col("most_shared") >= _least_shared(size, size, threshold)).alias("leads"))
+    )
+
+
+def _least_shared(first_size: Column, second_size: Column, threshold: float) -> Column:
+    """How many items two sets of these sizes must share to reach the threshold."""
+    return (first_size + second_size) * (threshold / (1 + threshold)) - _ROUNDING
 
 
 def _near_pairs(distinct: DataFrame, threshold: float) -> DataFrame:
     """Pairs of different sets. Each is verified where it is found, so only true pairs are shuffled."""
-    entries, entry = _in_shared_buckets(distinct, seeds_needed(threshold)), F.struct("set", "copies", "items")
-    own, every = own_tile(F.col("set"), F.col("sets")), every_tile(F.col("sets"))
-    met = spread_join(
-        entries.select("bucket", own.alias("row"), every.alias("column"), entry.alias("a")),
-        entries.select("bucket", every.alias("row"), own.alias("column"), entry.alias("b")),
-        ["bucket", "row", "column"],
-    )
+    entries = pin(candidate_buckets(distinct, threshold).join(distinct, "set"))
+    entry, member, rows, columns = F.struct("set", "copies", "items"), F.col("set"), F.col("leaders"), F.col("sets")
+    smaller = entries.where("leads").select("bucket", own_tile(member, rows), every_tile(columns), entry)
+    larger = entries.select("bucket", every_tile(rows), own_tile(member, columns), entry)
+    tile = ["bucket", "row", "column"]
+    met = spread_join(smaller.toDF(*tile, "a"), larger.toDF(*tile, "b"), tile)
+
     first, second = F.col("a.items"), F.col("b.items")
-    least_shared = (F.size(first) + F.size(second)) * (threshold / (1 + threshold)) - _ROUNDING
+    first_size, second_size = F.size(first), F.size(second)
+    in_order = (first_size < second_size) | ((first_size == second_size) & (F.col("a.set") < F.col("b.set")))
+    least_shared = _least_shared(first_size, second_size, threshold)
     return (
-        met.where((F.col("a.set") < F.col("b.set")) & (F.least(F.size(first), F.size(second)) >= least_shared))
-        .withColumn("shared_count", shared_count(first, second))
+        met.where(in_order & (first_size >= least_shared))
+        .withColumn("shared_count", evaluated_once(shared_count(first, second)))
         .where(F.col("shared_count") >= least_shared)
         .withColumn("similarity", jaccard(first, second, F.col("shared_count")))
         .select(*(F.col(side).dropFields("items").alias(side) for side in "ab"), "shared_count", "similarity")

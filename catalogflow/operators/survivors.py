@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogflow.schemas import DERIVED_FROM, quoted
@@ -13,27 +13,45 @@ _DECIDE_FIRST = ("name", "currentPrice")
 
 
 def one_row_per_product(
-    clean: DataFrame, columns: Sequence[str] | None = None, keys: Sequence[str] = ("id",)
+    cleaned: DataFrame, columns: Sequence[str] | None = None, keys: Sequence[str] = ("id",)
 ) -> DataFrame:
     """The keys, ``columns`` (all by default) of each key's least row, and its ``source_rows``.
 
     Rows are ordered by name, then price, then the other columns in table order; nulls come first
     and null keys form one product. The least row is an aggregate, so a much-repeated id is reduced
-    before the shuffle. Columns that rank after the last one asked for cannot change the answer
-    and are not even read, which keeps the long texts out of most reports.
+    before the shuffle.
     """
-    values = [name for name in clean.columns if name not in keys]
+    values = [name for name in cleaned.columns if name not in keys]
     wanted = values if columns is None else list(columns)
-    order = [*_DECIDE_FIRST, *(name for name in values if name not in (*_DECIDE_FIRST, *DERIVED_FROM))]
-    last = max(order.index(source) for name in wanted for source in DERIVED_FROM.get(name, (name,)))
-    compared = [*order[: last + 1], *(name for name in wanted if name in DERIVED_FROM)]
-    least = clean.groupBy(*keys).agg(
+    compared = [*_deciding_columns(values, wanted), *(name for name in wanted if name in DERIVED_FROM)]
+    least = cleaned.groupBy(*keys).agg(
         F.min(F.struct(*map(quoted, compared))).alias("least"),
         F.count("*").alias("source_rows"),
     )
     return least.select(*keys, *(f"least.{quoted(name)}" for name in wanted), "source_rows")
 
 
-def identified_products(clean: DataFrame, *columns: str) -> DataFrame:
+def identified_products(cleaned: DataFrame, *columns: str) -> DataFrame:
     """``id`` and the given columns of every product that has an id."""
-    return one_row_per_product(clean.where(F.col("id").isNotNull()), columns).drop("source_rows")
+    return one_row_per_product(cleaned.where(F.col("id").isNotNull()), columns).drop("source_rows")
+
+
+def last_listed_products(cleaned: DataFrame, *columns: str) -> DataFrame:
+    """Like :func:`identified_products`, but from the last ``snapshot`` that lists each product.
+
+    Spark keeps only the first row per id in each task before the shuffle.
+    """
+    deciding = _deciding_columns(cleaned.drop("id", "snapshot").columns, columns)
+    latest_first = Window.partitionBy("id").orderBy(F.desc("snapshot"), *map(quoted, deciding))
+    placed = cleaned.where(F.col("id").isNotNull()).withColumn("_place", F.row_number().over(latest_first))
+    return placed.where(F.col("_place") == 1).select("id", *map(quoted, columns), "snapshot")
+
+
+def _deciding_columns(values: Sequence[str], wanted: Sequence[str]) -> list[str]:
+    """The columns that order the rows, as far as the last one that is wanted or that a wanted one comes from.
+
+    Later columns cannot change the answer and are not even read, which keeps the long texts out of most reports.
+    """
+    order = [*_DECIDE_FIRST, *(name for name in values if name not in (*_DECIDE_FIRST, *DERIVED_FROM))]
+    last = max(order.index(source) for name in wanted for source in DERIVED_FROM.get(name, (name,)))
+    return order[: last + 1]

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.functions.measures import is_finite
-from catalogflow.operators.calendar import snapshot_calendar, snapshot_names
+from catalogflow.operators.calendar import snapshot_calendar
 from catalogflow.operators.ordering import exact_quantiles, nearest_rank, running_totals
+from catalogflow.operators.star import members
 from catalogflow.sources.tables import FULL_EXPORT, SNAPSHOTS, read_clean
 from catalogflow.storage.scratch import pin
 
@@ -17,15 +18,31 @@ DRIFT_MEASURES = ("currentPrice", "rating")
 
 
 def fact_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per snapshot: the clean rows whose product, brand or category the full export doesn't know.
+    """Per snapshot: the clean rows whose product, brand or category the full export doesn't know."""
+    return count_orphans(read_clean(spark, data_dir, SNAPSHOTS), read_clean(spark, data_dir, FULL_EXPORT))
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the full export whose price passes the range check but lies far outside its category's."""
+    return outlying_prices(read_clean(spark, data_dir, FULL_EXPORT))
+
+
+def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far prices and ratings move between snapshots, to catch broken exports and shop-wide sales."""
+    return distribution_drift(read_clean(spark, data_dir, SNAPSHOTS))
+
+
+def count_orphans(facts: DataFrame, modelled: DataFrame) -> DataFrame:
+    """Per snapshot of the clean ``facts``: the rows that find no member in dimensions built from ``modelled``.
 
     Rows are counted per snapshot and member first, so the house brand joins as one row a day.
     """
-    keys = ["dimension", "member"]
-    known = read_clean(spark, data_dir, FULL_EXPORT).select(_members()).distinct().withColumn("known", F.lit(True))
-    used = read_clean(spark, data_dir, SNAPSHOTS).select("snapshot", _members()).groupBy("snapshot", *keys).count()
-    product, brand, category = (F.col("dimension") == name for name in ("product", "brand", "category"))
-    unknown, identified = F.col("known").isNull(), F.col("member.id").isNotNull()
+    dimensions, keys = ["product", "brand", "category"], ["member", "dimension"]
+    facts, modelled = (rows.withColumn("product", F.col("id").cast("string")) for rows in (facts, modelled))
+    known = members(modelled, *dimensions).withColumn("known", F.lit(True))
+    used = facts.unpivot("snapshot", dimensions, "dimension", "member").groupBy("snapshot", *keys).count()
+    product, brand, category = (F.col("dimension") == name for name in dimensions)
+    unknown, identified = F.col("known").isNull(), F.col("member").isNotNull()
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
@@ -44,41 +61,33 @@ def fact_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _members() -> Column:
-    """The three members that a clean row refers to, as rows of ``dimension`` and ``member``."""
-    no_id, no_name = F.lit(None).cast("long"), F.lit(None).cast("string")
-    referred = {"product": (F.col("id"), no_name), "brand": (no_id, F.col("brand")), "category": (no_id, F.col("category"))}
-    rows = (
-        F.struct(F.lit(dimension).alias("dimension"), F.struct(key.alias("id"), name.alias("name")).alias("member"))
-        for dimension, (key, name) in referred.items()
-    )
-    return F.inline(F.array(*rows))
-
+def outlying_prices(cleaned: DataFrame) -> DataFrame:
+    """The rows priced more than ``FENCE`` interquartile ranges beyond their category's exact quartiles.
 
-def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean rows priced more than three interquartile ranges beyond their category's exact quartiles."""
+    Repeats count, and infinite prices are left out. ``side`` is ``high`` or ``low``.
+    """
     price, q1, q3 = F.col("currentPrice"), F.col("q1"), F.col("q3")
-    rows = read_clean(spark, data_dir, FULL_EXPORT).where(is_finite(price))
+    rows = cleaned.where(is_finite(price))
     quartiles = pin(exact_quantiles(rows, "currentPrice", ["category"], {"q1": 0.25, "q3": 0.75}, nearest_rank))
     high, low = price > q3 + FENCE * (q3 - q1), price < q1 - FENCE * (q3 - q1)
     side = F.when(high, "high").otherwise("low").alias("side")
     return rows.join(quartiles, "category").where(high | low).select("id", "brand", "category", price, q1, q3, side)
 
 
-def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far prices and ratings move between snapshots, to catch broken exports and shop-wide sales.
+def distribution_drift(cleaned: DataFrame) -> DataFrame:
+    """One row per ``measure`` and snapshot but the first, comparing it with the ``previous_snapshot``.
 
     ``distance`` is the exact Kolmogorov-Smirnov distance: the widest gap between the two
     cumulative distributions. ``row_ratio`` compares the numbers of clean rows.
     """
-    values = read_clean(spark, data_dir, SNAPSHOTS).unpivot("snapshot", list(DRIFT_MEASURES), "measure", "value")
+    values = cleaned.unpivot("snapshot", list(DRIFT_MEASURES), "measure", "value")
     counts = pin(values.groupBy("snapshot", "measure", "value").count())
     count, none = F.col("count"), F.lit(0).cast("long")
     # Each snapshot takes part in two comparisons: as the later side, and as the earlier one.
     sides = F.stack(F.lit(2), "previous_snapshot", "snapshot", none, count, "snapshot", "next_snapshot", count, none)
     comparison = ["snapshot", "measure", "previous_snapshot"]
     paired = (
-        counts.join(snapshot_calendar(spark, snapshot_names(counts)), "snapshot")
+        counts.join(snapshot_calendar(counts), "snapshot")
         .select("measure", "value", sides.alias("previous_snapshot", "snapshot", "earlier", "later"))
         .dropna(subset=comparison)
         .groupBy(*comparison, "value")

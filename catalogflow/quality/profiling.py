@@ -8,6 +8,7 @@ from pyspark.sql.types import BooleanType, DoubleType, FloatType, IntegralType,
 
 from catalogflow.functions.dates import landed_late, seconds_between
 from catalogflow.functions.text import digest, shortened
+from catalogflow.operators.joins import with_group_figures
 from catalogflow.schemas import quoted
 from catalogflow.sources.tables import FULL_EXPORT, SNAPSHOTS, read_table
 
@@ -26,11 +27,16 @@ def duplicate_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per snapshot: how late its rows came and how many came twice, to judge when a run can start.
+    """Per snapshot: how late its rows came and how many came twice, to judge when a run can start."""
+    return arrival_figures(read_table(spark, data_dir, SNAPSHOTS))
 
-    A row is resent if another equals it in every column but ``landed_at``.
+
+def arrival_figures(rows: DataFrame) -> DataFrame:
+    """One row per snapshot of a raw feed, with the time at which its last row landed as ``completed_at``.
+
+    A row is late if it landed more than a day after its page was read, and resent if another
+    equals it in every column but ``landed_at``. Texts cross the shuffle only as a digest.
     """
-    rows = read_table(spark, data_dir, SNAPSHOTS)
     compared = [field for field in rows.schema if field.name not in ("snapshot", "landed_at")]
     texts = [F.col(field.name) for field in compared if isinstance(field.dataType, StringType)]
     others = [field.name for field in compared if not isinstance(field.dataType, StringType)]
@@ -98,21 +104,22 @@ def _cell(position: int, field: StructField) -> Column:
 
 
 def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
-    """Each repeated non-null key with its ``row_count``, ``distinct_rows`` and ``differing_columns``."""
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType) and field.name != key]
-    narrow = rows.where(F.col(key).isNotNull()).withColumns({name: shortened(F.col(name)) for name in texts})
-    variants = narrow.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    differing = [
-        F.when((F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1), name)
-        for name in rows.columns
-        if name != key
-    ]
-    return (
-        variants.groupBy(key)
-        .agg(
-            F.sum("_copies").alias("row_count"),
-            F.count("*").alias("distinct_rows"),
-            F.concat_ws(",", *differing).alias("differing_columns"),
-        )
-        .where(F.col("row_count") > 1)
+    """Each repeated non-null key with its ``row_count``, ``distinct_rows`` and ``differing_columns``.
+
+    The keys alone are counted first, so that only the few repeated rows are compared.
+    """
+    repeated = with_group_figures(rows, key, F.count("*").alias("_rows"), having=F.col("_rows") > 1)
+    values = [field for field in rows.schema if field.name != key]
+    texts = [field.name for field in values if isinstance(field.dataType, StringType)]
+    variants = repeated.withColumns({name: shortened(F.col(quoted(name))) for name in texts}).distinct()
+    differing = (F.when(_varies(F.col(quoted(field.name))), field.name) for field in values)
+    return variants.groupBy(key).agg(
+        F.max("_rows").alias("row_count"),
+        F.count("*").alias("distinct_rows"),
+        F.concat_ws(",", *differing).alias("differing_columns"),
     )
+
+
+def _varies(value: Column) -> Column:
+    """Aggregate: whether a group has two different values, or a value beside a null."""
+    return (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)

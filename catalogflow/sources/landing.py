@@ -64,17 +64,23 @@ class Landing:
 
         Spark passes over files that are empty or whose names start with ``_`` or ``.``.
         """
-        listing = spark.read.load(files.literal(folder), "binaryFile", recursiveFileLookup=True)
-        path, size = relative_path(spark, folder).alias("file_path"), F.col("_metadata.file_size")
-        is_source, is_large = path.rlike(_SOURCE), size > largest_whole
-        described = [path, size.alias("byte_count")]
-        small = listing.where(is_source & ~is_large).select(*described, "content")
-        others = listing.where(~is_source).select(*described, F.lit(None).cast("binary").alias("content"))
-        runs = _read_whole(small.unionByName(others))
+        listing = _located(spark.read.load(files.literal(folder), "binaryFile", recursiveFileLookup=True), folder)
+        is_source, is_large = F.col("file_path").rlike(_SOURCE), F.col("byte_count") > largest_whole
+        runs = _read_whole(listing.where(is_source & ~is_large).unionByName(_unread(listing.where(~is_source))))
         if not listing.where(is_source & is_large).select("length").isEmpty():
             lines = spark.read.text(files.literal(folder), lineSep="\n", recursiveFileLookup=True)
-            lines = lines.where(is_source & is_large).select(*described, "_metadata.file_block_start", "value")
-            runs = runs.unionByName(read_in_sections(lines))
+            runs = runs.unionByName(read_in_sections(_located(lines, folder).where(is_source & is_large)))
+        return cls(_described(runs))
+
+    @classmethod
+    def from_large_files(cls, listing: DataFrame, folder: str) -> Landing:
+        """Just the listed large files (``file_path``, ``byte_count``) of a folder, each read by many tasks."""
+        is_source = F.col("file_path").rlike(_SOURCE)
+        runs = _read_whole(_unread(listing.where(~is_source)))
+        paths = [files.literal(files.join(folder, file.file_path)) for file in listing.where(is_source).collect()]
+        if paths:
+            lines = listing.sparkSession.read.text(paths, lineSep="\n")
+            runs = runs.unionByName(read_in_sections(_located(lines, folder)))
         return cls(_described(runs))
 
     def files(self) -> DataFrame:
@@ -169,6 +175,17 @@ def relative_path(spark: SparkSession, folder: str) -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
+def _located(scan: DataFrame, folder: str) -> DataFrame:
+    """The rows of a file scan with their file's ``file_path`` and ``byte_count``, and their ``file_block_start``."""
+    path, size = relative_path(scan.sparkSession, folder), F.col("_metadata.file_size")
+    return scan.select("*", path.alias("file_path"), size.alias("byte_count"), "_metadata.file_block_start")
+
+
+def _unread(listing: DataFrame) -> DataFrame:
+    """Files that are only accounted for, so that Spark doesn't open them."""
+    return listing.withColumn("content", F.lit(None).cast("binary"))
+
+
 def _read_whole(whole: DataFrame) -> DataFrame:
     """One run per file, from its ``file_path``, ``byte_count`` and ``content``."""
     content, utf8, text = F.col("content"), F.col("utf8"), F.col("text")

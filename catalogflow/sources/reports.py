@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType
 
 from catalogflow.functions.csv_text import typed
+from catalogflow.operators.joins import with_group_figures
 from catalogflow.schemas import NEEDED_FOR_CLEANING, RAW_CATALOG, raw_name
 from catalogflow.sources.landing import Landing, catalog_rows
 from catalogflow.sources.tables import LANDING, table_path
+from catalogflow.storage.scratch import pin
 
 PREVIEW_RECORDS = 3
 
@@ -25,8 +27,7 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three records of every loaded source, to judge a delivery at a glance."""
-    records = _landing(spark, data_dir).loaded().first(PREVIEW_RECORDS).records()
-    return catalog_rows(records).select("source", "record_no", "id", "brand", "category", "name", "price")
+    return preview(_landing(spark, data_dir))
 
 
 def source_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,17 @@ def source_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_drift(_landing(spark, data_dir))
 
 
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources that repeat another under a new name, whose rows the warehouse would count twice."""
+    return resent_sources(_landing(spark, data_dir))
+
+
+def preview(landing: Landing, count: int = PREVIEW_RECORDS) -> DataFrame:
+    """The main columns of each loaded source's first records, as extraction would store them."""
+    records = landing.loaded().first(count).records()
+    return catalog_rows(records).select("source", "record_no", "id", "brand", "category", "name", "price")
+
+
 def infer_types(landing: Landing) -> DataFrame:
     """One row per loaded source and header field, with its ``inferred_type`` and ``null_count``.
 
@@ -82,5 +94,18 @@ def header_drift(landing: Landing) -> DataFrame:
     )
 
 
+def resent_sources(landing: Landing) -> DataFrame:
+    """Each loaded ``source`` that ``repeats`` the header and records of one with a lesser name.
+
+    Encoding, line ends and empty lines may differ. A source's fingerprint is 128 bits, combined from
+    the hashes of its numbered records, so no task needs a whole file.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "header", "record_no", "text")) for seed in (0, 1))
+    by_source = landing.loaded().records().groupBy("source")
+    sources = pin(by_source.agg(F.count("*").alias("row_count"), F.array(*halves).alias("fingerprint")))
+    compared = with_group_figures(sources, "fingerprint", F.min("source").alias("repeats"))
+    return compared.where(F.col("source") != F.col("repeats")).select("source", "repeats", "row_count")
+
+
 def _landing(spark: SparkSession, data_dir: str) -> Landing:
     return Landing.open(spark, table_path(data_dir, LANDING))

@@ -76,11 +76,19 @@ class RawZone:
         return read_or_empty(self.spark, self.path, stored).drop(DATASET)
 
     def latest(self) -> Dataset:
-        """The finished dataset with the greatest name. No other dataset is listed or opened."""
-        name = self._manifest().agg(F.max(DATASET)).first()[0]
-        if name is None:
+        """The finished dataset with the greatest name. No other dataset is listed or opened.
+
+        Its rows are counted against the manifest, which takes only the file footers, so that a
+        dataset that a stopped extraction was replacing is refused rather than taken for an empty one.
+        """
+        entry = self._manifest().orderBy(F.desc(DATASET), F.desc("delivery")).first()
+        if entry is None:
             raise NoDatasetError(f"no finished dataset in {self.path}")
-        return Dataset(name, read_or_empty(self.spark, dataset_path(self.path, name), RAW_RECORDS))
+        path = dataset_path(self.path, entry[DATASET])
+        rows = read_or_empty(self.spark, path, RAW_RECORDS)
+        if rows.count() != entry.row_count:
+            raise NoDatasetError(f"{path} does not hold the {entry.row_count} rows that were landed; extract it again")
+        return Dataset(entry[DATASET], rows)
 
     def replace(self, rows: DataFrame, sources: DataFrame) -> list[str]:
         """Replace the datasets of ``sources`` (``source``, ``row_count``) by their ``rows``.

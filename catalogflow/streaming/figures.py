@@ -17,9 +17,9 @@ from catalogflow.streaming.job import MergingJob
 class DailyBrandStats(MergingJob):
     """Listings, prices and ratings per brand and UTC day of capture. Means are stored as sums."""
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         discounted = F.when(exceeds(F.col("discount_percentage"), 0), 1).otherwise(0)
-        timed = clean(feed).where(F.col("captured_at").isNotNull())
+        timed = clean(rows).where(F.col("captured_at").isNotNull())
         return timed.select(
             utc_date(F.col("captured_at")).alias("capture_date"),
             "brand",
@@ -48,10 +48,10 @@ class QualityMonitor(MergingJob):
     WINDOW, STEP = "6 hours", "1 hour"
     COUNTS = ("raw_rows", "dropped_rows", "invalid_rows")
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         complete = has_required_values()
         kinds = (F.lit(True), ~complete, complete & ~passes(tuple(RANGE_CHECKS.values())))
-        return conform(feed).select(
+        return conform(rows).select(
             F.window("landed_at", self.STEP)["start"].alias("hour"),
             *(kind.cast("long").alias(name) for name, kind in zip(self.COUNTS, kinds)),
         )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,39 +12,51 @@ from catalogflow.operators.cleaning import clean
 from catalogflow.operators.quarantine import accepted_rows, refused_rows
 from catalogflow.schemas import CLEAN_COLUMNS, LANDING_FILES
 from catalogflow.session import cached, side_by_side
-from catalogflow.sources.landing import Landing, catalog_rows, is_packed, relative_path
+from catalogflow.sources.landing import LARGEST_WHOLE_FILE, Landing, catalog_rows, is_packed, relative_path
 from catalogflow.sources.tables import LANDING, SNAPSHOTS, table_path
-from catalogflow.storage import files
 from catalogflow.storage.daily_log import DailyLog
 from catalogflow.storage.datasets import no_rows, overwrite, read_or_empty
 from catalogflow.storage.raw_zone import RAW_RECORDS
 from catalogflow.storage.scratch import work_folder
-from catalogflow.streaming.job import StreamJob, timed_readings
+from catalogflow.streaming.job import Feed, StreamJob, timed_readings
 
 
 class LandingIngest(StreamJob):
-    """Appends the records of arriving CSV files to ``raw``, and each file's outcome to ``files``."""
+    """Appends the records of arriving CSV files to ``raw``, and each file's outcome to ``files``.
+
+    Loose files over ``largest_whole`` bytes have a stream of their own that carries only their names,
+    so that each is read by many tasks and holds up no small one.
+    """
 
     feed_schema = LANDING_FILES
+    largest_whole = LARGEST_WHOLE_FILE
+
+    def writers(self, feed: Feed) -> dict[str, DataStreamWriter]:
+        if is_packed(feed.location):
+            return {"raw": feed.rows().select("file_path", "content").writeStream.foreachBatch(self.store)}
+        loose = feed.loose_files().withColumn("file_path", relative_path(self.spark, feed.location))
+        is_large = F.col("length") > self.largest_whole
+        small = loose.where(~is_large).select("file_path", "content")
+        large = loose.where(is_large).select("file_path", F.col("length").alias("byte_count"))
+        return {
+            "raw": small.writeStream.foreachBatch(self.store),
+            "large": large.writeStream.foreachBatch(partial(self.store_large, feed.location)),
+        }
 
-    def open(self, feed: str, **options: object) -> DataFrame:
-        if is_packed(feed):
-            return super().open(feed, **options)
-        schema = "path string, modificationTime timestamp, length long, content binary"
-        loose = self.spark.readStream.load(files.literal(feed), "binaryFile", schema, recursiveFileLookup=True, **options)
-        return loose.select(relative_path(self.spark, feed).alias("file_path"), "content")
+    def store(self, batch: DataFrame, number: int) -> None:
+        self._land(Landing.from_table(batch), f"batch={number}")
 
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"raw": feed.select("file_path", "content").writeStream.foreachBatch(self.store)}
+    def store_large(self, folder: str, listing: DataFrame, number: int) -> None:
+        if not listing.isEmpty():
+            self._land(Landing.from_large_files(listing, folder), f"batch=large-{number}")
 
-    def store(self, batch: DataFrame, number: int) -> None:
+    def _land(self, landing: Landing, partition: str) -> None:
         """Each batch has a partition of its own in both tables, which a replay overwrites."""
-        landing = Landing.from_table(batch)
         records = catalog_rows(landing.loaded().records()).select(*RAW_RECORDS.names)
         side_by_side(
-            batch.sparkSession,
-            lambda: overwrite(records, self.path("raw", f"batch={number}")),
-            lambda: overwrite(landing.profile(), self.path("files", f"batch={number}")),
+            records.sparkSession,
+            lambda: overwrite(records, self.path("raw", partition)),
+            lambda: overwrite(landing.profile(), self.path("files", partition)),
         )
 
     def read(self) -> DataFrame:
@@ -52,9 +66,11 @@ class LandingIngest(StreamJob):
 class CleanCatalog(StreamJob):
     """Appends each arriving row to ``processed``, cleaned, or to ``quarantine``, with its reasons."""
 
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        outputs = {"processed": accepted_rows(feed), "quarantine": refused_rows(feed)}
-        return {name: rows.writeStream.format("parquet").option("path", self.path(name)) for name, rows in outputs.items()}
+    def writers(self, feed: Feed) -> dict[str, DataStreamWriter]:
+        return {
+            name: select(feed.rows()).writeStream.format("parquet").option("path", self.path(name))
+            for name, select in (("processed", accepted_rows), ("quarantine", refused_rows))
+        }
 
     def read(self) -> DataFrame:
         schema = clean(no_rows(self.spark, self.feed_schema)).select("snapshot", *CLEAN_COLUMNS).schema
@@ -70,19 +86,20 @@ class DistinctReadings(StreamJob):
 
     READING = ("id", "captured_at", "currentPrice", "rating", "number_of_reviews", "liked")
 
-    def readings(self, feed: DataFrame) -> DataFrame:
-        return timed_readings(feed).select(*self.READING)
+    def readings(self, rows: DataFrame) -> DataFrame:
+        return timed_readings(rows).select(*self.READING)
 
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"facts": self.readings(feed).writeStream.foreachBatch(self.store)}
+    def writers(self, feed: Feed) -> dict[str, DataStreamWriter]:
+        return {"facts": self.readings(feed.rows()).writeStream.foreachBatch(self.store)}
 
     def store(self, batch: DataFrame, number: int) -> None:
         facts = DailyLog(self.spark, self.path("facts"), batch.schema)
-        with cached(batch):
-            stored = facts.same_days(batch, number)
+        with cached(batch.distinct()) as readings:
+            new, stored = readings.alias("new"), facts.same_days(readings, number).alias("stored")
+            same_reading = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in self.READING]
             # Usually the batch is small enough to be broadcast here, which spares shuffling those days.
-            possible_originals = stored.join(batch, ["id", "captured_at"], "left_semi")
-            facts.append(batch.subtract(possible_originals), number)
+            originals = stored.join(new, same_reading, "left_semi")
+            facts.append(new.join(originals, same_reading, "left_anti"), number)
 
     def read(self) -> DataFrame:
         schema = self.readings(no_rows(self.spark, self.feed_schema)).schema

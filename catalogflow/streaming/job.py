@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from catalogflow.operators.cleaning import clean
@@ -16,9 +17,38 @@ from catalogflow.storage.datasets import no_rows
 from catalogflow.storage.merged_table import MergedTable
 
 
-def timed_readings(feed: DataFrame) -> DataFrame:
+def timed_readings(rows: DataFrame) -> DataFrame:
     """The clean rows that say which product was read and when."""
-    return clean(feed).where(F.col("id").isNotNull() & F.col("captured_at").isNotNull())
+    return clean(rows).where(F.col("id").isNotNull() & F.col("captured_at").isNotNull())
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A location at which files keep arriving."""
+
+    spark: SparkSession
+    location: str
+    schema: StructType
+    files_per_batch: int | None = None
+
+    def rows(self) -> DataFrame:
+        """The rows of its Parquet files, as a stream with the declared schema."""
+        path = files.literal(self.location)
+        if files.is_file(self.spark, self.location):
+            # A stream takes a folder or a pattern, so a single file becomes a pattern of one choice.
+            parent, name = files.literal(files.qualified(self.spark, self.location)).rsplit("/", 1)
+            path = f"{parent}/{{{name}}}"
+        return self._reader().schema(self.schema).parquet(path)
+
+    def loose_files(self) -> DataFrame:
+        """The files themselves, subfolders included, as a stream."""
+        schema = "path string, modificationTime timestamp, length long, content binary"
+        return self._reader().load(files.literal(self.location), "binaryFile", schema, recursiveFileLookup=True)
+
+    def _reader(self) -> DataStreamReader:
+        # By default Spark would pass over a file that is a week older than the newest it has seen.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
 
 
 class StreamJob(ABC):
@@ -31,7 +61,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+    def writers(self, feed: Feed) -> dict[str, DataStreamWriter]:
         """The job's sinks for a feed, by the name of their checkpoint."""
 
     @abstractmethod
@@ -41,13 +71,10 @@ class StreamJob(ABC):
     def start(self, feed: str, every: str | None = None, files_per_batch: int | None = None) -> list[StreamingQuery]:
         """Follow the location ``feed`` at an interval such as ``"5 minutes"``, or until it is drained."""
         files.require_apart(self.spark, feed, self.folder)
-        limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        # By default Spark would pass over a file that is a week older than the newest it has seen.
-        rows = self.open(feed, maxFileAge="36500d", **limits)
         return [
             writer.option("checkpointLocation", self.path("checkpoints", name)).trigger(**trigger).start()
-            for name, writer in self.writers(rows).items()
+            for name, writer in self.writers(Feed(self.spark, feed, self.feed_schema, files_per_batch)).items()
         ]
 
     def run(self, feed: str, every: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -61,15 +88,6 @@ class StreamJob(ABC):
                 query.stop()
         return self.read()
 
-    def open(self, feed: str, **options: object) -> DataFrame:
-        """The Parquet files at a location as a stream with the declared schema."""
-        path = files.literal(feed)
-        if files.is_file(self.spark, feed):
-            # A stream takes a folder or a pattern, so a single file becomes a pattern of one choice.
-            parent, name = files.literal(files.qualified(self.spark, feed)).rsplit("/", 1)
-            path = f"{parent}/{{{name}}}"
-        return self.spark.readStream.schema(self.feed_schema).options(**options).parquet(path)
-
     def path(self, *names: str) -> str:
         return files.join(self.folder, *names)
 
@@ -82,7 +100,7 @@ class MergingJob(StreamJob):
         self.table = MergedTable(spark, self.path("table"), self.merge)
 
     @abstractmethod
-    def prepare(self, feed: DataFrame) -> DataFrame:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         """The rows and columns that the job needs. As part of the stream, this prunes its scan."""
 
     @abstractmethod
@@ -96,8 +114,8 @@ class MergingJob(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         self.table.add(self.changes(batch), number)
 
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"table": self.prepare(feed).writeStream.foreachBatch(self.store)}
+    def writers(self, feed: Feed) -> dict[str, DataStreamWriter]:
+        return {"table": self.prepare(feed.rows()).writeStream.foreachBatch(self.store)}
 
     def read(self) -> DataFrame:
         if self.table.last_batch() < 0:

@@ -16,9 +16,10 @@ from catalogflow.storage.daily_log import DailyLog
 from catalogflow.storage.datasets import no_rows, overwrite
 from catalogflow.storage.merged_table import MergedTable
 from catalogflow.storage.scratch import work_folder
-from catalogflow.streaming.job import MergingJob, StreamJob, timed_readings
+from catalogflow.streaming.job import Feed, MergingJob, StreamJob, timed_readings
 
-_SECONDS_PER_HOUR = 60 * 60
+# A product's instants are linked within periods of this length, so a much-read one fills many tasks.
+_PERIOD_SECONDS = 60
 
 
 class CurrentProducts(MergingJob):
@@ -29,8 +30,8 @@ class CurrentProducts(MergingJob):
 
     STATE = ("currentPrice", "rating", "name", "brand", "category", "discount_percentage")
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
-        return timed_readings(feed).select("id", "captured_at", *self.STATE)
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        return timed_readings(rows).select("id", "captured_at", *self.STATE)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         newest_first = F.struct((-F.unix_micros("captured_at")).alias("age"), "captured_at", *self.STATE)
@@ -47,9 +48,9 @@ class DimensionLookup(MergingJob):
         super().__init__(spark, folder)
         self.known = dimension.select("id", "brand", "category").toDF("id", "known_brand", "known_category")
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         counted = [F.lit(1).cast("long").alias("row_count"), F.col("landed_at").alias("first_landed_at")]
-        return clean(feed).where(F.col("id").isNotNull()).select("id", "brand", "category", *counted)
+        return clean(rows).where(F.col("id").isNotNull()).select("id", "brand", "category", *counted)
 
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*rows.drop("row_count", "first_landed_at").columns).agg(
@@ -60,12 +61,9 @@ class DimensionLookup(MergingJob):
         """Counting comes before the join, so that a much-repeated product is looked up once."""
         moved = (F.col("brand") != F.col("known_brand")) | (F.col("category") != F.col("known_category"))
         reason = F.when(F.col("known_brand").isNull(), "unknown").when(moved, "moved")
-        return (
-            self.merge(batch)
-            .join(self.known, "id", "left")
-            .withColumn("reason", reason)
-            .where(reason.isNotNull())
-            .select("id", "brand", "category", "reason", "known_brand", "known_category", "row_count", "first_landed_at")
+        looked_up = self.merge(batch).join(self.known, "id", "left").withColumn("reason", reason)
+        return looked_up.where(reason.isNotNull()).select(
+            "id", "brand", "category", "reason", "known_brand", "known_category", "row_count", "first_landed_at"
         )
 
 
@@ -86,8 +84,8 @@ class PriceChanges(StreamJob):
         self.newest = MergedTable(spark, self.path("newest"), self._newest_price)
         self.log = MergedTable(spark, self.path("log"), self._last_written)
 
-    def writers(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        priced = timed_readings(feed).where(is_real_price(F.col("currentPrice")))
+    def writers(self, feed: Feed) -> dict[str, DataStreamWriter]:
+        priced = timed_readings(feed.rows()).where(is_real_price(F.col("currentPrice")))
         prices = priced.select("id", "captured_at", F.col("currentPrice").alias("price"))
         return {"log": prices.writeStream.foreachBatch(self.store)}
 
@@ -116,15 +114,15 @@ class PriceChanges(StreamJob):
         known = self.steps.since_first_day(batch, number).select("id", both_ends.alias("captured_at", "price")).dropna()
         if self.newest.last_batch() >= 0:
             known = known.unionByName(self.newest.read())
-        known = known.join(batch, "id", "left_semi").withColumn("stored_price", F.col("price"))
+        known = known.join(batch.select("id").distinct(), "id", "left_semi").withColumn("stored_price", F.col("price"))
         instants = (
             batch.unionByName(known, allowMissingColumns=True)
             .groupBy("id", "captured_at")
             .agg(F.min("price").alias("price"), F.min("stored_price").alias("stored_price"))
             .withColumn("changed", ~F.col("price").eqNullSafe(F.col("stored_price")))
         )
-        hour = F.floor(F.unix_seconds("captured_at") / _SECONDS_PER_HOUR)
-        linked = with_previous(instants, F.struct("captured_at", "price", "changed"), "id", "captured_at", hour)
+        period = F.floor(F.unix_seconds("captured_at") / _PERIOD_SECONDS)
+        linked = with_previous(instants, F.struct("captured_at", "price", "changed"), "id", "captured_at", period)
         return linked.where(F.col("changed") | F.col("previous.changed")).select(
             "id",
             "captured_at",

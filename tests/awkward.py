@@ -46,6 +46,7 @@ SIZES = [
     *("2 floz", "5ml10g", "1. oz", "1234,567 ml"),
 ]
 PRICES = [None, math.nan, math.inf, -1.0, 0.0, 1.005, 2.675, 9.0, 9.0, 10.0, 10.0, 11.0, 12.5, 12.5, 2400.0]
+PAGES = [f"https://shop.example/p/{page}{tail}" for page in range(400) for tail in ("", "?a#b", "#c")]
 CHOICES = {
     "brand": [None, "", "  ", "Lumé", " LUMÉ ", "Lumé\t", "\u00a0Lumé", "Orvane", "Orvan e", "Orvaine", "Z🌸", "Zｚ"],
     "category": [None, "", "Soap", "SOAP ", "Soap", "Crème", "Masks", "Masks", "Oils"],
@@ -56,7 +57,7 @@ CHOICES = {
     "love": [None, 0, 8, 16, 200, 200, 2**40],
     "price": PRICES,
     "value_price": PRICES,
-    "URL": [None, "", "?x", *(f"https://shop.example/p/{page}{tail}" for page in range(400) for tail in ("", "?a#b", "#c"))],
+    "URL": [None, "", "?x", *PAGES],
     "MarketingFlags": [None, True, False],
     "MarketingFlags_content": [None, "", ";; ", "New; WEB only ;new", "web only", "\tNew"],
     "options": [None, "", " | ", "Rose|rose| Rose |Tan", "Tan | Deep  Red|"],
@@ -67,7 +68,10 @@ CHOICES = {
     "limited_edition": [None, 0, 1],
     "limited_time_offer": [0],
 }
-INGREDIENTS = ["Water", " WATER.", "Aloe\n", "Shea Butter", "vit. e", "", " . ", "Öl", "Wax", "Clay", "Gum", "Salt", "Mica"]
+INGREDIENTS = [
+    *("Water", " WATER.", "Aloe\n", "Shea Butter", "vit. e", "", " . "),
+    *("Öl", "Wax", "Clay", "Gum", "Salt", "Mica"),
+]
 ODD_CELLS = [
     *(" 24.0 ", "+9.0", "1.20e+03", "NaN", "nan", "inf", "-Infinity", "$18.0", "24,5", "3.1K", "", " ", "\t4\n"),
     *(".5", "5.", "7", "-2", "yes", "False", " Y", "t", "1.0", "maybe", " 1"),
@@ -158,7 +162,9 @@ def awkward_files(draw):
         "zebra.csv": csv_bytes(rows(12)),
         "zebra-late.csv": csv_bytes(rows(3)),
         ".csv": b"id,brand\n1,nameless\n",
-        "twice.csv.csv": b'id,note,id,,price\n1,"a,""b""",2,x, 1e2 \n+3,NA,,"",1.\n4.0,"N/A"\n99999999999999999999, NA\n',
+        "twice.csv.csv": (
+            b'id,note,id,,price\n1,"a,""b""",2,x, 1e2 \n+3,NA,,"",1.\n4.0,"N/A"\n99999999999999999999, NA\n'
+        ),
         "gaps.csv": b'\n\r\nid,MarketingFlags,love\n\n1,TRUE,"7\n"\r\n\r\n \n""\n2, false,-0',
         "stray.csv": b'id,name,size\n1,5" brush,"a"b"c\n2,"x\r\n\r\ny",z\r3,"""",\n',
         "header.csv": csv_bytes([]),

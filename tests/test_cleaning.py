@@ -52,7 +52,8 @@ def test_quantities_are_read_by_unit(spark):
         "12345 x 3 g": (1, None, 3.0, None),
         **dict.fromkeys(["Dozen", "3 grams", "1,00 ml", "2 x large", None], (None, None, None, None)),
     }
-    read = frame(spark, [product(size=size) for size in sizes]).select("size", F.struct(*quantities(F.col("size")).values()))
+    rows = frame(spark, [product(size=size) for size in sizes])
+    read = rows.select("size", F.struct(*quantities(F.col("size")).values()))
     assert {size: tuple(amounts) for size, amounts in read.collect()} == sizes
 
 
@@ -76,7 +77,8 @@ def test_text_cells_convert_or_become_null(spark):
     numbers = {" 1.5 ": 1.5, "1e3": 1000.0, "+.5": 0.5, "-INF": -math.inf, "1,200": None, "$5": None, "": None}
     flags = {"yes": True, " Y": True, "False": False, "0": False, "2": None, "1.0": None, "maybe": None}
     rows = [untyped(love=number, exclusive=flag) for number, flag in zip(numbers, flags)]
-    assert cleaned_values(spark, rows, "liked", "exclusive", table="catalog_untyped") == [*zip(numbers.values(), flags.values())]
+    converted = cleaned_values(spark, rows, "liked", "exclusive", table="catalog_untyped")
+    assert converted == [*zip(numbers.values(), flags.values())]
 
 
 def test_optional_columns_may_be_absent_and_unknown_ones_pass(spark):
@@ -97,7 +99,13 @@ def test_a_column_under_both_names_is_refused(spark):
 
 def test_range_checks_pass_null_nan_and_their_bounds(spark):
     rows = frame(spark, [product(rating=rating) for rating in (math.nan, None, 0.0, 5.0, -1.0, math.inf)])
-    suite = [Between("rating", 0, 5), Between("rating", 0), NotNull("rating"), FloatingType("id"), FloatingType("price")]
+    suite = [
+        Between("rating", 0, 5),
+        Between("rating", 0),
+        NotNull("rating"),
+        FloatingType("id"),
+        FloatingType("price"),
+    ]
     report = [(check.unexpected_count, check.success, check.suite_success) for check in evaluate(rows, suite).collect()]
     assert report == [(2, False, False), (1, False, False), (1, False, False), (0, False, False), (0, True, False)]
     with pytest.raises(ValidationError, match="floating_type on id"):
@@ -112,7 +120,9 @@ def test_every_row_is_accepted_or_quarantined(spark, data_dir, tmp_path):
     require(accepted)
 
 
-@pytest.mark.parametrize("column", ["brand", "size_unit", "discount_percentage", "review_density", "options", "exclusive"])
+@pytest.mark.parametrize(
+    "column", ["brand", "size_unit", "discount_percentage", "review_density", "options", "exclusive"]
+)
 def test_asking_for_fewer_columns_picks_the_same_row(spark, awkward_dir, column):
     rows = read_clean(spark, awkward_dir, FULL_EXPORT)
     whole = one_row_per_product(rows).select("id", column, "source_rows")

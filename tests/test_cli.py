@@ -38,6 +38,9 @@ def test_stages_run_one_by_one(spark, tmp_path, run):
         ("backfill --snapshots @/tables/catalog_snapshots.parquet --processed @/out", "out", 1),
         ("store-facts --snapshots @/tables/catalog_snapshots.parquet --folder @/out", "out", 1),
         ("query brand_scorecard --data @/tables --output @/out", "out", 1),
+        ("inspect files --landing @/landing --output @/out", "out", 1),
+        ("inspect preview --landing @/landing --output @/out", "out", 2),
+        ("inspect types --landing @/landing --output @/out", "out", 21),
     ],
 )
 def test_commands_store_their_rows(spark, tmp_path, run, command, written, rows):

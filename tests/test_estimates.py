@@ -33,7 +33,8 @@ def test_distinct_products_are_close_to_the_true_counts(spark, data_dir):
 
 def test_sketches_of_separate_days_add_up(spark, tmp_path):
     for day, first_id in (("day 1", 0), ("day 2", 200_000), ("day 2", 100_000)):
-        rows = spark.range(first_id, first_id + 300_000).withColumns({"snapshot": F.lit(day), "category": F.lit("soap")})
+        ids = spark.range(first_id, first_id + 300_000)
+        rows = ids.withColumns({"snapshot": F.lit(day), "category": F.lit("soap")})
         sketches = store_product_sketches(rows, str(tmp_path))
     estimates = [row.products_to_date for row in products_to_date(sketches).orderBy("snapshot").collect()]
     assert all(abs(estimate / true - 1) < 0.03 for estimate, true in zip(estimates, (300_000, 400_000), strict=True))
@@ -49,12 +50,15 @@ def test_quantiles_stand_near_their_ranks(spark, data_dir):
         assert row["row_count"] == len(prices)
         for name, share in (("p10", 0.1), ("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
             assert row[name] in prices
-            assert bisect_left(prices, row[name]) + 1 - slack <= share * len(prices) <= bisect_right(prices, row[name]) + slack
+            first, last = bisect_left(prices, row[name]) + 1, bisect_right(prices, row[name])
+            assert first - slack <= share * len(prices) <= last + slack
 
 
 def test_the_sample_is_drawn_from_clean_rows_without_replacement(spark, data_dir):
     def counted(rows):
-        return Counter(repr([value + 0 if isinstance(value, float) else value for value in row.values()]) for row in rows)
+        return Counter(
+            repr([value + 0 if isinstance(value, float) else value for value in row.values()]) for row in rows
+        )
 
     sample = validation_sample(spark, data_dir)
     clean_rows = sql_rows(data_dir, f"SELECT {', '.join(sample.columns)} FROM {CLEAN_SNAPSHOTS}")

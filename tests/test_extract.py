@@ -4,7 +4,8 @@ import pytest
 
 from catalogflow.errors import ConfigurationError, NoDatasetError, NoSourceError
 from catalogflow.plans.extract import csv_reject_split, extract, extract_landing_files, rescue
-from catalogflow.storage.raw_zone import RawZone
+from catalogflow.storage.datasets import dataset_path, no_rows, overwrite
+from catalogflow.storage.raw_zone import RAW_RECORDS, RawZone
 from tests import plain_csv
 from tests.helpers import assert_same_rows, column_of, files_below, rows_of, write_files
 
@@ -27,7 +28,8 @@ def test_the_report_names_skipped_files_and_counts_the_rest(spark, tmp_path, cap
 
 def test_a_new_delivery_replaces_only_its_own_sources(spark, tmp_path):
     raw = tmp_path / "raw"
-    extract(spark, write_files(tmp_path / "day1", {"a.csv": b"id\n1\n2", "b.csv": b"id\n3", "c.csv": b"id\n4"}), str(raw))
+    first_delivery = {"a.csv": b"id\n1\n2", "b.csv": b"id\n3", "c.csv": b"id\n4"}
+    extract(spark, write_files(tmp_path / "day1", first_delivery), str(raw))
     untouched = files_below(raw / "dataset=raw_b.parquet")
     extract(spark, write_files(tmp_path / "day2", {"a.csv": b"id\n5", "c.csv": b"id\n"}), str(raw))
     assert stored_ids(spark, raw) == [("a", 5), ("b", 3)]
@@ -45,6 +47,16 @@ def test_a_source_without_records_can_be_the_latest(spark, tmp_path):
     assert (latest.name, latest.rows.count()) == ("raw_b.parquet", 0)
 
 
+def test_a_dataset_that_disagrees_with_the_manifest_is_refused(spark, tmp_path):
+    raw = str(tmp_path / "raw")
+    extract(spark, write_files(tmp_path / "landing", {"a.csv": b"id\n1\n2"}), raw)
+    overwrite(no_rows(spark, RAW_RECORDS), dataset_path(raw, "raw_a.parquet"))
+    with pytest.raises(NoDatasetError, match="does not hold the 2 rows"):
+        RawZone(spark, raw).latest()
+    extract(spark, str(tmp_path / "landing"), raw)
+    assert column_of(RawZone(spark, raw).latest().rows, "id") == [1, 2]
+
+
 def test_a_source_that_cannot_be_written_stops_no_other(spark, tmp_path, caplog):
     too_long_for_a_folder = "z" * 245
     files = {"a.csv": b"id\n1", "b.csv": b"id\n2", "c.csv": b"id\n3", f"{too_long_for_a_folder}.csv": b"id\n4"}
@@ -63,7 +75,11 @@ def test_the_raw_datasets_are_copied_to_the_remote_folder(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "files, error",
-    [({}, NoSourceError), ({"a.CSV": b"id\n1", "old/a.csv": b"id\n1"}, NoSourceError), ({"a.csv": b'"'}, NoDatasetError)],
+    [
+        ({}, NoSourceError),
+        ({"a.CSV": b"id\n1", "old/a.csv": b"id\n1"}, NoSourceError),
+        ({"a.csv": b'"'}, NoDatasetError),
+    ],
 )
 def test_a_folder_with_nothing_to_land_fails(spark, tmp_path, files, error):
     (tmp_path / "landing").mkdir()

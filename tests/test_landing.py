@@ -1,6 +1,7 @@
 """Reading landed CSV files. The damaged files in these tests are made up."""
 
 import random
+from operator import attrgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,6 +92,28 @@ def test_drift_lists_every_departing_header(spark, data_dir):
     assert_same_rows(reports.source_schema_drift(spark, data_dir), expected)
 
 
+def test_sources_with_the_same_records_are_reported(spark, data_dir):
+    first_with, expected = {}, []
+    for found in sorted(plain_csv.deliveries(plain_csv.landed_files(data_dir)).values(), key=attrgetter("source")):
+        if found.loaded and found.records:
+            first = first_with.setdefault(repr((found.header, found.records)), found.source)
+            if first != found.source:
+                expected.append(dict(source=found.source, repeats=first, row_count=len(found.records)))
+    assert expected
+    assert_same_rows(reports.duplicate_deliveries(spark, data_dir), expected)
+
+
+def test_a_resent_source_may_differ_in_encoding_but_not_in_order(spark):
+    rows = [product(id=1), product(id=2)]
+    files = {
+        "a.csv": csv_bytes(rows),
+        "b.csv": csv_bytes(rows, encoding="latin-1", lineterminator="\n\n"),
+        "c.csv": csv_bytes(rows[::-1]),
+    }
+    found = reports.resent_sources(Landing.from_table(frame(spark, packed(files), "landing_files")))
+    assert_same_rows(found, [dict(source="b", repeats="a", row_count=2)])
+
+
 def test_scrambled_text_is_split_as_the_csv_module_splits_it(spark):
     files = scrambled_files(1500)
     assert_read_like_plain_python(Landing.from_table(frame(spark, packed(files), "landing_files")), files)
@@ -119,7 +142,8 @@ def test_a_dominant_packed_file_is_parsed_by_several_tasks(spark):
 
 def test_a_field_of_megabytes_is_kept_whole(spark):
     details = 'a "quoted", long\nline ' * 100_000
-    landing = Landing.from_table(frame(spark, packed({"a.csv": csv_bytes([product(details=details)])}), "landing_files"))
+    files = {"a.csv": csv_bytes([product(details=details)])}
+    landing = Landing.from_table(frame(spark, packed(files), "landing_files"))
     assert catalog_rows(landing.loaded().records()).first().details == details
 
 

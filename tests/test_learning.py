@@ -62,7 +62,8 @@ def test_predicted_prices_beat_the_mean(spark, shop_dir):
     mean = np.mean([math.log(row["currentPrice"]) for row in sql_rows(shop_dir, f"{PRICED} AND id % 5 <> 0")])
     rows, evaluation = predict_prices(read_products(spark, shop_dir, *RATING_ATTRIBUTES))
     true, predicted = np.log(rows.select("currentPrice", "predicted_price").collect()).T
-    assert (evaluation.model, evaluation.baseline) == pytest.approx((abs(predicted - true).mean(), abs(mean - true).mean()))
+    errors = [abs(guess - true).mean() for guess in (predicted, mean)]
+    assert [evaluation.model, evaluation.baseline] == pytest.approx(errors)
     assert evaluation.model < 0.55 * evaluation.baseline
 
 
@@ -75,7 +76,8 @@ def test_ratings_are_predicted_for_unreviewed_and_held_out_products(spark, data_
 
 
 def test_predicted_ratings_beat_the_mean(spark, shop_dir):
-    [learned] = sql_rows(shop_dir, f"SELECT avg(rating) AS mean FROM {PRODUCTS} WHERE number_of_reviews > 0 AND id % 5 <> 0")
+    mean_rating = f"SELECT avg(rating) AS mean FROM {PRODUCTS} WHERE number_of_reviews > 0 AND id % 5 <> 0"
+    [learned] = sql_rows(shop_dir, mean_rating)
     rows, evaluation = impute_ratings(read_products(spark, shop_dir, *RATING_ATTRIBUTES))
     true, predicted = np.array(rows.where("reviewed").select("rating", "predicted_rating").collect()).T
     errors = [np.sqrt(np.mean((guess - true) ** 2)) for guess in (predicted, learned["mean"])]
@@ -84,7 +86,8 @@ def test_predicted_ratings_beat_the_mean(spark, shop_dir):
 
 
 @pytest.mark.parametrize(
-    "predict, column, value", [(predict_categories, "category", "x"), (predict_prices, "currentPrice", 3.0), (impute_ratings, "rating", 1.0)]
+    "predict, column, value",
+    [(predict_categories, "category", "x"), (predict_prices, "currentPrice", 3.0), (impute_ratings, "rating", 1.0)],
 )
 def test_held_out_answers_are_never_learned(spark, shop_dir, predict, column, value):
     if predict is predict_categories:
@@ -98,7 +101,8 @@ def test_held_out_answers_are_never_learned(spark, shop_dir, predict, column, va
 
 @pytest.mark.parametrize("job", [category_prediction, price_prediction, rating_imputation])
 def test_one_product_is_enough_to_learn_from_but_none_is_not(spark, tmp_path, job):
-    assert job(spark, write_tables(tmp_path / "one", catalog_raw=[product(id=1), product(id=5, brand="New")])).count() == 1
+    one_learned = write_tables(tmp_path / "one", catalog_raw=[product(id=1), product(id=5, brand="New")])
+    assert job(spark, one_learned).count() == 1
     with pytest.raises(TrainingError):
         job(spark, write_tables(tmp_path / "none", catalog_raw=[product(id=5)]))
 
@@ -109,7 +113,8 @@ def least_squares_premiums(products):
     for line, row in zip(design, products):
         line[[brands.index(row["brand"]), len(brands) + categories.index(row["category"])]] = 1
     penalty = np.diag([5.0] * len(brands) + [0.0] * len(categories))
-    solution = np.linalg.solve(design.T @ design + penalty, design.T @ np.log([row["currentPrice"] for row in products]))
+    log_prices = np.log([row["currentPrice"] for row in products])
+    solution = np.linalg.solve(design.T @ design + penalty, design.T @ log_prices)
     return dict(zip(brands, np.exp(solution)))
 
 
@@ -132,7 +137,8 @@ def squared_distances(points, labels):
 
 def test_segments_are_as_tight_as_the_best_of_many_starts(spark, data_dir):
     kept = f"""SELECT id, rating, ln(1 + currentPrice), ln(1 + number_of_reviews), ln(1 + liked) FROM {PRODUCTS}
-               WHERE isfinite(currentPrice) AND currentPrice >= 0 AND number_of_reviews >= 0 AND liked >= 0 ORDER BY id"""
+               WHERE isfinite(currentPrice) AND currentPrice >= 0 AND number_of_reviews >= 0 AND liked >= 0
+               ORDER BY id"""
     ids, *measures = zip(*(row.values() for row in sql_rows(data_dir, kept)))
     points = np.array([(values - np.mean(values)) / np.std(values) for values in measures]).T
     found_ids, segments = zip(*sorted(product_segments(spark, data_dir).collect()))

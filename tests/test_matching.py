@@ -33,8 +33,8 @@ def folded(name):
 
 
 def assert_finds_similar_formulas(spark, data_dir):
-    sets = sql_rows(data_dir, f"SELECT id, list(ingredient) AS items FROM {PRODUCT_INGREDIENTS} GROUP BY id ORDER BY id")
-    sets = [(row["id"], set(row["items"])) for row in sets if len(row["items"]) >= 5]
+    formulas = f"SELECT id, list(ingredient) AS items FROM {PRODUCT_INGREDIENTS} GROUP BY id ORDER BY id"
+    sets = [(row["id"], set(row["items"])) for row in sql_rows(data_dir, formulas) if len(row["items"]) >= 5]
     expected = {
         (id_a, id_b, len(a & b), jaccard(a, b))
         for (id_a, a), (id_b, b) in itertools.combinations(sets, 2)
@@ -53,7 +53,8 @@ def test_similar_formulas_are_found(spark, data_dir):
 def test_a_much_copied_formula_loses_no_pair_to_tiling(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "TILE_SIDE", 7)
     base = ", ".join(f"oil {number}" for number in range(12))
-    rows = [product(id=number, ingredients=base if number % 2 else f"{base}, extra {number // 4}") for number in range(150)]
+    formulas = [base if number % 2 else f"{base}, extra {number // 4}" for number in range(150)]
+    rows = [product(id=number, ingredients=formula) for number, formula in enumerate(formulas)]
     assert_finds_similar_formulas(spark, write_tables(tmp_path, catalog_raw=rows))
 
 
@@ -132,7 +133,8 @@ def test_substitutes_are_nearly_the_best_of_their_category(spark, data_dir):
     for gone in (row for row in products.values() if not row["listed"]):
         offers = [row for row in products.values() if row["listed"] and row["category"] == gone["category"]]
         best[gone["id"]] = sorted((score(gone, offer) for offer in offers), reverse=True)[:SUGGESTIONS]
-    assert {gone: len(scores) for gone, scores in suggested.items()} == {gone: len(scores) for gone, scores in best.items() if scores}
+    possible = {gone: len(scores) for gone, scores in best.items() if scores}
+    assert {gone: len(scores) for gone, scores in suggested.items()} == possible
     assert sum(map(sum, suggested.values())) >= 0.98 * sum(map(sum, best.values())) > 0
 
 
@@ -142,7 +144,8 @@ def test_a_near_twin_is_found_in_a_large_category(spark, tmp_path):
     listed = [reading(24, id=number, ingredients=",".join(formula)) for number, formula in enumerate(formulas)]
     copies = [reading(24, id=10_000 + number, ingredients=None) for number in range(1500)]
     gone = [reading(0, id=-1 - number, ingredients=",".join(formulas[number][:-2])) for number in range(50)]
-    data_dir = write_tables(tmp_path, catalog_snapshots=[*listed, *copies, *gone, reading(0, id=-999, ingredients="unheard of")])
+    unlike_any = reading(0, id=-999, ingredients="unheard of")
+    data_dir = write_tables(tmp_path, catalog_snapshots=[*listed, *copies, *gone, unlike_any])
     rows = rows_of(substitute_products(spark, data_dir))
     assert len(rows) == 51 * SUGGESTIONS
     assert sum(row["position"] == 1 and row["substitute_id"] == -1 - row["product_id"] for row in rows) == 50

@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from catalogflow.functions.sets import band_hashes, hashed
 from catalogflow.operators.components import connected_components
 from catalogflow.operators.itemsets import frequent_sets
+from catalogflow.operators.joins import with_group_figures
 from catalogflow.operators.ordering import dense_keys, running_totals, with_previous
+from catalogflow.operators.similarity import candidate_buckets, similar_sets
 from catalogflow.session import settings
 from tests.helpers import assert_same_rows, groups_of
 
@@ -19,14 +22,17 @@ from tests.helpers import assert_same_rows, groups_of
 def skewed(spark):
     """One group holds a third of the rows, and another is null."""
     group = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 7 != 0, F.col("id") % 40)
-    return spark.range(3000, numPartitions=6).select("id", group.alias("group"), (F.col("id") * 37 % 11).alias("amount"))
+    return spark.range(3000, numPartitions=6).withColumns({"group": group, "amount": F.col("id") * 37 % 11})
 
 
 @pytest.mark.parametrize("partitions, adaptive", [(1, "true"), (4, "false"), (16, "false")])
 @pytest.mark.parametrize("by", [[], ["group"]])
 def test_running_totals_and_keys_equal_those_of_a_window(spark, skewed, partitions, adaptive, by):
     group = Window.partitionBy(*by)
-    totals = {"running_amount": F.sum("amount").over(group.orderBy(F.desc("id"))), "total_amount": F.sum("amount").over(group)}
+    totals = {
+        "running_amount": F.sum("amount").over(group.orderBy(F.desc("id"))),
+        "total_amount": F.sum("amount").over(group),
+    }
     with settings(spark, {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": adaptive}):
         assert_same_rows(running_totals(skewed, ["amount"], [F.desc("id")], by), skewed.withColumns(totals))
         keys = skewed.withColumn("key", F.row_number().over(group.orderBy("id")) + 9)
@@ -59,3 +65,36 @@ def test_a_frequent_long_basket_yields_only_sets_up_to_the_limit(spark):
     assert {tuple(items): count for items, count, _ in found.collect()} == {
         items: count for items, count in counts.items() if count >= 5
     }
+
+
+def test_no_task_gets_more_than_an_even_share_of_a_dominant_group(spark):
+    rows = spark.range(60_000, numPartitions=12).withColumn("group", F.col("id") * (F.col("id") % 3))
+    everything_is_large = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, everything_is_large):
+        joined = with_group_figures(rows, "group", F.count("*").alias("size"))
+        dominant = [row for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.group == 0]
+    assert {row.size for row in dominant} == {len(dominant)} == {20_000}
+    assert max(Counter(row.task for row in dominant).values()) <= 60_000 / 8
+
+
+def test_bands_agree_as_often_as_the_similarity_implies(spark):
+    sets = spark.createDataFrame([(list(range(9)),), (list(range(1, 10)),)], "items array<int>").coalesce(1)
+    (first,), (second,) = sets.select(band_hashes(hashed(F.col("items")), bands=4000, width=4)).collect()
+    assert sum(a == b for a, b in zip(first, second, strict=True)) / 4000 == pytest.approx(0.8**4, abs=0.03)
+
+
+def test_sets_that_only_share_a_base_are_not_all_compared(spark):
+    """Each set has a twin with one more item. Any other two have a similarity of about two thirds."""
+    own = (F.col("id") - F.col("id") % 2) * 10 + 100
+    items = F.concat(F.sequence(F.lit(0), F.lit(15)), F.sequence(own, own + 3 + F.col("id") % 2))
+    sets = spark.range(6000).withColumn("items", items)
+    buckets = candidate_buckets(sets.select(F.col("id").alias("set"), hashed(F.col("items")).alias("items")), 0.8)
+    assert buckets.agg(F.sum("leaders")).first()[0] < 6000 * 50
+    found = similar_sets(sets, 0.8).select("id_a", "id_b").collect()
+    assert sorted(found) == [(number, number + 1) for number in range(0, 6000, 2)]

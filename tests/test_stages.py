@@ -59,7 +59,8 @@ def test_a_stage_without_input_fails(spark, zones, stage):
 def test_unfinished_and_hidden_entries_are_passed_over(spark, tmp_path):
     for name in ("A", "B", "C", "_temporary", ".trash"):
         write_rows(tmp_path / name / "part.parquet", [product(name=name)])
-    write_files(tmp_path, {f"{name}/_SUCCESS": b"" for name in ("B", "A", "_temporary", ".trash")} | {"notes.txt": b"-"})
+    markers = {f"{name}/_SUCCESS": b"" for name in ("B", "A", "_temporary", ".trash")}
+    write_files(tmp_path, markers | {"notes.txt": b"-"})
     latest = latest_dataset(spark, str(tmp_path))
     assert (latest.name, column_of(latest.rows, "name")) == ("B", ["B"])
     assert [path.rsplit("/", 2)[1] for path in latest.rows.inputFiles()] == ["B"]
@@ -126,5 +127,6 @@ def test_a_stopped_backfill_resumes_without_rewriting(spark, zones, monkeypatch)
 
     assert column_of(backfill(snapshots, processed), "failed_checks") == [0, 0, 0, 1]
     assert finished and files_below(dataset_path(processed, "processed_site_2024-03-01")) == finished
-    stored = {name[-2:]: column_of(spark.read.parquet(path), "id") for name, path in list_datasets(spark, processed).items()}
+    paths = list_datasets(spark, processed)
+    stored = {name[-2:]: column_of(spark.read.parquet(path), "id") for name, path in paths.items()}
     assert stored == {"01": [1], "03": [], "04": [1]}

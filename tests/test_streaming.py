@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from catalogflow.sources.landing import LARGEST_WHOLE_FILE
 from catalogflow.sources.tables import read_products
 from catalogflow.streaming import sql
 from catalogflow.streaming.figures import DailyBrandStats, QualityMonitor
@@ -63,7 +64,7 @@ def test_batches_restarts_and_replays_change_nothing(spark, awkward_dir, tmp_pat
     assert_same_rows(job().run(feed, files_per_batch=1), sql_rows(awkward_dir, EXPECTED[kind]))
 
 
-@pytest.mark.parametrize("kind", [kind for kind in EXPECTED if kind is not DimensionLookup], ids=lambda kind: kind.__name__)
+@pytest.mark.parametrize("kind", [kind for kind in EXPECTED if kind is not DimensionLookup])
 def test_a_feed_without_files_gives_no_rows(spark, tmp_path, kind):
     (tmp_path / "feed").mkdir()
     assert kind(spark, str(tmp_path / "job")).run(str(tmp_path / "feed")).count() == 0
@@ -110,7 +111,9 @@ def test_streamed_sources_are_counted(spark, data_dir):
     assert_same_rows(stream_landing_ingest(spark, data_dir), expected)
 
 
-def test_loose_files_land_once_however_old_they_are(spark, tmp_path):
+@pytest.mark.parametrize("largest_whole", [LARGEST_WHOLE_FILE, 2000])
+def test_loose_files_land_once_however_old_or_large_they_are(spark, tmp_path, monkeypatch, largest_whole):
+    monkeypatch.setattr(LandingIngest, "largest_whole", largest_whole)
     files = {path: content for path, content in awkward_files(random.Random(2)).items() if content and path != ".csv"}
     landing, names = tmp_path / "landing", sorted(files)
     stopping = LandingIngest(spark, str(tmp_path / "job"))
