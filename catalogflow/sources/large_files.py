@@ -1,46 +1,38 @@
 """Read CSV files of any size in parallel, although quoted fields may hold line breaks.
 
 Spark can cut a text file only at line ends, and a task cannot see whether its first line starts a
-record or continues a quoted field. So each block of lines is judged both ways, one small row per
-block settles which way is true, and the rest of a cut record is sent to the block it began in.
+record or continues a quoted field. So the lines are gathered into *blocks*, each block is judged
+both ways, and one small row per block settles which way is true. The rest of a cut record is then
+sent to the block it began in, which makes that block a *section* of whole records.
+
+Windows see only the small rows. The text itself is joined to small stored tables, so it stays where
+it is as long as Spark finds those fit to broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogflow.functions import csv_text
+from catalogflow.functions.evaluation import evaluated_once
 from catalogflow.storage.scratch import pin
 
-LINES_PER_BLOCK = 4096
+LINES_PER_BLOCK = 5000
+
+_BLOCK = ["file_path", "file_block_start", "line"]
 
 
 def read_in_sections(lines: DataFrame) -> DataFrame:
     """Runs of whole records, from a text scan's ``file_path``, ``byte_count``, ``file_block_start``, ``value``."""
-    blocks = pin(_blocks(lines))
-    sections = pin(_sections(blocks.join(_block_starts(blocks), ["file_path", "block"])))
-    text = F.col("text")
-    opening = csv_text.first_record(text)
-    first = F.min_by(opening, F.when(opening != "", F.col("section")))
-    headers = sections.groupBy("file_path").agg(csv_text.header_names(first).alias("header"))
-    headed = sections.join(pin(headers), "file_path")
-    file = Window.partitionBy("file_path")
-    earlier = file.orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
-    numbering = headed.select(
-        "file_path",
-        "section",
-        F.size(csv_text.split_records(text)).alias("count"),
-        csv_text.is_sound(text, F.array_size("header")).alias("sound"),
-    ).select(
-        "file_path",
-        "section",
-        F.bool_and("sound").over(file).alias("sound"),
-        (F.sum("count").over(file) - 1).alias("row_count"),
-        F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"),
-    )
-    after_header = F.filter(csv_text.split_records(text), lambda _, offset: F.col("before") + offset > 0)
-    return headed.join(pin(numbering), ["file_path", "section"]).select(
+    sections = _sections(pin(_judged(_blocks(lines))))
+    headed = sections.join(pin(_headers(sections)), "file_path")
+    after_header = F.filter(csv_text.split_records(F.col("text")), lambda _, offset: F.col("before") + offset > 0)
+    return headed.join(pin(_numbering(headed)), ["file_path", "section"]).select(
         "file_path",
         "byte_count",
         "utf8",
@@ -54,41 +46,71 @@ def read_in_sections(lines: DataFrame) -> DataFrame:
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
-    """Consecutive lines as one ``content``, with a ``block`` value that sorts in file order."""
-    numbered = lines.withColumn("line", F.monotonically_increasing_id())
-    block = F.struct("file_block_start", (F.col("line") - F.col("line") % LINES_PER_BLOCK).alias("line"))
-    text = _joined(F.col("line"), F.concat("value", F.lit("\n")))
-    return numbered.groupBy("file_path", "byte_count", block.alias("block")).agg(text.cast("binary").alias("content"))
+    """Consecutive lines as one ``content``, gathered in the task that read them, without a shuffle."""
+    shared = ["file_path", "byte_count", "file_block_start"]
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            in_order = pa.table(batch).group_by([*shared, "block"], use_threads=False)
+            blocks = in_order.aggregate([("line", "min"), ("value", "list")])
+            content = pc.binary_join(blocks["value_list"], pa.scalar(b"", batch["value"].type))
+            columns = {name: blocks[name] for name in shared} | {"line": blocks["line_min"], "content": content}
+            yield from pa.table(columns).to_batches()
+
+    whole_line = F.concat("value", F.lit("\n")).cast("binary")
+    numbered = lines.select(*shared, F.monotonically_increasing_id().alias("line"), whole_line.alias("value"))
+    return numbered.withColumn("block", F.col("line") - F.col("line") % LINES_PER_BLOCK).mapInArrow(
+        gather, "file_path string, byte_count long, file_block_start long, line long, content binary"
+    )
 
 
-def _block_starts(blocks: DataFrame) -> DataFrame:
-    """Per block: whether it ``continues`` a quoted field, the ``section`` open before it, and ``utf8``."""
-    text = F.decode("content", "ISO-8859-1")
-    judged = blocks.select(
-        "file_path",
-        "block",
-        csv_text.is_utf8(F.col("content")).alias("utf8"),
-        csv_text.ends_in_quote(text).alias("opens"),
-        csv_text.ends_in_quote(F.concat(F.lit('"'), text)).alias("stays_open"),
-        (_continuation(text) != text).alias("ends_record"),
+def _judged(blocks: DataFrame) -> DataFrame:
+    """Add what a block tells by itself, and split its content into ``head`` and ``body``.
+
+    The block ``opens`` if it ends inside a quote after starting at a record, and ``stays_open`` if it
+    does so after starting inside one. In that second case, the head is the rest of the earlier record.
+    """
+    text = F.col("text")
+    continued = F.concat(F.lit('"'), text)
+    head_length = F.col("head_length")
+    return (
+        blocks.withColumn("text", evaluated_once(F.decode("content", "ISO-8859-1")))
+        .withColumn("head_length", evaluated_once(F.length(csv_text.first_record(continued)) - 1))
+        .select(
+            *_BLOCK,
+            "byte_count",
+            csv_text.is_utf8(F.col("content")).alias("utf8"),
+            csv_text.ends_in_quote(text).alias("opens"),
+            csv_text.ends_in_quote(continued).alias("stays_open"),
+            (head_length < F.length("content")).alias("has_body"),
+            F.substr("content", F.lit(1), head_length).alias("head"),
+            F.substr("content", head_length + 1).alias("body"),
+        )
     )
+
+
+def _block_starts(blocks: DataFrame) -> DataFrame:
+    """Per block: whether it ``continues`` a quoted field, and whether it ``starts_section``.
+
+    ``open_section`` is the number of sections that start before it, and ``utf8`` speaks for its whole file.
+    """
     file = Window.partitionBy("file_path")
-    in_order = file.orderBy("block")
+    in_order = file.orderBy("file_block_start", "line")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # A block keeps the state, flips it, or ends the same way however it began.
     flipped = F.count_if(F.col("opens") & ~F.col("stays_open")).over(so_far) % 2 == 1
     settled = F.when(F.col("opens") == F.col("stays_open"), F.col("opens") != F.col("flipped"))
     ends_open = F.coalesce(F.last(settled, True).over(so_far), F.lit(False)) != F.col("flipped")
-    starts_section = ~F.col("continues") | F.col("ends_record")
-    return pin(
-        judged.withColumn("flipped", flipped)
+    starts_section = ~F.col("continues") | F.col("has_body")
+    return (
+        blocks.withColumn("flipped", flipped)
         .withColumn("ends_open", ends_open)
         .withColumn("continues", F.lag("ends_open", 1, False).over(in_order))
         .select(
-            "file_path",
-            "block",
+            *_BLOCK,
             "continues",
-            (F.count_if(starts_section).over(so_far) - starts_section.cast("long")).alias("section"),
+            starts_section.alias("starts_section"),
+            (F.count_if(starts_section).over(so_far) - starts_section.cast("long")).alias("open_section"),
             F.bool_and("utf8").over(file).alias("utf8"),
         )
     )
@@ -96,22 +118,45 @@ def _block_starts(blocks: DataFrame) -> DataFrame:
 
 def _sections(blocks: DataFrame) -> DataFrame:
     """The decoded ``text`` of each file in sections, numbered from 1, that hold whole records only."""
-    decoded = blocks.withColumn("text", csv_text.decode(F.col("content"), F.col("utf8")))
-    decoded = decoded.withColumn("head", F.when(F.col("continues"), _continuation(F.col("text"))).otherwise(""))
-    parts = F.posexplode(F.array("head", F.substr("text", F.length("head") + 1))).alias("step", "part")
+    placed, nothing = blocks.drop("utf8").join(pin(_block_starts(blocks)), _BLOCK), F.lit(b"")
+    heads = F.sort_array(F.collect_list(F.struct(*_BLOCK, "head")))["head"]
+    rests = (
+        placed.where("continues")
+        .groupBy("file_path", F.col("open_section").alias("section"))
+        .agg(F.aggregate(heads, nothing, lambda joined, head: F.concat(joined, head)).alias("rest"))
+    )
+    own_head = F.when(F.col("continues"), nothing).otherwise(F.col("head"))
+    content = F.concat(own_head, "body", F.coalesce("rest", nothing))
     return (
-        decoded.select("*", parts)
-        .where(F.col("part") != "")
-        .groupBy("file_path", "byte_count", "utf8", (F.col("section") + F.col("step")).alias("section"))
-        .agg(_joined(F.col("block"), F.col("part")).alias("text"))
+        placed.where("starts_section")
+        .withColumn("section", F.col("open_section") + 1)
+        .join(pin(rests), ["file_path", "section"], "left")
+        .select("file_path", "byte_count", "utf8", "section", csv_text.decode(content, F.col("utf8")).alias("text"))
     )
 
 
-def _continuation(text: Column) -> Column:
-    """The start of the text that belongs to an earlier record, if that ended inside a quote."""
-    return F.substr(csv_text.first_record(F.concat(F.lit('"'), text)), F.lit(2))
+def _headers(sections: DataFrame) -> DataFrame:
+    """Each file's ``header``: the first record of its first section that has any."""
+    opening = csv_text.first_record(F.col("text"))
+    first = F.min_by(opening, F.when(opening != "", F.col("section")))
+    return sections.groupBy("file_path").agg(csv_text.header_names(first).alias("header"))
 
 
-def _joined(position: Column, text: Column) -> Column:
-    in_order = F.sort_array(F.collect_list(F.struct(position.alias("position"), text.alias("text"))))
-    return F.concat_ws("", in_order["text"])
+def _numbering(sections: DataFrame) -> DataFrame:
+    """Per section: how many records come ``before`` it, and its file's ``row_count`` and whether that is ``sound``."""
+    text = F.col("text")
+    file = Window.partitionBy("file_path")
+    earlier = file.orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
+    counted = sections.select(
+        "file_path",
+        "section",
+        F.size(csv_text.split_records(text)).alias("count"),
+        csv_text.is_sound(text, F.array_size("header")).alias("sound"),
+    )
+    return counted.select(
+        "file_path",
+        "section",
+        F.bool_and("sound").over(file).alias("sound"),
+        (F.sum("count").over(file) - 1).alias("row_count"),
+        F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"),
+    )
