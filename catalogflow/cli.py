@@ -23,7 +23,7 @@ from catalogflow.session import build_session
 from catalogflow.sources import reports
 from catalogflow.sources.landing import Landing
 from catalogflow.storage import files
-from catalogflow.storage.datasets import overwrite, read_parquet
+from catalogflow.storage.datasets import read_parquet
 from catalogflow.streaming.figures import DailyBrandStats, QualityMonitor
 from catalogflow.streaming.ingest import CleanCatalog, DistinctReadings, LandingIngest
 from catalogflow.streaming.products import CurrentProducts, DimensionLookup, PriceChanges
@@ -64,7 +64,7 @@ LOCATIONS = {
     "feed": "folder in which new files arrive",
     "dimension": "Parquet table with id, brand and category, for the job 'lookup'",
     "data": "folder of input tables",
-    "output": "dataset to write; without it, the first rows are shown",
+    "output": "new dataset to write; without it, the first rows are shown",
 }
 
 
@@ -170,20 +170,26 @@ def _query(spark: SparkSession, name: str, data: str, output: str | None) -> Non
     query = all_queries().get(name)
     if query is None:
         raise ConfigurationError(f"there is no query {name}; the command 'list' prints them all")
-    files.require_apart(spark, data, output)
+    _require_new(spark, output, data)
     _write_or_show(query(spark, data), output)
 
 
 def _inspect(spark: SparkSession, report: str, landing: str, output: str | None) -> None:
-    files.require_apart(spark, landing, output)
+    _require_new(spark, output, landing)
     _write_or_show(LANDING_REPORTS[report](Landing.open(spark, landing)), output)
 
 
+def _require_new(spark: SparkSession, output: str | None, source: str) -> None:
+    files.require_apart(spark, source, output)
+    if output and files.exists(spark, output):
+        raise ConfigurationError(f"{output} exists already; a report is only written to a new location")
+
+
 def _write_or_show(result: DataFrame, output: str | None) -> None:
     if output:
-        overwrite(result, output)
+        result.write.parquet(output)
     else:
-        result.show()
+        result.show(truncate=60)
 
 
 def _cleaned(spark: SparkSession, path: str) -> DataFrame:

@@ -38,6 +38,9 @@ MISSING_MARKERS = (
     "null",
 )
 
+# What can be wrong with a file or a record.
+NO_HEADER, UNCLOSED_QUOTE, TOO_MANY_FIELDS = "no_header", "unclosed_quote", "too_many_fields"
+
 UTF8 = "utf-8"
 LATIN1 = "latin1"
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
@@ -102,6 +105,12 @@ def is_sound(text: Column, width: Column) -> Column:
     return F.regexp_like(text, F.concat(opening, (width - 1).cast("string"), F.lit(r"}+(?:[\r\n]|\z))*+\z")))
 
 
+def flaw(text: Column, header: Column) -> Column:
+    """Why the text cannot be loaded under the header, or null if it can."""
+    broken = F.when(ends_in_quote(text), UNCLOSED_QUOTE).otherwise(TOO_MANY_FIELDS)
+    return F.when(header.isNull(), NO_HEADER).when(~is_sound(text, F.size(header)), broken)
+
+
 def unquoted(field: Column) -> Column:
     """A field's value: without its enclosing quotes, and with doubled quotes made single."""
     inner = F.regexp_replace(field, rf'(?s)\G(?:\A"|)({_UP_TO_QUOTE})"(?:(")|(.*+))', "$1$2$3")

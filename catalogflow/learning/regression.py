@@ -15,6 +15,7 @@ from catalogflow.functions.measures import is_finite, is_real_price
 from catalogflow.functions.sizes import quantities, rough_amount
 from catalogflow.functions.text import words
 from catalogflow.learning.holdout import Predictions, evaluate, is_held_out
+from catalogflow.session import cached
 from catalogflow.sources.tables import read_products
 from catalogflow.storage.scratch import pin
 
@@ -73,42 +74,43 @@ def estimate(products: DataFrame, target: Column, is_learned: Column, measures:
     description and the logarithms of the measures. Brands grow with the range, so they stay out of
     the model: what it leaves unexplained is averaged per category and per brand, and joined back.
     """
-    logarithms = {f"log_{name}": F.log1p(value) for name, value in measures.items()}
-    examples = products.withColumns(
-        {**logarithms, "target": target, "learned": is_learned, "words": words(F.col("details"))}
-    )
-    examples = pin(examples.drop("details"))
-    learned = examples.where("learned").agg(F.count("*"), F.avg("target"), F.min("target"), F.max("target"))
-    count, mean, low, high = learned.first()
-    if not count:
-        raise TrainingError("there is no product to learn from")
-
-    featured = _with_features(examples, list(logarithms))
-    regression = LinearRegression(labelCol="target", solver="normal", regParam=SHRINKAGE / count, standardization=False)
-    scored = regression.setPredictionCol("estimate").fit(featured.where("learned")).transform(featured)
-    scored = pin(scored.select(*examples.drop("words", *logarithms).columns, "estimate"))
+    examples = _with_features(products.withColumns({"target": target, "learned": is_learned}), measures)
+    with cached(examples):
+        learned = examples.where("learned")
+        count, mean, low, high = learned.agg(F.count("*"), F.avg("target"), F.min("target"), F.max("target")).first()
+        if not count:
+            raise TrainingError("there is no product to learn from")
+        ridge = LinearRegression(labelCol="target", solver="normal", regParam=SHRINKAGE / count, standardization=False)
+        scored = pin(ridge.setPredictionCol("estimate").fit(learned).transform(examples).drop("features"))
     for group in ("category", "brand"):
-        effect = F.sum(F.col("target") - F.col("estimate")) / (F.count("*") + SHRINKAGE)
-        effects = pin(scored.where("learned").groupBy(group).agg(effect.alias("effect")))
-        scored = scored.join(effects, group, "left")
-        scored = scored.withColumn("estimate", F.col("estimate") + F.zeroifnull("effect")).drop("effect")
+        scored = _with_group_effects(scored, group)
     bounded = {"estimate": _within(F.col("estimate"), low, high), "baseline": F.lit(mean)}
     return scored.where(~F.col("learned")).withColumns(bounded)
 
 
-def _with_features(examples: DataFrame, measures: list[str]) -> DataFrame:
-    """Add the vector ``features``. An unknown measure counts as 0 and sets a flag of its own."""
+def _with_features(examples: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+    """Replace ``details`` by the vector ``features``. An unknown measure counts as 0 and sets a flag of its own."""
     numbers = {}
     for name in measures:
-        known = F.coalesce(is_finite(F.col(name)), F.lit(False))
-        numbers[name] = F.when(known, F.col(name)).otherwise(0.0)
+        known = F.coalesce(is_finite(F.col(f"log_{name}")), F.lit(False))
+        numbers[f"known_{name}"] = F.when(known, F.col(f"log_{name}")).otherwise(0.0)
         numbers[f"unknown_{name}"] = (~known).cast("double")
+    inputs = examples.withColumns({f"log_{name}": F.log1p(value) for name, value in measures.items()})
+    inputs = inputs.withColumns({**numbers, "shelf": F.array("category"), "words": words(F.col("details"))})
     stages = [
         HashingTF(inputCol="shelf", outputCol="shelf_terms", numFeatures=HASHED_CATEGORIES),
         HashingTF(inputCol="words", outputCol="word_terms", numFeatures=HASHED_WORDS, binary=True),
         VectorAssembler(inputCols=["shelf_terms", "word_terms", *numbers], outputCol="features"),
     ]
-    return PipelineModel(stages).transform(examples.withColumns({**numbers, "shelf": F.array("category")}))
+    return PipelineModel(stages).transform(inputs).select(*examples.drop("details").columns, "features")
+
+
+def _with_group_effects(scored: DataFrame, group: str) -> DataFrame:
+    """Move each ``estimate`` by the shrunken mean error among its group's learned products."""
+    effect = F.sum(F.col("target") - F.col("estimate")) / (F.count("*") + SHRINKAGE)
+    effects = pin(scored.where("learned").groupBy(group).agg(effect.alias("effect")))
+    corrected = F.col("estimate") + F.zeroifnull("effect")
+    return scored.join(effects, group, "left").withColumn("estimate", corrected).drop("effect")
 
 
 def _within(value: Column, low: float, high: float) -> Column:

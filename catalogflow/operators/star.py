@@ -12,14 +12,14 @@ PRODUCT_ATTRIBUTES = ("size_value", "size_unit", "currentPrice", "originalPrice"
 REVIEW_MEASURES = ("rating", "number_of_reviews", "liked", "review_density")
 
 
-def members(clean: DataFrame, *columns: str) -> DataFrame:
+def members(cleaned: DataFrame, *columns: str) -> DataFrame:
     """Each distinct ``member`` of the text columns, null included, under its column as ``dimension``."""
-    return clean.unpivot([], list(columns), "dimension", "member").distinct()
+    return cleaned.unpivot([], list(columns), "dimension", "member").distinct()
 
 
-def lookup_dimension(clean: DataFrame, column: str) -> DataFrame:
+def lookup_dimension(cleaned: DataFrame, column: str) -> DataFrame:
     """Each distinct value as ``<column>_name``, numbered from 0 in name order as ``<column>_id``."""
-    names = clean.select(F.col(column).alias(f"{column}_name")).distinct()
+    names = cleaned.select(F.col(column).alias(f"{column}_name")).distinct()
     return dense_keys(names, f"{column}_id", [f"{column}_name"])
 
 
@@ -32,9 +32,9 @@ def with_key(rows: DataFrame, dimension: DataFrame, column: str) -> DataFrame:
     return rows.join(dimension.withColumnRenamed(f"{column}_name", column), column, "left")
 
 
-def product_dimension(clean: DataFrame, brands: DataFrame, categories: DataFrame) -> DataFrame:
+def product_dimension(cleaned: DataFrame, brands: DataFrame, categories: DataFrame) -> DataFrame:
     """One row per id, with the keys of its brand and category. Repeats go before the joins."""
-    products = one_row_per_product(clean, ("name", "brand", "category", *PRODUCT_ATTRIBUTES))
+    products = one_row_per_product(cleaned, ("name", "brand", "category", *PRODUCT_ATTRIBUTES))
     return with_key(with_key(products, brands, "brand"), categories, "category").select(
         F.col("id").alias("product_id"),
         F.col("name").alias("product_name"),
@@ -44,6 +44,6 @@ def product_dimension(clean: DataFrame, brands: DataFrame, categories: DataFrame
     )
 
 
-def review_facts(clean: DataFrame, *extra: str) -> DataFrame:
+def review_facts(cleaned: DataFrame, *extra: str) -> DataFrame:
     """One fact per clean row, repeats included, optionally with further columns."""
-    return clean.select(F.col("id").alias("product_id"), *REVIEW_MEASURES, *extra)
+    return cleaned.select(F.col("id").alias("product_id"), *REVIEW_MEASURES, *extra)

@@ -8,16 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.errors import NoDatasetError, NoSourceError
+from catalogflow.functions.csv_text import TOO_MANY_FIELDS, UNCLOSED_QUOTE
+from catalogflow.functions.evaluation import evaluated_once
 from catalogflow.session import side_by_side
-from catalogflow.sources.landing import (
-    IGNORED,
-    LOADED,
-    SKIPPED,
-    TOO_MANY_FIELDS,
-    UNCLOSED_QUOTE,
-    Landing,
-    catalog_rows,
-)
+from catalogflow.sources.landing import IGNORED, LOADED, Landing, catalog_rows
 from catalogflow.sources.tables import LANDING, table_path
 from catalogflow.storage import files
 from catalogflow.storage.datasets import overwrite
@@ -31,7 +25,7 @@ def extract(spark: SparkSession, landing: str, raw: str, remote: str | None = No
     """Write each sound source of the landing folder as a raw dataset, replacing its earlier one.
 
     Broken files are skipped. Returns the report, which is also stored in the raw folder: one row
-    per file with its status, encoding, and row and column counts.
+    per file with its status, and its encoding, row and column counts or the flaw it was skipped for.
     """
     files.require_apart(spark, landing, raw, remote)
     delivered = Landing.open(spark, landing)
@@ -52,11 +46,13 @@ def extract(spark: SparkSession, landing: str, raw: str, remote: str | None = No
 def store_report(delivered: Landing, path: str, landing: str) -> DataFrame:
     """Store what became of each file and log the totals. Fails unless some source can be loaded."""
     report = overwrite(delivered.profile(), path)
-    totals = report.groupBy("status").agg(F.count("*"), F.sum("row_count"), F.min("file_path")).collect()
-    for status, file_count, row_count, example in totals:
-        level = logging.ERROR if status == SKIPPED else logging.INFO
-        message = "%d files %s, such as %s, giving %d rows; each is listed in %s"
-        log.log(level, message, file_count, status, example, row_count or 0, path)
+    totals = report.groupBy("status", "flaw").agg(F.count("*"), F.sum("row_count"), F.min("file_path")).collect()
+    for status, flaw, file_count, row_count, example in totals:
+        if flaw:
+            log.error("%d files skipped for %s, such as %s", file_count, flaw, example)
+        else:
+            log.info("%d files %s, such as %s, giving %d rows", file_count, status, example, row_count or 0)
+    log.info("Every file is listed, with its rows and columns, in %s", path)
 
     statuses = {total.status for total in totals}
     if statuses <= {IGNORED}:
@@ -74,10 +70,11 @@ def rescue(spark: SparkSession, landing: str, accepted: str, quarantine: str) ->
     """
     files.require_apart(spark, landing, accepted, quarantine)
     delivered = Landing.open(spark, landing)
-    records = delivered.records().withColumn("padded", F.size("cells") < F.size("header"))
-    broken = F.col("fault").isNotNull()
-    sound_rows = catalog_rows(records.where(~broken), "padded")
-    broken_rows = records.where(broken).select("source", "record_no", F.col("fault").alias("reason"), "text")
+    records = delivered.records().withColumn("broken", evaluated_once(F.col("fault").isNotNull()))
+    sound_records = records.where(~F.col("broken")).withColumn("padded", F.size("cells") < F.size("header"))
+    broken_records = delivered.skipped().records().where(F.col("fault").isNotNull())
+    sound_rows = catalog_rows(sound_records, "padded")
+    broken_rows = broken_records.select("source", "record_no", F.col("fault").alias("reason"), "text")
     kept, rejected = side_by_side(
         spark, lambda: overwrite(sound_rows, accepted), lambda: overwrite(broken_rows, quarantine)
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from catalogflow.operators.star import REVIEW_MEASURES, lookup_dimension, member
 from catalogflow.session import side_by_side
 from catalogflow.sources.tables import FULL_EXPORT, read_clean
 from catalogflow.storage import files
-from catalogflow.storage.datasets import dataset_path, latest_dataset, overwrite
+from catalogflow.storage.datasets import dataset_path, latest_dataset, overwrite, overwrite_together
 from catalogflow.storage.scratch import work_folder
 
 log = logging.getLogger(__name__)
@@ -26,6 +27,17 @@ class Star(NamedTuple):
     dim_product: DataFrame
     fact_reviews: DataFrame
 
+    @classmethod
+    def of(cls, cleaned: DataFrame) -> Star:
+        """The star of clean rows. Its keys depend only on the sets of names, so every table sees the same."""
+        lookups = (partial(lookup_dimension, cleaned, column) for column in ("brand", "category"))
+        brands, categories = side_by_side(cleaned.sparkSession, *lookups)
+        return cls(brands, categories, product_dimension(cleaned, brands, categories), review_facts(cleaned))
+
+    def store(self, folder: str) -> Star:
+        """Replace the four tables in a folder, completion markers last, and return the stored star."""
+        return Star(**overwrite_together(self.fact_reviews.sparkSession, self._asdict(), folder))
+
     def with_products(self, rows: DataFrame) -> DataFrame:
         """Add the product, brand and category of each row's ``product_id``; null matches null."""
         products = (
@@ -40,57 +52,34 @@ def model(spark: SparkSession, processed: str, folder: str) -> Star:
     """Replace the star schema in ``folder`` by that of the processed dataset with the greatest name."""
     files.require_apart(spark, processed, folder)
     latest = latest_dataset(spark, processed)
-    star = store_star(latest.rows, folder)
+    star = Star.of(latest.rows).store(folder)
     log.info("Modelled %s in %s", latest.name, folder)
     return star
 
 
-def store_star(clean: DataFrame, folder: str) -> Star:
-    """Write the four tables. The facts need no key, so they are written beside the dimensions."""
-    dimensions, facts = side_by_side(
-        clean.sparkSession, lambda: store_dimensions(clean, folder), lambda: store_facts(clean, folder)
-    )
-    return Star(*dimensions, facts)
-
-
-def store_dimensions(clean: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Write brands and categories, then the products with the keys read back from those two."""
-    brands, categories = side_by_side(
-        clean.sparkSession,
-        lambda: store_lookup(clean, "brand", folder),
-        lambda: store_lookup(clean, "category", folder),
-    )
-    products = overwrite(product_dimension(clean, brands, categories), files.join(folder, "dim_product"))
-    return brands, categories, products
-
-
-def store_lookup(clean: DataFrame, column: str, folder: str) -> DataFrame:
-    return overwrite(lookup_dimension(clean, column), files.join(folder, f"dim_{column}"))
-
-
-def store_facts(clean: DataFrame, folder: str) -> DataFrame:
-    return overwrite(review_facts(clean), files.join(folder, "fact_reviews"))
-
-
 def dim_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored brand dimension: each normalised brand once, with a key."""
-    return store_lookup(read_clean(spark, data_dir, FULL_EXPORT), "brand", work_folder(spark, "model"))
+    brands = lookup_dimension(read_clean(spark, data_dir, FULL_EXPORT), "brand")
+    return overwrite(brands, files.join(work_folder(spark, "model"), "dim_brand"))
 
 
 def dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored category dimension: each normalised category once, with a key."""
-    return store_lookup(read_clean(spark, data_dir, FULL_EXPORT), "category", work_folder(spark, "model"))
+    categories = lookup_dimension(read_clean(spark, data_dir, FULL_EXPORT), "category")
+    return overwrite(categories, files.join(work_folder(spark, "model"), "dim_category"))
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored product dimension: one row per id, with size, prices and brand and category keys."""
-    *_, products = store_dimensions(read_clean(spark, data_dir, FULL_EXPORT), work_folder(spark, "model"))
-    return products
+    """The stored product dimension: one row per id, with the keys of the brands and categories stored beside it."""
+    star = Star.of(read_clean(spark, data_dir, FULL_EXPORT))
+    dimensions = {"dim_brand": star.dim_brand, "dim_category": star.dim_category, "dim_product": star.dim_product}
+    return overwrite_together(spark, dimensions, work_folder(spark, "model"))["dim_product"]
 
 
 def fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored review facts: rating, reviews, favourites and review density of every clean row."""
-    return store_facts(read_clean(spark, data_dir, FULL_EXPORT), work_folder(spark, "model"))
+    facts = review_facts(read_clean(spark, data_dir, FULL_EXPORT))
+    return overwrite(facts, files.join(work_folder(spark, "model"), "fact_reviews"))
 
 
 def dense_member_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ def store_if_valid(cleaned: DataFrame, path: str) -> list[Row]:
     """
     report = require(cleaned)
     overwrite(cleaned, path)
-    log.info("Stored %d rows in %s", report[0].element_count, path)
+    row_count = report[0].element_count
+    log.log(logging.INFO if row_count else logging.WARNING, "Stored %d rows in %s", row_count, path)
     return report
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +12,8 @@ from catalogflow.operators.cleaning import clean
 from catalogflow.operators.expectations import summarize
 from catalogflow.plans.daily import Lake, scratch_lake
 from catalogflow.plans.extract import store_report
-from catalogflow.plans.model import Star, store_star
+from catalogflow.plans.model import Star
 from catalogflow.schemas import CLEAN_COLUMNS
-from catalogflow.session import side_by_side
 from catalogflow.sources.landing import Landing, catalog_rows
 from catalogflow.storage import files
 from catalogflow.storage.datasets import overwrite
@@ -41,9 +39,9 @@ def build_warehouse(spark: SparkSession, lake: Lake) -> Star:
     cleaned = clean(overwrite(catalog_rows(delivered.loaded().records()), files.join(folder, "raw")))
     refused = _refused_sources(cleaned, files.join(folder, "refused"))
     accepted = cleaned.join(refused, "source", "left_anti").select(*CLEAN_COLUMNS, "extra_columns", "source")
-    star = store_star(overwrite(accepted, files.join(folder, "processed")), files.join(folder, "model"))
-    copies = [partial(overwrite, table, files.join(lake.target, name)) for name, table in star._asdict().items()]
-    return Star(*side_by_side(spark, *copies))
+    processed = overwrite(accepted, files.join(folder, "processed"))
+    modelled = Star.of(processed).store(files.join(folder, "model"))
+    return modelled.store(lake.target)
 
 
 def _refused_sources(cleaned: DataFrame, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import cache
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +19,9 @@ from catalogflow.functions.evaluation import evaluated_once
 from catalogflow.schemas import LANDING_FILES, RAW_CATALOG
 from catalogflow.sources.large_files import read_in_sections
 from catalogflow.storage import files
+from catalogflow.storage.scratch import pin
 
 LOADED, SKIPPED, IGNORED = "loaded", "skipped", "ignored"
-UNCLOSED_QUOTE, TOO_MANY_FIELDS = "unclosed_quote", "too_many_fields"
 
 LARGEST_WHOLE_FILE = 64 * 2**20
 RECORDS_PER_RUN = 1000
@@ -34,8 +35,8 @@ class Landing:
     """Landed files, split into runs of consecutive records.
 
     Each row of ``runs`` describes its file (``file_path``, ``source``, ``byte_count``,
-    ``encoding``, ``header``, ``status``, ``row_count``) and holds the text of some ``records``,
-    numbered from ``first_record``. Exactly one run of each file has ``opens_file`` set.
+    ``encoding``, ``header``, ``status``, ``flaw``, ``row_count``) and holds the text of some
+    ``records``, numbered from ``first_record``. Exactly one run of each file has ``opens_file`` set.
     ``tasks``, if set, is the number of tasks over which uneven runs are spread for parsing.
     """
 
@@ -62,11 +63,12 @@ class Landing:
     def from_folder(cls, spark: SparkSession, folder: str, largest_whole: int = LARGEST_WHOLE_FILE) -> Landing:
         """Loose files. Small ones are read whole, without a shuffle; large ones by many tasks.
 
-        Spark passes over files that are empty or whose names start with ``_`` or ``.``.
+        Names that start with ``_`` or ``.`` are hidden, as everywhere in Spark.
         """
         listing = _located(spark.read.load(files.literal(folder), "binaryFile", recursiveFileLookup=True), folder)
         is_source, is_large = F.col("file_path").rlike(_SOURCE), F.col("byte_count") > largest_whole
-        runs = _read_whole(listing.where(is_source & ~is_large).unionByName(_unread(listing.where(~is_source))))
+        small = listing.where(is_source & ~is_large).select("file_path", "byte_count", "content")
+        runs = _read_whole(small.union(_unread(listing.where(~is_source))).union(_empty_files(listing, folder)))
         if not listing.where(is_source & is_large).select("length").isEmpty():
             lines = spark.read.text(files.literal(folder), lineSep="\n", recursiveFileLookup=True)
             runs = runs.unionByName(read_in_sections(_located(lines, folder).where(is_source & is_large)))
@@ -88,7 +90,7 @@ class Landing:
         return self.runs.where("opens_file").drop("opens_file", "first_record", "records")
 
     def profile(self) -> DataFrame:
-        """Each file's status and size and, if it is loaded, its encoding and its row and column counts."""
+        """Each file's status and size: with its encoding and shape if it is loaded, or its ``flaw`` if skipped."""
         loaded = F.col("status") == LOADED
         return self.files().select(
             "file_path",
@@ -98,12 +100,17 @@ class Landing:
             F.when(loaded, F.col("row_count")).alias("row_count"),
             F.when(loaded, F.size("header").cast("long")).alias("column_count"),
             "byte_count",
+            "flaw",
         )
 
     def loaded(self) -> Landing:
         """Only the sources that have a header and no broken record."""
         return replace(self, runs=self.runs.where(F.col("status") == LOADED))
 
+    def skipped(self) -> Landing:
+        """Only the sources that lack a header or have a broken record."""
+        return replace(self, runs=self.runs.where(F.col("status") == SKIPPED))
+
     def first(self, count: int) -> Landing:
         """Only the first ``count`` records of each file."""
         wanted = F.slice("records", 1, (count + 1 - F.col("first_record")).cast("int"))
@@ -124,8 +131,8 @@ class Landing:
         if not keep_empty:
             exploded = exploded.where(F.col("text").isNotNull())
         parsed = exploded.withColumn("cells", csv_text.cells(csv_text.split_fields(F.col("text"))))
-        fault = F.when(F.col("offset") == F.col("unclosed_at"), UNCLOSED_QUOTE).when(
-            F.size("cells") > F.size("header"), TOO_MANY_FIELDS
+        fault = F.when(F.col("offset") == F.col("unclosed_at"), csv_text.UNCLOSED_QUOTE).when(
+            F.size("cells") > F.size("header"), csv_text.TOO_MANY_FIELDS
         )
         record_no = (F.col("first_record") + F.col("offset")).alias("record_no")
         return parsed.select("source", "header", "places", record_no, "text", "cells", fault.alias("fault"))
@@ -168,10 +175,10 @@ def is_packed(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def relative_path(spark: SparkSession, folder: str) -> Column:
-    """The path, within ``folder``, of the file that a row of a file scan came from."""
+def relative_path(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
+    """The path within ``folder`` of a column of URIs; by default, of the file that a scanned row came from."""
     depth = len(files.qualified(spark, folder).rstrip("/").replace("//", "/").split("/"))
-    encoded = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]++/++){{{depth}}}", "")
+    encoded = F.regexp_replace(uri, rf"\A(?:[^/]++/++){{{depth}}}", "")
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
@@ -183,7 +190,15 @@ def _located(scan: DataFrame, folder: str) -> DataFrame:
 
 def _unread(listing: DataFrame) -> DataFrame:
     """Files that are only accounted for, so that Spark doesn't open them."""
-    return listing.withColumn("content", F.lit(None).cast("binary"))
+    return listing.select("file_path", "byte_count", F.lit(b"").alias("content"))
+
+
+def _empty_files(listing: DataFrame, folder: str) -> DataFrame:
+    """The files without a byte, which Spark lists for a scan but gives no row."""
+    spark = listing.sparkSession
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(listing.inputFiles(), pa.string())}))
+    listed = uris.select(relative_path(spark, folder, "uri").alias("file_path"), F.lit(0).alias("byte_count"))
+    return _unread(pin(listed.join(listing, "file_path", "left_anti")))
 
 
 def _read_whole(whole: DataFrame) -> DataFrame:
@@ -202,7 +217,7 @@ def _read_whole(whole: DataFrame) -> DataFrame:
             "byte_count",
             "utf8",
             "header",
-            csv_text.is_sound(text, F.array_size("header")).alias("sound"),
+            csv_text.flaw(text, F.col("header")).alias("flaw"),
             F.array_size("records").cast("long").alias("row_count"),
             F.lit(True).alias("opens_file"),
             F.lit(1).cast("long").alias("first_record"),
@@ -217,6 +232,7 @@ def _described(runs: DataFrame) -> DataFrame:
         {
             "source": F.when(is_source, F.regexp_extract("file_path", _SOURCE, 1)),
             "encoding": F.when(F.col("utf8"), csv_text.UTF8).otherwise(csv_text.LATIN1),
-            "status": F.when(~is_source, IGNORED).when(F.col("sound"), LOADED).otherwise(SKIPPED),
+            "status": F.when(~is_source, IGNORED).when(F.col("flaw").isNull(), LOADED).otherwise(SKIPPED),
+            "flaw": F.when(is_source, F.col("flaw")),
         }
-    ).drop("utf8", "sound")
+    ).drop("utf8")

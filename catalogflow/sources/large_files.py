@@ -37,7 +37,7 @@ def read_in_sections(lines: DataFrame) -> DataFrame:
         "byte_count",
         "utf8",
         "header",
-        "sound",
+        "flaw",
         "row_count",
         (F.col("section") == 1).alias("opens_file"),
         F.greatest("before", F.lit(1)).alias("first_record"),
@@ -143,7 +143,7 @@ def _headers(sections: DataFrame) -> DataFrame:
 
 
 def _numbering(sections: DataFrame) -> DataFrame:
-    """Per section: how many records come ``before`` it, and its file's ``row_count`` and whether that is ``sound``."""
+    """Per section: how many records come ``before`` it, and its file's ``row_count`` and ``flaw``."""
     text = F.col("text")
     file = Window.partitionBy("file_path")
     earlier = file.orderBy("section").rowsBetween(Window.unboundedPreceding, -1)
@@ -151,12 +151,12 @@ def _numbering(sections: DataFrame) -> DataFrame:
         "file_path",
         "section",
         F.size(csv_text.split_records(text)).alias("count"),
-        csv_text.is_sound(text, F.array_size("header")).alias("sound"),
+        csv_text.flaw(text, F.col("header")).alias("flaw"),
     )
     return counted.select(
         "file_path",
         "section",
-        F.bool_and("sound").over(file).alias("sound"),
+        F.max("flaw").over(file).alias("flaw"),
         (F.sum("count").over(file) - 1).alias("row_count"),
         F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"),
     )

@@ -22,7 +22,7 @@ def source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     A file is ignored unless it is a ``.csv`` directly in the folder, and skipped if it has no
     header, ends inside a quote or has a record longer than its header.
     """
-    return _landing(spark, data_dir).profile().drop("source")
+    return _landing(spark, data_dir).profile().drop("source", "flaw")
 
 
 def source_preview(spark: SparkSession, data_dir: str) -> DataFrame:

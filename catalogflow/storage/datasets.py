@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from catalogflow.errors import NoDatasetError
 from catalogflow.schemas import quoted
-from catalogflow.session import settings, task_count
+from catalogflow.session import settings, side_by_side, task_count
 from catalogflow.storage import files
 
 log = logging.getLogger(__name__)
@@ -78,12 +79,25 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, files.join(path, MARKER))
 
 
-def overwrite(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a dataset and return its stored rows. Spark writes the marker after the data."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path, "overwrite")
+def overwrite(rows: DataFrame, path: str, mark: bool = True) -> DataFrame:
+    """Replace a dataset and return its stored rows. With ``mark``, Spark writes the marker after the data."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", mark).parquet(path, "overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
 
 
+def overwrite_together(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Replace tables that refer to each other, each in a subfolder of its name, and return their stored rows.
+
+    They are written side by side and marked only once all are, so a failure leaves no new table
+    that looks finished beside an old one.
+    """
+    writes = (partial(overwrite, rows, files.join(folder, name), mark=False) for name, rows in tables.items())
+    stored = dict(zip(tables, side_by_side(spark, *writes)))
+    for name in tables:
+        files.touch(spark, files.join(folder, name, MARKER))
+    return stored
+
+
 def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     """Replace, in one job, the partitions that have rows here, and leave all others untouched."""
     writer = rows.write.options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
@@ -112,12 +126,14 @@ def overwrite_datasets(rows: DataFrame, zone: str, names: Sequence[str]) -> None
 
 
 def list_datasets(spark: SparkSession, zone: str) -> dict[str, str]:
-    """The paths of a zone's entries by dataset name, finished or not. Hidden entries are left out."""
-    return {
-        unquote(entry.removeprefix(_PREFIX)) if entry.startswith(_PREFIX) else entry: files.join(zone, entry)
-        for entry in files.entries(spark, zone)
-        if not entry.startswith(HIDDEN_PREFIXES)
-    }
+    """The paths of a zone's entries by dataset name, finished or not. Hidden entries are left out.
+
+    If a name is there in both forms, this library's folder has replaced the plain one.
+    """
+    entries = files.entries(spark, zone)
+    plain = {entry: entry for entry in entries if not entry.startswith((_PREFIX, *HIDDEN_PREFIXES))}
+    own = {unquote(entry.removeprefix(_PREFIX)): entry for entry in entries if entry.startswith(_PREFIX)}
+    return {name: files.join(zone, entry) for name, entry in (plain | own).items()}
 
 
 def latest_dataset(spark: SparkSession, zone: str) -> Dataset:

@@ -11,11 +11,7 @@ from tests.awkward import write_awkward_tables, write_empty_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.ui.showConsoleProgress": "false",
-    }
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
     session = build_session("catalogflow-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -24,9 +24,15 @@ class Delivery:
     def too_long(self):
         return [record for record in self.records if len(record) > len(self.header)]
 
+    @property
+    def flaw(self):
+        if self.header is None:
+            return "no_header"
+        return "unclosed_quote" if self.cut_off else "too_many_fields" if self.too_long else None
+
     @property
     def loaded(self):
-        return self.header is not None and not self.cut_off and not self.too_long
+        return self.flaw is None
 
     def cells(self, position):
         padded = (record[position] if position < len(record) else "" for record in self.records)
@@ -84,7 +90,7 @@ def profile(files):
     report = []
     for path, content in files.items():
         row = dict(file_path=path, status="skipped" if path in read else "ignored", byte_count=len(content))
-        row.update(encoding=None, row_count=None, column_count=None)
+        row.update(encoding=None, row_count=None, column_count=None, flaw=read[path].flaw if path in read else None)
         if path in read and read[path].loaded:
             found = read[path]
             row.update(status="loaded", encoding=found.encoding)

@@ -64,6 +64,7 @@ def test_tables_are_started_and_kept_current(spark, tmp_path, run):
         ("query brand_scorecards --data @", "there is no query"),
         ("query brand_scorecard --data @/nothing", "there is no dataset"),
         ("query clean_catalog --data @/tables --output @", "must lie apart"),
+        ("query clean_catalog --data @/tables --output @/landing", "exists already"),
         ("rescue --landing @/landing --accepted @/out --quarantine @/out", "must lie apart"),
         ("rescue --landing @/landing --accepted @/landing --quarantine @/out", "must lie apart"),
         ("stream lookup --feed @ --folder @/stream", "needs --dimension"),

@@ -66,6 +66,12 @@ def test_unfinished_and_hidden_entries_are_passed_over(spark, tmp_path):
     assert [path.rsplit("/", 2)[1] for path in latest.rows.inputFiles()] == ["B"]
 
 
+def test_a_dataset_written_here_replaces_one_that_another_tool_left(spark, tmp_path):
+    write_rows(tmp_path / "processed_a.parquet", [product(id=99)])
+    overwrite(spark.range(1), dataset_path(str(tmp_path), "processed_a.parquet"))
+    assert column_of(latest_dataset(spark, str(tmp_path)).rows, "id") == [0]
+
+
 @pytest.mark.parametrize("name", ["../outside", "a/b=c", "50%25 *[é]{x}?", "a+b c"])
 def test_any_dataset_name_stays_inside_its_zone(spark, tmp_path, name):
     overwrite(spark.range(3), dataset_path(str(tmp_path / "zone"), name))
@@ -85,6 +91,16 @@ def test_model_replaces_all_four_tables(spark, zones):
     assert column_of(star.with_products(star.fact_reviews), "brand_name") == ["new"]
 
 
+def test_no_table_of_a_star_is_marked_unless_all_were_written(spark, tmp_path):
+    star = Star.of(clean(frame(spark, [product()])))
+    star.store(str(tmp_path))
+    assert len(list(tmp_path.glob("*/_SUCCESS"))) == 4
+    failing = spark.range(1).where("assert_true(id < 0, 'the store is away') IS NULL")
+    with pytest.raises(Exception, match="the store is away"):
+        star._replace(dim_product=failing).store(str(tmp_path))
+    assert not list(tmp_path.glob("*/_SUCCESS"))
+
+
 def test_load_copies_every_file_once_and_leaves_the_source(spark, zones):
     _, processed, remote = zones
     overwrite(spark.range(100, numPartitions=5), dataset_path(processed, "a"))
