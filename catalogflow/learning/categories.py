@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
@@ -14,6 +16,8 @@ from catalogflow.learning.holdout import Predictions, evaluate, is_held_out
 from catalogflow.sources.tables import FULL_EXPORT, read_table
 from catalogflow.storage.scratch import pin
 
+log = logging.getLogger(__name__)
+
 # The model has one weight per label and hashed term, so these two bound its size.
 MOST_LABELS = 2000
 HASHED_TERMS = 2**14
@@ -37,7 +41,7 @@ def predict_categories(export: DataFrame) -> Predictions:
     labels = _labels_by_frequency(training)
 
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
-    indexed = StringIndexerModel.from_labels(labels, "category", "label").transform(training)
+    indexed = StringIndexerModel.from_labels(labels, "category", "label", handleInvalid="skip").transform(training)
     model = NaiveBayes(smoothing=SMOOTHING).fit(hasher.transform(indexed))
     scored = model.transform(hasher.transform(rows.where(~is_learned)))
     scored = IndexToString(inputCol="prediction", outputCol="guess", labels=labels).transform(scored)
@@ -63,7 +67,10 @@ def _terms() -> Column:
 
 
 def _labels_by_frequency(training: DataFrame) -> list[str]:
+    """The labels that the model can answer with, commonest first."""
     labels = training.groupBy("category").count().orderBy(F.desc("count"), "category").take(MOST_LABELS + 1)
-    if not 0 < len(labels) <= MOST_LABELS:
-        raise TrainingError(f"predicting categories needs from 1 to {MOST_LABELS} different labels")
-    return [row.category for row in labels]
+    if not labels:
+        raise TrainingError("there is no labelled product to learn from")
+    if len(labels) > MOST_LABELS:
+        log.warning("There are over %d categories; the rarer ones will never be predicted", MOST_LABELS)
+    return [row.category for row in labels[:MOST_LABELS]]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalogflow.functions.measures import is_real_price
-from catalogflow.functions.sets import hashed, jaccard, least_hashes
+from catalogflow.functions.sets import hashed, jaccard, least_hashes, shared_count
 from catalogflow.functions.sizes import rough_amount
 from catalogflow.functions.text import folded, ingredient_list, words
 from catalogflow.operators.calendar import latest_snapshot_name
@@ -39,7 +39,7 @@ HASH_LEVELS = (0, 1, 2, 4, 8)
 # How many price bands a branch is split into for each factor of e, once the hashes are used up.
 PRICE_LEVELS = (16, 1024)
 
-_TRAITS = ("shelf", "ingredients", "words", "amount", "price")
+_TRAITS = ("shelf", "ingredients", "words", "word_count", "amount", "price")
 
 
 def substitute_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,11 +59,11 @@ def suggest_substitutes(snapshots: DataFrame) -> DataFrame:
     last_seen = cleaned.groupBy("id").agg(F.max("snapshot").alias("snapshot"))
     gone = pin(last_seen.join(snapshots.where(is_latest).select("id").distinct(), "id", "left_anti"))
     last_rows = cleaned.where(is_latest).unionByName(cleaned.join(gone, ["id", "snapshot"], "left_semi"))
-    profiles = pin(product_profiles(last_rows))
-    return best_substitutes(departed=profiles.where(~is_latest), listed=profiles.where(is_latest))
+    profiles = pin(_without_lone_words(pin(_profiles(last_rows))))
+    return _best_substitutes(departed=profiles.where(~is_latest), listed=profiles.where(is_latest))
 
 
-def product_profiles(cleaned: DataFrame) -> DataFrame:
+def _profiles(cleaned: DataFrame) -> DataFrame:
     """What the comparison needs of each product and snapshot, with its texts as sets of hashes."""
     described = ("name", "category", "size", "currentPrice", "details", "ingredients")
     price = F.col("currentPrice")
@@ -79,7 +79,23 @@ def product_profiles(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def best_substitutes(departed: DataFrame, listed: DataFrame) -> DataFrame:
+def _without_lone_words(profiles: DataFrame) -> DataFrame:
+    """Keep a word that only one product uses in its ``word_count`` alone.
+
+    Such a word can never be shared, so no score changes, and copies that differ only by an article
+    number or a coined name become recognisable as copies.
+    """
+    uses = profiles.select("id", F.explode("words").alias("word")).groupBy("word")
+    lone = uses.agg(F.min("id").alias("id"), F.count("*").alias("uses")).where(F.col("uses") == 1)
+    shareable = F.coalesce(F.array_except("words", "lone"), "words")
+    return (
+        profiles.join(lone.groupBy("id").agg(F.collect_list("word").alias("lone")), "id", "left")
+        .withColumns({"word_count": F.size("words"), "words": shareable})
+        .drop("lone")
+    )
+
+
+def _best_substitutes(departed: DataFrame, listed: DataFrame) -> DataFrame:
     """The best-scoring listed profiles for each departed one; the lower id wins a tie.
 
     Profiles travel to their branches and pairs are scored where they meet, so of all the pairs
@@ -88,9 +104,11 @@ def best_substitutes(departed: DataFrame, listed: DataFrame) -> DataFrame:
     # Of listed products that are alike in every trait, only the lowest ids can ever be suggested.
     place_among_copies = F.row_number().over(Window.partitionBy(*_TRAITS).orderBy("id"))
     listed = pin(listed.withColumn("place", place_among_copies).where(F.col("place") <= SUGGESTIONS).drop("place"))
+    shared_words = shared_count(F.col("gone.words"), F.col("offer.words"))
+    all_words = F.col("gone.word_count") + F.col("offer.word_count") - shared_words
     likeness = {
         "ingredient_similarity": jaccard(F.col("gone.ingredients"), F.col("offer.ingredients")),
-        "description_similarity": jaccard(F.col("gone.words"), F.col("offer.words")),
+        "description_similarity": F.try_divide(shared_words, all_words),
         "price_similarity": _ratio(F.col("gone.price"), F.col("offer.price")),
         "size_similarity": _ratio(F.col("gone.amount"), F.col("offer.amount")),
     }

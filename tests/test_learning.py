@@ -51,6 +51,15 @@ def test_predicted_categories_are_mostly_right(spark, shop_dir):
     assert evaluation.model > 0.75
 
 
+def test_with_too_many_labels_every_product_gets_a_common_one(spark, awkward_dir, monkeypatch, caplog):
+    monkeypatch.setattr("catalogflow.learning.categories.MOST_LABELS", 2)
+    labels, learned = labels_by_id(awkward_dir)
+    guesses = column_of(category_prediction(spark, awkward_dir), "predicted_category")
+    assert len(guesses) == sum(key % 5 == 0 or not own for key, own in labels.items())
+    assert set(guesses) <= {label for label, _ in learned.most_common(2)}
+    assert "never be predicted" in caplog.text
+
+
 def test_prices_are_predicted_for_held_out_products(spark, data_dir):
     rows = rows_of(price_prediction(spark, data_dir))
     expected = [(row["id"], row["currentPrice"]) for row in sql_rows(data_dir, f"{PRICED} AND id % 5 = 0")]

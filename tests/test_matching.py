@@ -149,3 +149,12 @@ def test_a_near_twin_is_found_in_a_large_category(spark, tmp_path):
     rows = rows_of(substitute_products(spark, data_dir))
     assert len(rows) == 51 * SUGGESTIONS
     assert sum(row["position"] == 1 and row["substitute_id"] == -1 - row["product_id"] for row in rows) == 50
+
+
+def test_copies_under_coined_names_are_offered_by_their_lowest_ids(spark, tmp_path):
+    rows = [reading(24 if number % 10 else 0, id=number, name=f"Dew mist {number}") for number in range(5000)]
+    found = rows_of(substitute_products(spark, write_tables(tmp_path, catalog_snapshots=rows)))
+    assert Counter((row["position"], row["substitute_id"]) for row in found) == {
+        (place, place): 500 for place in range(1, SUGGESTIONS + 1)
+    }
+    assert {row["description_similarity"] for row in found} == {2 / 4}
