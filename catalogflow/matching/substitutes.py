@@ -153,8 +153,9 @@ def _chosen_branches(departed: DataFrame, members: DataFrame) -> DataFrame:
     products to suggest, it is also the smallest branch that holds enough.
     """
     sought, size = pin(_branches(departed)), F.col("size")
-    sizes = members.groupBy("branch").agg(F.count("*").alias("size"))
-    sizes = pin(sizes.join(sought.select("branch").distinct(), "branch", "left_semi"))
+    visits = members.select("branch", F.lit(True).alias("listed")).union(sought.select("branch", F.lit(False)))
+    sizes = visits.groupBy("branch").agg(F.count_if("listed").alias("size"), F.count("*").alias("visits"))
+    sizes = pin(sizes.where((size > 0) & (size < F.col("visits"))))
     by_tree = (
         sought.join(sizes, "branch")
         .groupBy("id", "tree")

@@ -1,9 +1,10 @@
 """Joins that stay even when one key holds a large share of the rows.
 
 Adaptive execution splits an oversized join partition, with two gaps that this module closes. It
-leaves a join alone if one side comes straight from an aggregation (:func:`with_group_figures`). And
-it judges partitions by their input, so it misses a key whose few megabytes multiply into billions
-of pairs; such a key is cut into tiles of bounded size, so that no pair is lost or doubled.
+leaves a join alone if an aggregation on the same key comes before or after it
+(:func:`with_group_figures`). And it judges partitions by their input, so it misses a key whose few
+megabytes multiply into billions of pairs; such a key is cut into tiles of bounded size, so that no
+pair is lost or doubled.
 """
 
 from __future__ import annotations
@@ -16,16 +17,28 @@ from catalogflow.storage.scratch import pin
 
 TILE_SIDE = 512
 
+# Up to this many groups, each of more than this many rows, get their figures by broadcast.
+MOST_LARGE_GROUPS = 1000
+LARGE_GROUP_ROWS = 5000
+
+_ROWS = "_rows_in_group"
+
 
 def with_group_figures(rows: DataFrame, by: str, *figures: Column, having: Column | None = None) -> DataFrame:
     """Add aggregates of each row's group, as a window would, but without a task for a whole group.
 
-    The figures are written out before the join, so Spark broadcasts them if they are under its
-    threshold and otherwise splits the large groups. Rows with a null key are left out, and so are
-    those of groups that don't meet ``having``.
+    The figures of the largest groups are broadcast, so their rows stay where they are. Every other
+    group is small or holds under a thousandth of the rows, and takes an ordinary join. Rows with a
+    null key are left out, and so are those of groups that don't meet ``having``.
     """
-    groups = rows.groupBy(by).agg(*figures)
-    return rows.join(pin(groups if having is None else groups.where(having)), by)
+    groups = rows.where(F.col(by).isNotNull()).groupBy(by).agg(F.count("*").alias(_ROWS), *figures)
+    groups = pin(groups if having is None else groups.where(having))
+    large = groups.where(F.col(_ROWS) > LARGE_GROUP_ROWS).orderBy(F.desc(_ROWS), by)
+    if large.first() is None:
+        return rows.join(groups, by).drop(_ROWS)
+    largest = F.broadcast(large.limit(MOST_LARGE_GROUPS))
+    others = rows.join(largest, by, "left_anti")
+    return rows.join(largest, by).unionByName(others.join(groups, by)).drop(_ROWS)
 
 
 def tile_count(rows: Column) -> Column:

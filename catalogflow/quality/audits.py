@@ -37,28 +37,21 @@ def count_orphans(facts: DataFrame, modelled: DataFrame) -> DataFrame:
 
     Rows are counted per snapshot and member first, so the house brand joins as one row a day.
     """
-    dimensions, keys = ["product", "brand", "category"], ["member", "dimension"]
-    facts, modelled = (rows.withColumn("product", F.col("id").cast("string")) for rows in (facts, modelled))
-    known = members(modelled, *dimensions).withColumn("known", F.lit(True))
-    used = facts.unpivot("snapshot", dimensions, "dimension", "member").groupBy("snapshot", *keys).count()
-    product, brand, category = (F.col("dimension") == name for name in dimensions)
-    unknown, identified = F.col("known").isNull(), F.col("member").isNotNull()
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    return (
-        used.join(known, keys, "left")
-        .groupBy("snapshot")
-        .agg(
-            rows_where(product).alias("fact_rows"),
-            rows_where(product & ~identified).alias("null_id_rows"),
-            rows_where(product & identified & unknown).alias("unknown_product_rows"),
-            F.count_if(product & identified & unknown).alias("unknown_products"),
-            rows_where(brand & unknown).alias("unknown_brand_rows"),
-            rows_where(category & unknown).alias("unknown_category_rows"),
-        )
+    products = _counted(facts.select("snapshot", "id"), modelled.select("id").distinct())
+    named = facts.unpivot("snapshot", ["brand", "category"], "dimension", "member")
+    shelves = _counted(named, members(modelled, "brand", "category"))
+    unknown, identified = F.col("known").isNull(), F.col("id").isNotNull()
+    by_product = products.groupBy("snapshot").agg(
+        F.sum("count").alias("fact_rows"),
+        _rows_where(~identified).alias("null_id_rows"),
+        _rows_where(identified & unknown).alias("unknown_product_rows"),
+        F.count_if(identified & unknown).alias("unknown_products"),
+    )
+    by_shelf = shelves.groupBy("snapshot").agg(
+        _rows_where(unknown & (F.col("dimension") == "brand")).alias("unknown_brand_rows"),
+        _rows_where(unknown & (F.col("dimension") == "category")).alias("unknown_category_rows"),
     )
+    return by_product.join(by_shelf, "snapshot")
 
 
 def outlying_prices(cleaned: DataFrame) -> DataFrame:
@@ -99,3 +92,12 @@ def distribution_drift(cleaned: DataFrame) -> DataFrame:
         .groupBy(*comparison)
         .agg(F.max(F.abs(later - earlier)).alias("distance"), (F.sum("later") / F.sum("earlier")).alias("row_ratio"))
     )
+
+
+def _counted(used: DataFrame, known: DataFrame) -> DataFrame:
+    """Each distinct row of ``used`` with its ``count``, and ``known``, which is null unless its member is."""
+    return used.groupBy(*used.columns).count().join(known.withColumn("known", F.lit(True)), known.columns, "left")
+
+
+def _rows_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("count")).otherwise(0))

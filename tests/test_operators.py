@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from catalogflow.functions.sets import band_hashes, hashed
+from catalogflow.operators import joins
 from catalogflow.operators.components import connected_components
 from catalogflow.operators.itemsets import frequent_sets
 from catalogflow.operators.joins import with_group_figures
@@ -69,18 +70,20 @@ def test_a_frequent_long_basket_yields_only_sets_up_to_the_limit(spark):
 
 def test_no_task_gets_more_than_an_even_share_of_a_dominant_group(spark):
     rows = spark.range(60_000, numPartitions=12).withColumn("group", F.col("id") * (F.col("id") % 3))
-    everything_is_large = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with settings(spark, everything_is_large):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
         joined = with_group_figures(rows, "group", F.count("*").alias("size"))
         dominant = [row for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.group == 0]
     assert {row.size for row in dominant} == {len(dominant)} == {20_000}
-    assert max(Counter(row.task for row in dominant).values()) <= 60_000 / 8
+    assert max(Counter(row.task for row in dominant).values()) <= 60_000 / 12
+
+
+@pytest.mark.parametrize("most_large_groups", [1, 7, 1000])
+def test_group_figures_equal_those_of_a_window(skewed, monkeypatch, most_large_groups):
+    monkeypatch.setattr(joins, "LARGE_GROUP_ROWS", 10)
+    monkeypatch.setattr(joins, "MOST_LARGE_GROUPS", most_large_groups)
+    total, kept = F.sum("amount"), F.col("total") > 210
+    expected = skewed.dropna().withColumn("total", total.over(Window.partitionBy("group"))).where(kept)
+    assert_same_rows(with_group_figures(skewed, "group", total.alias("total"), having=kept), expected)
 
 
 def test_bands_agree_as_often_as_the_similarity_implies(spark):
