@@ -23,8 +23,13 @@ from catalogflow.storage.scratch import pin
 
 LOADED, SKIPPED, IGNORED = "loaded", "skipped", "ignored"
 
+# A loose file above this size is read by many tasks.
 LARGEST_WHOLE_FILE = 64 * 2**20
+# The records of a packed file above this size are spread over the tasks, in runs of this length.
+LARGEST_UNSPREAD_FILE = 2**20
 RECORDS_PER_RUN = 1000
+# A packed table with fewer partitions per core than this has all its files spread, to keep the cores busy.
+AMPLE_PARTITIONS_PER_CORE = 4
 
 _SOURCE = r"\A([^/]*)\.csv\z"
 _ALL_THE_REST = 2**30
@@ -37,11 +42,12 @@ class Landing:
     Each row of ``runs`` describes its file (``file_path``, ``source``, ``byte_count``,
     ``encoding``, ``header``, ``status``, ``flaw``, ``row_count``) and holds the text of some
     ``records``, numbered from ``first_record``. Exactly one run of each file has ``opens_file`` set.
-    ``tasks``, if set, is the number of tasks over which uneven runs are spread for parsing.
+    With ``tasks``, the records of files above ``spread_above`` bytes are parsed by that many tasks.
     """
 
     runs: DataFrame
     tasks: int | None = None
+    spread_above: int = 0
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Landing:
@@ -55,9 +61,10 @@ class Landing:
     @classmethod
     def from_table(cls, packed: DataFrame) -> Landing:
         """Files given as rows. One row may dwarf the others, so its records are parsed by many tasks."""
-        tasks = max(packed.sparkSession.sparkContext.defaultParallelism, packed.rdd.getNumPartitions())
+        cores, partitions = packed.sparkSession.sparkContext.defaultParallelism, packed.rdd.getNumPartitions()
+        spread_above = LARGEST_UNSPREAD_FILE if partitions >= AMPLE_PARTITIONS_PER_CORE * cores else 0
         whole = packed.select("file_path", F.length("content").cast("long").alias("byte_count"), "content")
-        return cls(_described(_read_whole(whole)), tasks)
+        return cls(_described(_read_whole(whole)), max(cores, partitions), spread_above)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, largest_whole: int = LARGEST_WHOLE_FILE) -> Landing:
@@ -140,11 +147,11 @@ class Landing:
     def _spread(self, runs: DataFrame) -> DataFrame:
         if self.tasks is None:
             return runs
-        starts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), F.lit(RECORDS_PER_RUN))
-        shorter = F.transform(starts, lambda start: F.slice("records", start, RECORDS_PER_RUN))
-        cut = runs.select("source", "header", "first_record", F.posexplode(shorter).alias("run", "records"))
-        cut = cut.withColumn("first_record", F.col("first_record") + F.col("run") * RECORDS_PER_RUN)
-        return cut.drop("run").repartition(self.tasks, "source", "first_record")
+        if not self.spread_above:
+            return _in_short_runs(runs, self.tasks)
+        is_large = F.col("byte_count") > self.spread_above
+        spread = _in_short_runs(runs.where(is_large), self.tasks)
+        return spread.unionByName(runs.where(~is_large).select(*spread.columns))
 
 
 def catalog_rows(records: DataFrame, *carried: str) -> DataFrame:
@@ -226,7 +233,17 @@ def _read_whole(whole: DataFrame) -> DataFrame:
     )
 
 
+def _in_short_runs(runs: DataFrame, tasks: int) -> DataFrame:
+    """The same records in runs of ``RECORDS_PER_RUN`` at most, dealt out to the tasks."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), F.lit(RECORDS_PER_RUN))
+    shorter = F.transform(starts, lambda start: F.slice("records", start, RECORDS_PER_RUN))
+    cut = runs.select("source", "header", "first_record", F.posexplode(shorter).alias("run", "records"))
+    cut = cut.withColumn("first_record", F.col("first_record") + F.col("run") * RECORDS_PER_RUN)
+    return cut.drop("run").repartition(tasks, "source", "first_record")
+
+
 def _described(runs: DataFrame) -> DataFrame:
+    """Add each file's ``source``, ``encoding`` and ``status``. Only a source can have a ``flaw``."""
     is_source = F.col("file_path").rlike(_SOURCE)
     return runs.withColumns(
         {

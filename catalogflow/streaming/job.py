@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from catalogflow.storage import files
 from catalogflow.storage.datasets import no_rows
 from catalogflow.storage.merged_table import MergedTable
 
+log = logging.getLogger(__name__)
+
 
 def timed_readings(rows: DataFrame) -> DataFrame:
     """The clean rows that say which product was read and when."""
@@ -86,6 +89,7 @@ class StreamJob(ABC):
         finally:
             for query in running:
                 query.stop()
+        log.info("The files at %s have been taken into %s", feed, self.folder)
         return self.read()
 
     def path(self, *names: str) -> str:

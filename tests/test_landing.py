@@ -11,7 +11,7 @@ from catalogflow.plans.steps import csv_scan
 from catalogflow.schemas import RAW_CATALOG
 from catalogflow.session import settings
 from catalogflow.sources import large_files, reports
-from catalogflow.sources.landing import Landing, catalog_rows
+from catalogflow.sources.landing import AMPLE_PARTITIONS_PER_CORE, Landing, catalog_rows
 from tests import plain_csv
 from tests.awkward import awkward_files, csv_bytes, packed, product
 from tests.helpers import assert_same_rows, frame, plan_of, rows_of, write_files
@@ -133,7 +133,8 @@ def test_loose_files_are_read_like_packed_ones_and_without_a_shuffle(spark, tmp_
 def test_large_files_may_be_cut_inside_quotes(spark, tmp_path, monkeypatch, lines_per_block):
     monkeypatch.setattr(large_files, "LINES_PER_BLOCK", lines_per_block)
     files = visible({**awkward_files(random.Random(1)), **scrambled_files(200, pieces=60)})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "100"}):
+    small_splits = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "100"}
+    with settings(spark, {**small_splits, "spark.sql.sources.binaryFile.maxLength": 30}):
         assert_read_like_plain_python(Landing.from_folder(spark, write_files(tmp_path, files), largest_whole=30), files)
 
 
@@ -143,6 +144,15 @@ def test_a_dominant_packed_file_is_parsed_by_several_tasks(spark):
     assert records.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_in_a_table_of_many_partitions_only_large_files_are_spread(spark, monkeypatch):
+    monkeypatch.setattr("catalogflow.sources.landing.LARGEST_UNSPREAD_FILE", 5000)
+    files = awkward_files(random.Random(1))
+    partitions = AMPLE_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    landing = Landing.from_table(frame(spark, packed(files), "landing_files").repartition(partitions))
+    assert landing.spread_above == 5000
+    assert_read_like_plain_python(landing, files)
+
+
 def test_a_field_of_megabytes_is_kept_whole(spark):
     details = 'a "quoted", long\nline ' * 100_000
     files = {"a.csv": csv_bytes([product(details=details)])}

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from catalogflow.session import settings
 from catalogflow.sources.landing import LARGEST_WHOLE_FILE
 from catalogflow.sources.tables import read_products
 from catalogflow.streaming import sql
@@ -124,5 +125,6 @@ def test_loose_files_land_once_however_old_or_large_they_are(spark, tmp_path, mo
     for name in names[1::2]:
         os.utime(landing / name, (1, 1))
     job = LandingIngest(spark, str(tmp_path / "job"))
-    assert_same_rows(job.run(str(landing)).drop("extra_columns"), plain_csv.raw_rows(files))
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": largest_whole}):
+        assert_same_rows(job.run(str(landing)).drop("extra_columns"), plain_csv.raw_rows(files))
     assert_same_rows(spark.read.parquet(job.path("files")).drop("source", "batch"), plain_csv.profile(files))
