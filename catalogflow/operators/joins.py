@@ -21,9 +21,18 @@ TILE_SIDE = 512
 MOST_LARGE_GROUPS = 1000
 LARGE_GROUP_ROWS = 5000
 
+# Rows of a few dozen bytes each.
+MOST_BROADCAST_ROWS = 1_000_000
+
 _ROWS = "_rows_in_group"
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Pin narrow rows of fixed width for a join: a broadcast one if they are counted as few, else a shuffled one."""
+    rows = pin(rows)
+    return F.broadcast(rows) if rows.count() <= MOST_BROADCAST_ROWS else rows
+
+
 def with_group_figures(rows: DataFrame, by: str, *figures: Column, having: Column | None = None) -> DataFrame:
     """Add aggregates of each row's group, as a window would, but without a task for a whole group.
 
@@ -32,13 +41,17 @@ def with_group_figures(rows: DataFrame, by: str, *figures: Column, having: Colum
     null key are left out, and so are those of groups that don't meet ``having``.
     """
     groups = rows.where(F.col(by).isNotNull()).groupBy(by).agg(F.count("*").alias(_ROWS), *figures)
-    groups = pin(groups if having is None else groups.where(having))
-    large = groups.where(F.col(_ROWS) > LARGE_GROUP_ROWS).orderBy(F.desc(_ROWS), by)
+    return join_groups(rows, pin(groups if having is None else groups.where(having)), by, _ROWS)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, by: str, size: str) -> DataFrame:
+    """The join of :func:`with_group_figures`, for pinned ``groups`` whose column ``size`` counts their rows."""
+    large = groups.where(F.col(size) > LARGE_GROUP_ROWS).orderBy(F.desc(size), by)
     if large.first() is None:
-        return rows.join(groups, by).drop(_ROWS)
+        return rows.join(groups, by).drop(size)
     largest = F.broadcast(large.limit(MOST_LARGE_GROUPS))
     others = rows.join(largest, by, "left_anti")
-    return rows.join(largest, by).unionByName(others.join(groups, by)).drop(_ROWS)
+    return rows.join(largest, by).unionByName(others.join(groups, by)).drop(size)
 
 
 def tile_count(rows: Column) -> Column:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import itertools
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -58,6 +61,18 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
         system.deleteOnExit(location)
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a folder under a new, random name for a block, and remove it afterwards."""
+    path = join(parent, f"{prefix}-{uuid.uuid4().hex}")
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def require_apart(spark: SparkSession, *paths: str | None) -> None:
     """Refuse locations of which one is, or lies inside, another: writing to it would destroy that other."""
     folders = [qualified(spark, path).rstrip("/") + "/" for path in paths if path]

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from catalogflow.errors import ConfigurationError
+from catalogflow.session import settings
 from catalogflow.storage import files
 
 _OWN_FOLDER = f"catalogflow-{uuid.uuid4().hex}"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,9 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder. It lasts until the application ends."""
-    own = files.join(shared_folder(spark), _OWN_FOLDER)
-    files.create_temporary_folder(spark, own)
-    return files.join(own, f"{label}-{uuid.uuid4().hex}")
+    return files.join(_own_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -38,7 +44,32 @@ def pin(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes values that depend on partitioning, and shows the planner the
     true size, so that it broadcasts the rows only if they are under its threshold.
     """
+    return _pin_in(_scope.get(), rows)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the tables that a block pins when it ends, and its shuffle files after each action.
+
+    The block gets a function like :func:`pin` for the results that must outlive it.
+    """
+    keep = partial(_pin_in, _scope.get())
+    with files.passing_folder(spark, _own_folder(spark), "scope") as folder, settings(spark, _FREE_SHUFFLE_FILES):
+        entered = _scope.set(folder)
+        try:
+            yield keep
+        finally:
+            _scope.reset(entered)
+
+
+def _own_folder(spark: SparkSession) -> str:
+    own = files.join(shared_folder(spark), _OWN_FOLDER)
+    files.create_temporary_folder(spark, own)
+    return own
+
+
+def _pin_in(folder: str | None, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
-    path = work_folder(spark, "pinned")
+    path = files.join(folder or _own_folder(spark), f"pinned-{uuid.uuid4().hex}")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(files.literal(path))
