@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogflow.operators.joins import with_group_figures
-from catalogflow.storage.scratch import pin
+from catalogflow.storage.scratch import pin, scratch_scope
 
-# A graph that has shrunk to this many edges is finished by one task, in about a second.
-REMAINDER_EDGES = 500_000
+# Two steps towards the least node fold up any star, however many rays it has.
+_STEPS_IN_NODE_ORDER = 2
 
 
-def shared_key_components(links: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def shared_key_components(links: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` that shares a ``key`` with another. Null keys link nothing.
 
     A key's nodes are joined to its least node rather than to each other, so a key with n nodes
@@ -25,29 +21,30 @@ def shared_key_components(links: DataFrame, remainder_edges: int = REMAINDER_EDG
     keyed = links.where(F.col("key").isNotNull())
     ends = F.min("node").alias("other"), F.max("node").alias("greatest")
     shared = with_group_figures(keyed, "key", *ends, having=F.col("other") < F.col("greatest"))
-    return connected_components(shared.select("node", "other"), remainder_edges)
+    return connected_components(shared.select("node", "other"))
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has an edge to some ``other`` with a node of its ``component``.
 
     In each step every node joins whichever of itself and its neighbours has the least hash. That
     shrinks even a chain by a constant factor, so the steps are logarithmic in number and their work
     adds up to a few passes (Bögeholz, Brand and Todor, "In-database connected component analysis").
     """
-    mergers = []
-    edges = pin(_simplified(edges))
-    while edges.count() > remainder_edges:
-        merger = pin(_least_neighbours(edges, seed=len(mergers)))
-        mergers.append(merger)
-        moved = edges.join(merger, "node").join(merger.toDF("other", "other_merged"), "other")
-        edges = pin(_simplified(moved.select(F.col("merged").alias("node"), F.col("other_merged").alias("other"))))
-
-    labels = _label_remainder(edges)
-    for merger in reversed(mergers):
-        merged = merger.join(labels.withColumnRenamed("node", "merged"), "merged", "left")
-        labels = merged.select("node", F.coalesce("component", "merged").alias("component"))
-    return pin(labels)
+    with scratch_scope(edges.sparkSession) as keep:
+        mergers = []
+        edges = pin(_simplified(edges))
+        while not edges.isEmpty():
+            merger = pin(_least_neighbours(edges, step=len(mergers)))
+            mergers.append(merger)
+            moved = edges.join(merger, "node").join(merger.toDF("other", "other_merged"), "other")
+            edges = pin(_simplified(moved.select("merged", "other_merged").toDF("node", "other")))
+
+        labels = edges.limit(0).toDF("node", "component")
+        for merger in reversed(mergers):
+            merged = merger.join(labels.withColumnRenamed("node", "merged"), "merged", "left")
+            labels = merged.select("node", F.coalesce("component", "merged").alias("component"))
+        return keep(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -56,27 +53,13 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("node") != F.col("other")).select(*ends).distinct()
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _least_neighbours(edges: DataFrame, step: int) -> DataFrame:
     """For each ``node``, the node it is ``merged`` into."""
-    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("end")) for end in edges.columns)
-    offers = edges.select(F.explode(F.array("node", "other")).alias("node"), F.least(*ends).alias("least"))
-    return offers.groupBy("node").agg(F.min("least")["end"].alias("merged"))
 
+    def ranked(end: str) -> Column:
+        rank = F.lit(0) if step < _STEPS_IN_NODE_ORDER else F.xxhash64(F.lit(step), end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("end"))
 
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Label a graph whose size has been checked: hook each edge's greater root to the lesser, until none differ."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = [column for side in zip(*(batch.columns for batch in batches)) for column in side]
-        if not columns:
-            return
-        coded = pa.concat_arrays(columns).dictionary_encode()
-        ends, nodes = coded.indices.to_numpy().reshape(2, -1), coded.dictionary
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
-
-    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "component").schema)
+    least = F.least(ranked("node"), ranked("other"))
+    offers = edges.select(F.explode(F.array("node", "other")).alias("node"), least.alias("least"))
+    return offers.groupBy("node").agg(F.min("least")["end"].alias("merged"))

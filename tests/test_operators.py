@@ -46,13 +46,12 @@ def test_previous_rows_are_found_across_periods(skewed, period):
     assert_same_rows(with_previous(skewed, F.col("amount"), "group", "id", F.floor(F.col("id") / period)), expected)
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 100, 100_000])
-def test_components_of_a_long_chain_a_star_and_scraps(spark, remainder_edges):
+def test_components_of_a_long_chain_a_star_and_scraps(spark):
     draw = random.Random(5)
     chain = draw.sample(range(2000), 2000)
     edges = [*itertools.pairwise(chain), *((-1, -leaf) for leaf in range(2, 900))]
     edges += [tuple(draw.sample(range(5000, 5400), 2)) for _ in range(200)] * 2
-    labels = connected_components(spark.createDataFrame(edges, "node long, other long"), remainder_edges)
+    labels = connected_components(spark.createDataFrame(edges, "node long, other long"))
     found = labels.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, groups_of([], edges)))
 
