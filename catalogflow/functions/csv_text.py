@@ -43,7 +43,7 @@ NO_HEADER, UNCLOSED_QUOTE, TOO_MANY_FIELDS = "no_header", "unclosed_quote", "too
 
 UTF8 = "utf-8"
 LATIN1 = "latin1"
-_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 # Runs of characters are atomic groups, which Java matches in a tighter loop than possessive ones.
 _UP_TO_QUOTE = r'(?>[^"]*)'
@@ -70,8 +70,8 @@ def decode(content: Column, utf8: Column) -> Column:
 
 
 def without_byte_order_mark(content: Column, utf8: Column) -> Column:
-    marked = utf8 & F.startswith(content, F.lit(_BYTE_ORDER_MARK))
-    return F.when(marked, F.substr(content, F.lit(len(_BYTE_ORDER_MARK) + 1))).otherwise(content)
+    marked = utf8 & F.startswith(content, F.lit(BYTE_ORDER_MARK))
+    return F.when(marked, F.substr(content, F.lit(len(BYTE_ORDER_MARK) + 1))).otherwise(content)
 
 
 def split_records(text: Column) -> Column:
@@ -117,9 +117,14 @@ def unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def cells(fields: Column) -> Column:
-    """The values of a record's fields, null where they are marked as missing."""
-    return F.transform(F.transform(fields, unquoted), lambda cell: F.when(~cell.isin(*MISSING_MARKERS), cell))
+def unless_missing(value: Column) -> Column:
+    """An unquoted value, or null if it is marked as missing."""
+    return F.when(~value.isin(*MISSING_MARKERS), value)
+
+
+def cell(field: Column) -> Column:
+    """A field's value, or null if it is marked as missing."""
+    return unless_missing(unquoted(field))
 
 
 def typed(cell: Column, data_type: DataType) -> Column:

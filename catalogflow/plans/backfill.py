@@ -18,11 +18,11 @@ from catalogflow.storage.datasets import (
     DATASET,
     dataset_path,
     is_complete,
-    overwrite,
     overwrite_datasets,
     read_or_empty,
+    replace_snapshots,
 )
-from catalogflow.storage.scratch import work_folder
+from catalogflow.storage.scratch import pin, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -34,11 +34,11 @@ def backfill(snapshots: DataFrame, processed: str, per_write: int = SNAPSHOTS_PE
 
     One aggregate checks all snapshots, and one job writes ``per_write`` of them, so a stop loses
     no more than that. Snapshots with a finished dataset are not written again. Returns the check
-    results per snapshot, which are stored in the zone under ``_checked``.
+    results per snapshot, which are stored in the zone under ``_checked`` beside those of earlier calls.
     """
     spark = snapshots.sparkSession
-    summary = summarize(enrich(conform(snapshots)), by=["snapshot"], only=has_required_values())
-    results = overwrite(summary, files.join(processed, "_checked", "snapshots"))
+    results = pin(summarize(enrich(conform(snapshots)), by=["snapshot"], only=has_required_values()))
+    replace_snapshots(results, files.join(processed, "_checked", "snapshots"))
     passed = F.col("failed_checks") == 0
     for name in snapshot_names(results.where(~passed)):
         log.error("The snapshot %s failed its checks and is not stored", name)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogflow.errors import ConfigurationError, NoDatasetError, ValidationError
+from catalogflow.errors import ConfigurationError, NoDatasetError, SchemaError, ValidationError
 from catalogflow.operators.cleaning import clean
 from catalogflow.plans.extract import extract
 from catalogflow.plans.load import load
@@ -30,11 +30,15 @@ RETRY_DELAY_SECONDS = 5 * 60
 
 @dataclass(frozen=True)
 class Lake:
-    """Where a run reads and writes: the landing folder, a root for its own zones, and the target."""
+    """Where a run reads and writes: the landing folder, a root for its own zones, and the target.
+
+    ``remote``, if given, gets a copy of the raw datasets.
+    """
 
     landing: str
     root: str
     target: str | None = None
+    remote: str | None = None
 
     @property
     def raw(self) -> str:
@@ -50,7 +54,7 @@ class Lake:
 
 
 STAGES: dict[str, Callable[[SparkSession, Lake], object]] = {
-    "extract": lambda spark, lake: extract(spark, lake.landing, lake.raw),
+    "extract": lambda spark, lake: extract(spark, lake.landing, lake.raw, lake.remote),
     "transform": lambda spark, lake: transform(spark, lake.raw, lake.processed),
     "model": lambda spark, lake: model(spark, lake.processed, lake.model),
     "load": lambda spark, lake: load(spark, lake.processed, lake.target),
@@ -109,11 +113,11 @@ def scratch_lake(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def daily_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract, transform and load the landed files, and return the published rows; none if a check fails."""
+    """Extract, transform and load the landed files, and return the published rows; none if refused."""
     lake = scratch_lake(spark, data_dir)
     try:
         run_daily(spark, lake, retry_delay=0)
-    except (NoDatasetError, ValidationError) as error:
+    except (NoDatasetError, SchemaError, ValidationError) as error:
         log.error("Nothing was published: %s", error)
     return _latest_rows(spark, lake.target).select("source", *CLEAN_COLUMNS)
 

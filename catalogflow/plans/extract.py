@@ -14,51 +14,58 @@ from catalogflow.session import side_by_side
 from catalogflow.sources.landing import IGNORED, LOADED, Landing, catalog_rows
 from catalogflow.sources.tables import LANDING, table_path
 from catalogflow.storage import files
-from catalogflow.storage.datasets import overwrite
+from catalogflow.storage.datasets import optional_copy, overwrite
 from catalogflow.storage.raw_zone import RawZone
-from catalogflow.storage.scratch import work_folder
+from catalogflow.storage.scratch import scratch_scope, work_folder
 
 log = logging.getLogger(__name__)
 
 
 def extract(spark: SparkSession, landing: str, raw: str, remote: str | None = None) -> DataFrame:
-    """Write each sound source of the landing folder as a raw dataset, replacing its earlier one.
+    """Write each sound source of the landing folder as a raw dataset, in place of its earlier one.
 
-    Broken files are skipped. Returns the report, which is also stored in the raw folder: one row
-    per file with its status, and its encoding, row and column counts or the flaw it was skipped for.
+    Broken files are skipped, and a source that cannot be written stops no other. Returns the report, which
+    is also stored in the raw folder: one row per file with its status, and its encoding, row and column
+    counts, or the flaw it was skipped for, or its ``write_error``. A failed remote copy is only logged.
     """
     files.require_apart(spark, landing, raw, remote)
-    delivered = Landing.open(spark, landing)
-    report = store_report(delivered, files.join(raw, "_manifest", "last_report"), landing)
-
-    zone, sources = RawZone(spark, raw), report.where(F.col("status") == LOADED)
-    failed = zone.replace(catalog_rows(delivered.loaded().records()), sources)
-    sources = sources.where(~F.col("source").isin(failed))
-    if failed and sources.isEmpty():
-        raise NoDatasetError(f"none of the sources could be written to {raw}")
-    if remote:
-        RawZone(spark, remote).replace(zone.read().join(sources, "source", "left_semi"), sources)
-    else:
-        log.warning("No remote folder given; the raw datasets stay in %s only", raw)
+    zone = RawZone(spark, raw)
+    with scratch_scope(spark):
+        delivery = zone.land(Landing.open(spark, landing).annotated_rows())
+        report = store_report(delivery.report, files.join(raw, "_manifest", "last_report"), landing)
+        if remote:
+            _copy(zone, delivery.number, remote)
+        else:
+            log.warning("No remote folder given; the raw datasets stay in %s only", raw)
     return report
 
 
-def store_report(delivered: Landing, path: str, landing: str) -> DataFrame:
-    """Store what became of each file and log the totals. Fails unless some source can be loaded."""
-    report = overwrite(delivered.profile(), path)
-    totals = report.groupBy("status", "flaw").agg(F.count("*"), F.sum("row_count"), F.min("file_path")).collect()
-    for status, flaw, file_count, row_count, example in totals:
-        if flaw:
+def _copy(zone: RawZone, delivery: int, remote: str) -> None:
+    with optional_copy("the raw datasets", remote):
+        lost = RawZone(zone.spark, remote).copy_delivery(zone, delivery)
+        if example := lost.first():
+            log.error("Could not copy %d raw datasets to %s, such as %s: %s", lost.count(), remote, *example)
+
+
+def store_report(profile: DataFrame, path: str, landing: str) -> DataFrame:
+    """Store what became of each file and log the totals. Fails unless some source has been loaded."""
+    report = overwrite(profile, path)
+    error = F.col("write_error") if "write_error" in report.columns else F.lit(None).cast("string")
+    groups = report.groupBy("status", "flaw", error.isNotNull().alias("lost"))
+    totals = groups.agg(F.count("*"), F.sum("row_count"), F.min(F.struct("file_path", error))).collect()
+    for status, flaw, lost, file_count, row_count, (example, reason) in totals:
+        if lost:
+            log.error("Could not write the source %s and %d more: %s", example, file_count - 1, reason)
+        elif flaw:
             log.error("%d files skipped for %s, such as %s", file_count, flaw, example)
         else:
             log.info("%d files %s, such as %s, giving %d rows", file_count, status, example, row_count or 0)
     log.info("Every file is listed, with its rows and columns, in %s", path)
 
-    statuses = {total.status for total in totals}
-    if statuses <= {IGNORED}:
+    if all(total.status == IGNORED for total in totals):
         raise NoSourceError(f"no CSV file in {landing}")
-    if LOADED not in statuses:
-        raise NoDatasetError(f"none of the CSV files in {landing} could be read")
+    if not any(total.status == LOADED and not total.lost for total in totals):
+        raise NoDatasetError(f"none of the CSV files in {landing} could be read and written")
     return report
 
 
@@ -71,7 +78,7 @@ def rescue(spark: SparkSession, landing: str, accepted: str, quarantine: str) ->
     files.require_apart(spark, landing, accepted, quarantine)
     delivered = Landing.open(spark, landing)
     records = delivered.records().withColumn("broken", evaluated_once(F.col("fault").isNotNull()))
-    sound_records = records.where(~F.col("broken")).withColumn("padded", F.size("cells") < F.size("header"))
+    sound_records = records.where(~F.col("broken")).withColumn("padded", F.size("fields") < F.size("header"))
     broken_records = delivered.skipped().records().where(F.col("fault").isNotNull())
     sound_rows = catalog_rows(sound_records, "padded")
     broken_rows = broken_records.select("source", "record_no", F.col("fault").alias("reason"), "text")
@@ -100,7 +107,7 @@ def extract_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
         extract(spark, table_path(data_dir, LANDING), zone.path)
     except NoDatasetError as error:
         log.error("Nothing was landed: %s", error)
-    return zone.read().drop("extra_columns")
+    return zone.read()
 
 
 def csv_reject_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,11 @@ from catalogflow.storage.datasets import (
     dataset_path,
     latest_dataset,
     latest_in_table,
-    overwrite,
+    optional_copy,
     publish,
     read_or_empty,
     read_parquet,
+    replace_dataset,
 )
 from catalogflow.storage.raw_zone import RawZone
 from catalogflow.storage.scratch import work_folder
@@ -38,17 +39,17 @@ def transform(
     """Clean and check the raw dataset with the greatest name, and store it as ``processed_<name>``.
 
     ``raw`` is a folder of datasets or, with ``name_column``, one table in which that column names
-    each row's dataset. A failed check raises ``ValidationError`` and leaves the output as it was.
+    each row's dataset. A needed column that is absent raises ``SchemaError``, and a failed check
+    ``ValidationError``; like a failed write, they leave the output as it was. A failed remote copy is only logged.
     """
     files.require_apart(spark, raw, processed, remote)
     latest = latest_raw(spark, raw, name_column)
     log.info("Transforming %s, which has the schema\n%s", latest.name, latest.rows.schema.treeString())
-    name, cleaned = PROCESSED_PREFIX + latest.name, clean(latest.rows)
-    path = dataset_path(processed, name)
-    store_if_valid(cleaned, path)
-    stored = Dataset(name, read_or_empty(spark, path, cleaned.schema))
+    name = PROCESSED_PREFIX + latest.name
+    stored, _ = store_if_valid(Dataset(name, clean(latest.rows)), processed)
     if remote:
-        publish(stored, processed, remote)
+        with optional_copy(name, remote):
+            publish(stored, processed, remote)
     else:
         log.warning("No remote folder given; %s stays in %s only", name, processed)
     return stored
@@ -62,16 +63,15 @@ def latest_raw(spark: SparkSession, raw: str, name_column: str | None = None) ->
     return zone.latest() if zone.has_manifest() else latest_dataset(spark, raw)
 
 
-def store_if_valid(cleaned: DataFrame, path: str) -> list[Row]:
-    """Check all rows, then replace the dataset at ``path``. Returns the report of the checks.
+def store_if_valid(cleaned: Dataset, zone: str) -> tuple[Dataset, list[Row]]:
+    """Check all rows, then replace the dataset in the zone. Returns it as stored, and the report of the checks.
 
-    The checks read only the five columns they need, so they cost far less than a staged copy.
+    The checks read only the five columns they need, so a refused dataset costs no write.
     """
-    report = require(cleaned)
-    overwrite(cleaned, path)
-    row_count = report[0].element_count
-    log.log(logging.INFO if row_count else logging.WARNING, "Stored %d rows in %s", row_count, path)
-    return report
+    report = require(cleaned.rows)
+    stored, row_count = replace_dataset(cleaned, zone), report[0].element_count
+    log.log(logging.INFO if row_count else logging.WARNING, "Stored %d rows as %s in %s", row_count, stored.name, zone)
+    return stored, report
 
 
 def transform_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,16 +90,16 @@ def gated_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An export that fails a check is refused, and the last good rows stay in place.
     """
-    path = work_folder(spark, "processed")
+    zone, name = work_folder(spark, "processed"), "catalog"
     attempts = []
     for attempt, table in enumerate((FULL_EXPORT, UNTYPED_EXPORT), start=1):
         cleaned = read_clean(spark, data_dir, table)
         try:
-            report = store_if_valid(cleaned, path)
+            _, report = store_if_valid(Dataset(name, cleaned), zone)
         except ValidationError as refusal:
             report = refusal.report
         failed_checks = sum(not check.success for check in report)
-        stored_rows = read_or_empty(spark, path, cleaned.schema).count()
+        stored_rows = read_or_empty(spark, dataset_path(zone, name), cleaned.schema).count()
         attempts.append(
             spark.range(1, numPartitions=1).select(
                 F.lit(attempt).alias("attempt"),

@@ -35,7 +35,7 @@ def build_warehouse(spark: SparkSession, lake: Lake) -> Star:
     files.require_apart(spark, lake.landing, folder, lake.target)
 
     delivered = Landing.open(spark, lake.landing)
-    store_report(delivered, files.join(folder, "files"), lake.landing)
+    store_report(delivered.profile(), files.join(folder, "files"), lake.landing)
     cleaned = clean(overwrite(catalog_rows(delivered.loaded().records()), files.join(folder, "raw")))
     refused = _refused_sources(cleaned, files.join(folder, "refused"))
     accepted = cleaned.join(refused, "source", "left_anti").select(*CLEAN_COLUMNS, "extra_columns", "source")

@@ -44,7 +44,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     Every action ends before the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in pending]
 

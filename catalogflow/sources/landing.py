@@ -6,6 +6,7 @@ row each (see ``LANDING_FILES``). Its *sources* are the files directly in it tha
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cache
 
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from catalogflow.errors import NoSourceError
 from catalogflow.functions import csv_text
 from catalogflow.functions.evaluation import evaluated_once
-from catalogflow.schemas import LANDING_FILES, RAW_CATALOG
+from catalogflow.schemas import LANDING_FILES, RAW_CATALOG, RENAMED
+from catalogflow.session import task_count
 from catalogflow.sources.large_files import read_in_sections
 from catalogflow.storage import files
 from catalogflow.storage.scratch import pin
+from catalogflow.storage.task_files import list_files, locate
 
 LOADED, SKIPPED, IGNORED = "loaded", "skipped", "ignored"
 
@@ -33,6 +36,7 @@ AMPLE_PARTITIONS_PER_CORE = 4
 
 _SOURCE = r"\A([^/]*)\.csv\z"
 _ALL_THE_REST = 2**30
+_RUN_COLUMNS = ("source", "header", "byte_count", "first_record", "records")
 
 
 @dataclass(frozen=True)
@@ -52,11 +56,25 @@ class Landing:
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> Landing:
         """A packed table if the location ends in ``.parquet``, else a folder of loose files."""
-        if not files.exists(spark, location):
-            raise NoSourceError(f"the landing folder {location} does not exist")
+        return cls.of(landed_files(spark, location), location)
+
+    @classmethod
+    def of(cls, listing: DataFrame, location: str, largest_whole: int = LARGEST_WHOLE_FILE) -> Landing:
+        """Some of the :func:`landed_files` of a location.
+
+        Small loose files are read whole, without a shuffle, and large ones by many tasks. Both give the same
+        records for the same bytes. Files that aren't sources are never opened.
+        """
         if is_packed(location):
-            return cls.from_table(spark.read.schema(LANDING_FILES).parquet(files.literal(location)))
-        return cls.from_folder(spark, location)
+            return cls.from_table(listing)
+        spark = listing.sparkSession
+        listing = pin(listing.select("file_path", "byte_count").repartition(task_count(spark), "file_path"))
+        folder = files.qualified(spark, location)
+        is_large = F.col("file_path").rlike(_SOURCE) & (F.col("byte_count") > largest_whole)
+        runs = _read_whole(_with_content(listing.where(~is_large), folder))
+        if not listing.where(is_large).isEmpty():
+            runs = runs.unionByName(read_in_sections(listing.where(is_large), folder))
+        return cls(_described(runs))
 
     @classmethod
     def from_table(cls, packed: DataFrame) -> Landing:
@@ -66,49 +84,13 @@ class Landing:
         whole = packed.select("file_path", F.length("content").cast("long").alias("byte_count"), "content")
         return cls(_described(_read_whole(whole)), max(cores, partitions), spread_above)
 
-    @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, largest_whole: int = LARGEST_WHOLE_FILE) -> Landing:
-        """Loose files. Small ones are read whole, without a shuffle; large ones by many tasks.
-
-        Names that start with ``_`` or ``.`` are hidden, as everywhere in Spark.
-        """
-        listing = _located(spark.read.load(files.literal(folder), "binaryFile", recursiveFileLookup=True), folder)
-        is_source, is_large = F.col("file_path").rlike(_SOURCE), F.col("byte_count") > largest_whole
-        small = listing.where(is_source & ~is_large).select("file_path", "byte_count", "content")
-        runs = _read_whole(small.union(_unread(listing.where(~is_source))).union(_empty_files(listing, folder)))
-        if not listing.where(is_source & is_large).select("length").isEmpty():
-            lines = spark.read.text(files.literal(folder), lineSep="\n", recursiveFileLookup=True)
-            runs = runs.unionByName(read_in_sections(_located(lines, folder).where(is_source & is_large)))
-        return cls(_described(runs))
-
-    @classmethod
-    def from_large_files(cls, listing: DataFrame, folder: str) -> Landing:
-        """Just the listed large files (``file_path``, ``byte_count``) of a folder, each read by many tasks."""
-        is_source = F.col("file_path").rlike(_SOURCE)
-        runs = _read_whole(_unread(listing.where(~is_source)))
-        paths = [files.literal(files.join(folder, file.file_path)) for file in listing.where(is_source).collect()]
-        if paths:
-            lines = listing.sparkSession.read.text(paths, lineSep="\n")
-            runs = runs.unionByName(read_in_sections(_located(lines, folder)))
-        return cls(_described(runs))
-
     def files(self) -> DataFrame:
         """One row per file, without its records."""
         return self.runs.where("opens_file").drop("opens_file", "first_record", "records")
 
     def profile(self) -> DataFrame:
         """Each file's status and size: with its encoding and shape if it is loaded, or its ``flaw`` if skipped."""
-        loaded = F.col("status") == LOADED
-        return self.files().select(
-            "file_path",
-            "source",
-            "status",
-            F.when(loaded, F.col("encoding")).alias("encoding"),
-            F.when(loaded, F.col("row_count")).alias("row_count"),
-            F.when(loaded, F.size("header").cast("long")).alias("column_count"),
-            "byte_count",
-            "flaw",
-        )
+        return self.files().select(*_profile())
 
     def loaded(self) -> Landing:
         """Only the sources that have a header and no broken record."""
@@ -123,26 +105,51 @@ class Landing:
         wanted = F.slice("records", 1, (count + 1 - F.col("first_record")).cast("int"))
         return Landing(self.runs.where(F.col("first_record") <= count).withColumn("records", wanted))
 
+    def with_export_names(self) -> Landing:
+        """Read the columns that bear their cleaned names already as if they had those of an export."""
+        names = F.map_from_arrays(F.lit(list(RENAMED.values())), F.lit(list(RENAMED)))
+        header = F.transform("header", lambda name: F.coalesce(F.try_element_at(names, name), name))
+        return replace(self, runs=self.runs.withColumn("header", header))
+
     def records(self, keep_empty: bool = False) -> DataFrame:
         """One row per record of each source with a header.
 
-        It has ``source``, ``header``, ``record_no`` (from 1), ``text``, ``cells`` and, if the
-        record is broken, a ``fault``. ``places`` has each catalogue column's index in the header, or -1.
+        It has ``source``, ``header``, ``record_no`` (from 1), ``text``, ``fields`` (still in their quotes) and,
+        if the record is broken, a ``fault``. ``places`` has each catalogue column's index in the header, or -1.
         With ``keep_empty``, a source without records has a row whose ``record_no`` is null.
         """
-        runs = self._spread(self.runs.where(F.col("header").isNotNull()))
+        records = self._split(self.runs.where(F.col("header").isNotNull()))
+        return records if keep_empty else records.where(F.col("text").isNotNull())
+
+    def annotated_rows(self) -> DataFrame:
+        """The typed rows of the loaded sources and a blank row for every file without any: all of it in one pass.
+
+        Beside the catalogue columns under both their names, a row has its ``file_path`` and its ``extra_cells``.
+        The first row of each run has the ``file``: its profile and header.
+        """
+        loaded = F.when(F.col("status") == LOADED, F.col("records"))
+        whole = {"file": F.struct(*_profile(), "header"), "records": loaded}
+        records = self._split(self.runs.withColumns(whole), "file_path", "file", "first_record")
+        renamed = [
+            csv_text.typed(csv_text.unquoted(F.get("fields", _place(F.lit(new)))), RAW_CATALOG[old].dataType).alias(new)
+            for old, new in RENAMED.items()
+        ]
+        opens_run = F.col("record_no").isNull() | (F.col("record_no") == F.col("first_record"))
+        rows = catalog_rows(records, *renamed, "file_path", F.when(opens_run, F.col("file")).alias("file"))
+        return rows.withColumn("extra_cells", F.col("extra_columns.value")).drop("extra_columns")
+
+    def _split(self, runs: DataFrame, *carried: str) -> DataFrame:
+        runs = self._spread(runs.select(*dict.fromkeys((*_RUN_COLUMNS, *carried))))
         cut_off = csv_text.ends_in_quote(F.try_element_at("records", F.lit(-1)))
-        places = F.transform(F.lit(RAW_CATALOG.names), lambda name: F.array_position("header", name).cast("int") - 1)
+        places = F.transform(F.lit(RAW_CATALOG.names), _place)
         runs = runs.withColumns({"places": places, "unclosed_at": F.when(cut_off, F.size("records") - 1)})
         exploded = runs.select("*", F.posexplode_outer("records").alias("offset", "text"))
-        if not keep_empty:
-            exploded = exploded.where(F.col("text").isNotNull())
-        parsed = exploded.withColumn("cells", csv_text.cells(csv_text.split_fields(F.col("text"))))
+        parsed = exploded.withColumn("fields", csv_text.split_fields(F.col("text")))
         fault = F.when(F.col("offset") == F.col("unclosed_at"), csv_text.UNCLOSED_QUOTE).when(
-            F.size("cells") > F.size("header"), csv_text.TOO_MANY_FIELDS
+            F.size("fields") > F.size("header"), csv_text.TOO_MANY_FIELDS
         )
         record_no = (F.col("first_record") + F.col("offset")).alias("record_no")
-        return parsed.select("source", "header", "places", record_no, "text", "cells", fault.alias("fault"))
+        return parsed.select("source", "header", "places", record_no, "text", "fields", fault.alias("fault"), *carried)
 
     def _spread(self, runs: DataFrame) -> DataFrame:
         if self.tasks is None:
@@ -150,31 +157,42 @@ class Landing:
         if not self.spread_above:
             return _in_short_runs(runs, self.tasks)
         is_large = F.col("byte_count") > self.spread_above
-        spread = _in_short_runs(runs.where(is_large), self.tasks)
-        return spread.unionByName(runs.where(~is_large).select(*spread.columns))
+        return _in_short_runs(runs.where(is_large), self.tasks).unionByName(runs.where(~is_large))
+
+
+def landed_files(spark: SparkSession, location: str) -> DataFrame:
+    """One row for each file of a landing area, with its ``file_path`` and ``modified_at``."""
+    if not files.exists(spark, location):
+        raise NoSourceError(f"the landing folder {location} does not exist")
+    if is_packed(location):
+        return spark.read.schema(LANDING_FILES).parquet(files.literal(location))
+    return list_files(spark, location)
 
 
-def catalog_rows(records: DataFrame, *carried: str) -> DataFrame:
+def catalog_rows(records: DataFrame, *carried: str | Column) -> DataFrame:
     """Records as ``source``, ``record_no`` and the typed catalogue columns, bound by header name.
 
     Absent columns are null. Any other field, and a repeat of a name, is kept as text in
     ``extra_columns``, so that sources with different headers share one schema and lose nothing.
     """
-    return records.select("source", "record_no", *_bound_columns(), *carried)
+    values, typed = _binding()
+    return records.withColumns(values).select("source", "record_no", *typed, *carried)
 
 
 @cache
-def _bound_columns() -> tuple[Column, ...]:
-    """The catalogue columns and ``extra_columns``. They are built once, not for every batch of a stream."""
+def _binding() -> tuple[dict[str, Column], list[Column]]:
+    """The two projections of :func:`catalog_rows`. They are built once, not for every batch of a stream."""
+    fields = (F.get("fields", F.get("places", index)) for index in range(len(RAW_CATALOG)))
     known = [
-        csv_text.typed(F.get("cells", F.get("places", index)), field.dataType).alias(field.name)
-        for index, field in enumerate(RAW_CATALOG)
+        csv_text.typed(csv_text.unless_missing(F.col(field.name)), field.dataType).alias(field.name)
+        for field in RAW_CATALOG
     ]
-    other_places = F.array_except(F.sequence(F.lit(0), F.size("header") - 1), "places")
-    extras = F.transform(
-        other_places, lambda place: F.struct(F.get("header", place).alias("name"), F.get("cells", place).alias("value"))
-    )
-    return (*known, extras.alias("extra_columns"))
+
+    def extra(place: Column) -> Column:
+        return F.struct(F.get("header", place).alias("name"), csv_text.cell(F.get("fields", place)).alias("value"))
+
+    extras = F.transform(F.array_except(F.sequence(F.lit(0), F.array_size("header") - 1), "places"), extra)
+    return dict(zip(RAW_CATALOG.names, map(csv_text.unquoted, fields))), [*known, extras.alias("extra_columns")]
 
 
 def is_packed(location: str) -> bool:
@@ -182,30 +200,31 @@ def is_packed(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def relative_path(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
-    """The path within ``folder`` of a column of URIs; by default, of the file that a scanned row came from."""
-    depth = len(files.qualified(spark, folder).rstrip("/").replace("//", "/").split("/"))
-    encoded = F.regexp_replace(uri, rf"\A(?:[^/]++/++){{{depth}}}", "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+def _place(name: Column) -> Column:
+    return F.array_position("header", name).cast("int") - 1
 
 
-def _located(scan: DataFrame, folder: str) -> DataFrame:
-    """The rows of a file scan with their file's ``file_path`` and ``byte_count``, and their ``file_block_start``."""
-    path, size = relative_path(scan.sparkSession, folder), F.col("_metadata.file_size")
-    return scan.select("*", path.alias("file_path"), size.alias("byte_count"), "_metadata.file_block_start")
+def _profile() -> list[str | Column]:
+    width = F.size("header").cast("long")
+    shape = {"encoding": F.col("encoding"), "row_count": F.col("row_count"), "column_count": width}
+    if_loaded = (F.when(F.col("status") == LOADED, value).alias(name) for name, value in shape.items())
+    return ["file_path", "source", "status", *if_loaded, "byte_count", "flaw"]
 
 
-def _unread(listing: DataFrame) -> DataFrame:
-    """Files that are only accounted for, so that Spark doesn't open them."""
-    return listing.select("file_path", "byte_count", F.lit(b"").alias("content"))
+def _with_content(listing: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` of the listed sources, and none for the other files."""
 
+    def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = locate(folder)
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            content = b""
+            if file.pop("is_source"):
+                with system.open_input_stream(f"{root}/{file['file_path']}") as stream:
+                    content = stream.read()
+            yield pa.RecordBatch.from_pylist([file | {"content": content}])
 
-def _empty_files(listing: DataFrame, folder: str) -> DataFrame:
-    """The files without a byte, which Spark lists for a scan but gives no row."""
-    spark = listing.sparkSession
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(listing.inputFiles(), pa.string())}))
-    listed = uris.select(relative_path(spark, folder, "uri").alias("file_path"), F.lit(0).alias("byte_count"))
-    return _unread(pin(listed.join(listing, "file_path", "left_anti")))
+    marked = listing.withColumn("is_source", F.col("file_path").rlike(_SOURCE))
+    return marked.mapInArrow(fetch, "file_path string, byte_count long, content binary")
 
 
 def _read_whole(whole: DataFrame) -> DataFrame:
@@ -237,7 +256,7 @@ def _in_short_runs(runs: DataFrame, tasks: int) -> DataFrame:
     """The same records in runs of ``RECORDS_PER_RUN`` at most, dealt out to the tasks."""
     starts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), F.lit(RECORDS_PER_RUN))
     shorter = F.transform(starts, lambda start: F.slice("records", start, RECORDS_PER_RUN))
-    cut = runs.select("source", "header", "first_record", F.posexplode(shorter).alias("run", "records"))
+    cut = runs.select(*runs.drop("records").columns, F.posexplode(shorter).alias("run", "records"))
     cut = cut.withColumn("first_record", F.col("first_record") + F.col("run") * RECORDS_PER_RUN)
     return cut.drop("run").repartition(tasks, "source", "first_record")
 

@@ -1,9 +1,10 @@
 """Read CSV files of any size in parallel, although quoted fields may hold line breaks.
 
-Spark can cut a text file only at line ends, and a task cannot see whether its first line starts a
-record or continues a quoted field. So the lines are gathered into *blocks*, each block is judged
-both ways, and one small row per block settles which way is true. The rest of a cut record is then
-sent to the block it began in, which makes that block a *section* of whole records.
+A file is cut into *blocks* at line ends, but a task cannot see whether its first line starts a record
+or continues a quoted field. So each block is judged both ways, and one small row per block settles
+which way is true. The rest of a cut record is then sent to the block it began in, which makes that
+block a *section* of whole records. A record whose quote never closes is known from the small rows
+too, and is not put together: it ends with the block in which it began.
 
 Windows see only the small rows. The text itself is joined to small stored tables, so it stays where
 it is as long as Spark finds those fit to broadcast.
@@ -11,25 +12,27 @@ it is as long as Spark finds those fit to broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import io
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogflow.functions import csv_text
 from catalogflow.functions.evaluation import evaluated_once
+from catalogflow.session import task_count
 from catalogflow.storage.scratch import pin
+from catalogflow.storage.task_files import locate
 
-LINES_PER_BLOCK = 5000
+BLOCK_BYTES = 2**22
 
-_BLOCK = ["file_path", "file_block_start", "line"]
+_BLOCK = ["file_path", "start"]
 
 
-def read_in_sections(lines: DataFrame) -> DataFrame:
-    """Runs of whole records, from a text scan's ``file_path``, ``byte_count``, ``file_block_start``, ``value``."""
-    sections = _sections(pin(_judged(_blocks(lines))))
+def read_in_sections(listing: DataFrame, folder: str) -> DataFrame:
+    """Runs of whole records from the listed files (``file_path``, ``byte_count``) of a folder."""
+    sections = _sections(pin(_judged(_blocks(listing, folder, BLOCK_BYTES))))
     headed = sections.join(pin(_headers(sections)), "file_path")
     after_header = F.filter(csv_text.split_records(F.col("text")), lambda _, offset: F.col("before") + offset > 0)
     return headed.join(pin(_numbering(headed)), ["file_path", "section"]).select(
@@ -45,23 +48,35 @@ def read_in_sections(lines: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(lines: DataFrame) -> DataFrame:
-    """Consecutive lines as one ``content``, gathered in the task that read them, without a shuffle."""
-    shared = ["file_path", "byte_count", "file_block_start"]
+def _blocks(listing: DataFrame, folder: str, size: int) -> DataFrame:
+    """The ``content`` of the whole lines that begin in each ``size`` bytes of a file.
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            in_order = pa.table(batch).group_by([*shared, "block"], use_threads=False)
-            blocks = in_order.aggregate([("line", "min"), ("value", "list")])
-            content = pc.binary_join(blocks["value_list"], pa.scalar(b"", batch["value"].type))
-            columns = {name: blocks[name] for name in shared} | {"line": blocks["line_min"], "content": content}
-            yield from pa.table(columns).to_batches()
-
-    whole_line = F.concat("value", F.lit("\n")).cast("binary")
-    numbered = lines.select(*shared, F.monotonically_increasing_id().alias("line"), whole_line.alias("value"))
-    return numbered.withColumn("block", F.col("line") - F.col("line") % LINES_PER_BLOCK).mapInArrow(
-        gather, "file_path string, byte_count long, file_block_start long, line long, content binary"
-    )
+    A byte-order mark is text unless the whole file is UTF-8, which no block can tell. So a block that
+    has one comes twice, with and without it, and ``assumes_utf8`` says in which case each counts.
+    """
+    mark = csv_text.BYTE_ORDER_MARK
+
+    def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = locate(folder)
+        for batch, block in ((batch, block) for batch in batches for block in batch.to_pylist()):
+            start, end = block["start"], block["start"] + size
+            with io.BufferedReader(system.open_input_file(f"{root}/{block['file_path']}"), 2**16) as file:
+                if start:
+                    file.seek(start - 1)
+                    file.readline(size + 1)
+                content = file.read(end - file.tell())
+                if content and not content.endswith(b"\n"):
+                    content += file.readline()
+            readings = [block | {"content": content}] if content else []
+            if start == 0 and content.startswith(mark):
+                unmarked = {"content": content.removeprefix(mark), "start": -1, "assumes_utf8": True}
+                readings = [readings[0] | {"assumes_utf8": False}, block | unmarked]
+            schema = pa.schema([*batch.schema, ("assumes_utf8", pa.bool_()), ("content", pa.binary())])
+            yield pa.RecordBatch.from_pylist(readings, schema)
+
+    starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("byte_count") - 1, F.lit(size))).alias("start")
+    blocks = listing.select("file_path", "byte_count", starts).repartition(task_count(listing.sparkSession), *_BLOCK)
+    return blocks.mapInArrow(fetch, f"{blocks.schema.toDDL()}, assumes_utf8 boolean, content binary")
 
 
 def _judged(blocks: DataFrame) -> DataFrame:
@@ -79,6 +94,7 @@ def _judged(blocks: DataFrame) -> DataFrame:
         .select(
             *_BLOCK,
             "byte_count",
+            "assumes_utf8",
             csv_text.is_utf8(F.col("content")).alias("utf8"),
             csv_text.ends_in_quote(text).alias("opens"),
             csv_text.ends_in_quote(continued).alias("stays_open"),
@@ -93,17 +109,21 @@ def _block_starts(blocks: DataFrame) -> DataFrame:
     """Per block: whether it ``continues`` a quoted field, and whether it ``starts_section``.
 
     ``open_section`` is the number of sections that start before it, and ``utf8`` speaks for its whole file.
+    A block ``is_lost`` if it only continues a record that the file ends in.
     """
     file = Window.partitionBy("file_path")
-    in_order = file.orderBy("file_block_start", "line")
+    in_order = file.orderBy("start")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # A block keeps the state, flips it, or ends the same way however it began.
     flipped = F.count_if(F.col("opens") & ~F.col("stays_open")).over(so_far) % 2 == 1
     settled = F.when(F.col("opens") == F.col("stays_open"), F.col("opens") != F.col("flipped"))
     ends_open = F.coalesce(F.last(settled, True).over(so_far), F.lit(False)) != F.col("flipped")
     starts_section = ~F.col("continues") | F.col("has_body")
+    after_last_section = F.col("start") > F.max(F.when(starts_section, F.col("start"))).over(file)
     return (
-        blocks.withColumn("flipped", flipped)
+        blocks.withColumn("utf8", F.bool_and("utf8").over(file))
+        .where(F.coalesce(F.col("assumes_utf8") == F.col("utf8"), F.lit(True)))
+        .withColumn("flipped", flipped)
         .withColumn("ends_open", ends_open)
         .withColumn("continues", F.lag("ends_open", 1, False).over(in_order))
         .select(
@@ -111,7 +131,8 @@ def _block_starts(blocks: DataFrame) -> DataFrame:
             "continues",
             starts_section.alias("starts_section"),
             (F.count_if(starts_section).over(so_far) - starts_section.cast("long")).alias("open_section"),
-            F.bool_and("utf8").over(file).alias("utf8"),
+            (after_last_section & F.max_by("ends_open", "start").over(file)).alias("is_lost"),
+            "utf8",
         )
     )
 
@@ -121,7 +142,7 @@ def _sections(blocks: DataFrame) -> DataFrame:
     placed, nothing = blocks.drop("utf8").join(pin(_block_starts(blocks)), _BLOCK), F.lit(b"")
     heads = F.sort_array(F.collect_list(F.struct(*_BLOCK, "head")))["head"]
     rests = (
-        placed.where("continues")
+        placed.where("continues AND NOT is_lost")
         .groupBy("file_path", F.col("open_section").alias("section"))
         .agg(F.aggregate(heads, nothing, lambda joined, head: F.concat(joined, head)).alias("rest"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType
 
+from catalogflow.functions import csv_text
 from catalogflow.functions.csv_text import typed
 from catalogflow.operators.joins import with_group_figures
 from catalogflow.schemas import NEEDED_FOR_CLEANING, RAW_CATALOG, raw_name
@@ -58,7 +59,7 @@ def infer_types(landing: Landing) -> DataFrame:
     """
     loaded = landing.loaded()
     fields = F.posexplode("header").alias("index", "column_name")
-    cells = loaded.records(keep_empty=True).select("source", "record_no", "cells", fields)
+    cells = loaded.records(keep_empty=True).select("source", "record_no", "fields", fields)
     cell = F.col("cell")
     filled, records = F.count(cell), F.count("record_no")
     inferred = (
@@ -69,7 +70,7 @@ def infer_types(landing: Landing) -> DataFrame:
         .otherwise("string")
     )
     return (
-        cells.withColumn("cell", F.get("cells", "index"))
+        cells.withColumn("cell", csv_text.cell(F.get("fields", "index")))
         .groupBy("source", (F.col("index") + 1).alias("position"), "column_name")
         .agg(inferred.alias("inferred_type"), (records - filled).alias("null_count"))
     )

@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -65,11 +68,23 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows stored at a path, or none if nothing has been written there."""
-    if not files.exists(spark, path):
+    return read_partitions(spark, path, [""] if files.exists(spark, path) else [], schema)
+
+
+def read_partitions(spark: SparkSession, path: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of some folders below a path. No other folder is listed."""
+    if not folders:
         return no_rows(spark, schema)
+    paths = [files.literal(files.join(path, folder)) for folder in folders]
+    reader = spark.read.schema(schema).option("basePath", path) if "=" in folders[0] else spark.read.schema(schema)
     # Left alone, Spark starts a task for every folder that it lists, which costs far more than the listing.
     with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)}):
-        return spark.read.schema(schema).parquet(files.literal(path)).select(*map(quoted, schema.names))
+        return reader.parquet(*paths).select(*map(quoted, schema.names))
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a dataset has a Parquet file, even one without rows."""
+    return files.is_file(spark, path) or files.has_entry(spark, path, ".parquet")
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -88,16 +103,39 @@ def overwrite(rows: DataFrame, path: str, mark: bool = True) -> DataFrame:
 def overwrite_together(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Replace tables that refer to each other, each in a subfolder of its name, and return their stored rows.
 
-    They are written side by side and marked only once all are, so a failure leaves no new table
-    that looks finished beside an old one.
+    Earlier tables are not touched until all the new ones have been written beside them. The new ones are
+    marked only once all are in place, so a failure never leaves one that looks finished beside an old one.
     """
-    writes = (partial(overwrite, rows, files.join(folder, name), mark=False) for name, rows in tables.items())
-    stored = dict(zip(tables, side_by_side(spark, *writes)))
+
+    def write_all(tables: Mapping[str, DataFrame], parent: str) -> dict[str, DataFrame]:
+        writes = (partial(overwrite, rows, files.join(parent, name), mark=False) for name, rows in tables.items())
+        return dict(zip(tables, side_by_side(spark, *writes)))
+
+    if any(is_complete(spark, files.join(folder, name)) for name in tables):
+        with files.passing_folder(spark, folder, "_staged") as staging:
+            stored = write_all(write_all(tables, staging), folder)
+    else:
+        stored = write_all(tables, folder)
     for name in tables:
         files.touch(spark, files.join(folder, name, MARKER))
     return stored
 
 
+def replace_dataset(dataset: Dataset, zone: str) -> Dataset:
+    """Store a dataset in a zone, marker last, and return it as stored. If the write fails, its earlier copy stays.
+
+    Spark writes a replaced partition to a staging folder, and swaps it in only when every task has succeeded.
+    """
+    rows, path = dataset.rows, dataset_path(zone, dataset.name)
+    spark = rows.sparkSession
+    fits_a_partition = dataset.name and DATASET not in map(str.lower, rows.columns)
+    if fits_a_partition and is_complete(spark, path) and not rows.isEmpty():
+        overwrite_datasets(rows.withColumn(DATASET, F.lit(dataset.name)), zone, [dataset.name])
+        return Dataset(dataset.name, read_or_empty(spark, path, rows.schema))
+    (stored,) = overwrite_together(spark, {path.rpartition("/")[2]: rows}, zone).values()
+    return Dataset(dataset.name, stored)
+
+
 def overwrite_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     """Replace, in one job, the partitions that have rows here, and leave all others untouched."""
     writer = rows.write.options(partitionOverwriteMode="dynamic", **_NO_CHECKSUM_FILES)
@@ -119,7 +157,7 @@ def overwrite_datasets(rows: DataFrame, zone: str, names: Sequence[str]) -> None
     spark = rows.sparkSession
     overwrite_partitions(rows, zone, DATASET)
     for path in (dataset_path(zone, name) for name in names):
-        if files.entries(spark, path, "*.parquet"):
+        if files.exists(spark, path) and has_data(spark, path):
             files.touch(spark, files.join(path, MARKER))
         else:
             overwrite(no_rows(spark, rows.drop(DATASET).schema), path)
@@ -140,7 +178,7 @@ def latest_dataset(spark: SparkSession, zone: str) -> Dataset:
     """The finished dataset with the greatest name. File times don't matter; no other is opened."""
     for name, path in sorted(list_datasets(spark, zone).items(), reverse=True):
         if is_complete(spark, path):
-            if not files.is_file(spark, path) and not files.entries(spark, path, "*.parquet"):
+            if not has_data(spark, path):
                 raise NoDatasetError(f"the dataset {path} has no Parquet file")
             return Dataset(name, read_parquet(spark, path))
         log.warning("Passing over %s, which has no completion marker", path)
@@ -162,6 +200,15 @@ def publish(dataset: Dataset, zone: str, remote: str) -> Dataset:
     """Copy a whole dataset of ``zone`` to a remote zone, replacing its earlier copy, marker last."""
     target = dataset_path(remote, dataset.name)
     files.require_apart(dataset.rows.sparkSession, zone, target)
-    published = overwrite(dataset.rows, target)
+    published = replace_dataset(dataset, remote)
     log.info("Published %s to %s", dataset.name, target)
-    return Dataset(dataset.name, published)
+    return published
+
+
+@contextmanager
+def optional_copy(what: str, remote: str) -> Iterator[None]:
+    """Report a failure of the remote store instead of raising it, since the stage's own output is safe."""
+    try:
+        yield
+    except (OSError, Py4JJavaError, PySparkException) as error:
+        log.error("Could not copy %s to %s: %s", what, remote, error)

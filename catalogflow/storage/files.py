@@ -6,7 +6,7 @@ import itertools
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -25,7 +25,12 @@ def literal(path: str) -> str:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path with its scheme, as Spark reports the files it reads."""
+    """The absolute form of a path with its scheme, as Spark reports the files it reads.
+
+    A URI that names its store is absolute as it is, so the store isn't contacted and may be away.
+    """
+    if re.match(r"[A-Za-z][\w+.-]*://[^/]", str(path)):
+        return _hadoop_path(spark, path).toString()
     system, location = _locate(spark, path)
     return system.makeQualified(location).toString()
 
@@ -48,10 +53,33 @@ def entries(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return ["/".join(match.getPath().toString().split("/")[-depth:]) for match in matches]
 
 
+def has_entry(spark: SparkSession, folder: str, ending: str) -> bool:
+    """Whether some name in a folder has this ending. The listing stops at the first."""
+    system, location = _locate(spark, folder)
+    listing = system.listStatusIterator(location)
+    while listing.hasNext():
+        if listing.next().getPath().getName().endswith(ending):
+            return True
+    return False
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it."""
+    write_text(spark, path, "")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small file, and create the folders above it."""
     system, location = _locate(spark, path)
-    system.create(location, True).close()
+    with closing(system.create(location, True)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as file:
+        return file.readAllBytes().decode()
 
 
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
@@ -81,6 +109,10 @@ def require_apart(spark: SparkSession, *paths: str | None) -> None:
             raise ConfigurationError(f"the locations {outer} and {inner} overlap, but must lie apart")
 
 
+def _hadoop_path(spark: SparkSession, path: str) -> Any:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    location = _hadoop_path(spark, path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

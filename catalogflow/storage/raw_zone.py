@@ -1,62 +1,52 @@
-"""The raw zone: one Parquet dataset per source, however many sources there are.
+"""The raw zone: one Parquet dataset per source, each with its own columns, however many sources there are.
 
-A single job writes all datasets. In place of a marker file for each, the table ``_manifest``
-receives a row per dataset after the data, so neither landing the sources nor finding the latest
-one has to visit them one by one.
+Every extraction is a numbered *delivery* with a fresh folder, in which the tasks write the datasets
+themselves. Only then does the table ``_manifest`` get a row per dataset, which makes it the current one
+of its name. So nothing is committed source by source, a source that fails affects no other, and a stopped
+extraction leaves every earlier dataset as it was.
 """
 
 from __future__ import annotations
 
-import logging
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+import itertools
+import shutil
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from catalogflow.errors import NoDatasetError
-from catalogflow.schemas import RAW_CATALOG
+from catalogflow.schemas import CLEAN_COLUMNS, NEEDED_FOR_CLEANING, RAW_CATALOG, RENAMED, raw_name
+from catalogflow.session import task_count
 from catalogflow.storage import files
-from catalogflow.storage.datasets import (
-    DATASET,
-    Dataset,
-    dataset_path,
-    no_rows,
-    overwrite,
-    overwrite_partitions,
-    read_or_empty,
-)
+from catalogflow.storage.datasets import DATASET, Dataset, dataset_path, read_or_empty, read_parquet, read_partitions
 from catalogflow.storage.scratch import pin
+from catalogflow.storage.task_files import locate, new_file
 
-log = logging.getLogger(__name__)
+DELIVERY = "delivery"
+RAW_RECORDS = StructType([StructField("source", StringType()), *RAW_CATALOG])
 
-# More failing sources than this point to the store itself, and fail the job.
-TOLERATED_WRITE_FAILURES = 10
+_NAME = "raw_%s.parquet"
+_MANIFEST = f"{DATASET} string, row_count long, header array<string>, parts array<string>, {DELIVERY} long"
+_RESERVED = frozenset(name.lower() for name in (*RAW_RECORDS.names, *CLEAN_COLUMNS, DATASET, DELIVERY))
 
-_EXTRA_COLUMN = StructType([StructField("name", StringType()), StructField("value", StringType())])
-RAW_RECORDS = StructType(
-    [
-        StructField("source", StringType()),
-        *RAW_CATALOG,
-        StructField("extra_columns", ArrayType(_EXTRA_COLUMN)),
-    ]
-)
-_MANIFEST = StructType(
-    [
-        StructField(DATASET, StringType()),
-        StructField("row_count", LongType()),
-        StructField("delivery", LongType()),
-    ]
-)
 
+class Delivery(NamedTuple):
+    """What one extraction did. ``report`` has each file's profile and, if its source was lost, the ``write_error``."""
 
-def dataset_name(source: Column) -> Column:
-    return F.concat(F.lit("raw_"), source, F.lit(".parquet"))
+    number: int
+    report: DataFrame
 
 
 class RawZone:
-    """A folder of raw datasets with a manifest."""
+    """A folder of deliveries with a manifest. It has one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -67,68 +57,136 @@ class RawZone:
         return files.exists(self.spark, self._manifest_path)
 
     def datasets(self) -> DataFrame:
-        """The name and ``row_count`` of every finished dataset."""
-        return self._manifest().groupBy(DATASET).agg(F.max_by("row_count", "delivery").alias("row_count"))
+        """The name and ``row_count`` of every current dataset."""
+        return self._current().select(DATASET, "row_count")
 
     def read(self) -> DataFrame:
-        """The rows of all datasets."""
-        stored = StructType([*RAW_RECORDS, StructField(DATASET, StringType())])
-        return read_or_empty(self.spark, self.path, stored).drop(DATASET)
+        """The source and the catalogue columns of all current datasets; null where a source lacks one."""
+        placed = StructType([*RAW_RECORDS, StructField(DELIVERY, LongType()), StructField(DATASET, StringType())])
+        rows = read_partitions(self.spark, self.path, [f"{DELIVERY}={number}" for number in self._in_use()], placed)
+        return rows.join(self._current(), [DELIVERY, DATASET], "left_semi").select(*RAW_RECORDS.names)
 
     def latest(self) -> Dataset:
-        """The finished dataset with the greatest name. No other dataset is listed or opened.
+        """The current dataset with the greatest name. No other dataset is listed or opened.
 
-        Its rows are counted against the manifest, which takes only the file footers, so that a
-        dataset that a stopped extraction was replacing is refused rather than taken for an empty one.
+        Optional catalogue columns that its source lacks are added as nulls. Those that cleaning needs are not,
+        so that it refuses the source. Its rows are counted against the manifest, which takes only the footers.
         """
-        entry = self._manifest().orderBy(F.desc(DATASET), F.desc("delivery")).first()
+        entry = self._manifest().orderBy(F.desc(DATASET), F.desc(DELIVERY)).first()
         if entry is None:
             raise NoDatasetError(f"no finished dataset in {self.path}")
-        path = dataset_path(self.path, entry[DATASET])
-        rows = read_or_empty(self.spark, path, RAW_RECORDS)
+        path = dataset_path(self._folder(entry[DELIVERY]), entry[DATASET])
+        rows = read_parquet(self.spark, path)
         if rows.count() != entry.row_count:
             raise NoDatasetError(f"{path} does not hold the {entry.row_count} rows that were landed; extract it again")
-        return Dataset(entry[DATASET], rows)
+        present = {*rows.columns, *map(raw_name, NEEDED_FOR_CLEANING)}
+        absent = {field.name: F.lit(None).cast(field.dataType) for field in RAW_CATALOG if field.name not in present}
+        return Dataset(entry[DATASET], rows.withColumns(absent))
+
+    def superseded(self) -> list[str]:
+        """The delivery folders that hold no current dataset. They stay as history until someone expires them."""
+        return [self._folder(number) for number in sorted(set(self._numbers()) - set(self._in_use()))]
+
+    def land(self, rows: DataFrame) -> Delivery:
+        """Write the sources among ``Landing.annotated_rows()`` as a delivery, in place of their earlier datasets."""
+        number = self._next_number()
+        outcome = StructType([rows.schema["file"], *StructType.fromDDL("part string, write_error string")])
+        write = partial(_write_sources, files.qualified(self.spark, self._folder(number)))
+        written = rows.sortWithinPartitions("file_path", "record_no").mapInArrow(write, outcome).groupBy("file")
+        written = written.agg(F.collect_list("part").alias("parts"), F.max("write_error").alias("write_error"))
+        written = pin(written.select("file.*", "parts", "write_error"))
+        self._record(written.where(F.size("parts") > 0).withColumn(DATASET, F.format_string(_NAME, "source")), number)
+        return Delivery(number, written.drop("header", "parts"))
+
+    def copy_delivery(self, origin: RawZone, number: int) -> DataFrame:
+        """Copy the files of one delivery of another zone. Returns each lost ``dataset`` with its ``write_error``."""
+        own, entries = self._next_number(), origin._manifest().where(F.col(DELIVERY) == number)
+        folders = [files.qualified(self.spark, folder) for folder in (origin._folder(number), self._folder(own))]
+        parts = entries.select(DATASET, F.explode("parts").alias("part")).repartition(task_count(self.spark))
+        lost = pin(parts.mapInArrow(partial(_copy_parts, *folders), f"{DATASET} string, write_error string"))
+        self._record(entries.join(lost, DATASET, "left"), own)
+        return lost.dropDuplicates([DATASET])
+
+    def _record(self, entries: DataFrame, number: int) -> None:
+        whole = entries.where(F.col("write_error").isNull()).withColumn(DELIVERY, F.lit(number).cast("long"))
+        whole.select(*StructType.fromDDL(_MANIFEST).names).write.parquet(self._manifest_path, "append")
 
-    def replace(self, rows: DataFrame, sources: DataFrame) -> list[str]:
-        """Replace the datasets of ``sources`` (``source``, ``row_count``) by their ``rows``.
+    def _manifest(self) -> DataFrame:
+        return read_or_empty(self.spark, self._manifest_path, StructType.fromDDL(_MANIFEST))
 
-        Returns the sources that could not be written; they don't keep the others from landing.
-        """
-        failed: list[str] = []
-        self._write(rows.select(*RAW_RECORDS.names), sources.where(F.col("row_count") > 0), failed)
-        written = sources.where(~F.col("source").isin(failed))
-        written = written.select(dataset_name(F.col("source")).alias(DATASET), "row_count")
-        delivery = 0
-        if self.has_manifest():
-            self._empty_out(written.where(F.col("row_count") == 0))
-            delivery = self._manifest().agg(F.coalesce(F.max("delivery") + 1, F.lit(0))).first()[0]
-        written.withColumn("delivery", F.lit(delivery).cast("long")).write.parquet(self._manifest_path, "append")
-        return failed
-
-    def _write(self, rows: DataFrame, sources: DataFrame, failed: list[str], depth: int = 0) -> None:
-        """Write all sources at once. If that fails, halve them until the culprits stand alone."""
-        try:
-            overwrite_partitions(rows.withColumn(DATASET, dataset_name(F.col("source"))), self.path, DATASET)
-        except (Py4JJavaError, PySparkException) as error:
-            suspects = sources.select("source").take(2)
-            if not suspects or len(failed) >= TOLERATED_WRITE_FAILURES:
-                raise
-            if len(suspects) == 1:
-                log.error("Could not write the source %s: %s", suspects[0].source, error)
-                failed.append(suspects[0].source)
-                return
-            rows = pin(rows)
-            for side in (0, 1):
-                half = F.pmod(F.xxhash64(F.lit(depth), "source"), 2) == side
-                if not sources.where(half).isEmpty():
-                    self._write(rows.where(half), sources.where(half), failed, depth + 1)
-
-    def _empty_out(self, now_empty: DataFrame) -> None:
-        """Replace the rare dataset that had rows and has come again with none, which no bulk write reaches."""
-        stale = self.datasets().where(F.col("row_count") > 0).join(now_empty, DATASET, "left_semi")
-        for dataset in stale.toLocalIterator():
-            overwrite(no_rows(self.spark, RAW_RECORDS), dataset_path(self.path, dataset[DATASET]))
+    def _current(self) -> DataFrame:
+        newest = F.max(DELIVERY).alias(DELIVERY), F.max_by("row_count", DELIVERY).alias("row_count")
+        return self._manifest().groupBy(DATASET).agg(*newest)
 
-    def _manifest(self) -> DataFrame:
-        return read_or_empty(self.spark, self._manifest_path, _MANIFEST)
+    def _in_use(self) -> list[int]:
+        return self._current().agg(F.collect_set(DELIVERY)).first()[0]
+
+    def _numbers(self) -> list[int]:
+        return [int(entry.partition("=")[2]) for entry in files.entries(self.spark, self.path, f"{DELIVERY}=*")]
+
+    def _next_number(self) -> int:
+        return max(self._numbers(), default=-1) + 1
+
+    def _folder(self, number: int) -> str:
+        return files.join(self.path, f"{DELIVERY}={number}")
+
+
+def _write_sources(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write this task's rows of each loaded source as one part of its dataset, and report on every file."""
+    system, root = locate(folder)
+    part, outcomes = f"part-{TaskContext.get().partitionId():05d}.parquet", []
+    for _, pieces in itertools.groupby(_cut_by_file(batches), lambda piece: piece["file_path"][0].as_py()):
+        first = next(pieces)
+        file = first["file"][0].as_py()
+        outcomes.append({"file": file})
+        if file["row_count"] is None:
+            continue
+        opening = _own_columns(first, file["header"]).slice(0, file["row_count"])
+        try:
+            with new_file(system, f"{dataset_path(root, _NAME % file['source'])}/{part}") as sink:
+                with pq.ParquetWriter(sink, opening.schema, store_schema=False) as writer:
+                    writer.write(opening)
+                    for piece in pieces:
+                        writer.write(_own_columns(piece, file["header"]))
+            outcomes[-1]["part"] = part
+        except (OSError, pa.ArrowInvalid) as error:
+            outcomes[-1]["write_error"] = str(error)
+    if outcomes:
+        schema = pa.schema({"file": first["file"].type, "part": pa.string(), "write_error": pa.string()})
+        yield pa.RecordBatch.from_pylist(outcomes, schema)
+
+
+def _cut_by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = pc.run_end_encode(batch["file_path"]).run_ends.to_pylist()
+        yield from (batch[start:end] for start, end in itertools.pairwise([0, *ends]))
+
+
+def _own_columns(rows: pa.RecordBatch, header: Sequence[str]) -> pa.RecordBatch:
+    """``source`` and a column for each field of the header, typed if the catalogue knows it under either name.
+
+    A name that is empty, or that Spark couldn't tell from another, gets a number: ``Price`` becomes ``Price_1``.
+    """
+    columns, taken, extra_places = {"source": rows["source"]}, {"", *_RESERVED}, itertools.count()
+    for name in header:
+        is_bound = name in RAW_CATALOG.names and name not in columns
+        place = None if is_bound else next(extra_places)
+        if is_bound or (name in RENAMED.values() and name not in columns):
+            columns[name] = rows[name]
+            continue
+        spellings = itertools.chain([name], (f"{name or 'unnamed'}_{number}" for number in itertools.count(1)))
+        free = next(spelling for spelling in spellings if spelling.lower() not in taken)
+        taken.add(free.lower())
+        columns[free] = pc.list_element(rows["extra_cells"], place)
+    return pa.record_batch(columns)
+
+
+def _copy_parts(origin: str, target: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    (reader, origin), (writer, target) = locate(origin), locate(target)
+    for entry in (entry for batch in batches for entry in batch.to_pylist()):
+        old, new = (f"{dataset_path(folder, entry[DATASET])}/{entry['part']}" for folder in (origin, target))
+        try:
+            with reader.open_input_stream(old) as original, new_file(writer, new) as copy:
+                shutil.copyfileobj(original, copy)
+        except OSError as error:
+            yield pa.record_batch({DATASET: [entry[DATASET]], "write_error": [str(error)]})

@@ -162,6 +162,9 @@ def awkward_files(draw):
         "zebra.csv": csv_bytes(rows(12)),
         "zebra-late.csv": csv_bytes(rows(3)),
         ".csv": b"id,brand\n1,nameless\n",
+        "_a.csv": b"id\n1\n",
+        ".b.csv": csv_bytes([product(id=2)]),
+        "marked latin.csv": b'\xef\xbb\xbf"id,x",id,brand\n1,2,3,Lum\xe9\n4,5,6,\n',
         "twice.csv.csv": (
             b'id,note,id,,price\n1,"a,""b""",2,x, 1e2 \n+3,NA,,"",1.\n4.0,"N/A"\n99999999999999999999, NA\n'
         ),

@@ -11,6 +11,8 @@ from tests.helpers import table_rows
 
 END = "\x01end of file"
 
+csv.field_size_limit(2**24)
+
 
 @dataclass
 class Delivery:

@@ -1,5 +1,8 @@
 """Landing CSV files as raw Parquet. The damaged files in these tests are made up."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from catalogflow.errors import ConfigurationError, NoDatasetError, NoSourceError
@@ -21,7 +24,7 @@ def test_every_sound_source_is_landed(spark, data_dir):
 def test_the_report_names_skipped_files_and_counts_the_rest(spark, tmp_path, caplog):
     files = {"good.csv": b"id,brand\n1,a\n2,b\n", "cut.csv": b'id\n"1', "note.txt": b"hello"}
     report = extract(spark, write_files(tmp_path / "landing", files), str(tmp_path / "raw"))
-    assert_same_rows(report.drop("source"), plain_csv.profile(files))
+    assert_same_rows(report.drop("source", "write_error"), plain_csv.profile(files))
     assert "cut.csv" in caplog.text
     assert "No remote folder" in caplog.text
 
@@ -30,10 +33,10 @@ def test_a_new_delivery_replaces_only_its_own_sources(spark, tmp_path):
     raw = tmp_path / "raw"
     first_delivery = {"a.csv": b"id\n1\n2", "b.csv": b"id\n3", "c.csv": b"id\n4"}
     extract(spark, write_files(tmp_path / "day1", first_delivery), str(raw))
-    untouched = files_below(raw / "dataset=raw_b.parquet")
+    untouched = files_below(raw / "delivery=0/dataset=raw_b.parquet")
     extract(spark, write_files(tmp_path / "day2", {"a.csv": b"id\n5", "c.csv": b"id\n"}), str(raw))
     assert stored_ids(spark, raw) == [("a", 5), ("b", 3)]
-    assert untouched and files_below(raw / "dataset=raw_b.parquet") == untouched
+    assert untouched and files_below(raw / "delivery=0/dataset=raw_b.parquet") == untouched
     assert dict(RawZone(spark, str(raw)).datasets().collect()) == {
         "raw_a.parquet": 1,
         "raw_b.parquet": 1,
@@ -50,20 +53,44 @@ def test_a_source_without_records_can_be_the_latest(spark, tmp_path):
 def test_a_dataset_that_disagrees_with_the_manifest_is_refused(spark, tmp_path):
     raw = str(tmp_path / "raw")
     extract(spark, write_files(tmp_path / "landing", {"a.csv": b"id\n1\n2"}), raw)
-    overwrite(no_rows(spark, RAW_RECORDS), dataset_path(raw, "raw_a.parquet"))
+    overwrite(no_rows(spark, RAW_RECORDS), dataset_path(f"{raw}/delivery=0", "raw_a.parquet"))
     with pytest.raises(NoDatasetError, match="does not hold the 2 rows"):
         RawZone(spark, raw).latest()
     extract(spark, str(tmp_path / "landing"), raw)
     assert column_of(RawZone(spark, raw).latest().rows, "id") == [1, 2]
 
 
-def test_a_source_that_cannot_be_written_stops_no_other(spark, tmp_path, caplog):
-    too_long_for_a_folder = "z" * 245
-    files = {"a.csv": b"id\n1", "b.csv": b"id\n2", "c.csv": b"id\n3", f"{too_long_for_a_folder}.csv": b"id\n4"}
+def test_sources_that_cannot_be_written_stop_no_other(spark, tmp_path, caplog):
+    too_long_for_a_folder = [f"{'z' * 243}{number:02d}" for number in range(11)]
+    files = {f"{source}.csv": b"id\n1" for source in (*"abcdefgh", *too_long_for_a_folder)}
+    report = extract(spark, write_files(tmp_path / "landing", files), str(tmp_path / "raw"))
+    assert stored_ids(spark, tmp_path / "raw") == [(source, 1) for source in "abcdefgh"]
+    assert RawZone(spark, str(tmp_path / "raw")).latest().name == "raw_h.parquet"
+    assert column_of(report.where("write_error IS NOT NULL"), "source") == too_long_for_a_folder
+    assert f"Could not write the source {too_long_for_a_folder[0]}" in caplog.text
+
+
+def test_each_source_is_stored_with_its_own_columns(spark, tmp_path):
+    files = {"a.csv": b"market,id,liked,Price,id,,MARKET,source\n north ,1,7,2,x,y,NA,z\n", "b.csv": b"id,note\n"}
     extract(spark, write_files(tmp_path / "landing", files), str(tmp_path / "raw"))
-    assert stored_ids(spark, tmp_path / "raw") == [("a", 1), ("b", 2), ("c", 3)]
-    assert RawZone(spark, str(tmp_path / "raw")).latest().name == "raw_c.parquet"
-    assert f"Could not write the source {too_long_for_a_folder}" in caplog.text
+    filled, empty = (pq.ParquetFile(path).read() for path in sorted(tmp_path.glob("raw/delivery=0/*/*.parquet")))
+    own = dict(market=" north ", id=1, liked=7, Price_1="2", id_1="x", unnamed_1="y", MARKET_1=None, source_1="z")
+    assert filled.to_pylist() == [dict(source="a", **own)]
+    assert (empty.column_names, empty.num_rows) == (["source", "id", "note"], 0)
+    assert stored_ids(spark, tmp_path / "raw") == [("a", 1)]
+
+
+def test_a_stopped_extraction_leaves_the_earlier_datasets(spark, tmp_path, monkeypatch):
+    raw = str(tmp_path / "raw")
+    extract(spark, write_files(tmp_path / "landing", {"a.csv": b"id\n1"}), raw)
+    landing = write_files(tmp_path / "landing", {"a.csv": b"id\n2"})
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(RawZone, "_record", lambda *_: 1 / 0)
+        extract(spark, landing, raw)
+    assert stored_ids(spark, raw) == [("a", 1)]
+    extract(spark, landing, raw)
+    assert stored_ids(spark, raw) == [("a", 2)]
+    assert [Path(folder).name for folder in RawZone(spark, raw).superseded()] == ["delivery=0", "delivery=1"]
 
 
 def test_the_raw_datasets_are_copied_to_the_remote_folder(spark, tmp_path):

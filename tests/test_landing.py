@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from catalogflow.errors import NoSourceError
 from catalogflow.plans.steps import csv_scan
 from catalogflow.schemas import RAW_CATALOG
-from catalogflow.session import settings
 from catalogflow.sources import large_files, reports
-from catalogflow.sources.landing import AMPLE_PARTITIONS_PER_CORE, Landing, catalog_rows
+from catalogflow.sources.landing import AMPLE_PARTITIONS_PER_CORE, Landing, catalog_rows, landed_files
 from tests import plain_csv
 from tests.awkward import awkward_files, csv_bytes, packed, product
 from tests.helpers import assert_same_rows, frame, plan_of, rows_of, write_files
@@ -32,10 +31,6 @@ def scrambled_files(count, pieces=40):
     }
 
 
-def visible(files):
-    return {path: content for path, content in files.items() if not path.startswith(".")}
-
-
 def assert_read_like_plain_python(landing, files):
     assert_same_rows(landing.profile().drop("source"), plain_csv.profile(files))
     assert_same_rows(catalog_rows(landing.loaded().records()).drop("extra_columns"), plain_csv.numbered_rows(files))
@@ -123,19 +118,30 @@ def test_scrambled_text_is_split_as_the_csv_module_splits_it(spark):
 
 
 def test_loose_files_are_read_like_packed_ones_and_without_a_shuffle(spark, tmp_path):
-    files = visible(awkward_files(random.Random(1)))
+    files = awkward_files(random.Random(1))
     landing = Landing.open(spark, write_files(tmp_path / "landing zone [1] 5%", files))
     assert_read_like_plain_python(landing, files)
     assert "Exchange" not in plan_of(catalog_rows(landing.loaded().records()))
 
 
-@pytest.mark.parametrize("lines_per_block", [1, 3])
-def test_large_files_may_be_cut_inside_quotes(spark, tmp_path, monkeypatch, lines_per_block):
-    monkeypatch.setattr(large_files, "LINES_PER_BLOCK", lines_per_block)
-    files = visible({**awkward_files(random.Random(1)), **scrambled_files(200, pieces=60)})
-    small_splits = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "100"}
-    with settings(spark, {**small_splits, "spark.sql.sources.binaryFile.maxLength": 30}):
-        assert_read_like_plain_python(Landing.from_folder(spark, write_files(tmp_path, files), largest_whole=30), files)
+def read_as_large_files(spark, folder, files):
+    return Landing.of(landed_files(spark, write_files(folder, files)), str(folder), largest_whole=0)
+
+
+@pytest.mark.parametrize("block_bytes", [7, 60])
+def test_large_files_may_be_cut_inside_quotes(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(large_files, "BLOCK_BYTES", block_bytes)
+    files = {**awkward_files(random.Random(1)), **scrambled_files(200, pieces=60), "only marked.csv": b"\xef\xbb\xbf"}
+    assert_read_like_plain_python(read_as_large_files(spark, tmp_path, files), files)
+
+
+def test_the_rest_of_a_file_with_an_open_quote_is_never_joined(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_files, "BLOCK_BYTES", 1000)
+    files = {"open.csv": b'id,name\n1,a\n2,"b\n' + b"3,c\n" * 50_000}
+    landing = read_as_large_files(spark, tmp_path, files)
+    assert_read_like_plain_python(landing, files)
+    records = landing.records().select("record_no", "fault", F.length("text") < 1100).collect()
+    assert sorted(records) == [(1, None, True), (2, "unclosed_quote", True)]
 
 
 def test_a_dominant_packed_file_is_parsed_by_several_tasks(spark):

@@ -1,16 +1,19 @@
 """The runs that chain the stages, from landed files to published tables."""
 
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
-from catalogflow.errors import ConfigurationError, ValidationError
+from catalogflow.errors import ConfigurationError, SchemaError, ValidationError
 from catalogflow.plans import daily
 from catalogflow.plans.daily import Lake, daily_etl_run, run_daily, zone_counts
 from catalogflow.plans.model import Star
 from catalogflow.plans.sql import CLEAN_CATALOG_SQL, MODEL_STAR_SCHEMA_SQL
+from catalogflow.plans.transform import transform
 from catalogflow.plans.warehouse import build_warehouse, landing_to_star_schema
-from catalogflow.storage.datasets import dataset_path
+from catalogflow.storage.datasets import dataset_path, latest_dataset
+from catalogflow.storage.raw_zone import RawZone
 from tests import plain_csv
 from tests.awkward import csv_bytes, packed, product, write_rows, write_tables
 from tests.helpers import assert_same_rows, column_of, files_below, sql_rows, write_files
@@ -46,11 +49,38 @@ def test_the_source_with_the_greatest_dataset_name_is_published(spark, data_dir,
     assert_same_rows(daily_etl_run(spark, data_dir), [{**row, "source": latest.source} for row in expected])
 
 
-def test_a_refused_source_publishes_no_rows(spark, tmp_path):
-    data_dir = write_tables(tmp_path, landing_files=packed({"a.csv": SOUND, "b.csv": REFUSED}))
+@pytest.mark.parametrize("refused", [REFUSED, SOUND.replace(b",options,", b",liked,")], ids=["check", "header"])
+def test_a_refused_source_publishes_no_rows(spark, tmp_path, refused):
+    data_dir = write_tables(tmp_path, landing_files=packed({"a.csv": SOUND, "b.csv": refused}))
     assert daily_etl_run(spark, data_dir).count() == 0
 
 
+def test_a_source_that_loses_a_needed_column_leaves_the_published_copy(spark, tmp_path):
+    lake = lake_with(tmp_path, site=SOUND)
+    run_daily(spark, lake)
+    earlier = files_below(lake.processed), files_below(lake.target)
+    with pytest.raises(SchemaError, match="needs: price"):
+        run_daily(spark, lake_with(tmp_path, site=SOUND.replace(b",price,", b",Price,")), retry_delay=0)
+    assert (files_below(lake.processed), files_below(lake.target)) == earlier
+
+
+def test_own_columns_and_cleaned_names_reach_the_published_copy(spark, tmp_path):
+    header = "brand,category,name,size,rating,number_of_reviews,liked,currentPrice,value_price,market"
+    lake = lake_with(tmp_path, outlet=f"{header}\nA,B,C,5 ml,4,10,40,8,10,north\n".encode())
+    run_daily(spark, replace(lake, remote=str(tmp_path / "remote")))
+    (row,) = latest_dataset(spark, lake.target).rows.collect()
+    assert (row.market, row.id, row.discount_percentage, row.review_density) == ("north", None, 20.0, 0.25)
+    assert column_of(RawZone(spark, str(tmp_path / "remote")).latest().rows, "market") == ["north"]
+
+
+@pytest.mark.parametrize("remote", ["{folder}/file/raw", "unknown://store/raw"])
+def test_a_failed_optional_copy_fails_no_stage(spark, tmp_path, caplog, remote):
+    lake = replace(lake_with(tmp_path, a=SOUND), remote=remote.format(folder=write_files(tmp_path, {"file": b""})))
+    assert run_daily(spark, lake, retry_delay=0) == ["extract", "transform", "load"]
+    assert transform(spark, lake.raw, lake.processed, lake.remote).rows.count() == 3
+    assert "Could not copy the raw datasets" in caplog.text and "Could not copy processed_raw_a" in caplog.text
+
+
 def test_a_failed_stage_is_tried_once_more(spark, tmp_path, monkeypatch):
     calls = count_calls(monkeypatch, fail_once=["transform"])
     assert run_daily(spark, lake_with(tmp_path, a=SOUND), retry_delay=0) == ["extract", "transform", "load"]

@@ -11,7 +11,7 @@ from catalogflow.plans.backfill import backfill
 from catalogflow.plans.load import load
 from catalogflow.plans.model import Star, model
 from catalogflow.plans.transform import transform, transform_latest_snapshot
-from catalogflow.storage.datasets import dataset_path, latest_dataset, list_datasets, overwrite
+from catalogflow.storage.datasets import Dataset, dataset_path, latest_dataset, list_datasets, overwrite, publish
 from tests.awkward import product, reading, write_rows, write_tables
 from tests.helpers import assert_same_rows, column_of, files_below, frame, write_files
 
@@ -91,14 +91,31 @@ def test_model_replaces_all_four_tables(spark, zones):
     assert column_of(star.with_products(star.fact_reviews), "brand_name") == ["new"]
 
 
-def test_no_table_of_a_star_is_marked_unless_all_were_written(spark, tmp_path):
+def test_a_star_that_cannot_be_written_leaves_the_earlier_one(spark, tmp_path):
     star = Star.of(clean(frame(spark, [product()])))
-    star.store(str(tmp_path))
-    assert len(list(tmp_path.glob("*/_SUCCESS"))) == 4
-    failing = spark.range(1).where("assert_true(id < 0, 'the store is away') IS NULL")
+    failing = star._replace(dim_product=spark.range(1).where("assert_true(id < 0, 'the store is away') IS NULL"))
     with pytest.raises(Exception, match="the store is away"):
-        star._replace(dim_product=failing).store(str(tmp_path))
+        failing.store(str(tmp_path))
     assert not list(tmp_path.glob("*/_SUCCESS"))
+    star.store(str(tmp_path))
+    earlier = files_below(tmp_path)
+    with pytest.raises(Exception, match="the store is away"):
+        failing.store(str(tmp_path))
+    assert len(list(tmp_path.glob("*/_SUCCESS"))) == 4 and files_below(tmp_path) == earlier
+
+
+@pytest.mark.parametrize("column", ["id", "Dataset"])
+def test_a_failed_publication_leaves_the_earlier_copy(spark, zones, column):
+    def publish_rows(rows):
+        return column_of(publish(Dataset("50% a/b", rows.toDF(column)), processed, remote).rows, column)
+
+    _, processed, remote = zones
+    publish_rows(spark.range(3))
+    with pytest.raises(Exception, match="stopped halfway"):
+        publish_rows(spark.range(50).where("assert_true(id < 49, 'stopped halfway') IS NULL"))
+    assert column_of(latest_dataset(spark, remote).rows, column) == [0, 1, 2]
+    assert publish_rows(spark.range(1)) == column_of(latest_dataset(spark, remote).rows, column) == [0]
+    assert publish_rows(spark.range(0)) == column_of(latest_dataset(spark, remote).rows, column) == []
 
 
 def test_load_copies_every_file_once_and_leaves_the_source(spark, zones):
@@ -146,3 +163,10 @@ def test_a_stopped_backfill_resumes_without_rewriting(spark, zones, monkeypatch)
     paths = list_datasets(spark, processed)
     stored = {name[-2:]: column_of(spark.read.parquet(path), "id") for name, path in paths.items()}
     assert stored == {"01": [1], "03": [], "04": [1]}
+
+
+def test_a_later_backfill_keeps_the_earlier_check_results(spark, zones):
+    for rows in ([reading(0), reading(24, rating=9.0)], [reading(48)]):
+        backfill(frame(spark, rows, "catalog_snapshots"), zones[1])
+    checked = spark.read.parquet(f"{zones[1]}/_checked/snapshots").collect()
+    assert {row.snapshot[-2:]: row.failed_checks for row in checked} == {"01": 0, "02": 1, "03": 0}
