@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalogflow.functions.dates import landed_late
@@ -10,25 +10,29 @@ from catalogflow.operators.calendar import latest_snapshot_name, snapshot_names
 from catalogflow.operators.cleaning import clean
 from catalogflow.operators.ordering import dense_keys
 from catalogflow.operators.star import PRODUCT_ATTRIBUTES, lookup_dimension, review_facts
-from catalogflow.operators.survivors import last_listed_products
+from catalogflow.operators.survivors import deciding_columns, last_listed_products
+from catalogflow.schemas import CLEAN_COLUMNS
 from catalogflow.sources.tables import FULL_EXPORT, SNAPSHOTS, read_clean, read_table
 from catalogflow.storage.datasets import replace_snapshots
-from catalogflow.storage.merged_table import MergedTable
+from catalogflow.storage.merged_table import MergedTable, bucket_of
 from catalogflow.storage.scratch import pin, work_folder
 
 _PRODUCT_VALUES = ("name", "brand", "category", *PRODUCT_ATTRIBUTES)
 
+# These are stored too, so that a late row of a snapshot is ranked as if it had come with the others.
+_PRECEDENCE = deciding_columns([name for name in CLEAN_COLUMNS if name != "id"], _PRODUCT_VALUES)
+
 
 class ProductTable:
     """One stored row per product, from the latest snapshot that listed it. Nothing is ever deleted.
 
     ``status`` is ``kept`` for a product known only from the starting export, ``inserted`` for one
-    known only from snapshots, and ``updated`` otherwise.
+    known only from snapshots, and ``updated`` otherwise. A merge stores just the products that it is
+    given; a bucket of ids is rewritten only after many merges have named it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        # A snapshot touches much of the table, so every merge writes a full copy.
-        self._table = MergedTable(spark, path, self._latest_wins, batches_per_copy=1)
+        self._table = MergedTable(spark, path, self._latest_wins, partition=bucket_of("id"))
 
     def start(self, export: DataFrame) -> None:
         """Store the products of a clean full export, unless the table exists."""
@@ -39,21 +43,23 @@ class ProductTable:
         self._table.add(self._products(snapshots, "inserted"))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        rows = self._table.read().select("id", *_PRODUCT_VALUES, "snapshot", "status")
+        return rows.withColumnsRenamed({"id": "product_id", "name": "product_name", "snapshot": "last_snapshot"})
 
     @staticmethod
     def _products(cleaned: DataFrame, status: str) -> DataFrame:
-        products = last_listed_products(cleaned, *_PRODUCT_VALUES).withColumn("status", F.lit(status))
-        return products.withColumnsRenamed({"id": "product_id", "name": "product_name", "snapshot": "last_snapshot"})
+        stored = dict.fromkeys((*_PRECEDENCE, *_PRODUCT_VALUES))
+        products = last_listed_products(cleaned.select("id", "snapshot", *stored), *stored)
+        return products.withColumn("status", F.lit(status))
 
     @staticmethod
     def _latest_wins(rows: DataFrame) -> DataFrame:
-        values = [name for name in rows.columns if name not in ("product_id", "last_snapshot", "status")]
-        status = F.when(F.min("status") == F.max("status"), F.min("status")).otherwise("updated")
-        merged = rows.groupBy("product_id").agg(
-            F.max(F.struct("last_snapshot", *values)).alias("latest"), status.alias("status")
-        )
-        return merged.select("product_id", "latest.*", "status").select(*rows.columns)
+        """Every batch has one row per id, so a window holds only a few."""
+        product = Window.partitionBy("id")
+        agreed = F.min("status").over(product) == F.max("status").over(product)
+        place = F.row_number().over(product.orderBy(F.desc("snapshot"), *_PRECEDENCE))
+        ranked = rows.withColumns({"place": place, "status": F.when(agreed, F.col("status")).otherwise("updated")})
+        return ranked.where(F.col("place") == 1).drop("place")
 
 
 class BrandDimension:

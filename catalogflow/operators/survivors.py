@@ -23,7 +23,7 @@ def one_row_per_product(
     """
     values = [name for name in cleaned.columns if name not in keys]
     wanted = values if columns is None else list(columns)
-    compared = [*_deciding_columns(values, wanted), *(name for name in wanted if name in DERIVED_FROM)]
+    compared = [*deciding_columns(values, wanted), *(name for name in wanted if name in DERIVED_FROM)]
     least = cleaned.groupBy(*keys).agg(
         F.min(F.struct(*map(quoted, compared))).alias("least"),
         F.count("*").alias("source_rows"),
@@ -41,13 +41,13 @@ def last_listed_products(cleaned: DataFrame, *columns: str) -> DataFrame:
 
     Spark keeps only the first row per id in each task before the shuffle.
     """
-    deciding = _deciding_columns(cleaned.drop("id", "snapshot").columns, columns)
+    deciding = deciding_columns(cleaned.drop("id", "snapshot").columns, columns)
     latest_first = Window.partitionBy("id").orderBy(F.desc("snapshot"), *map(quoted, deciding))
     placed = cleaned.where(F.col("id").isNotNull()).withColumn("_place", F.row_number().over(latest_first))
     return placed.where(F.col("_place") == 1).select("id", *map(quoted, columns), "snapshot")
 
 
-def _deciding_columns(values: Sequence[str], wanted: Sequence[str]) -> list[str]:
+def deciding_columns(values: Sequence[str], wanted: Sequence[str]) -> list[str]:
     """The columns that order the rows, as far as the last one that is wanted or that a wanted one comes from.
 
     Later columns cannot change the answer and are not even read, which keeps the long texts out of most reports.

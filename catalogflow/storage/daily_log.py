@@ -10,7 +10,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from catalogflow.functions.dates import utc_date
 from catalogflow.storage import files
-from catalogflow.storage.datasets import no_rows, overwrite_partitions
+from catalogflow.storage.datasets import overwrite_partitions, read_partitions
 
 _DAY, _BATCH = "capture_date", "batch"
 
@@ -32,30 +32,20 @@ class DailyLog:
         """All rows."""
         return self._scan(self._days()).select(*self.schema.names)
 
-    def same_days(self, batch: DataFrame, number: int) -> DataFrame:
-        """What earlier batches stored for the days that occur in this one."""
-        stored = self._days()
-        shared = batch.select(_day().alias(_DAY)).where(F.col(_DAY).isin(stored)).distinct().collect()
-        return self._earlier([day for (day,) in shared], number)
-
-    def since_first_day(self, batch: DataFrame, number: int) -> DataFrame:
-        """What earlier batches stored for the first day of this one and all later days."""
-        stored = self._days()
-        first = stored and batch.agg(F.min(_day())).first()[0]
-        return self._earlier([day for day in stored if first and day >= first], number)
-
-    def _earlier(self, days: Sequence[str], number: int) -> DataFrame:
-        return self._scan(days).where(F.col(_BATCH) < number).select(*self.schema.names)
+    def same_days(self, batch: DataFrame, number: int, days_after: int = 0) -> DataFrame:
+        """What earlier batches stored for the days that occur in this one, and for some days after each."""
+        stored, day = self._days(), utc_date(F.col("captured_at"))
+        days = batch.select(day.alias("first")).distinct()
+        days = days.select(F.explode(F.sequence("first", F.date_add("first", days_after)).cast("array<string>")))
+        shared = days.toDF(_DAY).where(F.col(_DAY).isin(stored)).distinct().collect()
+        return self._scan([day for (day,) in shared]).where(F.col(_BATCH) < number).select(*self.schema.names)
 
     def _days(self) -> list[str]:
         return [entry.removeprefix(f"{_DAY}=") for entry in files.entries(self.spark, self.path, f"{_DAY}=*")]
 
     def _scan(self, days: Sequence[str]) -> DataFrame:
         schema = StructType([*self.schema, StructField(_DAY, StringType()), StructField(_BATCH, LongType())])
-        if not days:
-            return no_rows(self.spark, schema)
-        folders = (files.literal(files.join(self.path, f"{_DAY}={day}")) for day in days)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return read_partitions(self.spark, self.path, [f"{_DAY}={day}" for day in days], schema)
 
 
 def _day() -> Column:

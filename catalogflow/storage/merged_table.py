@@ -1,34 +1,54 @@
-"""A Parquet table that takes its changes in numbered batches and stays readable whatever stops.
+"""A partitioned Parquet table that takes its changes in numbered batches and stays readable whatever stops.
 
-Plain Parquet cannot be updated in place. Each batch therefore goes to a folder of its own and
-counts only once its marker exists. Readers merge the batches since the last full copy, and every
-few batches the merged rows are written as the next full copy. The folders form a ring, so
-superseded ones are overwritten in turn and the table's size stays bounded.
+Plain Parquet cannot be updated in place. A batch therefore adds a folder to each partition that it has rows
+for, and leaves all others alone. Readers merge a partition's folders, and once it has gathered enough of
+them, its next batch writes the merged rows instead. A batch counts when a small record names its folders.
+Folders and records form rings, so superseded ones are overwritten in turn and the size stays bounded.
 
 A table has one writer at a time. A reader has at least ``batches_per_copy`` batches to finish.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
+from contextlib import suppress
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from catalogflow.errors import NoDatasetError
+from catalogflow.session import cached
 from catalogflow.storage import files
+from catalogflow.storage.datasets import overwrite_partitions, read_partitions
 
-_MARKER_PREFIX = "_BATCH"
+BUCKETS = 16
 
+_PART, _SLOT, _RECORDS = "part", "slot", "_batches"
 
-class _Batch(NamedTuple):
-    number: int
-    is_full: bool
-    folder: str
+
+def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
+    """A partition for tables that are keyed by an id. Each bucket is written and read by as many tasks as it needs."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
+class _State(NamedTuple):
+    """The table after a batch: the folders that count in each partition, oldest first."""
+
+    commits: int
+    batch: int
+    schema: dict | None
+    slots: dict[str, list[int]]
 
 
 class MergedTable:
-    """``merge`` reduces rows to one per key, and must not care how they were batched before."""
+    """``merge`` reduces rows to one per key, and must not care how they were batched before.
+
+    ``partition`` is a whole number or a date that follows from the key, such as :func:`bucket_of`. It is never
+    null, has few values, and stays the same for the life of the table.
+    """
 
     def __init__(
         self,
@@ -36,58 +56,62 @@ class MergedTable:
         path: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         batches_per_copy: int = 16,
+        partition: Column | None = None,
     ):
         self.spark = spark
         self.path = path
         self.merge = merge
         self.batches_per_copy = batches_per_copy
+        self.partition = (F.lit(0) if partition is None else partition).cast("string")
 
     def last_batch(self) -> int:
         """The number of the last batch taken in; -1 for a new table."""
-        return max((batch.number for batch in self._batches()), default=-1)
+        return self._state().batch
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        current = _since_last_copy(self._batches())
-        if not current:
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``near``, only those of the partitions that its rows belong to."""
+        state = self._state()
+        if state.schema is None:
             raise NoDatasetError(f"nothing has been stored in {self.path}")
-        rows = self._scan(current)
-        return rows if len(current) == 1 else self.merge(rows)
+        parts = state.slots if near is None else state.slots.keys() & self._parts_of(near)
+        rows = self._scan(state, parts)
+        return self.merge(rows) if any(len(state.slots[part]) > 1 for part in parts) else rows
 
     def add(self, rows: DataFrame, number: int | None = None) -> None:
         """Take in a batch, by default as the next one. A number that is taken already changes nothing."""
-        batches = self._batches()
-        last = batches[-1].number if batches else -1
-        number = last + 1 if number is None else number
-        if number <= last:
+        state = self._state()
+        number = state.batch + 1 if number is None else number
+        if number <= state.batch:
             return
-        current = _since_last_copy(batches)
-        is_full = not 0 < len(current) < self.batches_per_copy
-        if is_full and current:
-            rows = self._scan(current).unionByName(rows)
-        folder = files.join(self.path, self._free_folder(batches, len(current)))
-        self.merge(rows).write.parquet(folder, "overwrite")
-        files.touch(self.spark, files.join(folder, f"{_MARKER_PREFIX}-{number}-{'full' if is_full else 'changes'}"))
-
-    def _batches(self) -> list[_Batch]:
-        """The finished batches, oldest first."""
-        batches = []
-        for entry in files.entries(self.spark, self.path, f"ring-*/{_MARKER_PREFIX}-*"):
-            folder, marker = entry.split("/")
-            _, number, kind = marker.split("-")
-            batches.append(_Batch(int(number), kind == "full", folder))
-        return sorted(batches)
-
-    def _free_folder(self, batches: list[_Batch], in_use: int) -> str:
-        """A folder without a finished batch or, once the ring is full, that of the oldest."""
-        taken = {batch.folder for batch in batches}
-        ring = (f"ring-{place}" for place in range(2 * max(self.batches_per_copy, in_use)))
-        return next((folder for folder in ring if folder not in taken), None) or batches[0].folder
-
-    def _scan(self, batches: list[_Batch]) -> DataFrame:
-        return self.spark.read.parquet(*(files.literal(files.join(self.path, batch.folder)) for batch in batches))
-
-
-def _since_last_copy(batches: list[_Batch]) -> list[_Batch]:
-    start = max((place for place, batch in enumerate(batches) if batch.is_full), default=0)
-    return batches[start:]
+        with cached(self.merge(rows)) as changes:
+            held = {part: state.slots.get(part, []) for part in self._parts_of(changes)}
+            free = {part: (slots[-1] + 1) % (2 * self.batches_per_copy) if slots else 0 for part, slots in held.items()}
+            due = {part for part, slots in held.items() if len(slots) >= self.batches_per_copy}
+            is_due = self.partition.isin(due)
+            compacted = [self.merge(self._scan(state, due).unionByName(changes.where(is_due)))] if due else []
+            for written in (changes.where(~is_due), *compacted):
+                self._write(written, free)
+
+        slots = {part: [free[part]] if part in due else [*slots, free[part]] for part, slots in held.items()}
+        state = _State(state.commits + 1, number, changes.schema.jsonValue(), state.slots | slots)
+        files.write_text(self.spark, files.join(self.path, _RECORDS, f"{state.commits % 2}.json"), json.dumps(state))
+
+    def _parts_of(self, rows: DataFrame) -> set[str]:
+        return set(rows.agg(F.collect_set(self.partition)).first()[0])
+
+    def _write(self, rows: DataFrame, slots: dict[str, int]) -> None:
+        slot = F.from_json(F.lit(json.dumps(slots)), "map<string,int>")[self.partition]
+        placed = rows.withColumns({_PART: self.partition, _SLOT: slot})
+        overwrite_partitions(placed.hint("rebalance", _PART), self.path, _PART, _SLOT)
+
+    def _state(self) -> _State:
+        """The later of the two records. One that a stop has cut short doesn't count."""
+        states = [_State(0, -1, None, {})]
+        for record in files.entries(self.spark, self.path, f"{_RECORDS}/*.json"):
+            with suppress(json.JSONDecodeError):
+                states.append(_State(*json.loads(files.read_text(self.spark, files.join(self.path, record)))))
+        return max(states, key=lambda state: state.commits)
+
+    def _scan(self, state: _State, parts: Iterable[str]) -> DataFrame:
+        folders = [f"{_PART}={part}/{_SLOT}={slot}" for part in parts for slot in state.slots[part]]
+        return read_partitions(self.spark, self.path, folders, StructType.fromJson(state.schema))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.functions.dates import utc_date
@@ -34,6 +34,9 @@ class DailyBrandStats(MergingJob):
         extremes = [F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price")]
         return rows.groupBy("capture_date", "brand").agg(*sums, *extremes).select(*rows.columns)
 
+    def partition(self) -> Column:
+        return F.trunc("capture_date", "week")
+
     def read(self) -> DataFrame:
         means = {f"avg_{name}": F.col(f"{name}_sum") / F.col("row_count") for name in ("price", "rating")}
         return super().read().withColumns(means).drop("price_sum", "rating_sum")
@@ -59,6 +62,9 @@ class QualityMonitor(MergingJob):
     def merge(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy("hour").agg(*(F.sum(name).alias(name) for name in self.COUNTS))
 
+    def partition(self) -> Column:
+        return F.year(utc_date(F.col("hour")))
+
     def read(self) -> DataFrame:
         windows = super().read().groupBy(F.window("hour", self.WINDOW, self.STEP)["start"].alias("window_start"))
         counts = windows.agg(*(F.sum(name).alias(name) for name in self.COUNTS))

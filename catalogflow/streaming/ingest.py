@@ -6,61 +6,66 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from catalogflow.operators.cleaning import clean
 from catalogflow.operators.quarantine import accepted_rows, refused_rows
 from catalogflow.schemas import CLEAN_COLUMNS, LANDING_FILES
 from catalogflow.session import cached, side_by_side
-from catalogflow.sources.landing import LARGEST_WHOLE_FILE, Landing, catalog_rows, is_packed, relative_path
+from catalogflow.sources.landing import LARGEST_WHOLE_FILE, Landing, catalog_rows, is_packed, landed_files
 from catalogflow.sources.tables import LANDING, SNAPSHOTS, table_path
 from catalogflow.storage.daily_log import DailyLog
 from catalogflow.storage.datasets import no_rows, overwrite, read_or_empty
 from catalogflow.storage.raw_zone import RAW_RECORDS
-from catalogflow.storage.scratch import work_folder
+from catalogflow.storage.scratch import pin, scratch_scope, work_folder
 from catalogflow.streaming.job import Feed, StreamJob, timed_readings
 
 
 class LandingIngest(StreamJob):
     """Appends the records of arriving CSV files to ``raw``, and each file's outcome to ``files``.
 
-    Loose files over ``largest_whole`` bytes have a stream of their own that carries only their names,
-    so that each is read by many tasks and holds up no small one.
+    Spark's file streams pass over empty files and hidden names. So at each trigger a folder of loose files is
+    listed, and those that ``files`` doesn't know are the batch. Files over ``largest_whole`` bytes are read
+    by many tasks.
     """
 
     feed_schema = LANDING_FILES
     largest_whole = LARGEST_WHOLE_FILE
 
+    def start(self, feed: str, every: str | None = None, files_per_batch: int | None = None) -> list[StreamingQuery]:
+        """Without an interval a loose folder has a single trigger, which therefore takes all its new files."""
+        return super().start(feed, every, files_per_batch if every or is_packed(feed) else None)
+
     def writers(self, feed: Feed) -> dict[str, DataStreamWriter]:
         if is_packed(feed.location):
-            return {"raw": feed.rows().select("file_path", "content").writeStream.foreachBatch(self.store)}
-        loose = feed.loose_files().withColumn("file_path", relative_path(self.spark, feed.location))
-        is_large = F.col("length") > self.largest_whole
-        small = loose.where(~is_large).select("file_path", "content")
-        large = loose.where(is_large).select("file_path", F.col("length").alias("byte_count"))
-        return {
-            "raw": small.writeStream.foreachBatch(self.store),
-            "large": large.writeStream.foreachBatch(partial(self.store_large, feed.location)),
-        }
-
-    def store(self, batch: DataFrame, number: int) -> None:
-        self._land(Landing.from_table(batch), f"batch={number}")
-
-    def store_large(self, folder: str, listing: DataFrame, number: int) -> None:
-        if not listing.isEmpty():
-            self._land(Landing.from_large_files(listing, folder), f"batch=large-{number}")
+            arrivals, store = feed.rows().select("file_path", "content"), self.store
+        else:
+            arrivals, store = feed.ticks(), self._store_new_files
+        return {"raw": arrivals.writeStream.foreachBatch(partial(store, feed))}
 
-    def _land(self, landing: Landing, partition: str) -> None:
+    def store(self, feed: Feed, listing: DataFrame, number: int) -> None:
         """Each batch has a partition of its own in both tables, which a replay overwrites."""
-        records = catalog_rows(landing.loaded().records()).select(*RAW_RECORDS.names)
+        landing = Landing.of(listing, feed.location, self.largest_whole)
+        records = catalog_rows(landing.loaded().records()).drop("record_no")
         side_by_side(
             records.sparkSession,
-            lambda: overwrite(records, self.path("raw", partition)),
-            lambda: overwrite(landing.profile(), self.path("files", partition)),
+            lambda: overwrite(records, self.path("raw", f"batch={number}")),
+            lambda: overwrite(landing.profile(), self.path("files", f"batch={number}")),
         )
 
     def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path("raw"), RAW_RECORDS)
+        extras = StructType.fromDDL("extra_columns array<struct<name:string,value:string>>")
+        return read_or_empty(self.spark, self.path("raw"), StructType([*RAW_RECORDS, *extras]))
+
+    def _store_new_files(self, feed: Feed, _: DataFrame, number: int) -> None:
+        known = read_or_empty(self.spark, self.path("files"), StructType.fromDDL("file_path string, batch long"))
+        known = known.where(F.col("batch") < number)
+        new = landed_files(self.spark, feed.location).join(known, "file_path", "left_anti")
+        with scratch_scope(self.spark):
+            new = pin(new.orderBy("modified_at").limit(feed.files_per_batch) if feed.files_per_batch else new)
+            if not new.isEmpty():
+                self.store(feed, new, number)
 
 
 class CleanCatalog(StreamJob):

@@ -6,7 +6,7 @@ import logging
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -43,10 +43,9 @@ class Feed:
             path = f"{parent}/{{{name}}}"
         return self._reader().schema(self.schema).parquet(path)
 
-    def loose_files(self) -> DataFrame:
-        """The files themselves, subfolders included, as a stream."""
-        schema = "path string, modificationTime timestamp, length long, content binary"
-        return self._reader().load(files.literal(self.location), "binaryFile", schema, recursiveFileLookup=True)
+    def ticks(self) -> DataFrame:
+        """A stream with one batch per trigger, for a job that looks for new files by itself."""
+        return self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
 
     def _reader(self) -> DataStreamReader:
         # By default Spark would pass over a file that is a week older than the newest it has seen.
@@ -101,7 +100,7 @@ class MergingJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = MergedTable(spark, self.path("table"), self.merge)
+        self.table = MergedTable(spark, self.path("table"), self.merge, partition=self.partition())
 
     @abstractmethod
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -111,6 +110,10 @@ class MergingJob(StreamJob):
     def merge(self, rows: DataFrame) -> DataFrame:
         """One row per key, whatever the order and grouping in which the rows were merged before."""
 
+    @abstractmethod
+    def partition(self) -> Column:
+        """The part of the table that a key belongs to. A batch touches only the parts that it names."""
+
     def changes(self, batch: DataFrame) -> DataFrame:
         """What a batch of prepared rows adds to the table."""
         return batch

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from catalogflow.functions.dates import utc_date
 from catalogflow.functions.measures import is_real_price
 from catalogflow.operators.cleaning import clean
 from catalogflow.operators.ordering import with_previous
@@ -14,8 +15,8 @@ from catalogflow.session import cached, side_by_side
 from catalogflow.sources.tables import SNAPSHOTS, read_products, table_path
 from catalogflow.storage.daily_log import DailyLog
 from catalogflow.storage.datasets import no_rows, overwrite
-from catalogflow.storage.merged_table import MergedTable
-from catalogflow.storage.scratch import work_folder
+from catalogflow.storage.merged_table import MergedTable, bucket_of
+from catalogflow.storage.scratch import pin, scratch_scope, work_folder
 from catalogflow.streaming.job import Feed, MergingJob, StreamJob, timed_readings
 
 # A product's instants are linked within periods of this length, so a much-read one fills many tasks.
@@ -37,6 +38,9 @@ class CurrentProducts(MergingJob):
         newest_first = F.struct((-F.unix_micros("captured_at")).alias("age"), "captured_at", *self.STATE)
         return rows.groupBy("id").agg(F.min(newest_first).alias("newest")).select("id", "newest.*").drop("age")
 
+    def partition(self) -> Column:
+        return bucket_of("id")
+
 
 class DimensionLookup(MergingJob):
     """The queue of products that a dimension doesn't know, or knows under another brand or category.
@@ -57,6 +61,9 @@ class DimensionLookup(MergingJob):
             F.sum("row_count").alias("row_count"), F.min("first_landed_at").alias("first_landed_at")
         )
 
+    def partition(self) -> Column:
+        return bucket_of("id")
+
     def changes(self, batch: DataFrame) -> DataFrame:
         """Counting comes before the join, so that a much-repeated product is looked up once."""
         moved = (F.col("brand") != F.col("known_brand")) | (F.col("category") != F.col("known_category"))
@@ -70,10 +77,10 @@ class DimensionLookup(MergingJob):
 class PriceChanges(StreamJob):
     """The log of each product's price changes, in the order in which its page was read.
 
-    Every instant is stored in ``steps`` together with the instant and price before it. A new row
-    therefore finds both its neighbours among the steps from its own day on or in ``newest``, the
-    last price of each product, and a batch never reads the older history. A late row rewrites the
-    step after it; if that is no change any more, the rewritten step withdraws it from ``log``.
+    Every instant is stored in ``steps`` together with the instant and price before it. A punctual row
+    follows the last price of its product, which ``newest`` keeps by buckets of ids. A late row finds both
+    its neighbours in the step after it, and rewrites that; if it is no change any more, the rewritten step
+    withdraws it from ``log``. Steps and log are kept by day, and a batch touches only days near its own.
     """
 
     STEP = "id long, captured_at timestamp, previous_at timestamp, old_price double, new_price double"
@@ -81,8 +88,8 @@ class PriceChanges(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.steps = DailyLog(spark, self.path("steps"), StructType.fromDDL(self.STEP))
-        self.newest = MergedTable(spark, self.path("newest"), self._newest_price)
-        self.log = MergedTable(spark, self.path("log"), self._last_written)
+        self.newest = MergedTable(spark, self.path("newest"), self._newest_price, partition=bucket_of("id"))
+        self.log = MergedTable(spark, self.path("log"), self._last_written, partition=utc_date(F.col("captured_at")))
 
     def writers(self, feed: Feed) -> dict[str, DataStreamWriter]:
         priced = timed_readings(feed.rows()).where(is_real_price(F.col("currentPrice")))
@@ -93,7 +100,7 @@ class PriceChanges(StreamJob):
         """``newest`` is written last, so a replay either finds it unchanged or has nothing left to do."""
         if self.newest.last_batch() >= number:
             return
-        with cached(batch), cached(self._steps_changed_by(batch, number)) as steps:
+        with scratch_scope(batch.sparkSession), cached(batch), cached(self._steps_changed_by(batch, number)) as steps:
             entries = steps.where((F.col("old_price") != F.col("new_price")) | F.col("stored")).drop("stored")
             side_by_side(
                 batch.sparkSession,
@@ -110,10 +117,7 @@ class PriceChanges(StreamJob):
 
     def _steps_changed_by(self, batch: DataFrame, number: int) -> DataFrame:
         """The steps to and from each instant that is new or cheaper now; ``stored`` if one is rewritten."""
-        both_ends = F.stack(F.lit(2), "captured_at", "new_price", "previous_at", "old_price")
-        known = self.steps.since_first_day(batch, number).select("id", both_ends.alias("captured_at", "price")).dropna()
-        if self.newest.last_batch() >= 0:
-            known = known.unionByName(self.newest.read())
+        known = self._known_neighbours(batch, number) if self.newest.last_batch() >= 0 else batch.limit(0)
         known = known.join(batch.select("id").distinct(), "id", "left_semi").withColumn("stored_price", F.col("price"))
         instants = (
             batch.unionByName(known, allowMissingColumns=True)
@@ -132,6 +136,26 @@ class PriceChanges(StreamJob):
             F.col("stored_price").isNotNull().alias("stored"),
         )
 
+    def _known_neighbours(self, batch: DataFrame, number: int) -> DataFrame:
+        """Stored prices among which are those just before and after each row of the batch.
+
+        A product is mostly read again within a day. The search widens only for the late rows where it wasn't.
+        """
+        known, day = self.newest.read(near=batch), utc_date(F.col("captured_at"))
+        daily = batch.groupBy("id", day.alias("day")).agg(F.min("captured_at").alias("captured_at"))
+        last = known.select("id", F.col("captured_at").alias("last_at"))
+        pending, days_after = pin(daily.join(last, "id").where("captured_at <= last_at")), 1
+        while not pending.isEmpty():
+            steps = pin(self.steps.same_days(pending, number, days_after).join(pending, "id", "left_semi"))
+            both_ends = F.stack(F.lit(2), "captured_at", "new_price", "previous_at", "old_price")
+            known = known.unionByName(steps.select("id", both_ends.alias("captured_at", "price")).dropna())
+
+            horizon, read = F.date_add("day", days_after), steps.select("id", day).distinct().toDF("read_id", "read_on")
+            followed = [F.col("read_id") == F.col("id"), F.col("read_on") > F.col("day"), F.col("read_on") <= horizon]
+            pending = pin(pending.where(utc_date(F.col("last_at")) > horizon).join(read, followed, "left_anti"))
+            days_after *= 8
+        return known
+
     @staticmethod
     def _newest_price(prices: DataFrame) -> DataFrame:
         lowest_at_last = F.max_by("price", F.struct("captured_at", -F.col("price")))

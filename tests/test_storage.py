@@ -1,5 +1,6 @@
 """Scratch space and the tables that are updated in place."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,8 +14,8 @@ from catalogflow.operators.calendar import snapshot_names
 from catalogflow.operators.cleaning import clean
 from catalogflow.sources.tables import FULL_EXPORT, SNAPSHOTS, read_clean
 from catalogflow.storage import files
-from catalogflow.storage.merged_table import MergedTable
-from catalogflow.storage.scratch import pin, shared_folder
+from catalogflow.storage.merged_table import MergedTable, bucket_of
+from catalogflow.storage.scratch import pin, scratch_scope, shared_folder
 from tests.awkward import reading
 from tests.helpers import assert_same_rows, column_of, files_below, frame, sql_rows
 
@@ -33,6 +34,18 @@ def test_pinned_rows_lie_in_the_shared_folder(spark):
     assert pinned and all(shared in path for path in pinned)
 
 
+def test_a_scope_frees_all_but_the_tables_that_are_kept(spark):
+    def exists(rows):
+        return all(Path(path.removeprefix("file:")).exists() for path in rows.inputFiles())
+
+    with scratch_scope(spark) as keep:
+        with scratch_scope(spark) as keep_for_now:
+            inner, outer = pin(spark.range(1)), keep_for_now(spark.range(2))
+        assert (exists(inner), exists(outer)) == (False, True)
+        kept = keep(outer)
+    assert not exists(outer) and kept.count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
@@ -48,7 +61,7 @@ def test_a_merged_table_counts_each_batch_once_in_bounded_space(spark, tmp_path,
         table.add(ones(spark, number + 1), number)
         table.add(ones(spark, 5), number // 2)
         assert dict(table.read().collect()) == {key: number + 1 - key for key in range(number + 1)}
-    assert len(list(tmp_path.iterdir())) == 2 * batches_per_copy
+    assert len(list(tmp_path.glob("part=*/slot=*"))) == 2 * batches_per_copy
 
 
 @pytest.mark.parametrize("batches_per_copy", [1, 2])
@@ -62,6 +75,39 @@ def test_a_batch_that_fails_leaves_the_table_as_it_was(spark, tmp_path, batches_
         assert dict(table.read().collect()) == {0: expected}
 
 
+def test_small_batches_never_touch_the_files_of_other_buckets(spark, tmp_path):
+    def other_files():
+        return {path: time for path, time in files_below(tmp_path).items() if "/part=" in path and own not in path}
+
+    table = MergedTable(spark, str(tmp_path), summed, partition=bucket_of("id"))
+    table.add(ones(spark, 200))
+    own = f"/part={spark.range(1).select(bucket_of('id')).first()[0]}/"
+    untouched = other_files()
+    for _ in range(18):
+        table.add(ones(spark, 1))
+    assert untouched and other_files() == untouched
+    assert dict(table.read().collect()) == dict.fromkeys(range(200), 1) | {0: 19}
+    assert [own in path for path in table.read(near=spark.range(1)).inputFiles()] == [True] * 3
+
+
+def test_a_batch_whose_record_is_cut_short_does_not_count(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), summed)
+    for number in range(2):
+        table.add(ones(spark, 1), number)
+    files.write_text(spark, str(tmp_path / "_batches/0.json"), "[2, 1, {")
+    assert (table.last_batch(), table.read().collect()) == (0, [(0, 1)])
+
+
+def test_a_late_row_of_a_merged_day_ranks_as_in_a_single_merge(spark, tmp_path):
+    first = [reading(0, id=1, name="B"), reading(0, id=2, rating=5.0, value_price=9.0), reading(0, id=3, name="A")]
+    late = [reading(1, id=1, name="A"), reading(1, id=2, rating=1.0, value_price=99.0), reading(1, id=3, name="B")]
+    apart, together = (ProductTable(spark, str(tmp_path / name)) for name in ("apart", "together"))
+    for table, rows in ((apart, first), (apart, late), (together, first + late)):
+        table.merge(clean(frame(spark, rows, "catalog_snapshots")))
+    assert_same_rows(apart.read(), together.read())
+    assert column_of(apart.read(), "product_name") == ["A", "A", "Dew"]
+
+
 def test_snapshots_may_be_merged_again_and_out_of_order(spark, awkward_dir, tmp_path):
     export, snapshots = (read_clean(spark, awkward_dir, table) for table in (FULL_EXPORT, SNAPSHOTS))
     names, table = snapshot_names(snapshots), ProductTable(spark, str(tmp_path))

@@ -8,16 +8,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from catalogflow.session import settings
 from catalogflow.sources.landing import LARGEST_WHOLE_FILE
 from catalogflow.sources.tables import read_products
+from catalogflow.storage.scratch import shared_folder
 from catalogflow.streaming import sql
 from catalogflow.streaming.figures import DailyBrandStats, QualityMonitor
 from catalogflow.streaming.ingest import CleanCatalog, DistinctReadings, LandingIngest, stream_landing_ingest
 from catalogflow.streaming.products import CurrentProducts, DimensionLookup, PriceChanges
 from tests import plain_csv
 from tests.awkward import awkward_files, reading, write_rows
-from tests.helpers import assert_same_rows, sql_rows, table_rows, write_files
+from tests.helpers import assert_same_rows, files_below, sql_rows, table_rows, write_files
 
 EXPECTED = {
     CleanCatalog: sql.ACCEPTED_ROWS_SQL,
@@ -95,6 +95,18 @@ def test_late_rows_move_and_withdraw_price_changes(spark, tmp_path, monkeypatch)
     assert changes_after((25, 7.0)) == [(5, 9, 12.0), (20, 25, 7.0)]
 
 
+def test_a_late_row_needs_only_the_days_next_to_its_own(spark, tmp_path):
+    feed, job = str(tmp_path / "feed"), PriceChanges(spark, str(tmp_path / "job"))
+    deliver(feed, [reading(24 * day, price=10.0 + day) for day in range(25)])
+    job.run(feed)
+    far_log = files_below(tmp_path / "job/log/part=2024-03-20")
+    for steps in tmp_path.glob("job/steps/capture_date=2024-03-[12]*/*/*.parquet"):
+        steps.write_bytes(b"unreadable on purpose")
+    deliver(feed, [reading(30, price=1.0)])
+    assert job.run(feed).count() == 25
+    assert far_log and files_below(tmp_path / "job/log/part=2024-03-20") == far_log
+
+
 def test_streamed_sources_are_counted(spark, data_dir):
     by_source = defaultdict(list)
     for row in plain_csv.raw_rows(plain_csv.landed_files(data_dir)):
@@ -115,7 +127,9 @@ def test_streamed_sources_are_counted(spark, data_dir):
 @pytest.mark.parametrize("largest_whole", [LARGEST_WHOLE_FILE, 2000])
 def test_loose_files_land_once_however_old_or_large_they_are(spark, tmp_path, monkeypatch, largest_whole):
     monkeypatch.setattr(LandingIngest, "largest_whole", largest_whole)
-    files = {path: content for path, content in awkward_files(random.Random(2)).items() if content and path != ".csv"}
+    files = awkward_files(random.Random(2))
+    scratch = shared_folder(spark).removeprefix("file:")
+    scratch_before = files_below(scratch)
     landing, names = tmp_path / "landing", sorted(files)
     stopping = LandingIngest(spark, str(tmp_path / "job"))
     stopping.store = stop_after(stopping.store)
@@ -125,6 +139,6 @@ def test_loose_files_land_once_however_old_or_large_they_are(spark, tmp_path, mo
     for name in names[1::2]:
         os.utime(landing / name, (1, 1))
     job = LandingIngest(spark, str(tmp_path / "job"))
-    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": largest_whole}):
-        assert_same_rows(job.run(str(landing)).drop("extra_columns"), plain_csv.raw_rows(files))
+    assert_same_rows(job.run(str(landing)).drop("extra_columns"), plain_csv.raw_rows(files))
     assert_same_rows(spark.read.parquet(job.path("files")).drop("source", "batch"), plain_csv.profile(files))
+    assert files_below(scratch) == scratch_before
