@@ -1,27 +1,28 @@
-"""Predict a product's category from its texts."""
+"""Predict a product's category from its texts, by naive Bayes.
 
-from __future__ import annotations
+The model is a table with a weight for each term and each label it was seen with, and products are scored
+by a join. So there may be any number of labels and terms, and every labelled row is learned from.
+"""
 
-import logging
+from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.errors import TrainingError
+from catalogflow.functions.sets import hashed
 from catalogflow.functions.text import ingredient_list, normalized, words
 from catalogflow.learning.holdout import Predictions, evaluate, is_held_out
+from catalogflow.operators.joins import lookup_table, with_group_figures
+from catalogflow.session import task_count
 from catalogflow.sources.tables import FULL_EXPORT, read_table
 from catalogflow.storage.scratch import pin
 
-log = logging.getLogger(__name__)
+# The share of a label's terms that is taken to follow the language of the whole catalogue instead.
+SMOOTHING = 0.1
 
-# The model has one weight per label and hashed term, so these two bound its size.
-MOST_LABELS = 2000
-HASHED_TERMS = 2**14
-SMOOTHING = 0.05
+# Weights are whole millionths, so that no sum depends on the order of its terms.
+_PRECISION = 10**6
 
 
 def category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,24 +34,34 @@ def category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_categories(export: DataFrame) -> Predictions:
-    """Train naive Bayes in one pass, and give each unlearned id the category of its most telling row."""
+    """Give each unlearned id the likeliest label that shares a term with its rows, or else the commonest."""
     label = F.nullif(normalized(F.col("category")), F.lit(""))
-    rows = export.where(F.col("id").isNotNull()).select("id", label.alias("category"), _terms().alias("terms"))
+    rows = pin(export.where(F.col("id").isNotNull()).select("id", label.alias("category"), _terms().alias("terms")))
     is_learned = F.col("category").isNotNull() & ~is_held_out()
     training = rows.where(is_learned)
-    labels = _labels_by_frequency(training)
+    sizes = F.count("*").alias("rows"), F.sum(F.size("terms")).alias("label_terms")
+    labels = pin(training.groupBy("category", F.xxhash64("category").alias("label")).agg(*sizes))
+    commonest = F.min_by("category", F.struct(-F.col("rows"), "category"))
+    commonest, all_terms = labels.agg(commonest, F.sum("label_terms")).first()
+    if commonest is None:
+        raise TrainingError("there is no labelled product to learn from")
 
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True)
-    indexed = StringIndexerModel.from_labels(labels, "category", "label", handleInvalid="skip").transform(training)
-    model = NaiveBayes(smoothing=SMOOTHING).fit(hasher.transform(indexed))
-    scored = model.transform(hasher.transform(rows.where(~is_learned)))
-    scored = IndexToString(inputCol="prediction", outputCol="guess", labels=labels).transform(scored)
+    asked = rows.where(~is_learned).join(training.select("id").distinct(), "id", "left_anti")
+    evidence = (
+        asked.select("id", F.explode("terms").alias("term"))
+        .distinct()
+        .repartition(task_count(export.sparkSession), "id")
+        .join(lookup_table(_weights(training, labels, all_terms)), "term")
+        .groupBy("id", "label")
+        .agg(F.sum("weight").alias("evidence"))
+    )
+    score = F.col("evidence") + F.log("rows") * _PRECISION
+    best = evidence.join(labels, "label").groupBy("id").agg(F.max(F.struct(score, "category")).alias("best"))
+    products = asked.groupBy("id").agg(F.collect_set("category").alias("labels")).join(best, "id", "left")
+    products = pin(products.withColumn("predicted_category", F.coalesce("best.category", F.lit(commonest))))
 
-    surest = F.max(F.struct(F.array_max(vector_to_array(F.col("probability"))), "guess"))["guess"]
-    products = scored.groupBy("id").agg(F.collect_set("category").alias("labels"), surest.alias("predicted_category"))
-    products = pin(products.join(training.select("id").distinct(), "id", "left_anti"))
     products = products.withColumn("has_label", F.size("labels") > 0)
-    guesses = F.col("predicted_category"), F.lit(labels[0])
+    guesses = F.col("predicted_category"), F.lit(commonest)
     accuracies = (F.avg(F.array_contains("labels", guess).cast("int")) for guess in guesses)
     evaluation = evaluate(products.where("has_label"), "accuracy of the category", *accuracies)
     return Predictions(products.select("id", "has_label", "predicted_category"), evaluation)
@@ -58,19 +69,19 @@ def predict_categories(export: DataFrame) -> Predictions:
 
 def _terms() -> Column:
     """The words of the texts, the ingredients, and the size. A word in the name counts as a term of its own."""
-    return F.concat(
+    terms = F.concat(
         F.transform(words(F.col("name")), lambda word: F.concat(F.lit("name:"), word)),
         words(F.concat_ws(" ", "details", "how_to_use")),
         ingredient_list(F.coalesce("ingredients", F.lit(""))),
         F.array(F.concat_ws(":", F.lit("size"), F.lower("size"))),
     )
+    return F.array_distinct(hashed(terms))
 
 
-def _labels_by_frequency(training: DataFrame) -> list[str]:
-    """The labels that the model can answer with, commonest first."""
-    labels = training.groupBy("category").count().orderBy(F.desc("count"), "category").take(MOST_LABELS + 1)
-    if not labels:
-        raise TrainingError("there is no labelled product to learn from")
-    if len(labels) > MOST_LABELS:
-        log.warning("There are over %d categories; the rarer ones will never be predicted", MOST_LABELS)
-    return [row.category for row in labels[:MOST_LABELS]]
+def _weights(training: DataFrame, labels: DataFrame, all_terms: int) -> DataFrame:
+    """By how much a ``term`` is likelier under a ``label`` than under one that it was never seen with."""
+    seen = training.select(F.xxhash64("category").alias("label"), F.explode("terms").alias("term"))
+    counts = with_group_figures(pin(seen.groupBy("term", "label").count()), "term", F.sum("count").alias("uses"))
+    lift = (F.col("count") / F.col("label_terms")) / (F.col("uses") / all_terms)
+    weight = F.log1p(lift * (1 - SMOOTHING) / SMOOTHING) * _PRECISION
+    return counts.join(labels, "label").select("term", "label", weight.cast("long").alias("weight"))

@@ -2,29 +2,26 @@
 
 The model is ``ln(price) = level of the category + effect of the brand``, fitted by least squares
 with a ridge penalty on the effects. Given the levels, each effect is a shrunken mean, so brands,
-however many, drop out of the equations and leave one linear equation per category.
+however many, drop out of the equations and leave one linear equation per category. Conjugate gradients
+solve those on tables, so there may be any number of categories too.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.errors import TrainingError
 from catalogflow.functions.measures import is_real_price
 from catalogflow.sources.tables import read_products
-from catalogflow.storage.scratch import pin
+from catalogflow.storage.scratch import pin, scratch_scope
 
 PENALTY = 5.0
 
-# Up to this many categories, their equations are summed by Spark and then solved directly.
-MOST_SOLVED_DIRECTLY = 500
 MOST_ITERATIONS = 1000
-SQUARED_TOLERANCE = 1e-10
+
+# The levels have settled when the squared error has shrunk to this share of the first.
+SQUARED_TOLERANCE = 1e-20
 
 
 def brand_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,25 +29,14 @@ def brand_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     return brand_premiums(read_products(spark, data_dir, "brand", "category", "currentPrice"))
 
 
-def brand_premiums(products: DataFrame, most_solved_directly: int = MOST_SOLVED_DIRECTLY) -> DataFrame:
+def brand_premiums(products: DataFrame) -> DataFrame:
     """Fit the model to the products that have a real price. Only the first step reads them."""
-    cells = pin(
-        products.where(is_real_price(F.col("currentPrice")))
-        .groupBy("brand", "category")
-        .agg(F.count("*").alias("products"), F.sum(F.log("currentPrice")).alias("log_prices"))
-    )
-    targets = pin(_beyond_brands(cells.withColumnRenamed("log_prices", "total")))
-    few = targets.take(most_solved_directly + 1)
-    if len(few) <= most_solved_directly:
-        levels = _solve_directly(cells, dict(few))
-    else:
-        levels = _solve_iteratively(cells, targets)
+    priced = products.where(is_real_price(F.col("currentPrice"))).groupBy("brand", "category")
     effect = F.sum(F.col("log_prices") - F.col("products") * F.col("level")) / (F.sum("products") + PENALTY)
-    return (
-        cells.join(levels, "category")
-        .groupBy("brand")
-        .agg(F.sum("products").alias("product_count"), F.exp(effect).alias("premium"))
-    )
+    with scratch_scope(products.sparkSession) as keep:
+        cells = pin(priced.agg(F.count("*").alias("products"), F.sum(F.log("currentPrice")).alias("log_prices")))
+        brands = cells.join(_levels(cells), "category").groupBy("brand")
+        return keep(brands.agg(F.sum("products").alias("product_count"), F.exp(effect).alias("premium")))
 
 
 def _beyond_brands(cells: DataFrame) -> DataFrame:
@@ -60,47 +46,21 @@ def _beyond_brands(cells: DataFrame) -> DataFrame:
     return cells.join(effects, "brand").groupBy("category").agg(rest.alias("rest"))
 
 
-def _solve_directly(cells: DataFrame, targets: dict[str, float]) -> DataFrame:
-    """The ``level`` of each of a checked, small number of categories.
-
-    A brand's ``mix`` is the vector of its shrunken shares in all categories. A category's equation
-    holds its own size, less the mixes of the brands of all its products.
-    """
-    names = F.lit(list(targets)).cast("array<string>")
-    brands = cells.groupBy("brand").agg(
-        F.map_from_entries(F.collect_list(F.struct("category", "products"))).alias("range"),
-        (F.sum("products") + PENALTY).alias("weight"),
-    )
-    mix = F.transform(names, lambda name: F.zeroifnull(F.try_element_at("range", name)) / F.col("weight"))
-    equations = (
-        brands.withColumn("mix", array_to_vector(mix))
-        .select("mix", F.explode("range").alias("category", "products"))
-        .groupBy("category")
-        .agg(F.sum("products"), Summarizer.sum(F.col("mix"), F.col("products")))
-    )
-    place = {category: index for index, category in enumerate(targets)}
-    matrix = np.identity(len(place))
-    for category, size, mixes in equations.collect():
-        matrix[place[category]] = matrix[place[category]] * size - mixes.toArray()
-    levels = np.linalg.solve(matrix, np.array(list(targets.values())))
-    solved = pa.table({"category": pa.array(list(targets), pa.string()), "level": levels})
-    return F.broadcast(cells.sparkSession.createDataFrame(solved))
-
-
-def _solve_iteratively(cells: DataFrame, targets: DataFrame) -> DataFrame:
-    """The ``level`` of any number of categories, by conjugate gradients scaled by category size."""
-    sizes = cells.groupBy("category").agg(F.sum("products").alias("size"))
-    residual, direction = F.col("residual"), F.col("direction")
-    state = targets.withColumnRenamed("rest", "residual").join(sizes, "category")
-    state, last_error = state.withColumns({"level": F.lit(0.0), "direction": F.lit(0.0)}), 1.0
+def _levels(cells: DataFrame) -> DataFrame:
+    """The ``level`` of each category, by conjugate gradients scaled by category size."""
+    residual, direction, rest, size = map(F.col, ("residual", "direction", "rest", "size"))
+    targets = _beyond_brands(cells.withColumnRenamed("log_prices", "total")).withColumnRenamed("rest", "residual")
+    state = pin(targets.join(cells.groupBy("category").agg(F.sum("products").alias("size")), "category"))
+    state = state.withColumns({"level": F.lit(0.0), "direction": residual / size})
+    error = state.agg(F.zeroifnull(F.sum(residual**2 / size))).first()[0]
+    settled = error * SQUARED_TOLERANCE
     for _ in range(MOST_ITERATIONS):
-        error = state.agg(F.sum(residual * residual / F.col("size"))).first()[0]
-        if error < SQUARED_TOLERANCE:
+        if error <= settled:
             return state.select("category", "level")
-        state = state.withColumn("direction", residual / F.col("size") + direction * (error / last_error))
         moved = cells.join(state, "category").withColumn("total", F.col("products") * direction)
         state = pin(state.join(_beyond_brands(moved), "category"))
-        step = error / state.agg(F.sum(direction * F.col("rest"))).first()[0]
-        update = {"level": F.col("level") + direction * step, "residual": residual - F.col("rest") * step}
-        state, last_error = state.withColumns(update).drop("rest"), error
+        step = error / state.agg(F.sum(direction * rest)).first()[0]
+        state = state.withColumns({"level": F.col("level") + direction * step, "residual": residual - rest * step})
+        error, last_error = state.agg(F.sum(residual**2 / size)).first()[0], error
+        state = state.withColumn("direction", residual / size + direction * (error / last_error)).drop("rest")
     raise TrainingError(f"the category levels did not settle in {MOST_ITERATIONS} iterations")

@@ -51,13 +51,14 @@ def test_predicted_categories_are_mostly_right(spark, shop_dir):
     assert evaluation.model > 0.75
 
 
-def test_with_too_many_labels_every_product_gets_a_common_one(spark, awkward_dir, monkeypatch, caplog):
-    monkeypatch.setattr("catalogflow.learning.categories.MOST_LABELS", 2)
-    labels, learned = labels_by_id(awkward_dir)
-    guesses = column_of(category_prediction(spark, awkward_dir), "predicted_category")
-    assert len(guesses) == sum(key % 5 == 0 or not own for key, own in labels.items())
-    assert set(guesses) <= {label for label, _ in learned.most_common(2)}
-    assert "never be predicted" in caplog.text
+def test_the_rarest_of_thousands_of_labels_can_be_predicted(spark, tmp_path):
+    def example(number, **values):
+        return product(**dict(id=5 * number + 1, category=f"c{number}", name=f"n{number}", size=str(number)) | values)
+
+    rows = [example(number) for number in range(2100) for _ in range(1 if number == 2099 else 2)]
+    rows += [example(2099, id=0, category=None), example(7, id=5), example(9999, id=10)]
+    found = category_prediction(spark, write_tables(tmp_path, catalog_raw=rows)).collect()
+    assert sorted(found) == [(0, False, "c2099"), (5, True, "c7"), (10, True, "c0")]
 
 
 def test_prices_are_predicted_for_held_out_products(spark, data_dir):
@@ -133,10 +134,12 @@ def test_premiums_are_the_least_squares_solution(spark, data_dir):
     assert {row.brand: row.product_count for row in rows} == Counter(row["brand"] for row in products)
 
 
-def test_premiums_need_no_direct_solution(spark, data_dir):
-    rows = brand_premiums(read_products(spark, data_dir, "brand", "category", "currentPrice"), most_solved_directly=0)
-    expected = least_squares_premiums(sql_rows(data_dir, PRICED))
-    assert {row.brand: row.premium for row in rows.collect()} == pytest.approx(expected, rel=1e-4)
+def test_premiums_over_hundreds_of_categories(spark):
+    draw = np.random.default_rng(1)
+    rows = [(f"b{draw.integers(60)}", f"c{draw.integers(700)}", float(draw.uniform(1, 90))) for _ in range(3000)]
+    products = spark.createDataFrame(rows, "brand string, category string, currentPrice double")
+    expected = least_squares_premiums(rows_of(products))
+    assert {row.brand: row.premium for row in brand_premiums(products).collect()} == pytest.approx(expected, rel=1e-8)
 
 
 def squared_distances(points, labels):
