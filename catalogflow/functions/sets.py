@@ -24,15 +24,6 @@ def jaccard(first: Column, second: Column, shared: Column | None = None) -> Colu
     return F.try_divide(shared, F.size(first) + F.size(second) - shared)
 
 
-def least_hashes(items: Column, seed: Column, count: int) -> Column:
-    """The ``count`` least hashes of the items, in order: a bottom-k MinHash sketch.
-
-    Two sets have the same sketch if the ``count`` least items of their union are all shared, so
-    the chance rises steeply with their similarity. Each seed is an independent try.
-    """
-    return F.slice(F.sort_array(F.transform(items, lambda item: F.xxhash64(seed, item))), 1, count)
-
-
 def band_hashes(items: Column, bands: int, width: int) -> Column:
     """For a non-empty set of :func:`hashed` items: one hash per band, each of ``width`` MinHash values.
 

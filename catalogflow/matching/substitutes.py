@@ -1,9 +1,9 @@
 """Suggest listed products in place of those that have left the shop.
 
-Comparing each departed product with its whole category would be quadratic. Instead several trees
-split every category by MinHash values of ingredients and description, and last by price, until the
-branches are small (Bawa, Condie and Ganesan, "LSH Forest"). A departed product is scored against
-all listed products on its own branches, which are the ones most likely to resemble it.
+The search is exact. An inverted index lists each category's products by ingredient and by word. A
+departed product is first scored against its rarest lists, which shows how good its fifth-best substitute
+is at least. It then goes down its lists, rarest first, only as long as a product that is on none of the
+earlier ones could still reach that score. Long lists are cut into tiles on both sides.
 """
 
 from __future__ import annotations
@@ -12,16 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalogflow.functions.measures import is_real_price
-from catalogflow.functions.sets import hashed, jaccard, least_hashes, shared_count
+from catalogflow.functions.sets import hashed, jaccard, shared_count
 from catalogflow.functions.sizes import rough_amount
 from catalogflow.functions.text import folded, ingredient_list, words
 from catalogflow.operators.calendar import latest_snapshot_name
 from catalogflow.operators.cleaning import clean
-from catalogflow.operators.joins import every_tile, own_tile, spread_join
+from catalogflow.operators.joins import every_tile, join_groups, own_tile, spread_join
 from catalogflow.operators.survivors import one_row_per_product
-from catalogflow.session import task_count
 from catalogflow.sources.tables import SNAPSHOTS, read_table
-from catalogflow.storage.scratch import pin
+from catalogflow.storage.scratch import pin, scratch_scope
 
 SUGGESTIONS = 5
 WEIGHTS = {
@@ -31,14 +30,8 @@ WEIGHTS = {
     "size_similarity": 0.1,
 }
 
-INGREDIENT_TREES = 8
-DESCRIPTION_TREES = 4
-SMALL_BRANCH = 96
-# How many least hashes the products of a branch share, level by level.
-HASH_LEVELS = (0, 1, 2, 4, 8)
-# How many price bands a branch is split into for each factor of e, once the hashes are used up.
-PRICE_LEVELS = (16, 1024)
-
+# Bounds and scores are summed in different orders, so a tie may be off by this much.
+_ROUNDING = 1e-9
 _TRAITS = ("shelf", "ingredients", "words", "word_count", "amount", "price")
 
 
@@ -57,10 +50,11 @@ def suggest_substitutes(snapshots: DataFrame) -> DataFrame:
     is_latest = F.col("snapshot") == latest_snapshot_name(snapshots)
     cleaned = clean(snapshots)
     last_seen = cleaned.groupBy("id").agg(F.max("snapshot").alias("snapshot"))
-    gone = pin(last_seen.join(snapshots.where(is_latest).select("id").distinct(), "id", "left_anti"))
-    last_rows = cleaned.where(is_latest).unionByName(cleaned.join(gone, ["id", "snapshot"], "left_semi"))
-    profiles = pin(_without_lone_words(pin(_profiles(last_rows))))
-    return _best_substitutes(departed=profiles.where(~is_latest), listed=profiles.where(is_latest))
+    with scratch_scope(snapshots.sparkSession) as keep:
+        gone = pin(last_seen.join(snapshots.where(is_latest).select("id").distinct(), "id", "left_anti"))
+        last_rows = cleaned.where(is_latest).unionByName(cleaned.join(gone, ["id", "snapshot"], "left_semi"))
+        profiles = pin(_without_lone_words(pin(_profiles(last_rows))))
+        return keep(_best_substitutes(departed=profiles.where(~is_latest), listed=profiles.where(is_latest)))
 
 
 def _profiles(cleaned: DataFrame) -> DataFrame:
@@ -96,14 +90,82 @@ def _without_lone_words(profiles: DataFrame) -> DataFrame:
 
 
 def _best_substitutes(departed: DataFrame, listed: DataFrame) -> DataFrame:
-    """The best-scoring listed profiles for each departed one; the lower id wins a tie.
-
-    Profiles travel to their branches and pairs are scored where they meet, so of all the pairs
-    only each task's best are shuffled.
-    """
+    """The best-scoring listed profiles for each departed one; the lower id wins a tie."""
     # Of listed products that are alike in every trait, only the lowest ids can ever be suggested.
     place_among_copies = F.row_number().over(Window.partitionBy(*_TRAITS).orderBy("id"))
     listed = pin(listed.withColumn("place", place_among_copies).where(F.col("place") <= SUGGESTIONS).drop("place"))
+    lists = pin(_lists_to_try(departed, listed))
+
+    first_tries = _ranked(_meetings(lists.where("is_first_try"), departed, listed))
+    floors = first_tries.where(F.col("position") == SUGGESTIONS).select(F.col("product_id").alias("id"), "score")
+    needed = F.col("bound") >= F.zeroifnull("score") - _ROUNDING
+    # Lists overlap. If the needed ones are longer together than the category's, that alone is read.
+    own = Window.partitionBy("id")
+    overlong = F.sum(F.when(needed, F.col("offers"))).over(own) >= F.max("offers").over(own)
+    chosen = F.when(overlong, F.col("is_shelf")).otherwise(needed)
+    judged = lists.join(floors, "id", "left").withColumn("chosen", chosen)
+    return _ranked(_meetings(pin(judged.where("chosen")), departed, listed))
+
+
+def _terms(profiles: DataFrame) -> DataFrame:
+    """Each ``id`` with the ``term`` of every list it belongs on, and the most that sharing the term is ``worth``.
+
+    The list that ``is_shelf`` holds the whole category, and is worth what price and size can add.
+    """
+
+    def entries(kind: str, items: Column, worth: Column) -> Column:
+        def entry(item: Column) -> Column:
+            term = F.xxhash64("shelf", F.lit(kind), item)
+            return F.struct(term.alias("term"), F.lit(kind == "shelf").alias("is_shelf"), worth.alias("worth"))
+
+        return F.transform(items, entry)
+
+    ingredients, description, price, size = map(F.lit, WEIGHTS.values())
+    unlisted = price * F.col("price").isNotNull().cast("int") + size * F.col("amount").isNotNull().cast("int")
+    terms = F.concat(
+        entries("ingredient", F.col("ingredients"), F.try_divide(ingredients, F.size("ingredients"))),
+        entries("word", F.col("words"), F.try_divide(description, "word_count")),
+        entries("shelf", F.array(F.lit(0)), unlisted),
+    )
+    return profiles.select("id", F.inline(terms))
+
+
+def _lists_to_try(departed: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each departed product's lists with their length in ``offers``.
+
+    ``bound`` is the best score of a product that is on none of its rarer lists. The lists up to the first
+    that is long enough for all suggestions are the ``is_first_try``.
+    """
+    sought = _terms(departed)
+    visits = _terms(listed).select("term", F.lit(True).alias("listed")).union(sought.select("term", F.lit(False)))
+    counts = F.count_if("listed").alias("offers"), F.count_if(~F.col("listed")).alias("seekers")
+    sizes = visits.groupBy("term").agg(*counts)
+    rarest_first = Window.partitionBy("id").orderBy("offers", "is_shelf", "term")
+    longest_before = F.max("offers").over(rarest_first.rowsBetween(Window.unboundedPreceding, -1))
+    bound = F.sum("worth").over(Window.partitionBy("id")) - F.sum("worth").over(rarest_first) + F.col("worth")
+    lists = join_groups(sought, pin(sizes.where("offers > 0 AND seekers > 0")), "term", "seekers")
+    return lists.withColumns({"bound": bound, "is_first_try": F.zeroifnull(longest_before) < SUGGESTIONS})
+
+
+def _meetings(chosen: DataFrame, departed: DataFrame, listed: DataFrame) -> DataFrame:
+    """Pairs of profiles, ``gone`` and ``offer``, on the chosen lists. A task's unit is a tile of each side."""
+    seekers, offers = F.col("seekers"), F.col("offers")
+    demand = chosen.groupBy("term", "offers").agg(F.count("*").alias("seekers"))
+    demand = pin(demand.withColumn("rows", seekers + offers))
+    gone = join_groups(chosen.select("id", "term"), demand, "term", "rows").join(departed, "id")
+    gone = gone.withColumn("row", own_tile(F.col("id"), seekers)).withColumn("column", every_tile(offers))
+    offered = join_groups(_terms(listed), demand, "term", "rows").join(listed, "id")
+    offered = offered.withColumn("column", own_tile(F.col("id"), offers)).withColumn("row", every_tile(seekers))
+    keys = ["term", "row", "column"]
+    return spread_join(
+        gone.select(*keys, F.struct(*departed.columns).alias("gone")),
+        offered.select(*keys, F.struct(*listed.columns).alias("offer")),
+        keys,
+    )
+
+
+def _ranked(pairs: DataFrame) -> DataFrame:
+    """Score the pairs where they meet, so that only each task's best are shuffled, and keep the overall best."""
     shared_words = shared_count(F.col("gone.words"), F.col("offer.words"))
     all_words = F.col("gone.word_count") + F.col("offer.word_count") - shared_words
     likeness = {
@@ -112,11 +174,10 @@ def _best_substitutes(departed: DataFrame, listed: DataFrame) -> DataFrame:
         "price_similarity": _ratio(F.col("gone.price"), F.col("offer.price")),
         "size_similarity": _ratio(F.col("gone.amount"), F.col("offer.amount")),
     }
-    # A pair that meets in several trees takes one position.
+    # A pair that meets on several lists takes one position.
     position = F.dense_rank().over(Window.partitionBy("product_id").orderBy(F.desc("score"), "substitute_id"))
     return (
-        _sharing_a_branch(departed, listed)
-        .select(
+        pairs.select(
             F.col("gone.id").alias("product_id"),
             F.col("gone.name").alias("product_name"),
             F.col("gone.snapshot").alias("last_snapshot"),
@@ -131,61 +192,6 @@ def _best_substitutes(departed: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def _sharing_a_branch(departed: DataFrame, listed: DataFrame) -> DataFrame:
-    """Pairs of profiles, ``gone`` and ``offer``. A branch that very many have left is cut into tiles."""
-    members = pin(_branches(listed).drop("tree"))
-    chosen = pin(_chosen_branches(departed, members))
-    demand, seekers = pin(chosen.groupBy("branch").agg(F.count("*").alias("seekers"))), F.col("seekers")
-    gone = chosen.join(demand, "branch").join(departed, "id").withColumn("tile", own_tile(F.col("id"), seekers))
-    offers = members.join(demand, "branch").join(listed, "id").withColumn("tile", every_tile(seekers))
-    keys = ["branch", "tile"]
-    return spread_join(
-        gone.select(*keys, F.struct(*departed.columns).alias("gone")),
-        offers.select(*keys, F.struct(*listed.columns).alias("offer")),
-        keys,
-    )
-
-
-def _chosen_branches(departed: DataFrame, members: DataFrame) -> DataFrame:
-    """Each departed ``id`` with every ``branch`` to search for it.
-
-    In each tree that is its first branch with few ``members``. Should all of those hold too few
-    products to suggest, it is also the smallest branch that holds enough.
-    """
-    sought, size = pin(_branches(departed)), F.col("size")
-    visits = members.select("branch", F.lit(True).alias("listed")).union(sought.select("branch", F.lit(False)))
-    sizes = visits.groupBy("branch").agg(F.count_if("listed").alias("size"), F.count("*").alias("visits"))
-    sizes = pin(sizes.where((size > 0) & (size < F.col("visits"))))
-    by_tree = (
-        sought.join(sizes, "branch")
-        .groupBy("id", "tree")
-        .agg(
-            F.max(F.when(size <= SMALL_BRANCH, F.struct(size, "branch"))).alias("small"),
-            F.min(F.when(size >= SUGGESTIONS, F.struct(size, "branch"))).alias("enough"),
-        )
-    )
-    taken = F.array_union(F.collect_set("small.branch"), F.array(F.min("enough")["branch"]))
-    return by_tree.groupBy("id").agg(taken.alias("taken")).select("id", F.explode("taken").alias("branch")).dropna()
-
-
-def _branches(profiles: DataFrame) -> DataFrame:
-    """Each ``id`` with every ``branch`` on its way down each ``tree``, starting at its category."""
-    tree = F.col("tree")
-    by_ingredients = (tree > DESCRIPTION_TREES) & (F.size("ingredients") > 0)
-    items = F.when(by_ingredients, F.col("ingredients")).otherwise(F.col("words"))
-    sketched = (
-        profiles.repartition(task_count(profiles.sparkSession), "id")
-        .withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(DESCRIPTION_TREES + INGREDIENT_TREES))))
-        .withColumn("hashes", least_hashes(items, tree, max(HASH_LEVELS)))
-    )
-    levels = [
-        *([F.slice("hashes", 1, count)] for count in HASH_LEVELS),
-        *(["hashes", F.floor(F.log("price") * bands)] for bands in PRICE_LEVELS),
-    ]
-    branches = [F.xxhash64(tree, F.lit(depth), "shelf", *shared) for depth, shared in enumerate(levels)]
-    return sketched.select("id", tree, F.explode(F.array(*branches)).alias("branch"))
-
-
 def _ratio(first: Column, second: Column) -> Column:
     """The smaller of two positive numbers over the larger; null if either is unknown."""
     return F.nanvl(F.exp(-F.abs(F.log(first) - F.log(second))), F.lit(None))

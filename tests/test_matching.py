@@ -7,7 +7,9 @@ import unicodedata
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from catalogflow.matching import substitutes
 from catalogflow.matching.formulas import similar_formula_pairs
 from catalogflow.matching.identity import brand_spelling_groups, product_identity_groups
 from catalogflow.matching.substitutes import SUGGESTIONS, WEIGHTS, substitute_products
@@ -101,7 +103,7 @@ def test_spellings_from_a_tiny_alphabet_are_grouped(spark, tmp_path):
     assert_groups_spellings(spark, write_tables(tmp_path, catalog_raw=[product(brand=name) for name in names]))
 
 
-def test_substitutes_are_nearly_the_best_of_their_category(spark, data_dir):
+def assert_suggests_the_best_of_each_category(spark, data_dir):
     def ratio(first, second):
         known = all(value and 0 < value < float("inf") for value in (first, second))
         return min(first, second) / max(first, second) if known else 0
@@ -135,7 +137,41 @@ def test_substitutes_are_nearly_the_best_of_their_category(spark, data_dir):
         best[gone["id"]] = sorted((score(gone, offer) for offer in offers), reverse=True)[:SUGGESTIONS]
     possible = {gone: len(scores) for gone, scores in best.items() if scores}
     assert {gone: len(scores) for gone, scores in suggested.items()} == possible
-    assert sum(map(sum, suggested.values())) >= 0.98 * sum(map(sum, best.values())) > 0
+    assert suggested and all(scores == pytest.approx(best[gone]) for gone, scores in suggested.items())
+
+
+def test_substitutes_are_the_best_of_their_category(spark, data_dir):
+    assert_suggests_the_best_of_each_category(spark, data_dir)
+
+
+def test_substitutes_are_the_best_in_categories_of_many_tiles(spark, tmp_path, monkeypatch):
+    def variant(number):
+        family = random.Random(draw.randrange(100))
+        terms = [[str(int(family.paretovariate(0.4))) for _ in range(14)] for _ in range(2)]
+        formula, details = ([term for term in own if draw.random() < 0.9] for own in terms)
+        described = dict(ingredients=",".join(formula), details=" ".join(details), price=draw.uniform(5, 20))
+        return reading(24 if number % 8 else 0, id=number, category=family.choice("ab"), **described)
+
+    monkeypatch.setattr(joins, "TILE_SIDE", 16)
+    draw = random.Random(8)
+    data_dir = write_tables(tmp_path, catalog_snapshots=[variant(number) for number in range(1000)])
+    assert_suggests_the_best_of_each_category(spark, data_dir)
+
+
+def test_very_many_near_copies_make_no_outsized_task(spark, tmp_path, monkeypatch):
+    rank, shares = substitutes._ranked, []
+
+    def measured(pairs):
+        counts = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+        shares.append(max(counts) / sum(counts))
+        return rank(pairs)
+
+    monkeypatch.setattr(joins, "TILE_SIDE", 32)
+    monkeypatch.setattr(substitutes, "_ranked", measured)
+    rows = [reading(24 if number >= 10 else 0, id=number, price=1.0 + number) for number in range(5000)]
+    found = substitute_products(spark, write_tables(tmp_path, catalog_snapshots=rows)).collect()
+    assert Counter(row.substitute_id for row in found) == dict.fromkeys(range(10, 15), 10)
+    assert max(shares) < 0.25
 
 
 def test_a_near_twin_is_found_in_a_large_category(spark, tmp_path):
