@@ -13,9 +13,11 @@ from catalogflow.history.maintenance import BrandDimension, ProductTable, store_
 from catalogflow.operators.cleaning import clean
 from catalogflow.plans.backfill import backfill
 from catalogflow.plans.daily import DAILY_STAGES, RETRY_DELAY_SECONDS, STAGES, Lake, run_daily
+from catalogflow.plans.evolve import GrowingCatalog
 from catalogflow.plans.extract import extract, rescue
 from catalogflow.plans.load import load
 from catalogflow.plans.model import model
+from catalogflow.plans.reconcile import reconcile
 from catalogflow.plans.transform import transform
 from catalogflow.plans.warehouse import build_warehouse
 from catalogflow.queries import all_queries, summary
@@ -107,11 +109,13 @@ def build_parser() -> ArgumentParser:
     command("model", model, "store the latest processed dataset as a star schema", "processed folder")
     command("load", load, "publish the latest processed dataset", "processed target")
 
-    daily = command("daily", _daily, "run the stages in order", "landing root", "target")
+    daily = command("daily", _daily, "run the stages in order", "landing root", "target remote")
     daily.add_argument("--stages", nargs="+", choices=STAGES, default=DAILY_STAGES, help="by default all but model")
     daily.add_argument("--run-id", help="such as the date; a restart under the same id skips finished stages")
     daily.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="seconds before the one retry")
     command("warehouse", _warehouse, "publish one star schema over all landed sources", "landing root target")
+    command("grow", _grow, "append new sources to one table that takes on their columns", "landing folder")
+    command("reconcile", reconcile, "publish again the datasets whose remote copies differ", "processed remote")
     command("backfill", _backfill, "check and store every snapshot that isn't stored yet", "snapshots processed")
 
     command("merge-products", _merge_products, "merge snapshots into the product table", "snapshots folder", "export")
@@ -129,8 +133,12 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def _daily(spark: SparkSession, landing: str, root: str, target: str | None, **options) -> None:
-    run_daily(spark, Lake(landing, root, target), **options)
+def _daily(spark: SparkSession, landing: str, root: str, target: str | None, remote: str | None, **options) -> None:
+    run_daily(spark, Lake(landing, root, target, remote), **options)
+
+
+def _grow(spark: SparkSession, landing: str, folder: str) -> None:
+    GrowingCatalog(spark, folder).append(landing)
 
 
 def _warehouse(spark: SparkSession, landing: str, root: str, target: str) -> None:

@@ -24,6 +24,8 @@ def test_stages_run_one_by_one(spark, tmp_path, run):
     assert run("transform --raw @/raw --processed @/processed") == 0
     assert run("model --processed @/processed --folder @/model") == 0
     assert run("load --processed @/processed --target file://@/store") == 0
+    assert run("reconcile --processed @/processed --remote @/mirror") == 0
+    assert column_of(latest_dataset(spark, f"{tmp_path}/mirror").rows, "id") == [1, 2]
     assert column_of(latest_dataset(spark, f"{tmp_path}/store").rows, "id") == [1, 2]
     assert column_of(spark.read.parquet(f"{tmp_path}/model/dim_brand"), "brand_name") == ["lumé"]
 
@@ -34,6 +36,8 @@ def test_stages_run_one_by_one(spark, tmp_path, run):
         ("daily --landing @/landing --root @/lake --target @/out --run-id today", "out", 2),
         ("daily --landing @/landing --root @/lake --stages extract", "lake/raw", 2),
         ("warehouse --landing @/landing --root @/lake --target @/out", "out/fact_reviews", 2),
+        ("daily --landing @/landing --root @/lake --remote @/out --stages extract", "out", 2),
+        ("grow --landing @/landing --folder @/out", "out/rows/batch-0", 2),
         ("rescue --landing @/landing --accepted @/out --quarantine @/bad", "out", 2),
         ("backfill --snapshots @/tables/catalog_snapshots.parquet --processed @/out", "out", 1),
         ("store-facts --snapshots @/tables/catalog_snapshots.parquet --folder @/out", "out", 1),

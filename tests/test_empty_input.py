@@ -4,6 +4,7 @@ import pytest
 
 from catalogflow.errors import NoSourceError, TrainingError
 from catalogflow.queries import all_queries
+from catalogflow.schemas import CLEAN_COLUMNS
 from tests.test_against_sql import RESTATED
 
 REFUSALS = {
@@ -11,6 +12,7 @@ REFUSALS = {
     **dict.fromkeys(["category_prediction", "price_prediction", "rating_imputation"], TrainingError),
 }
 OTHERS = [name for name, query in all_queries().items() if query not in RESTATED and name not in REFUSALS]
+OTHERS.remove("evolve_catalog_schema")
 
 
 @pytest.mark.parametrize("name", OTHERS)
@@ -22,3 +24,8 @@ def test_no_rows_in_give_no_rows_out(spark, empty_dir, name):
 def test_a_job_that_needs_input_says_so(spark, empty_dir, name):
     with pytest.raises(REFUSALS[name]):
         all_queries()[name](spark, empty_dir)
+
+
+def test_a_table_without_sources_has_the_clean_columns_only(spark, empty_dir):
+    found = all_queries()["evolve_catalog_schema"](spark, empty_dir).collect()
+    assert sorted(found) == [(name, False, 0, None, 0, 0) for name in sorted(CLEAN_COLUMNS)]
