@@ -1,8 +1 @@
 """Operators that prepare text for training language models. Nothing else in the library depends on them."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The functions that run in tasks travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

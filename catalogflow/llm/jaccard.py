@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalogflow.functions.hashing import fingerprint
 from catalogflow.llm.arrays import Ragged, offsets_of, opens_run, shingle_hashes, text_slices
-from catalogflow.llm.columns import document_key, fingerprint, having_keys, or_empty, spare_name, without_keys
+from catalogflow.llm.columns import document_key, having_keys, or_empty, spare_name, without_keys
 from catalogflow.llm.signature_trees import can_link, spanning_links
 from catalogflow.operators.components import connected_components
 from catalogflow.operators.joins import join_groups, with_group_figures
@@ -138,8 +139,9 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     tile = F.floor((F.col("running_weight") - F.col("weight")) / TILE_SHINGLES)
     members = pin(running_totals(members, ["weight"], order, by=["tree"]).withColumn("tile", tile))
 
-    pairs = _descended(_root_pairs(prefixes.join(members.select("set_id", "tree"), "set_id"), percent), members, percent)
-    sides = pairs.select("ours", "theirs", F.posexplode(F.array_distinct(F.array("ours", "theirs"))).alias("side", "at"))
+    roots = _root_pairs(prefixes.join(members.select("set_id", "tree"), "set_id"), percent)
+    side = F.posexplode(F.array_distinct(F.array("ours", "theirs"))).alias("side", "at")
+    sides = _descended(roots, members, percent).select("ours", "theirs", side)
     tiles = members.select("set_id", _address("tree", F.col("tile")).alias("at")).join(sets, "set_id")
     meetings = tiles.join(pin(sides), "at").drop("at").repartition(task_count(sets.sparkSession), "ours", "theirs")
 
@@ -164,7 +166,8 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     prefixes = pin(ranked.where(100 * overlap >= percent * size))
 
     # The smaller set of a pair needs an overlap that would do for two of its own size.
-    figures = F.count("*").alias("popularity"), F.bool_or((100 + percent) * overlap >= 2 * percent * size).alias("leads")
+    leads = F.bool_or((100 + percent) * overlap >= 2 * percent * size)
+    figures = F.count("*").alias("popularity"), leads.alias("leads")
     return with_group_figures(prefixes, "token", *figures, having=F.col("leads") & (F.col("popularity") > 1))
 
 

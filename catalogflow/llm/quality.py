@@ -12,7 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogflow.llm.columns import WORD, fingerprint, let, or_empty, without_keys
+from catalogflow.functions.hashing import fingerprint
+from catalogflow.llm.columns import WORD, let, or_empty, without_keys
 from catalogflow.operators.joins import join_groups
 from catalogflow.storage.scratch import pin
 

@@ -78,7 +78,7 @@ class Encoder:
         self.words, self.ids = pa.array([], pa.large_string()), Ragged(np.zeros(0, np.uint32), offsets_of([]))
 
     def _ids(self, text: str | list[str], is_pretokenized: bool) -> np.ndarray:
-        (encoding,) = self.tokenizer.encode_batch_fast([text], is_pretokenized=is_pretokenized, add_special_tokens=False)
+        (encoding,) = self.tokenizer.encode_batch_fast([text], is_pretokenized, add_special_tokens=False)
         return np.array(encoding.ids, np.uint32)
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -48,7 +48,9 @@ class TreeSettings(NamedTuple):
     min_purity: float = 0.8
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], is_bad: Column, tree: TreeSettings = TreeSettings()) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule], is_bad: Column, tree: TreeSettings = TreeSettings()
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``template``, ``purity`` and ``verdict`` to rows with a ``url``.
 
     ``is_bad`` labels the pages, and is null where nothing is known. The longest rule that fits gives the

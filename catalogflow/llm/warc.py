@@ -18,7 +18,6 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +31,7 @@ from catalogflow.session import task_count
 from catalogflow.storage import files
 from catalogflow.storage.datasets import MARKER
 from catalogflow.storage.scratch import pin, scratch_scope
+from catalogflow.storage.task_files import locate, new_file
 
 RESPONSE, REVISIT = "response", "revisit"
 NO_URL = "about:invalid"
@@ -121,7 +121,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """The pages with their ``digest``, and either their ``payload`` or the ``original`` page that holds it."""
     payload = or_empty("html").cast("binary")
     salt = F.pmod(F.xxhash64("page_id"), F.lit(task_count(pages.sparkSession)))
-    pages = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"), salt.alias("salt"))
+    pages = pages.select("page_id", "url", payload.alias("payload"), salt.alias("salt"))
+    pages = pages.withColumn("digest", F.sha1("payload"))
 
     large = pages.where(F.octet_length("payload") >= min_revisit_bytes)
     shares = large.groupBy("digest", "salt").agg(F.max("page_id").alias("original"), F.count("*").alias("copies"))
@@ -164,16 +165,14 @@ def _write_archive(folder: str, date: str, batches: Iterable[pa.RecordBatch]) ->
 
     dictionary = _trained_dictionary(first)
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
-    system, path = _locate(folder)
-    system.create_dir(path)
-    unfinished, written = f"{path}/.{uuid.uuid4().hex}.open", 0
-    with system.open_output_stream(unfinished, buffer_size=2**20) as archive:
+    system, path = locate(folder)
+    written = 0
+    with new_file(system, f"{path}/part-{TaskContext.get().partitionId():05d}.warc.zst") as archive:
         if dictionary is not None:
             archive.write(dictionary_frame(dictionary.as_bytes()))
         for record in itertools.chain(first, records):
             archive.write(compressor.compress(record))
             written += 1
-    system.move(unfinished, f"{path}/part-{TaskContext.get().partitionId():05d}.warc.zst")
     yield pa.record_batch({"records": [written]})
 
 
@@ -188,7 +187,7 @@ def _trained_dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict |
 def _read_archives(max_record_bytes: int, listing: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for uri in (uri for batch in listing for uri in batch["path"].to_pylist()):
-        system, path = _locate(uri)
+        system, path = locate(uri)
         with io.BufferedReader(system.open_input_file(path), 2**20) as archive:
             for record in read_records(archive, max_record_bytes):
                 headers, payload = record.headers, record.payload
@@ -206,11 +205,3 @@ def _read_archives(max_record_bytes: int, listing: Iterable[pa.RecordBatch]) ->
                     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
                     rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's view of a path as Hadoop spells it, which is with a scheme but without escapes."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")

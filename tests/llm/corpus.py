@@ -13,7 +13,8 @@ from catalogflow import llm
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 )
-_VOCABULARY = ["".join(parts) for parts in itertools.product("ka lo mi nu pé ra st tö vi wu xy zh ß 語".split(), repeat=3)]
+_SYLLABLES = "ka lo mi nu pé ra st tö vi wu xy zh ß 語".split()
+_VOCABULARY = ["".join(parts) for parts in itertools.product(_SYLLABLES, repeat=3)]
 
 # Texts without words, with odd white space, and with characters outside the basic plane.
 ODD_TEXTS = [None, None, "", "", " \t\r\n\x0b\x0c", "one", "ONE", "a\x00b \x00", "no break space", "😀 𝒳 é\n😀 𝒳 é"]

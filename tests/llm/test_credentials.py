@@ -29,7 +29,8 @@ def base_spans(text):
 
 def test_base_spans_equal_those_of_plain_regular_expressions(spark, tmp_path):
     draw = random.Random(2)
-    scraps = ["token", "PassWord", "api_key", "ſecret", "toKen", "=", "=", ": ", '"', " ", "\n\n", "😀", "abc", "AKIA", "user"]
+    scraps = ["token", "PassWord", "api_key", "\u017fecret", "to\u212aen", "=", "=", ": ", '"', " ", "\n\n"]
+    scraps += ["😀", "abc", "AKIA", "user"]
     scraps += [ACCESS, ACCESS[:15], HEX, HEX[1:], TOKEN]
     texts = [*ODD_TEXTS, *("".join(draw.choices(scraps, k=40)) for _ in range(400))]
     texts += ["token=token = abcdefghij", prose(1, 200_000) + f" secret={HEX}", f"é user=u token={HEX}\n" * 20_000]
@@ -63,7 +64,8 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
         f"user=ann\n \r\nlogin: bob {HEX}\n\nuser=eve": ["bob"],
     }
     found = scan_secrets(documents(spark, list(enumerate(cases)))).collect()
-    assert {row.text: [row.text[part.start : part.end] for part in row.secrets if part.linked] for row in found} == cases
+    linked = {row.text: [row.text[part.start : part.end] for part in row.secrets if part.linked] for row in found}
+    assert linked == cases
 
 
 def test_masking_changes_nothing_but_the_credentials(spark):
@@ -76,7 +78,8 @@ def test_masking_changes_nothing_but_the_credentials(spark):
     docs = with_clashing_columns(documents(spark, [(None, text) for text in cases] * 2), "credentials")
     masked = redact_secrets(docs, mask="#")
     assert masked.columns == docs.columns
-    assert Counter((row.text, row.secrets) for row in masked.collect()) == {(text, "extra"): 2 for text in cases.values()}
+    found = Counter((row.text, row.secrets) for row in masked.collect())
+    assert found == {(text, "extra"): 2 for text in cases.values()}
 
 
 def test_no_documents_give_no_rows(spark):

@@ -43,13 +43,15 @@ def test_the_filter_loses_no_match(monkeypatch, q, percent, hits_at_once):
 
     passages = ["a" * 40, "ab" * 20, *(noise(draw.randint(24, 70)) for _ in range(6))]
     texts = [
-        noise(draw.choice((0, 30))) + misspelt(draw.choice(passages), draw, draw.randint(0, 16)) + noise(draw.choice((0, 30)))
+        noise(draw.choice((0, 30)))
+        + misspelt(draw.choice(passages), draw, draw.randint(0, 16))
+        + noise(draw.choice((0, 30)))
         for _ in range(150)
     ]
     texts += ["", passages[2][:20], passages[2][20:]]
     index = PassageIndex(passages, percent, q, folding_table())
     found = index.search(texts).T.tolist()
-    distances = {(t, p): least_edits(passage, text) for t, text in enumerate(texts) for p, passage in enumerate(passages)}
+    distances = {(t, p): least_edits(passages[p], texts[t]) for t in range(len(texts)) for p in range(len(passages))}
     expected = {pair: edits for pair, edits in distances.items() if edits <= index.budgets[pair[1]]}
     assert {(t, p): edits for t, p, _, _, edits in found} == expected
     assert all(least_edits(passages[p], texts[t][start:end], False) == edits for t, p, start, end, edits in found)

@@ -35,7 +35,8 @@ def expected_pieces(rows):
 
 
 def checked_sequences(found, rows):
-    assert Counter((row.doc_id, row.piece, row.start, row.length, row.ids_crc32) for row in found) == expected_pieces(rows)
+    pieces = Counter((row.doc_id, row.piece, row.start, row.length, row.ids_crc32) for row in found)
+    assert pieces == expected_pieces(rows)
     filled = defaultdict(int)
     for row in sorted(found, key=lambda row: row.offset):
         assert row.offset == filled[row.sequence_id]
@@ -49,7 +50,8 @@ def optimum(sizes, capacity):
     best = [(1, 0)]
     for subset in range(1, 2 ** len(sizes)):
         before = [(*best[subset ^ 1 << item], size) for item, size in enumerate(sizes) if subset >> item & 1]
-        best.append(min((bins, load + size) if load + size <= capacity else (bins + 1, size) for bins, load, size in before))
+        after = [(bins, load + size) if load + size <= capacity else (bins + 1, size) for bins, load, size in before]
+        best.append(min(after))
     return best[-1][0]
 
 
@@ -111,4 +113,5 @@ def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
 
 @pytest.mark.parametrize("rows", [[], [(None, None)]])
 def test_tables_without_text(spark, rows):
-    assert [row.length for row in pack_pieces(training_pieces(documents(spark, rows)), 2048).collect()] == [1] * len(rows)
+    packed = pack_pieces(training_pieces(documents(spark, rows)), 2048)
+    assert [row.length for row in packed.collect()] == [1] * len(rows)

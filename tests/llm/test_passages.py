@@ -45,7 +45,8 @@ def assert_sound_and_complete(texts, passages):
 @given(some.lists(some.lists(some.integers(0, 6), max_size=30), max_size=5), some.integers(1, 8))
 def test_compact_windows_give_each_window_its_leftmost_minimum(texts, span):
     hashes = Ragged(np.array(sum(texts, []), np.uint32), offsets_of(list(map(len, texts))))
-    found = [(start, centre) for first, last, centre in zip(*compact_windows(hashes, span)) for start in range(first, last + 1)]
+    runs = zip(*compact_windows(hashes, span))
+    found = [(start, centre) for first, last, centre in runs for start in range(first, last + 1)]
     starts = [start for begin, end in zip(hashes.offsets, hashes.offsets[1:]) for start in range(begin, end - span + 1)]
     assert found == [(start, start + hashes.values[start : start + span].argmin()) for start in starts]
 

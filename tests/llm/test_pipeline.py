@@ -1,6 +1,7 @@
 """The whole pipeline on planted cases. The credential is made up for the test."""
 
 import os
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -36,7 +37,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
         docs = spark.read.parquet(str(tmp_path / name))
         expected = [(row[0], row[1], len(row[1])) for row in CLEAN + others]
         assert docs.dtypes == columns
-        assert sorted(map(tuple, docs.select("doc_id", "text", "n_chars").collect()), key=str) == sorted(expected, key=str)
+        assert Counter(docs.select("doc_id", "text", "n_chars").collect()) == Counter(expected)
 
     pieces = sorted(corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect(), key=lambda row: row.piece)
     tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER)))

@@ -56,7 +56,8 @@ def test_the_prior_is_recovered_from_hosts_that_follow_it(spark):
     draw = random.Random(3)
     rates = [(draw.randint(5, 80), draw.betavariate(2, 8)) for _ in range(5000)]
     hosts = [(count, sum(draw.random() < rate for _ in range(count))) for count, rate in rates]
-    assert beta_prior(spark.createDataFrame(hosts, "documents long, failures long")) == pytest.approx((0.2, 10), rel=0.1)
+    mean, strength = beta_prior(spark.createDataFrame(hosts, "documents long, failures long"))
+    assert (mean, strength) == pytest.approx((0.2, 10), rel=0.1)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)], [(1, "", "a"), (2, prose(0, 30), "b")]])

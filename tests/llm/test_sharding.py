@@ -19,7 +19,7 @@ def assert_gapless(rows):
 
 
 def test_shards_are_even_although_copies_of_one_text_make_a_third_of_the_rows(spark):
-    texts = [prose(-1, 30) if number % 3 == 0 else prose(number // 3 + 9, 3 + number // 3 % 40) for number in range(30_000)]
+    texts = [prose(n // 3 + 9, 3 + n // 3 % 40) if n % 3 else prose(-1, 30) for n in range(30_000)]
     docs = documents(spark, list(enumerate(texts)))
     found = assign_shards(docs, 8).collect()
     sizes, homes = Counter(), defaultdict(set)
@@ -35,7 +35,8 @@ def test_shards_are_even_although_copies_of_one_text_make_a_third_of_the_rows(sp
 def test_the_sample_documents_are_all_placed(spark, shop_dir):
     found = document_shards(spark, shop_dir).collect()
     texts = {row["doc_id"]: row["text"].encode() for row in table_rows(shop_dir, "documents")}
-    assert sorted(row[:3] for row in found) == [(key, len(texts[key]) + 16, zlib.crc32(texts[key])) for key in sorted(texts)]
+    expected = [(doc_id, len(text) + 16, zlib.crc32(text)) for doc_id, text in texts.items()]
+    assert sorted(row[:3] for row in found) == sorted(expected)
     sizes = [sum(row.size for row in found if row.shard == shard) for shard in range(40)]
     assert max(abs(size - sum(sizes) / 40) for size in sizes) <= max(row.size for row in found)
     assert_gapless(found)

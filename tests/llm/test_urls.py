@@ -34,7 +34,8 @@ def test_the_longest_fitting_rule_decides(spark):
     }
     pages = with_clashing_columns(table(spark, LABELLED, [(url, None) for url in cases] * 2), "urls")
     found = judge_urls(pages, URL_RULES, F.col("junk")).collect()
-    assert Counter((row.url, (row.host, row.path, row.rule, row.verdict)) for row in found) == dict.fromkeys(cases.items(), 2)
+    judged = Counter((row.url, (row.host, row.path, row.rule, row.verdict)) for row in found)
+    assert judged == dict.fromkeys(cases.items(), 2)
     assert {row.shape for row in found} == {"extra"}
 
 
