@@ -26,7 +26,8 @@ MASK = "[REDACTED]"
 class Kind(NamedTuple):
     """A kind of part. Its span is group 1 of the pattern, which must end where the match ends.
 
-    A span is reported alone from ``evident_length`` on, if there is one, and ignored below ``least_length``.
+    A span is ignored below ``least_length``. If the kind has an ``evident_length``, a span is reported
+    alone from there on, and a lesser one goes by the kind ``short``.
     """
 
     name: str
@@ -99,13 +100,15 @@ def _matches(kind: Kind) -> Column:
 
     def described(piece: Column, number: Column) -> Column:
         length = F.length(piece["span"])
+        is_evident = length >= F.lit(kind.evident_length)
         return F.struct(
-            F.lit(kind.name).alias("kind"),
+            F.when(~is_evident, "short").otherwise(kind.name).alias("kind"),
+            F.lit(kind.name).alias("pattern"),
             F.lit(kind.role).alias("role"),
             number.alias("number"),
             (F.length(piece["before"]) + F.length(piece["whole"])).alias("advance"),
             F.when(length >= kind.least_length, length).alias("length"),
-            (length >= kind.evident_length if kind.evident_length else F.lit(False)).alias("evident"),
+            F.coalesce(is_evident, F.lit(False)).alias("evident"),
         )
 
     return F.transform(pieces, described)
@@ -114,7 +117,7 @@ def _matches(kind: Kind) -> Column:
 def _located_parts(suspects: DataFrame) -> DataFrame:
     """Every candidate with its span and its ``scope``, the number of its paragraph."""
     matches = suspects.select("key", F.inline(F.concat(*map(_matches, (*KINDS, _BLANK_LINE)))))
-    end = F.sum("advance").over(Window.partitionBy("key", "kind").orderBy("number")).cast("int")
+    end = F.sum("advance").over(Window.partitionBy("key", "pattern").orderBy("number")).cast("int")
     scope = F.count_if(F.col("role") == BREAK).over(Window.partitionBy("key").orderBy("end"))
     return (
         matches.where(F.col("advance").isNotNull())
@@ -143,7 +146,7 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
 
 
 def _listed(parts: DataFrame) -> DataFrame:
-    rank = F.array_position(F.lit([kind.name for kind in KINDS]), F.col("kind"))
+    rank = F.array_position(F.lit([*(kind.name for kind in KINDS), "short"]), F.col("kind"))
     span = F.struct("kind", "role", "start", "end", (~F.col("evident")).alias("linked"))
     in_order = F.sort_array(F.collect_list(F.struct("start", rank, span.alias("span"))))
     return parts.groupBy("key").agg(in_order["span"].alias("spans"))

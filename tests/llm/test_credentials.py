@@ -45,7 +45,9 @@ def test_base_spans_equal_those_of_plain_regular_expressions(spark, tmp_path):
     found = secret_findings(spark, str(tmp_path)).collect()
     assert Counter(row[:5] for row in found) == Counter(expected(*row) for row in rows)
     spans = {row[:5]: row.spans for row in found}
-    assert all(set(base_spans(text)) <= set(spans[expected(doc_id, text)].split(",")) for doc_id, text in rows)
+    for doc_id, text in rows:
+        listed = spans[expected(doc_id, text)].split(",")
+        assert [span for span in listed if span.startswith(tuple(BASE))] == base_spans(text)
 
 
 def test_weak_parts_are_reported_only_beside_a_complement(spark):
