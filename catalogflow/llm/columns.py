@@ -20,6 +20,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable(text: Column | str) -> Column:
+    """Like :func:`or_empty`, and with the replacement character for bytes that Python would refuse as UTF-8."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value worked out once. Spark would redo it for every element that a lambda visits."""
     return F.transform(F.array(value), body)[0]

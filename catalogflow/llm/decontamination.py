@@ -8,16 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogflow.llm.arrays import text_slices
-from catalogflow.llm.columns import document_key, or_empty, without_keys
+from catalogflow.llm.columns import decodable, document_key, without_keys
 from catalogflow.llm.qgrams import PassageIndex, folding_table
 from catalogflow.operators.ordering import dense_keys
 from catalogflow.storage.scratch import pin, scratch_scope
@@ -29,14 +29,14 @@ BLOCK_CHARS = 2**21
 class Matching(NamedTuple):
     """What counts as a leak.
 
-    An item is cut into equal passages of at most ``passage_chars`` characters, so that a part of a long
-    item is found too. A passage has leaked if a stretch of a document differs from it by at most
-    ``error_percent`` edits per hundred characters. Items under ``min_chars`` occur by chance and are no
-    evidence. ``q`` is the length of the grams that the filter counts.
+    A long item is covered by passages of ``passage_chars`` characters that overlap by half or more, so that
+    any excerpt of one and a half times that length is found too. A passage has leaked if a stretch of a
+    document differs from it by at most ``error_percent`` edits per hundred characters. Items under
+    ``min_chars`` occur by chance and are no evidence. ``q`` is the length of the grams that the filter counts.
     """
 
     error_percent: int = 10
-    passage_chars: int = 256
+    passage_chars: int = 96
     min_chars: int = 24
     q: int = 8
 
@@ -61,11 +61,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    if matching.q * matching.error_percent >= 100 or matching.q > min(matching.min_chars, matching.passage_chars // 2):
+    if matching.q * matching.error_percent >= 100 or matching.q > min(matching.min_chars, matching.passage_chars):
         raise ValueError("q is too large for this error rate or these lengths: a match could keep no q-gram")
     spark = docs.sparkSession
-    texts = docs.select("doc_id", document_key(docs).alias("key"), or_empty("text").alias("text"))
-    items = benchmark.select("item_id", or_empty("text").alias("text")).distinct()
+    texts = docs.select("doc_id", document_key(docs).alias("key"), decodable("text").alias("text"))
+    items = benchmark.select("item_id", decodable("text").alias("text")).distinct()
     owners, item = texts.drop("text").schema.toDDL(), items.drop("text").schema.toDDL()
     schema = f"{owners}, {item}, passage int, start long, end long, edits long"
 
@@ -83,13 +83,14 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
 
 
 def _cut(matching: Matching, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    size = matching.passage_chars
     for batch in batches:
         passages = []
         for row, text in enumerate(" ".join(text.split()) for text in batch["text"].to_pylist()):
             if len(text) >= matching.min_chars:
-                count = -(-len(text) // matching.passage_chars)
-                bounds = pairwise(len(text) * part // count for part in range(count + 1))
-                passages += [(row, number, text[start:end]) for number, (start, end) in enumerate(bounds)]
+                last = max(len(text) - size, 0)
+                starts = np.linspace(0, last, 1 - (-2 * last // size), dtype=int)
+                passages += [(row, number, text[start : start + size]) for number, start in enumerate(starts)]
         if passages:
             rows, numbers, texts = map(list, zip(*passages))
             ids = batch["item_id"].take(rows)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from catalogflow.llm.arrays import Ragged, offsets_of, ranges, text_slices, utf8
-from catalogflow.llm.columns import or_empty
+from catalogflow.llm.columns import decodable
 
 # A task forgets the words it knows once they take this many bytes.
 _MEMORY_BYTES = 2**25
@@ -42,7 +42,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
             yield _pieces(batch["doc_id"], closed, max_tokens)
 
     schema = f"{docs.select('doc_id').schema.toDDL()}, piece int, start long, length long, ids binary"
-    return docs.select("doc_id", or_empty("text").alias("text")).mapInArrow(tokenize, schema)
+    return docs.select("doc_id", decodable("text").alias("text")).mapInArrow(tokenize, schema)
 
 
 class Encoder:

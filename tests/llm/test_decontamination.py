@@ -72,7 +72,7 @@ def test_odd_rows_on_both_sides_and_a_benchmark_of_several_blocks(spark, monkeyp
     items = with_clashing_columns(table(spark, ITEMS, items), "decontamination")
     clean = [*enumerate([*ODD_TEXTS, question[:40]]), (None, prose(2, 50)), (20, prose(3, 50))]
     leaking = [(20, f"a   b {retyped} {question}"), *[(None, question)] * 2, (21, prose(4, 300_000) + question[:-2])]
-    docs = with_clashing_columns(documents(spark, [*clean, *leaking, (22, essay[:300])]), "decontamination")
+    docs = with_clashing_columns(documents(spark, [*clean, *leaking, (22, essay[300:444])]), "decontamination")
 
     found, texts = find_leaks(docs, items).collect(), dict(leaking)
     assert Counter((row.doc_id, texts[row.doc_id][row.start : row.end], row.edits) for row in found if row.item_id) == {
@@ -80,12 +80,19 @@ def test_odd_rows_on_both_sides_and_a_benchmark_of_several_blocks(spark, monkeyp
         (None, question, 0): 2,
         (21, question[:-2], 2): 1,
     }
-    assert [(row.doc_id, row.passage) for row in found if row.item_id is None] == [(22, 0)]
+    assert [(row.doc_id, row.passage, row.edits) for row in found if row.item_id is None] == [(22, 7, 0)]
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
     assert Counter(row[:2] for row in kept.collect()) == Counter(clean)
 
 
+def test_bytes_that_are_not_text_hide_no_leak(spark):
+    question = prose(0, 12)
+    docs = spark.createDataFrame([(1, b"\xff" + question.encode())], "doc_id long, text binary")
+    found = find_leaks(docs.withColumn("text", docs["text"].cast("string")), table(spark, ITEMS, [(1, question)]))
+    assert [(row.start, row.edits) for row in found.collect()] == [(1, 0)]
+
+
 def test_an_empty_table_on_either_side(spark):
     rows = [(1, prose(0, 20))]
     assert find_leaks(documents(spark, []), table(spark, ITEMS, rows)).collect() == []
