@@ -51,12 +51,17 @@ def opens_run(values: np.ndarray) -> np.ndarray:
     return opens
 
 
+def slices(batch: pa.RecordBatch, weights: pa.Array, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch between rows into slices that weigh about ``size``, to bound the working memory."""
+    before = offsets_of(weights.fill_null(0).to_numpy())[:-1]
+    for start, end in pairwise([*np.flatnonzero(opens_run(before // size)), batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = 2**20) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into slices of about ``size`` bytes of ``text``, to bound the working memory."""
+    """The :func:`slices` of batches by the bytes of their ``text``."""
     for batch in batches:
-        before = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
-        for start, end in pairwise([*np.flatnonzero(opens_run(before // size)), batch.num_rows]):
-            yield batch.slice(start, end - start)
+        yield from slices(batch, pc.binary_length(batch["text"]), size)
 
 
 def utf8(texts: pa.Array) -> Ragged:

@@ -52,20 +52,15 @@ def without_keys(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     return rows.join(keys, key == keys[0], "left_anti")
 
 
-def spliced(units: Column, spans: Column, filler: str) -> Column:
-    """Join an array of strings, with ``filler`` in place of each stretch that the spans cover.
+def spliced(spans: Column, length: Column, excerpt: Callable[[Column, Column], Column], filler: str = "") -> Column:
+    """A text of ``length`` units with ``filler`` in place of each stretch that the spans cover.
 
-    ``spans`` holds structs of ``start`` and exclusive ``end``, in any order. With starts and ends
-    sorted separately, what no span covers lies between an end and the next start beyond it.
+    ``spans`` holds structs of ``start`` and exclusive ``end`` in any order, and ``excerpt(start, count)`` gives
+    some units. With starts and ends sorted separately, what no span covers lies between an end and the next
+    start beyond it.
     """
-
-    def join_gaps(units: Column) -> Column:
-        opens = F.array_prepend(F.sort_array(spans["end"]), 0)
-        gaps = F.arrays_zip(opens.alias("start"), F.sort_array(spans["start"]).alias("end"))
-        gaps = F.filter(gaps, lambda gap, place: (place == 0) | gap["end"].isNull() | (gap["end"] > gap["start"]))
-        pieces = F.transform(
-            gaps, lambda gap: F.slice(units, gap["start"] + 1, F.coalesce(gap["end"], F.size(units)) - gap["start"])
-        )
-        return F.array_join(F.transform(pieces, lambda piece: F.array_join(piece, "")), filler)
-
-    return let(units, join_gaps)
+    opens, closes = F.array_prepend(F.sort_array(spans["end"]), 0), F.sort_array(spans["start"])
+    gaps = F.arrays_zip(opens.alias("start"), closes.alias("end"))
+    gaps = F.filter(gaps, lambda gap, place: (place == 0) | gap["end"].isNull() | (gap["end"] > gap["start"]))
+    pieces = F.transform(gaps, lambda gap: excerpt(gap["start"], F.coalesce(gap["end"], length) - gap["start"]))
+    return F.array_join(pieces, filler)

@@ -15,13 +15,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogflow.llm.columns import document_key, spare_name, spliced
+from catalogflow.llm.columns import document_key, let, spare_name, spliced
 from catalogflow.operators.joins import MOST_BROADCAST_ROWS
 from catalogflow.storage.scratch import pin, scratch_scope
 
 IDENTIFIER, SECRET, ENDPOINT, BREAK = "identifier", "secret", "endpoint", "break"
 MASK = "[REDACTED]"
 
+# Spark finds a place in a string by counting from its start, so a text is masked in pages of this length.
+_PAGE_CHARS = 256
+
 
 class Kind(NamedTuple):
     """A kind of part. Its span is group 1 of the pattern, which must end where the match ends.
@@ -89,7 +92,16 @@ def redact_secrets(docs: DataFrame, reach: int = 200, mask: str = MASK) -> DataF
     """
     found = spare_name()
     private = F.filter(found, lambda span: span["role"] != ENDPOINT)
-    text = F.when(F.size(private) > 0, spliced(F.split("text", ""), private, mask)).otherwise(F.col("text"))
+
+    def masked(pages: Column) -> Column:
+        def excerpt(start: Column, count: Column) -> Column:
+            first, more = (F.floor(chars / _PAGE_CHARS).cast("int") for chars in (start, count))
+            return F.concat_ws("", F.slice(pages, first + 1, more + 2)).substr(start % _PAGE_CHARS + 1, count)
+
+        return spliced(private, F.length("text"), excerpt, mask)
+
+    paged = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PAGE_CHARS}}}"), 0)
+    text = F.when(F.size(private) > 0, let(paged, masked)).otherwise(F.col("text"))
     return scan_secrets(docs, reach, found).withColumn("text", text).drop(found)
 
 

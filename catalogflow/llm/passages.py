@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogflow.llm.arrays import Ragged, combined, ragged, ranges, shingle_hashes, text_slices
-from catalogflow.llm.columns import SPACES, WORD, having_keys, or_empty, spare_name, spliced
+from catalogflow.llm.arrays import Ragged, combined, ragged, ranges, shingle_hashes, slices, text_slices
+from catalogflow.llm.columns import SPACES, WORD, having_keys, let, or_empty, spare_name, spliced
 from catalogflow.llm.compact_windows import signed_windows, window_overlaps
 from catalogflow.operators.joins import with_group_figures
 from catalogflow.storage.scratch import pin, scratch_scope
@@ -100,7 +100,11 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     span = F.struct(F.col("start_word").cast("int").alias("start"), F.col("end_word").cast("int").alias("end"))
     listed = passages.groupBy(F.struct(*_DOCUMENT).alias(key)).agg(F.collect_set(span).alias(cuts))
     words = F.regexp_extract_all("text", F.lit(f"[{SPACES}]*{WORD}[{SPACES}]*"), 0)
-    text = F.when(F.col(cuts).isNull(), F.col("text")).otherwise(spliced(words, F.col(cuts), ""))
+
+    def without_cuts(words: Column) -> Column:
+        return spliced(F.col(cuts), F.size(words), lambda at, count: F.concat_ws("", F.slice(words, at + 1, count)))
+
+    text = F.when(F.col(cuts).isNull(), F.col("text")).otherwise(let(words, without_cuts))
     joined = docs.withColumn(key, F.struct(*_identity(docs))).join(listed, key, "left")
     return joined.withColumn("text", text).drop(key, cuts)
 
@@ -176,7 +180,7 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, search: Search) -> D
 
 def _verify(search: Search, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each run of windows that are alike, and one with its content's ``digest`` for each that isn't."""
-    for batch in (batch.slice(first, 1024) for batch in batches for first in range(0, batch.num_rows, 1024)):
+    for batch in (part for batch in batches for part in slices(batch, batch["ours"].value_lengths(), 2**17)):
         ours, source = ragged(batch["ours"]), ragged(batch["theirs"])
         start, shift = batch["start"].to_numpy(), batch["shift"].to_numpy()
         is_foreign = batch["doc_id"].to_numpy() != batch["source_doc_id"].to_numpy()

@@ -120,25 +120,23 @@ def _surplus(items: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Most texts show by their hashes that no window repeats. Only the others have their windows sorted."""
-    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
-
-    def window(start: Column) -> list[Column]:
-        return [words[start + step] for step in range(WINDOW_WORDS)]
-
-    def spelt(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+    """Windows are compared by 64-bit hashes. Only the few texts in which one repeats have theirs sorted."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
-            return entry["words"].isin(F.get(ordered, place - 1)["words"], F.get(ordered, place + 1)["words"])
+            return entry["hash"].isin(F.get(ordered, place - 1)["hash"], F.get(ordered, place + 1)["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def covered(found: Column) -> Column:
-        steps = F.transform(found, lambda start, place: F.least(F.get(found, place + 1) - start, F.lit(WINDOW_WORDS)))
+    def covered(starts: Column) -> Column:
+        steps = F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(WINDOW_WORDS)))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    exact = let(let(F.sort_array(F.transform(starts, spelt)), repeated_starts), covered)
-    return F.when(let(hashes, _surplus) > 0, exact).otherwise(0)
+    def counted(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda value, start: F.struct(value.alias("hash"), start.alias("start")))
+        return F.when(_surplus(hashes) > 0, let(let(F.sort_array(placed), repeated_starts), covered)).otherwise(0)
+
+    def window_hash(start: Column) -> Column:
+        return F.xxhash64(*(words[start + step] for step in range(WINDOW_WORDS)))
+
+    return let(F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS), window_hash), counted)
