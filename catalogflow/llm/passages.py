@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogflow.llm.arrays import Ragged, combined, ragged, ranges, shingle_hashes, slices, text_slices
-from catalogflow.llm.columns import SPACES, WORD, having_keys, let, or_empty, spare_name, spliced
+from catalogflow.llm.columns import SPACES, WORD, let, or_empty, spare_name, spliced
 from catalogflow.llm.compact_windows import signed_windows, window_overlaps
 from catalogflow.operators.joins import with_group_figures
 from catalogflow.storage.scratch import pin, scratch_scope
@@ -170,8 +170,7 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, search: Search) -> D
 
     both = request(True, *_DOCUMENT, F.lit(0)), request(False, "source_doc_id", "source_hash", F.col("shift"))
     requests = candidates.select("candidate", F.inline(F.array(*both)))
-    involved = having_keys(texts, texts["doc_id"], requests.select("doc_id").distinct())
-    tokens = involved.mapInArrow(tokenize, "doc_id long, text_hash int, tokens array<int>")
+    tokens = texts.mapInArrow(tokenize, "doc_id long, text_hash int, tokens array<int>")
     excerpt = F.slice("tokens", F.col("first") + 1, F.col("length")).alias("excerpt")
     served = requests.join(tokens.hint("merge"), _DOCUMENT).select("candidate", "is_ours", excerpt)
     sides = F.max_by("excerpt", "is_ours").alias("ours"), F.min_by("excerpt", "is_ours").alias("theirs")
