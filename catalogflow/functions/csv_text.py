@@ -119,7 +119,7 @@ def unquoted(field: Column) -> Column:
 
 def unless_missing(value: Column) -> Column:
     """An unquoted value, or null if it is marked as missing."""
-    return F.when(~value.isin(*MISSING_MARKERS), value)
+    return F.when(~F.array_contains(F.split(F.lit(",".join(MISSING_MARKERS)), ","), value), value)
 
 
 def cell(field: Column) -> Column:

@@ -22,7 +22,7 @@ MOST_LARGE_GROUPS = 1000
 LARGE_GROUP_ROWS = 5000
 
 # Rows of a few dozen bytes each.
-MOST_BROADCAST_ROWS = 1_000_000
+MOST_BROADCAST_ROWS = 500_000
 
 _ROWS = "_rows_in_group"
 

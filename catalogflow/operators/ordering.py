@@ -80,7 +80,7 @@ def with_previous(rows: DataFrame, value: Column, by: str, order_by: str, period
 
 
 def dense_keys(
-    members: DataFrame, key: str, order_by: Sequence[str], by: Sequence[str] = (), start: int = 0
+    members: DataFrame, key: str, order_by: Sequence[str | Column], by: Sequence[str] = (), start: int = 0
 ) -> DataFrame:
     """Number each group's distinct members without gaps, nulls first, text in code-point order."""
     counted = running_totals(members.withColumn("members", F.lit(1)), ["members"], order_by, by)

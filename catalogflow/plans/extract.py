@@ -30,26 +30,24 @@ def extract(spark: SparkSession, landing: str, raw: str, remote: str | None = No
     """
     files.require_apart(spark, landing, raw, remote)
     zone = RawZone(spark, raw)
-    with scratch_scope(spark):
-        delivery = zone.land(Landing.open(spark, landing).annotated_rows())
-        report = store_report(delivery.report, files.join(raw, "_manifest", "last_report"), landing)
-        if remote:
-            _copy(zone, delivery.number, remote)
-        else:
-            log.warning("No remote folder given; the raw datasets stay in %s only", raw)
+    number, report = zone.land(Landing.open(spark, landing).annotated_rows())
+    review_report(report, zone.report_path, landing)
+    if remote:
+        _copy(zone, number, remote)
+    else:
+        log.warning("No remote folder given; the raw datasets stay in %s only", raw)
     return report
 
 
 def _copy(zone: RawZone, delivery: int, remote: str) -> None:
-    with optional_copy("the raw datasets", remote):
+    with scratch_scope(zone.spark), optional_copy("the raw datasets", remote):
         lost = RawZone(zone.spark, remote).copy_delivery(zone, delivery)
         if example := lost.first():
             log.error("Could not copy %d raw datasets to %s, such as %s: %s", lost.count(), remote, *example)
 
 
-def store_report(profile: DataFrame, path: str, landing: str) -> DataFrame:
-    """Store what became of each file and log the totals. Fails unless some source has been loaded."""
-    report = overwrite(profile, path)
+def review_report(report: DataFrame, path: str, landing: str) -> None:
+    """Log the totals of the report that is stored at ``path``. Fails unless some source has been loaded."""
     error = F.col("write_error") if "write_error" in report.columns else F.lit(None).cast("string")
     groups = report.groupBy("status", "flaw", error.isNotNull().alias("lost"))
     totals = groups.agg(F.count("*"), F.sum("row_count"), F.min(F.struct("file_path", error))).collect()

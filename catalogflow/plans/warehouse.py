@@ -11,7 +11,7 @@ from catalogflow.errors import ConfigurationError
 from catalogflow.operators.cleaning import clean
 from catalogflow.operators.expectations import summarize
 from catalogflow.plans.daily import Lake, scratch_lake
-from catalogflow.plans.extract import store_report
+from catalogflow.plans.extract import review_report
 from catalogflow.plans.model import Star
 from catalogflow.schemas import CLEAN_COLUMNS
 from catalogflow.sources.landing import Landing, catalog_rows
@@ -34,8 +34,8 @@ def build_warehouse(spark: SparkSession, lake: Lake) -> Star:
     folder = files.join(lake.root, "all_sources")
     files.require_apart(spark, lake.landing, folder, lake.target)
 
-    delivered = Landing.open(spark, lake.landing)
-    store_report(delivered.profile(), files.join(folder, "files"), lake.landing)
+    delivered, report_path = Landing.open(spark, lake.landing), files.join(folder, "files")
+    review_report(overwrite(delivered.profile(), report_path), report_path, lake.landing)
     cleaned = clean(overwrite(catalog_rows(delivered.loaded().records()), files.join(folder, "raw")))
     refused = _refused_sources(cleaned, files.join(folder, "refused"))
     accepted = cleaned.join(refused, "source", "left_anti").select(*CLEAN_COLUMNS, "extra_columns", "source")

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from catalogflow.errors import NoDatasetError
-from catalogflow.session import cached
 from catalogflow.storage import files
 from catalogflow.storage.datasets import overwrite_partitions, read_partitions
 
@@ -83,27 +82,21 @@ class MergedTable:
         number = state.batch + 1 if number is None else number
         if number <= state.batch:
             return
-        with cached(self.merge(rows)) as changes:
-            held = {part: state.slots.get(part, []) for part in self._parts_of(changes)}
-            free = {part: (slots[-1] + 1) % (2 * self.batches_per_copy) if slots else 0 for part, slots in held.items()}
-            due = {part for part, slots in held.items() if len(slots) >= self.batches_per_copy}
-            is_due = self.partition.isin(due)
-            compacted = [self.merge(self._scan(state, due).unionByName(changes.where(is_due)))] if due else []
-            for written in (changes.where(~is_due), *compacted):
-                self._write(written, free)
+        held = {part: state.slots.get(part, []) for part in self._parts_of(rows)}
+        free = {part: (slots[-1] + 1) % (2 * self.batches_per_copy) if slots else 0 for part, slots in held.items()}
+        due = {part for part, slots in held.items() if len(slots) >= self.batches_per_copy}
+        merged = self.merge(self._scan(state, due).unionByName(rows) if due else rows)
+        slot = F.from_json(F.lit(json.dumps(free)), "map<string,int>")[self.partition]
+        placed = merged.withColumns({_PART: self.partition, _SLOT: slot})
+        overwrite_partitions(placed.hint("rebalance", _PART), self.path, _PART, _SLOT)
 
         slots = {part: [free[part]] if part in due else [*slots, free[part]] for part, slots in held.items()}
-        state = _State(state.commits + 1, number, changes.schema.jsonValue(), state.slots | slots)
+        state = _State(state.commits + 1, number, merged.schema.jsonValue(), state.slots | slots)
         files.write_text(self.spark, files.join(self.path, _RECORDS, f"{state.commits % 2}.json"), json.dumps(state))
 
     def _parts_of(self, rows: DataFrame) -> set[str]:
         return set(rows.agg(F.collect_set(self.partition)).first()[0])
 
-    def _write(self, rows: DataFrame, slots: dict[str, int]) -> None:
-        slot = F.from_json(F.lit(json.dumps(slots)), "map<string,int>")[self.partition]
-        placed = rows.withColumns({_PART: self.partition, _SLOT: slot})
-        overwrite_partitions(placed.hint("rebalance", _PART), self.path, _PART, _SLOT)
-
     def _state(self) -> _State:
         """The later of the two records. One that a stop has cut short doesn't count."""
         states = [_State(0, -1, None, {})]

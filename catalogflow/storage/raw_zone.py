@@ -26,7 +26,15 @@ from catalogflow.errors import NoDatasetError
 from catalogflow.schemas import CLEAN_COLUMNS, NEEDED_FOR_CLEANING, RAW_CATALOG, RENAMED, raw_name
 from catalogflow.session import task_count
 from catalogflow.storage import files
-from catalogflow.storage.datasets import DATASET, Dataset, dataset_path, read_or_empty, read_parquet, read_partitions
+from catalogflow.storage.datasets import (
+    DATASET,
+    Dataset,
+    dataset_path,
+    overwrite,
+    read_or_empty,
+    read_parquet,
+    read_partitions,
+)
 from catalogflow.storage.scratch import pin
 from catalogflow.storage.task_files import locate, new_file
 
@@ -51,6 +59,7 @@ class RawZone:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.report_path = files.join(path, "_manifest", "last_report")
         self._manifest_path = files.join(path, "_manifest", "datasets")
 
     def has_manifest(self) -> bool:
@@ -63,7 +72,8 @@ class RawZone:
     def read(self) -> DataFrame:
         """The source and the catalogue columns of all current datasets; null where a source lacks one."""
         placed = StructType([*RAW_RECORDS, StructField(DELIVERY, LongType()), StructField(DATASET, StringType())])
-        rows = read_partitions(self.spark, self.path, [f"{DELIVERY}={number}" for number in self._in_use()], placed)
+        numbers = self._in_use() if len(self._numbers()) > 1 else self._numbers()
+        rows = read_partitions(self.spark, self.path, [f"{DELIVERY}={number}" for number in numbers], placed)
         return rows.join(self._current(), [DELIVERY, DATASET], "left_semi").select(*RAW_RECORDS.names)
 
     def latest(self) -> Dataset:
@@ -94,7 +104,7 @@ class RawZone:
         write = partial(_write_sources, files.qualified(self.spark, self._folder(number)))
         written = rows.sortWithinPartitions("file_path", "record_no").mapInArrow(write, outcome).groupBy("file")
         written = written.agg(F.collect_list("part").alias("parts"), F.max("write_error").alias("write_error"))
-        written = pin(written.select("file.*", "parts", "write_error"))
+        written = overwrite(written.select("file.*", "parts", "write_error"), self.report_path)
         self._record(written.where(F.size("parts") > 0).withColumn(DATASET, F.format_string(_NAME, "source")), number)
         return Delivery(number, written.drop("header", "parts"))
 
