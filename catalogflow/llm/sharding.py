@@ -84,10 +84,10 @@ def _small_ranges(records: DataFrame, share: float) -> _Ranges:
         overfull = (ranges.least < ranges.greatest) & (ranges.size > np.where(one_text, max(limit, largest), limit))
         if not overfull.any():
             return ranges
-        # A cut before a range's last key makes sure that it shrinks, whatever the sample.
-        cuts = np.concatenate((_quantile_keys(records, ranges, overfull, limit / 2), ranges.greatest[overfull]))
-        between_copies = one_text[np.searchsorted(ranges.least, cuts, "right") - 1]
-        bounds = np.union1d(bounds, np.where(between_copies, cuts, cuts >> _ID_BITS << _ID_BITS))
+        # Cuts fall between texts unless a range has only one. That before its last key makes sure that it shrinks.
+        grain = np.where(one_text, 1, 2**_ID_BITS) * overfull
+        lasts = ranges.greatest[overfull] & -grain[overfull]
+        bounds = np.unique(np.concatenate((bounds, lasts, _splitters(records, ranges.least, grain, limit / 2))))
 
 
 def _counted(records: DataFrame, bounds: np.ndarray) -> _Ranges:
@@ -96,18 +96,20 @@ def _counted(records: DataFrame, bounds: np.ndarray) -> _Ranges:
     return _Ranges(*(column.to_numpy() for column in counts.toArrow().sort_by("range").columns[1:]))
 
 
-def _quantile_keys(records: DataFrame, ranges: _Ranges, chosen: np.ndarray, step: float) -> np.ndarray:
-    """Keys about ``step`` bytes apart in the chosen ranges. A record's chance to be drawn follows its size."""
+def _splitters(records: DataFrame, bounds: np.ndarray, grain: np.ndarray, step: float) -> np.ndarray:
+    """Quantiles about ``step`` bytes apart, as multiples of their range's ``grain``; none where that is 0.
+
+    A record's chance to be drawn follows its size. What weighs more than a step gets a range of its own.
+    """
     stands_for = step / SAMPLES_PER_RANGE
-    draw = F.pmod(F.xxhash64("key", F.lit(len(chosen))), F.lit(2**53)) / 2**53
-    drawn = records.where(draw * stands_for < F.col("size"))
-    sample = drawn.groupBy("key").agg(F.sum(F.greatest("size", F.lit(stands_for)))).toArrow().sort_by("key")
-    keys, weights = (column.to_numpy() for column in sample.columns)
+    draw = F.pmod(F.xxhash64("key", F.lit(len(bounds))), F.lit(2**53)) / 2**53
+    drawn = records.where(draw * stands_for < F.col("size")).withColumn("grain", _by_range(F.col("key"), bounds, grain))
+    sample = drawn.where(F.col("grain") > 0).groupBy(F.col("key").bitwiseAND(-F.col("grain")).alias("key"), "grain")
+    sample = sample.agg(F.sum(F.greatest("size", F.lit(stands_for)))).toArrow().sort_by("key")
+    keys, grains, weights = (column.to_numpy() for column in sample.columns)
 
     through = np.cumsum(weights)
-    crosses = through // step > (through - weights) // step
-    follows_heavy = np.concatenate(([False], weights > step))[:-1]
-    return keys[(crosses | follows_heavy) & chosen[np.searchsorted(ranges.least, keys, "right") - 1]]
+    return np.concatenate((keys[through // step > (through - weights) // step], (keys + grains)[weights > step]))
 
 
 def _by_range(key: Column, bounds: np.ndarray, values: np.ndarray) -> Column:
