@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from catalogflow.llm.arrays import Ragged, offsets_of, ranges, text_slices, utf8
 from catalogflow.llm.columns import decodable
 
-# A task forgets the words it knows once they take this many bytes.
+# A worker forgets the words it knows once they take this many bytes.
 _MEMORY_BYTES = 2**25
 _WORDS_PER_CALL = 1000
 
@@ -31,13 +31,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     A null or empty text is the closing id alone, and a long one is tokenized whole. Every row gives its
     own pieces, repeats and null ids too. Other columns are ignored, and no rows give none.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    # A worker keeps its copy of a broadcast from task to task, and with it the words that it has learnt.
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         for batch in text_slices(batches, 2**22):
-            encoder = encoder or Encoder(definition.value)
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = encoder.value.encode(batch["text"])
             closed = Ragged(np.insert(ids, offsets[1:], end_id).astype("<u4"), offsets + np.arange(len(offsets)))
             yield _pieces(batch["doc_id"], closed, max_tokens)
 
@@ -49,7 +49,6 @@ class Encoder:
     """Gives the ids of a tokenizer, but with a byte-level one works out each distinct word only once."""
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -98,7 +97,9 @@ class Encoder:
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """The place of each distinct word among the known ones, to which the new ones are added."""
-        places = pc.index_in(words, self.words).fill_null(-1).to_numpy().astype(np.int64)
+        wanted = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(new))
         lots = (new.slice(first, _WORDS_PER_CALL).to_pylist() for first in range(0, len(new), _WORDS_PER_CALL))
