@@ -64,7 +64,6 @@ def review_report(report: DataFrame, path: str, landing: str) -> None:
         raise NoSourceError(f"no CSV file in {landing}")
     if not any(total.status == LOADED and not total.lost for total in totals):
         raise NoDatasetError(f"none of the CSV files in {landing} could be read and written")
-    return report
 
 
 def rescue(spark: SparkSession, landing: str, accepted: str, quarantine: str) -> DataFrame:

@@ -151,7 +151,7 @@ def _write_sources(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         outcomes.append({"file": file})
         if file["row_count"] is None:
             continue
-        opening = _own_columns(first, file["header"]).slice(0, file["row_count"])
+        opening = _own_columns(first, file["header"])
         try:
             with new_file(system, f"{dataset_path(root, _NAME % file['source'])}/{part}") as sink:
                 with pq.ParquetWriter(sink, opening.schema, store_schema=False) as writer:
@@ -173,10 +173,12 @@ def _cut_by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _own_columns(rows: pa.RecordBatch, header: Sequence[str]) -> pa.RecordBatch:
-    """``source`` and a column for each field of the header, typed if the catalogue knows it under either name.
+    """The records' ``source`` and a column for each header field, typed if the catalogue knows it under either name.
 
     A name that is empty, or that Spark couldn't tell from another, gets a number: ``Price`` becomes ``Price_1``.
     """
+    if rows["record_no"].null_count:
+        rows = rows.filter(rows["record_no"].is_valid())
     columns, taken, extra_places = {"source": rows["source"]}, {"", *_RESERVED}, itertools.count()
     for name in header:
         is_bound = name in RAW_CATALOG.names and name not in columns

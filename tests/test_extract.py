@@ -7,6 +7,7 @@ import pytest
 
 from catalogflow.errors import ConfigurationError, NoDatasetError, NoSourceError
 from catalogflow.plans.extract import csv_reject_split, extract, extract_landing_files, rescue
+from catalogflow.sources.landing import Landing, landed_files
 from catalogflow.storage.datasets import dataset_path, no_rows, overwrite
 from catalogflow.storage.raw_zone import RAW_RECORDS, RawZone
 from tests import plain_csv
@@ -80,6 +81,17 @@ def test_each_source_is_stored_with_its_own_columns(spark, tmp_path):
     assert stored_ids(spark, tmp_path / "raw") == [("a", 1)]
 
 
+def test_a_large_file_is_written_by_several_tasks_as_one_dataset(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("catalogflow.sources.large_files.BLOCK_BYTES", 8)
+    records = b"".join(b"%d,m%d\n" % (number, number) + b"\n" * (number % 30) for number in range(100))
+    landing = write_files(tmp_path / "landing", {"a.csv": b"id,market\n" + records, "b.csv": b"id\n" + records})
+    zone = RawZone(spark, str(tmp_path / "raw"))
+    _, report = zone.land(Landing.of(landed_files(spark, landing), landing, largest_whole=0).annotated_rows())
+    assert sorted(report.select("source", "status").collect()) == [("a", "loaded"), ("b", "skipped")]
+    assert sorted(zone.latest().rows.select("id", "market").collect()) == [(n, f"m{n}") for n in range(100)]
+    assert len(zone.latest().rows.inputFiles()) > 1
+
+
 def test_a_stopped_extraction_leaves_the_earlier_datasets(spark, tmp_path, monkeypatch):
     raw = str(tmp_path / "raw")
     extract(spark, write_files(tmp_path / "landing", {"a.csv": b"id\n1"}), raw)
