@@ -27,7 +27,7 @@ from catalogflow.llm.columns import document_key, having_keys, or_empty, spare_n
 from catalogflow.llm.signature_trees import can_link, spanning_links
 from catalogflow.operators.components import connected_components
 from catalogflow.operators.joins import join_groups, with_group_figures
-from catalogflow.operators.ordering import running_totals
+from catalogflow.operators.ordering import dense_keys, running_totals
 from catalogflow.session import task_count
 from catalogflow.storage.scratch import pin, scratch_scope
 
@@ -140,15 +140,17 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     members = pin(running_totals(members, ["weight"], order, by=["tree"]).withColumn("tile", tile))
 
     roots = _root_pairs(prefixes.join(members.select("set_id", "tree"), "set_id"), percent)
-    side = F.posexplode(F.array_distinct(F.array("ours", "theirs"))).alias("side", "at")
-    sides = _descended(roots, members, percent).select("ours", "theirs", side)
+    # Dealt out in turn, heaviest first, the few heavy pairs of tiles don't meet in one task as they would by hashes.
+    pairs = dense_keys(pin(_descended(roots, members, percent)), "pair", [F.desc("load"), "ours", "theirs"])
+    tasks, side = task_count(sets.sparkSession), F.posexplode(F.array_distinct(F.array("ours", "theirs")))
+    sides = pin(pairs.select("pair", (F.col("pair") % tasks).cast("int").alias("task"), side.alias("side", "at")))
     tiles = members.select("set_id", _address("tree", F.col("tile")).alias("at")).join(sets, "set_id")
-    meetings = tiles.join(pin(sides), "at").drop("at").repartition(task_count(sets.sparkSession), "ours", "theirs")
+    meetings = tiles.join(sides, "at").drop("at").repartitionById(tasks, "task")
 
     def compare(both: pa.Table) -> pa.Table:
         return spanning_links(both, percent)
 
-    found = meetings.groupBy("ours", "theirs").applyInArrow(compare, "node long, other long")
+    found = meetings.groupBy("task", "pair").applyInArrow(compare, "node long, other long")
     return found.union(members.where("in_core").select("set_id", "centre"))
 
 
@@ -199,7 +201,8 @@ def _address(tree: str, number: Column) -> Column:
 
 def _summary() -> Column:
     """Aggregate: what a node knows of the sets below it."""
-    return F.struct(F.min("size").alias("smallest"), F.max("size").alias("largest"), F.max("overlap").alias("overlap"))
+    sizes = F.min("size").alias("smallest"), F.max("size").alias("largest"), F.sum("size").alias("total")
+    return F.struct(*sizes, F.max("overlap").alias("overlap"))
 
 
 def _can_link(ours: Column, theirs: Column, percent: int) -> Column:
@@ -225,5 +228,7 @@ def _descended(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
         pairs = pairs.join(nodes.toDF("theirs", "their_child", "their_sets", "their_core"), "theirs")
         connected = (F.col("ours.tree") == F.col("theirs.tree")) & F.col("our_core") & F.col("their_core")
         hopeful = ~connected & _can_link(F.col("our_sets"), F.col("their_sets"), percent)
-        pairs = pairs.where(hopeful).select("our_child", "their_child").toDF("ours", "theirs").where("ours <= theirs")
+        load = F.col("our_sets.total") + F.col("their_sets.total")
+        pairs = pairs.where(hopeful).select("our_child", "their_child", load).toDF("ours", "theirs", "load")
+        pairs = pairs.where("ours <= theirs")
     return pairs
