@@ -3,9 +3,9 @@
 1. A text with too many shingles that no other text has can link with nothing, and is set aside.
 2. The other sets are planted in trees, so that a family of near copies shares one. Two similar sets
    have one of their rarest shingles in common, so only trees that do need to meet.
-3. Pairs of trees are descended together, and a pair of nodes is dropped as soon as its greatest possible
-   overlap is too small for its sizes. The upper levels are joins; below a tile of bounded size, a task
-   goes on with bitmaps (:mod:`catalogflow.llm.signature_trees`).
+3. Pairs of trees are descended together, and a pair of nodes is dropped as soon as the greatest overlap
+   that its bitmaps allow is too small for its sizes. The upper levels are joins; from tiles of bounded
+   size on, a task goes on alone (:mod:`catalogflow.llm.signature_trees`).
 
 No link is lost, but only those that connect something new are listed. Copies are one set. In a tree of
 many tiles, the sets that link with its most typical one form a core that is never compared with itself.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from catalogflow.functions.hashing import fingerprint
 from catalogflow.llm.arrays import Ragged, offsets_of, opens_run, shingle_hashes, text_slices
 from catalogflow.llm.columns import document_key, having_keys, or_empty, spare_name, without_keys
-from catalogflow.llm.signature_trees import can_link, spanning_links
+from catalogflow.llm.signature_trees import FOLDED_WORDS, can_link, folded_bitmaps, spanning_links
 from catalogflow.operators.components import connected_components
 from catalogflow.operators.joins import join_groups, with_group_figures
 from catalogflow.operators.ordering import dense_keys, running_totals
@@ -137,7 +137,8 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     members = pin(_planted(prefixes, sets, percent))
     order = [F.desc("in_core"), F.desc(F.col("overlap") / F.col("size")), "set_id"]
     tile = F.floor((F.col("running_weight") - F.col("weight")) / TILE_SHINGLES)
-    members = pin(running_totals(members, ["weight"], order, by=["tree"]).withColumn("tile", tile))
+    members = running_totals(members, ["weight"], order, by=["tree"]).withColumn("tile", tile)
+    members = pin(members.join(_signatures(sets), "set_id"))
 
     roots = _root_pairs(prefixes.join(members.select("set_id", "tree"), "set_id"), percent)
     # Dealt out in turn, heaviest first, the few heavy pairs of tiles don't meet in one task as they would by hashes.
@@ -199,15 +200,25 @@ def _address(tree: str, number: Column) -> Column:
     return F.struct(F.col(tree).alias("tree"), number.cast("long").alias("number"))
 
 
-def _summary() -> Column:
+def _bit_count(bitmap: Column | str) -> Column:
+    return F.aggregate(bitmap, F.lit(0), lambda count, word: count + F.bit_count(word))
+
+
+def _signatures(sets: DataFrame) -> DataFrame:
+    """Each set's folded ``bitmap``, and the number of its tokens that are ``hidden`` behind another's bit."""
+    folded = sets.withColumn("bitmap", F.arrow_udf(folded_bitmaps, "array<long>")("tokens"))
+    return folded.select("set_id", "bitmap", (F.col("size") - _bit_count("bitmap")).alias("hidden"))
+
+
+def _summary(*more: Column) -> Column:
     """Aggregate: what a node knows of the sets below it."""
-    sizes = F.min("size").alias("smallest"), F.max("size").alias("largest"), F.sum("size").alias("total")
-    return F.struct(*sizes, F.max("overlap").alias("overlap"))
+    sizes = F.min("size").alias("smallest"), F.max("size").alias("largest")
+    return F.struct(*sizes, F.max("overlap").alias("overlap"), *more)
 
 
-def _can_link(ours: Column, theirs: Column, percent: int) -> Column:
+def _can_link(ours: Column, theirs: Column, percent: int, *more_bounds: Column) -> Column:
     sizes = [(node["smallest"], node["largest"]) for node in (ours, theirs)]
-    return can_link(F.least(ours["overlap"], theirs["overlap"]), *sizes, percent)
+    return can_link(F.least(ours["overlap"], theirs["overlap"], *more_bounds), *sizes, percent)
 
 
 def _root_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
@@ -220,15 +231,26 @@ def _root_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
 
 def _descended(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Follow pairs of roots down to the pairs of tiles that may hold a link between sets not yet connected."""
+    node = _summary(
+        F.array(*(F.bit_or(F.col("bitmap")[word]) for word in range(FOLDED_WORDS))).alias("bitmap"),
+        F.max("hidden").alias("hidden"),
+        F.bool_and("in_core").alias("in_core"),
+        F.sum("size").alias("load"),
+    )
+    ours, theirs = F.col("our_sets"), F.col("their_sets")
+    common_bits = _bit_count(F.zip_with(ours["bitmap"], theirs["bitmap"], lambda left, right: left.bitwiseAND(right)))
+    connected = (F.col("ours.tree") == F.col("theirs.tree")) & ours["in_core"] & theirs["in_core"]
+    hopeful = ~connected & _can_link(ours, theirs, percent, common_bits + F.least(ours["hidden"], theirs["hidden"]))
+
     last_tile = members.agg(F.max("tile")).first()[0] or 1
     for shift in reversed(range(0, last_tile.bit_length(), _LEVEL_BITS)):
-        parent, node = (_address("tree", F.shiftright("tile", bits)) for bits in (shift + _LEVEL_BITS, shift))
-        nodes = members.groupBy(parent, node).agg(_summary(), F.bool_and("in_core"))
-        pairs = pairs.join(nodes.toDF("ours", "our_child", "our_sets", "our_core"), "ours")
-        pairs = pairs.join(nodes.toDF("theirs", "their_child", "their_sets", "their_core"), "theirs")
-        connected = (F.col("ours.tree") == F.col("theirs.tree")) & F.col("our_core") & F.col("their_core")
-        hopeful = ~connected & _can_link(F.col("our_sets"), F.col("their_sets"), percent)
-        load = F.col("our_sets.total") + F.col("their_sets.total")
-        pairs = pairs.where(hopeful).select("our_child", "their_child", load).toDF("ours", "theirs", "load")
-        pairs = pairs.where("ours <= theirs")
+        parent, child = (_address("tree", F.shiftright("tile", bits)) for bits in (shift + _LEVEL_BITS, shift))
+        nodes = members.groupBy(parent, child).agg(node)
+        pairs = (
+            pairs.join(nodes.toDF("ours", "our_child", "our_sets"), "ours")
+            .join(nodes.toDF("theirs", "their_child", "their_sets"), "theirs")
+            .where((F.col("our_child") <= F.col("their_child")) & hopeful)
+            .select("our_child", "their_child", ours["load"] + theirs["load"])
+            .toDF("ours", "theirs", "load")
+        )
     return pairs

@@ -1,8 +1,8 @@
-"""The lower levels of the signature trees: two tiles of token sets, compared inside one task.
+"""The nodes of the signature trees, and their lower levels: two tiles of token sets, compared inside one task.
 
-A node holds the OR of its sets' token bitmaps and the range of their sizes. Every token that two sets of
-the tiles share has a bit of its own. So the bits that two nodes have in common bound the overlap of any
-two sets below them, and at the leaves they are the overlap.
+A node holds the OR of its sets' token bitmaps and the range of their sizes. The bits that two nodes have
+in common bound the overlap of any two sets below them. Above the tiles, tokens are folded into a bitmap of
+fixed width. Within two tiles every shared token has a bit of its own, so at the leaves the bound is the overlap.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow as pa
 from catalogflow.llm.arrays import Ragged, ragged
 
 FANOUT = 4
+FOLDED_WORDS = 32
 _WORDS_AT_ONCE = 2**20
 
 
@@ -41,6 +42,14 @@ def can_link(overlap: Any, sizes: tuple[Any, Any], other_sizes: tuple[Any, Any],
     return enough & (100 * largest >= percent * other_smallest) & (100 * other_largest >= percent * smallest)
 
 
+def folded_bitmaps(tokens: pa.Array) -> pa.Array:
+    """For each set, ``FOLDED_WORDS`` numbers of 64 bits in which every token sets one bit."""
+    sets = ragged(tokens)
+    bits = np.zeros((len(tokens), 64 * FOLDED_WORDS), bool)
+    bits[np.repeat(np.arange(len(tokens)), sets.lengths), sets.values % bits.shape[1]] = True
+    return Ragged(np.packbits(bits).view(np.int64), np.arange(len(tokens) + 1) * FOLDED_WORDS).to_arrow()
+
+
 def spanning_links(tiles: pa.Table, percent: int) -> pa.Table:
     """Edges that connect whatever is linked between side 0 and side 1, or within side 0 if it is alone."""
     tiles = tiles.sort_by("size")

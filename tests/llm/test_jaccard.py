@@ -78,18 +78,30 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, width, percent,
     assert Counter(map(tuple, found.collect())) == components(rows, width, percent)
 
 
-def test_a_large_family_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
-    descend, meetings = jaccard._descended, []
-
-    def counted(*arguments):
-        pairs = descend(*arguments)
-        meetings.append(pairs.count())
+@pytest.fixture
+def meetings(monkeypatch):
+    """Gets the number of pairs of trees that are descended, and of the pairs of tiles that this leaves."""
+    descend, counts = jaccard._descended, {}
+
+    def counted(roots, *arguments):
+        pairs = descend(roots, *arguments)
+        counts.update(trees=roots.count(), tiles=pairs.count())
         return pairs
 
     monkeypatch.setattr(jaccard, "_descended", counted)
+    return counts
+
+
+def test_a_large_family_of_near_copies_is_not_compared_with_itself(spark, meetings):
     rows = [(number, f"{prose(0, 80)} page{number}") for number in range(6000)]
     assert {row.component_id for row in similarity_components(documents(spark, rows)).collect()} == {0}
-    assert meetings == [0]
+    assert meetings == {"trees": 1, "tiles": 0}
+
+
+def test_trees_that_share_a_shingle_by_chance_are_parted_by_their_bitmaps(spark, meetings):
+    rows = [(number, prose(number, 40)) for number in range(600)]
+    assert all(row.component_id == row.doc_id for row in similarity_components(documents(spark, rows), 1).collect())
+    assert meetings["tiles"] < meetings["trees"] / 2
 
 
 def test_one_row_of_each_group_stays(spark):
