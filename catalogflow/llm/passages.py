@@ -91,6 +91,22 @@ def repeated_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
         )
 
 
+def repeated_spans(passages: DataFrame) -> DataFrame:
+    """Unite the :func:`repeated_passages` of each document that touch or overlap.
+
+    Returns ``doc_id``, ``start_word``, ``end_word``, the least ``similarity``, all ``source_doc_ids``, and as
+    ``source_doc_id`` the source of the longest passage, the least id of several.
+    """
+    longest_first = F.struct(F.col("start") - F.col("end"), "source_doc_id")
+    figures = (
+        F.min_by("source_doc_id", longest_first).alias("source_doc_id"),
+        F.sort_array(F.collect_set("source_doc_id")).alias("source_doc_ids"),
+        F.min("similarity").alias("similarity"),
+    )
+    spans = _merged(passages.withColumnsRenamed({"start_word": "start", "end_word": "end"}), _DOCUMENT, *figures)
+    return spans.withColumnsRenamed({"start": "start_word", "end": "end_word"}).drop("text_hash")
+
+
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """Cut the :func:`repeated_passages` out of the texts, each word with the white space after it.
 

@@ -12,7 +12,7 @@ from catalogflow.llm.credentials import scan_secrets
 from catalogflow.llm.decontamination import find_leaks
 from catalogflow.llm.jaccard import similarity_components
 from catalogflow.llm.packing import pack_pieces
-from catalogflow.llm.passages import repeated_passages
+from catalogflow.llm.passages import repeated_passages, repeated_spans
 from catalogflow.llm.quality import judge_documents
 from catalogflow.llm.sharding import assign_shards, record_size
 from catalogflow.llm.tokens import token_pieces
@@ -85,8 +85,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the passages of about fifty words or more that repeat an earlier document, each with its source."""
-    return repeated_passages(read_table(spark, data_dir, DOCUMENTS)).drop("text_hash")
+    """List the stretches of about fifty words or more that repeat earlier documents, each with its sources."""
+    return repeated_spans(repeated_passages(read_table(spark, data_dir, DOCUMENTS)))
 
 
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

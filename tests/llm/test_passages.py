@@ -12,6 +12,7 @@ from catalogflow.llm.arrays import Ragged, offsets_of
 from catalogflow.llm.compact_windows import compact_windows, window_overlaps
 from catalogflow.llm.passages import Search, remove_passages, repeated_passages
 from catalogflow.llm.queries import duplicate_passages
+from catalogflow.sources.tables import read_table
 from tests.helpers import table_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 
@@ -61,7 +62,15 @@ def test_overlaps_are_those_of_the_windows_as_sets(pairs, span):
 
 def test_no_repeat_in_the_sample_documents_is_missed(spark, shop_dir):
     texts = {row["doc_id"]: row["text"] for row in table_rows(shop_dir, "documents")}
-    assert_sound_and_complete(texts, duplicate_passages(spark, shop_dir).collect())
+    passages = repeated_passages(read_table(spark, shop_dir, "documents")).collect()
+    assert_sound_and_complete(texts, passages)
+
+    def words(rows):
+        return Counter((row.doc_id, word) for row in rows for word in range(row.start_word, row.end_word))
+
+    spans = duplicate_passages(spark, shop_dir).collect()
+    assert words(spans) == dict.fromkeys(words(passages), 1)
+    assert {(row.doc_id, source) for row in spans for source in row.source_doc_ids} == {row[:2] for row in passages}
 
 
 def test_near_copies_are_found_and_so_are_repeats_behind_a_decoy(spark):
