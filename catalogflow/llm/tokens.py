@@ -31,13 +31,15 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     A null or empty text is the closing id alone, and a long one is tokenized whole. Every row gives its
     own pieces, repeats and null ids too. Other columns are ignored, and no rows give none.
     """
-    # A worker keeps its copy of a broadcast from task to task, and with it the words that it has learnt.
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
+    # A worker keeps its copy of a broadcast from task to task, and with it the encoder and the words it has learnt.
+    kept = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        if "encoder" not in kept.value:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            kept.value["encoder"] = Encoder(kept.value["definition"])
         for batch in text_slices(batches, 2**22):
-            ids, offsets = encoder.value.encode(batch["text"])
+            ids, offsets = kept.value["encoder"].encode(batch["text"])
             closed = Ragged(np.insert(ids, offsets[1:], end_id).astype("<u4"), offsets + np.arange(len(offsets)))
             yield _pieces(batch["doc_id"], closed, max_tokens)
 
