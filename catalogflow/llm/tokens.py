@@ -17,7 +17,7 @@ from catalogflow.llm.arrays import Ragged, offsets_of, ranges, text_slices, utf8
 from catalogflow.llm.columns import decodable
 
 # A worker forgets the words it knows once they take this many bytes.
-_MEMORY_BYTES = 2**25
+_MEMORY_BYTES = 2**24
 _WORDS_PER_CALL = 1000
 
 
@@ -38,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
         if "encoder" not in kept.value:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             kept.value["encoder"] = Encoder(kept.value["definition"])
-        for batch in text_slices(batches, 2**22):
+        for batch in text_slices(batches, 2**21):
             ids, offsets = kept.value["encoder"].encode(batch["text"])
             closed = Ragged(np.insert(ids, offsets[1:], end_id).astype("<u4"), offsets + np.arange(len(offsets)))
             yield _pieces(batch["doc_id"], closed, max_tokens)
