@@ -14,7 +14,7 @@ from catalogflow.llm.passages import Search, remove_passages, repeated_passages
 from catalogflow.llm.queries import duplicate_passages
 from catalogflow.sources.tables import read_table
 from tests.helpers import table_rows
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
 
 
 def assert_sound_and_complete(texts, passages):
@@ -89,6 +89,23 @@ def test_near_copies_are_found_and_so_are_repeats_behind_a_decoy(spark):
     assert {(row.doc_id, row.source_doc_id) for row in found} == {(doc_id, doc_id - 1) for doc_id in range(41, 245, 2)}
 
 
+def test_nearly_all_words_of_merely_similar_windows_are_found(spark):
+    """Every pair of texts in a family is compared at every plausible shift."""
+    texts = {doc_id: edited(prose(doc_id // 8, 200), doc_id, 6) for doc_id in range(160)}
+    shingles = {doc_id: list(zip(*(text.split()[step:] for step in range(5)))) for doc_id, text in texts.items()}
+    windows = {doc_id: [set(own[at : at + 46]) for at in range(len(own) - 45)] for doc_id, own in shingles.items()}
+    expected = set()
+    for doc_id, start in ((doc_id, start) for doc_id in texts for start in range(len(windows[doc_id]))):
+        ours, earlier = windows[doc_id][start], range(doc_id - doc_id % 8, doc_id)
+        others = (theirs for other in earlier for theirs in windows[other][max(start - 12, 0) : start + 13])
+        if any(9 * len(ours & theirs) >= 4 * (len(ours) + len(theirs)) for theirs in others):
+            expected.update((doc_id, word) for word in range(start + 5, start + 45))
+
+    passages = repeated_passages(documents(spark, list(texts.items()))).collect()
+    found = {(row.doc_id, word) for row in passages for word in range(row.start_word, row.end_word)}
+    assert len(expected & found) >= 0.9 * len(expected) > 0
+
+
 def test_odd_rows_and_the_removal_of_repeats(spark):
     passage, long = prose(1, 60), prose(2, 200_000)
     before, after = prose(3, 20), prose(4, 20)

@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -46,5 +47,15 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
         assert (tokenizer.decode(ids[:-1]), ids[-1]) == (text, 0)
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, name):
+    texts = [None, None, "", " \n", prose(2, 30)]
+    rows = [(doc_id, text, None) for doc_id, text in zip([None, 1, 2, 3, None], texts)] * 2
+    docs = with_clashing_columns(documents(spark, rows), "queries", "tokens", "packing")
+    found = dict(corpus_pipeline.STAGES)[name](spark, docs, write_tables(spark, tmp_path, docs)).collect()
+    expected = {"quality_rules": rows[4::5], "ngram_jaccard_join": rows[:5]}.get(name, rows)
+    assert Counter(row.doc_id for row in found) == Counter(row[0] for row in expected)
+
+
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents(spark, []))).collect() == []
