@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from catalogflow.llm.arrays import offsets_of
 from catalogflow.llm.bin_completion import fewest_bins
 from catalogflow.llm.columns import spare_name
+from catalogflow.session import task_count
 from catalogflow.storage.scratch import pin
 
 
@@ -45,8 +46,10 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, pool_pieces: int = 20_000, e
         offset = (before - before[offsets_of(counts)[sequence]])[by_length]
         return pa.table({"serial": pool["serial"], "sequence_id": sequence_id, "offset": offset})
 
-    dealt = pieces.select(F.pmod(F.xxhash64(serial), F.lit(pools)).cast("int"), serial, "length")
-    pooled = dealt.toDF("pool", "serial", "length").repartitionById(pools, "pool").groupBy("pool")
+    tasks = min(pools, task_count(pieces.sparkSession))
+    dealt = pieces.select(F.pmod(F.xxhash64(serial), F.lit(pools)), serial, "length").toDF("pool", "serial", "length")
+    dealt = dealt.withColumn("task", (F.col("pool") % tasks).cast("int"))
+    pooled = dealt.repartitionById(tasks, "task").groupBy("task", "pool")
     places = pooled.applyInArrow(pack, "serial long, sequence_id long, offset long")
     return pieces.join(places.withColumnRenamed("serial", serial), serial).drop(serial)
 

@@ -94,7 +94,7 @@ def test_odd_rows_in_several_pools_come_back_from_the_sequences(spark):
     texts = [*ODD_TEXTS, *(" a" * count for count in (2046, 2047, 2048, 4095)), prose(0, 100_000), "x" * 100_000]
     rows = [*enumerate(texts), *[(None, "same"), (3, prose(1, 100))] * 50]
     pieces = training_pieces(with_clashing_columns(documents(spark, rows), "tokens"))
-    packed = pack_pieces(with_clashing_columns(pieces, "packing"), 2048, pool_pieces=100)
+    packed = pack_pieces(with_clashing_columns(pieces, "packing"), 2048, pool_pieces=25)
     found = packed.collect()
     filled = checked_sequences(found, rows)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
