@@ -161,7 +161,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     If one is, their ``overlap`` is at most the number of shingles from it on, in order of rarity.
     ``popularity`` is the number of prefixes that hold the shingle.
     """
-    tokens = sets.select("set_id", "size", F.explode("tokens").alias("token"))
+    tokens = pin(sets.select("set_id", "size", F.explode("tokens").alias("token")))
     shared = with_group_figures(tokens, "token", F.count("*").alias("holders"), having=F.col("holders") > 1)
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), F.desc("token"))
     overlap, size = F.col("overlap"), F.col("size")
