@@ -134,7 +134,7 @@ def _sociable(census: DataFrame, distinct: DataFrame, percent: int) -> DataFrame
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Edges between ``set_id``s that connect just the sets that chains of similar pairs connect."""
     prefixes = pin(_prefixes(sets, percent))
-    members = pin(_planted(prefixes, sets, percent))
+    members = pin(_with_cores(pin(_planted(prefixes)), sets, percent))
     order = [F.desc("in_core"), F.desc(F.col("overlap") / F.col("size")), "set_id"]
     tile = F.floor((F.col("running_weight") - F.col("weight")) / TILE_SHINGLES)
     members = running_totals(members, ["weight"], order, by=["tree"]).withColumn("tile", tile)
@@ -174,14 +174,25 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return with_group_figures(prefixes, "token", *figures, having=F.col("leads") & (F.col("popularity") > 1))
 
 
-def _planted(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Each set with the ``tree`` of its most popular prefix shingle, and whether it is ``in_core`` there."""
-    members = prefixes.groupBy("set_id", "size").agg(
-        F.min_by("token", F.struct(-F.col("popularity"), "token")).alias("tree"),
-        F.max("overlap").alias("overlap"),
-        F.min("holders").alias("rarest"),
-    )
-    members = pin(members.withColumn("weight", F.greatest("size", F.lit(TILE_SHINGLES // TILE_SETS))))
+def _planted(prefixes: DataFrame) -> DataFrame:
+    """Each set with its ``weight`` and its ``tree``, which is that of its favourite: its most popular prefix shingle.
+
+    If a shingle's holders outweigh a tile, its tree is that of the best of their favourites. So the members
+    of a large family that lack its most popular shingle still end up with the others.
+    """
+    weight = F.greatest("size", F.lit(TILE_SHINGLES // TILE_SETS))
+    favourite = F.min(F.struct((-F.col("popularity")).alias("rank"), "token")).alias("favourite")
+    figures = favourite, F.max("overlap").alias("overlap"), F.min("holders").alias("rarest")
+    members = pin(prefixes.groupBy("set_id", "size").agg(*figures))
+
+    tree = F.when(F.sum(weight) > TILE_SHINGLES, F.min("favourite")["token"]).otherwise(F.col("token")).alias("tree")
+    homes = prefixes.join(members.select("set_id", "favourite"), "set_id").groupBy("token", "popularity").agg(tree)
+    members = members.withColumns({"token": F.col("favourite.token"), "weight": weight}).drop("favourite")
+    return join_groups(members, pin(homes), "token", "popularity").drop("token")
+
+
+def _with_cores(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Add each tree's most typical set as its ``centre``. In a large tree, those that link with it are ``in_core``."""
     centre = F.max_by("set_id", F.struct(F.col("overlap") / F.col("size"), "rarest", "set_id")).alias("centre")
     members = with_group_figures(members, "tree", centre, F.ceil(F.sum("weight") / TILE_SHINGLES).alias("tiles"))
 

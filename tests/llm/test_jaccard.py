@@ -93,7 +93,7 @@ def meetings(monkeypatch):
 
 
 def test_a_large_family_of_near_copies_is_not_compared_with_itself(spark, meetings):
-    rows = [(number, f"{prose(0, 80)} page{number}") for number in range(6000)]
+    rows = [(number, f"{edited(prose(0, 150), number, 1)} page{number}") for number in range(6000)]
     assert {row.component_id for row in similarity_components(documents(spark, rows)).collect()} == {0}
     assert meetings == {"trees": 1, "tiles": 0}
 
