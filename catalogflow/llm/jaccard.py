@@ -145,8 +145,8 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     pairs = dense_keys(pin(_descended(roots, members, percent)), "pair", [F.desc("load"), "ours", "theirs"])
     tasks, side = task_count(sets.sparkSession), F.posexplode(F.array_distinct(F.array("ours", "theirs")))
     sides = pin(pairs.select("pair", (F.col("pair") % tasks).cast("int").alias("task"), side.alias("side", "at")))
-    tiles = members.select("set_id", _address("tree", F.col("tile")).alias("at")).join(sets, "set_id")
-    meetings = tiles.join(sides, "at").drop("at").repartitionById(tasks, "task")
+    seats = members.select("set_id", _address("tree", F.col("tile")).alias("at")).join(sides, "at").drop("at")
+    meetings = seats.join(sets, "set_id").repartitionById(tasks, "task")
 
     def compare(both: pa.Table) -> pa.Table:
         return spanning_links(both, percent)
