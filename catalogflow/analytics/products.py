@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from catalogflow.functions.measures import is_real_price
 from catalogflow.functions.sizes import quantities
 from catalogflow.functions.text import list_items
+from catalogflow.operators.joins import join_lookup
 from catalogflow.operators.ordering import running_totals, value_positions
 from catalogflow.operators.survivors import identified_products
 from catalogflow.sources.tables import FULL_EXPORT, OUTLET_EXPORT, UNTYPED_EXPORT, read_clean, read_table
@@ -102,7 +103,7 @@ def rank_by_unit_price(cleaned: DataFrame) -> DataFrame:
     )
     priced = pin(measured).where(F.col("total_amount") > 0)
     positions = value_positions(priced, "unit_price", ["category", "unit"])
-    ranked = priced.join(positions, ["category", "unit", "unit_price"])
+    ranked = join_lookup(priced, positions, ["category", "unit", "unit_price"])
     return ranked.select(*priced.columns, F.col("first_position").alias("price_rank"))
 
 

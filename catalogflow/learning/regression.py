@@ -15,6 +15,7 @@ from catalogflow.functions.measures import is_finite, is_real_price
 from catalogflow.functions.sizes import quantities, rough_amount
 from catalogflow.functions.text import words
 from catalogflow.learning.holdout import Predictions, evaluate, is_held_out
+from catalogflow.operators.joins import join_lookup
 from catalogflow.session import cached
 from catalogflow.sources.tables import read_products
 from catalogflow.storage.scratch import pin
@@ -110,7 +111,7 @@ def _with_group_effects(scored: DataFrame, group: str) -> DataFrame:
     effect = F.sum(F.col("target") - F.col("estimate")) / (F.count("*") + SHRINKAGE)
     effects = pin(scored.where("learned").groupBy(group).agg(effect.alias("effect")))
     corrected = F.col("estimate") + F.zeroifnull("effect")
-    return scored.join(effects, group, "left").withColumn("estimate", corrected).drop("effect")
+    return join_lookup(scored, effects, [group], "left").withColumn("estimate", corrected).drop("effect")
 
 
 def _within(value: Column, low: float, high: float) -> Column:

@@ -4,7 +4,7 @@ Adaptive execution splits an oversized join partition, with two gaps that this m
 leaves a join alone if an aggregation on the same key comes before or after it
 (:func:`with_group_figures`). And it judges partitions by their input, so it misses a key whose few
 megabytes multiply into billions of pairs; such a key is cut into tiles of bounded size, so that no
-pair is lost or doubled.
+pair is lost or doubled. Lookups don't rely on it at all (:func:`join_lookup`).
 """
 
 from __future__ import annotations
@@ -24,7 +24,10 @@ LARGE_GROUP_ROWS = 5000
 # Rows of a few dozen bytes each.
 MOST_BROADCAST_ROWS = 500_000
 
-_ROWS = "_rows_in_group"
+# A salted key gets one salt for every so many rows.
+ROWS_PER_SALT = 100_000
+
+_ROWS, _KEY, _SALT, _SALTS = "_rows_in_group", "_join_key", "_salt", "_salts"
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -33,6 +36,37 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MOST_BROADCAST_ROWS else rows
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """An inner or left join to a table with one row per key, however common a key is among the rows.
+
+    A table whose stored size is under the session's broadcast threshold is broadcast. A larger one takes a
+    :func:`salted_join` in which rows are dealt by their partition, so that even equal rows are parted.
+    """
+    planned = lookup._jdf.queryExecution().optimizedPlan()
+    if int(planned.stats().sizeInBytes()) <= planned.conf().autoBroadcastJoinThreshold():
+        return rows.join(F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, F.count("*") / ROWS_PER_SALT, F.spark_partition_id(), how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], copies: Column, dealt_by: Column, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that deals a heavy key's rows, by the integer ``dealt_by``, among copies of its lookup row.
+
+    The aggregate ``copies`` says among how many. Only the heaviest keys are copied; any other needs a single copy
+    or has under a thousandth of the whole load. Null keys match nothing, but are spread too.
+    """
+    key, salts = F.struct(*keys).alias(_KEY), F.coalesce(_SALTS, F.lit(1))
+    heavy = rows.groupBy(key).agg(F.ceil(copies).alias(_SALTS)).where(F.col(_SALTS) > 1)
+    heavy = F.broadcast(pin(heavy.orderBy(F.desc(_SALTS), _KEY).limit(MOST_LARGE_GROUPS)))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.select("*", key).join(heavy, _KEY, "left").withColumn(_SALT, salt).drop(_KEY, _SALTS)
+
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted(rows, F.pmod(dealt_by, salts)).join(copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+
+
 def with_group_figures(rows: DataFrame, by: str, *figures: Column, having: Column | None = None) -> DataFrame:
     """Add aggregates of each row's group, as a window would, but without a task for a whole group.
 

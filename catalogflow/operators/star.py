@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalogflow.operators.joins import join_lookup
 from catalogflow.operators.ordering import dense_keys
 from catalogflow.operators.survivors import one_row_per_product
 
@@ -26,10 +27,9 @@ def lookup_dimension(cleaned: DataFrame, column: str) -> DataFrame:
 def with_key(rows: DataFrame, dimension: DataFrame, column: str) -> DataFrame:
     """Add ``<column>_id`` from a lookup dimension; null where the value is null or no member.
 
-    There is no join hint, because dimensions grow with the range: Spark broadcasts one that is
-    under its threshold, and otherwise splits the partition of a dominant member.
+    Dimensions grow with the range, so one is broadcast only while it is small. Beyond that a dominant member is salted.
     """
-    return rows.join(dimension.withColumnRenamed(f"{column}_name", column), column, "left")
+    return join_lookup(rows, dimension.withColumnRenamed(f"{column}_name", column), [column], "left")
 
 
 def product_dimension(cleaned: DataFrame, brands: DataFrame, categories: DataFrame) -> DataFrame:

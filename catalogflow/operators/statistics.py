@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalogflow.operators.joins import join_lookup
 from catalogflow.operators.ordering import value_positions
 from catalogflow.storage.scratch import pin
 
@@ -25,7 +26,7 @@ def spearman(rows: DataFrame, by: str, column: str, against: Mapping[str, str])
     ranks = pin(positions.select(by, "measure", "value", centred.cast("double").alias("rank")))
     for name in measures:
         own = ranks.where(F.col("measure") == name).select(by, "value", "rank").toDF(by, name, f"{name}_rank")
-        ranked = ranked.join(own, [by, name])
+        ranked = join_lookup(ranked, own, [by, name])
     correlations = [
         _cosine(F.col(f"{column}_rank"), F.col(f"{other}_rank")).alias(name) for name, other in against.items()
     ]

@@ -7,7 +7,9 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from catalogflow.operators.joins import join_lookup
 from catalogflow.operators.ordering import dense_keys
 from catalogflow.operators.star import REVIEW_MEASURES, lookup_dimension, members, product_dimension, review_facts
 from catalogflow.session import side_by_side
@@ -40,12 +42,11 @@ class Star(NamedTuple):
 
     def with_products(self, rows: DataFrame) -> DataFrame:
         """Add the product, brand and category of each row's ``product_id``; null matches null."""
-        products = (
-            self.dim_product.join(self.dim_brand, "brand_id", "left")
-            .join(self.dim_category, "category_id", "left")
-            .withColumnRenamed("product_id", "member_id")
-        )
-        return rows.join(products, rows["product_id"].eqNullSafe(products["member_id"]), "left").drop("member_id")
+        member = {"has_id": F.col("product_id").isNotNull(), "id_or_zero": F.zeroifnull("product_id")}
+        products = self.dim_product.withColumns(member).drop("product_id")
+        joined = join_lookup(rows.withColumns(member), products, list(member), "left").drop(*member)
+        joined = join_lookup(joined, self.dim_brand, ["brand_id"], "left")
+        return join_lookup(joined, self.dim_category, ["category_id"], "left")
 
 
 def model(spark: SparkSession, processed: str, folder: str) -> Star:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from catalogflow.functions.measures import is_finite
 from catalogflow.operators.calendar import snapshot_calendar
+from catalogflow.operators.joins import join_lookup
 from catalogflow.operators.ordering import exact_quantiles, nearest_rank, running_totals
 from catalogflow.operators.star import members
 from catalogflow.sources.tables import FULL_EXPORT, SNAPSHOTS, read_clean
@@ -64,7 +65,8 @@ def outlying_prices(cleaned: DataFrame) -> DataFrame:
     quartiles = pin(exact_quantiles(rows, "currentPrice", ["category"], {"q1": 0.25, "q3": 0.75}, nearest_rank))
     high, low = price > q3 + FENCE * (q3 - q1), price < q1 - FENCE * (q3 - q1)
     side = F.when(high, "high").otherwise("low").alias("side")
-    return rows.join(quartiles, "category").where(high | low).select("id", "brand", "category", price, q1, q3, side)
+    fenced = join_lookup(rows.select("id", "brand", "category", price), quartiles, ["category"])
+    return fenced.where(high | low).select("id", "brand", "category", price, q1, q3, side)
 
 
 def distribution_drift(cleaned: DataFrame) -> DataFrame:

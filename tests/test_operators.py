@@ -100,3 +100,17 @@ def test_sets_that_only_share_a_base_are_not_all_compared(spark):
     assert buckets.agg(F.sum("leaders")).first()[0] < 6000 * 50
     found = similar_sets(sets, 0.8).select("id_a", "id_b").collect()
     assert sorted(found) == [(number, number + 1) for number in range(0, 6000, 2)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_too_large_to_broadcast_spreads_its_dominant_keys(spark, monkeypatch, how):
+    """A third of the rows are equal, another third have no key, and adaptive execution doesn't help."""
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
+    rows = spark.range(6000, numPartitions=20).select(key.alias("key"))
+    lookup = spark.range(3000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, unaided | {"spark.sql.shuffle.partitions": "32"}):
+        joined = joins.join_lookup(rows, lookup, ["key"], how).select("*", F.spark_partition_id()).collect()
+    assert Counter(row[:2] for row in joined) == Counter(map(tuple, rows.join(lookup, "key", how).collect()))
+    assert max(Counter(row[2] for row in joined).values()) < 1000
