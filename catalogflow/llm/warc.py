@@ -1,6 +1,6 @@
 """Write web pages as Zstandard WARC archives, and read such archives as a table.
 
-Every task streams its own archives one record at a time, so their size doesn't matter for memory.
+Tasks stream archives one record at a time, so their size doesn't matter for memory, and share a large one.
 Executors reach the folder through PyArrow: a shared mount, HDFS, S3, GCS or Azure.
 """
 
@@ -25,7 +25,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from catalogflow.errors import ConfigurationError
 from catalogflow.llm.columns import or_empty
-from catalogflow.llm.warc_format import declared_sha1, dictionary_frame, encode_record, labelled_digest, read_records
+from catalogflow.llm.warc_format import (
+    Place,
+    declared_sha1,
+    dictionary_frame,
+    encode_record,
+    labelled_digest,
+    likely_place,
+    place_after,
+    read_records,
+)
 from catalogflow.operators.joins import lookup_table
 from catalogflow.session import task_count
 from catalogflow.storage import files
@@ -41,6 +50,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 DICTIONARY_BYTES, TRAINING_BYTES = 2**15, 2**20
 _BATCH_BYTES = 2**23
 
+_PLACE = pa.struct(dict.fromkeys(Place._fields, pa.int64()))
+_SECTIONS = pa.schema({"path": pa.string(), "begin": pa.int64(), "end": pa.int64(), "start": _PLACE, "stop": _PLACE})
 _RECORDS = pa.schema(
     {
         "archive": pa.string(),
@@ -81,16 +92,26 @@ def write_archives(
     return written
 
 
-def read_archives(spark: SparkSession, folder: str, max_record_bytes: int = 2**29) -> DataFrame:
+def read_archives(
+    spark: SparkSession, folder: str, max_record_bytes: int = 2**29, section_bytes: int = 2**30
+) -> DataFrame:
     """One row for each record of the ``*.warc.zst`` files in a folder; none if there are no such files.
 
     The columns: ``archive``, ``offset``, ``record_type``, ``record_id``, ``url``, all ``headers`` under lower-case
     names, the ``payload`` without HTTP headers, and its SHA-1 as ``payload_digest`` (for a revisit, that of
     the payload it stands for). A record with a bad checksum, version, header, length or digest, or one that
     unpacks to more than ``max_record_bytes``, gives a row that has only its place and the ``problem``.
+
+    An archive over ``section_bytes`` is read by many tasks. That takes a second pass and gives the same rows.
+    As in Spark's own sources, names that start with ``_`` or ``.`` are those of unfinished files, which aren't read.
     """
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(files.literal(folder))
-    return listing.select("path").mapInArrow(partial(_read_archives, max_record_bytes), from_arrow_schema(_RECORDS))
+    is_large = F.col("length") > section_bytes
+    sections = listing.where(~is_large).select("path", F.col("length").alias("end"))
+    if not listing.where(is_large).isEmpty():
+        of_large = _sections(listing.where(is_large), section_bytes, max_record_bytes)
+        sections = sections.unionByName(of_large, allowMissingColumns=True)
+    return sections.mapInArrow(partial(_read_sections, max_record_bytes), from_arrow_schema(_RECORDS))
 
 
 def page_index(records: DataFrame) -> DataFrame:
@@ -184,12 +205,45 @@ def _trained_dictionary(samples: list[bytes]) -> zstandard.ZstdCompressionDict |
         return None
 
 
-def _read_archives(max_record_bytes: int, listing: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sections(archives: DataFrame, section_bytes: int, max_record_bytes: int) -> DataFrame:
+    """Cut archives into sections, each with the ``start`` of its first frame and the ``end`` of its bytes.
+
+    A section guesses its start from a magic number and follows the frames to where they ``stop``. The guesses
+    are proven once each section starts where the one before it stops. One that doesn't is followed again from there.
+    """
+    spark, follow = archives.sparkSession, partial(_follow_frames, max_record_bytes)
+    begin = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(section_bytes)))
+    unproven = archives.select("path", begin.alias("begin")).withColumn("end", F.col("begin") + section_bytes)
+    agreeing = spark.createDataFrame([], from_arrow_schema(_SECTIONS)).limit(0)
+    handed_over = F.coalesce(F.lag("stop").over(Window.partitionBy("path").orderBy("begin")), "start")
+    with scratch_scope(spark) as keep:
+        while not unproven.isEmpty():
+            followed = unproven.repartition(task_count(spark)).mapInArrow(follow, agreeing.schema)
+            sections = pin(agreeing.union(followed)).withColumn("agrees", F.col("start") == handed_over)
+            agreeing = sections.where("agrees").drop("agrees")
+            unproven = sections.withColumn("start", handed_over).where("NOT agrees")
+        return keep(agreeing.select("path", "start", "end")).repartition(task_count(spark))
+
+
+def _opened(uri: str) -> io.BufferedReader:
+    system, path = locate(uri)
+    return io.BufferedReader(system.open_input_file(path), 2**20)
+
+
+def _follow_frames(max_record_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for section in (section for batch in batches for section in batch.to_pylist()):
+        with _opened(section["path"]) as archive:
+            start = Place(**section["start"]) if "start" in section else likely_place(archive, section["begin"])
+            stop = place_after(archive, max_record_bytes, start, section["end"])
+        yield pa.RecordBatch.from_pylist([section | {"start": start._asdict(), "stop": stop._asdict()}], _SECTIONS)
+
+
+def _read_sections(max_record_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for uri in (uri for batch in listing for uri in batch["path"].to_pylist()):
-        system, path = locate(uri)
-        with io.BufferedReader(system.open_input_file(path), 2**20) as archive:
-            for record in read_records(archive, max_record_bytes):
+    for section in (section for batch in batches for section in batch.to_pylist()):
+        uri, start = section["path"], Place(**(section.get("start") or {}))
+        with _opened(uri) as archive:
+            for record in read_records(archive, max_record_bytes, start, section["end"]):
                 headers, payload = record.headers, record.payload
                 is_held = payload is not None and headers["warc-type"] != REVISIT
                 described = {

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
 import struct
 from collections.abc import Iterator, Mapping
@@ -30,6 +31,13 @@ class DamagedRecord(ValueError):
     """A frame or the record in it breaks the format."""
 
 
+class Place(NamedTuple):
+    """All that a reader must know to go on: the ``offset`` of a frame, and that of the ``dictionary`` in force."""
+
+    offset: int = 0
+    dictionary: int = 0
+
+
 class Record(NamedTuple):
     """A record at a byte ``offset``, with lower-case header names, or else the ``problem`` with it."""
 
@@ -63,28 +71,63 @@ def declared_sha1(headers: Mapping[str, str]) -> str | None:
     return found and (found[2] or base64.b32decode(found[1].upper()).hex())
 
 
-def read_records(archive: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
-    """Read a seekable archive one record at a time. After a damaged frame, go on at the next one."""
-    decoder = zstandard.ZstdDecompressor()
-    while magic := archive.read(4):
-        offset = archive.tell() - len(magic)
-        try:
-            if _SKIPPABLE_MAGIC.fullmatch(magic):
-                content = _skippable_content(archive, max_record_bytes)
-                if magic == DICTIONARY_MAGIC:
-                    decoder = _decoder_for(content, max_record_bytes)
-                continue
-            if magic != FRAME_MAGIC:
-                raise DamagedRecord("no Zstandard frame")
-            content = _frame_content(archive, decoder, max_record_bytes)
-        except (DamagedRecord, zstandard.ZstdError) as error:
-            yield Record(offset, {}, None, str(error))
-            _seek_frame(archive, offset + 1)
-            continue
+def read_records(
+    archive: BinaryIO, max_record_bytes: int, start: Place = Place(), end: float = math.inf
+) -> Iterator[Record]:
+    """Read, one at a time, the records of a seekable archive that begin from ``start`` to before ``end``.
+
+    After a damaged frame, go on at the next one.
+    """
+    for frame in _Frames(archive, max_record_bytes, start).before(end):
         try:
-            yield Record(offset, *_parsed(content))
+            yield frame if frame.problem else Record(frame.offset, *_parsed(frame.payload))
         except DamagedRecord as error:
-            yield Record(offset, {}, None, str(error))
+            yield Record(frame.offset, {}, None, str(error))
+
+
+def likely_place(archive: BinaryIO, offset: int) -> Place:
+    """Where the first frame from an offset on seems to be. Bytes inside a frame can look the same."""
+    if not offset:
+        return Place()
+    _seek_frame(archive, offset)
+    return Place(archive.tell())
+
+
+def place_after(archive: BinaryIO, max_record_bytes: int, start: Place, end: int) -> Place:
+    """Where :func:`read_records` with the same arguments leaves off."""
+    frames = _Frames(archive, max_record_bytes, start)
+    for _ in frames.before(end):
+        pass
+    return Place(archive.tell(), frames.dictionary)
+
+
+class _Frames:
+    """Decodes frame after frame from a place on, with the dictionary that is in force."""
+
+    def __init__(self, archive: BinaryIO, limit: int, start: Place):
+        self.archive, self.limit = archive, limit
+        self.decoder, self.dictionary = zstandard.ZstdDecompressor(), start.dictionary
+        if start.offset:
+            archive.seek(start.dictionary)
+            next(self.before(start.dictionary + 1), None)
+        archive.seek(start.offset)
+
+    def before(self, end: float) -> Iterator[Record]:
+        """The frames that begin before ``end``, each with its whole content as the payload."""
+        while (offset := self.archive.tell()) < end and (magic := self.archive.read(4)):
+            try:
+                if magic == FRAME_MAGIC:
+                    yield Record(offset, {}, _frame_content(self.archive, self.decoder, self.limit))
+                elif magic == DICTIONARY_MAGIC:
+                    self.decoder = _decoder_for(_skippable_content(self.archive, self.limit), self.limit)
+                    self.dictionary = offset
+                elif _SKIPPABLE_MAGIC.fullmatch(magic):
+                    _skippable_content(self.archive, self.limit)
+                else:
+                    raise DamagedRecord("no Zstandard frame")
+            except (DamagedRecord, zstandard.ZstdError) as error:
+                yield Record(offset, {}, None, str(error))
+                _seek_frame(self.archive, offset + 1)
 
 
 def _exactly(archive: BinaryIO, count: int) -> bytes:

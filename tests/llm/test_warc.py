@@ -2,17 +2,19 @@
 
 import hashlib
 import io
+import random
 from collections import Counter
 
 import duckdb
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from catalogflow.errors import ConfigurationError
 from catalogflow.llm.queries import ARCHIVED_PAGES_SQL, archived_pages
 from catalogflow.llm.warc import page_index, read_archives, write_archives
-from catalogflow.llm.warc_format import DICTIONARY_MAGIC, encode_record, read_records
+from catalogflow.llm.warc_format import DICTIONARY_MAGIC, dictionary_frame, encode_record, read_records
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashing_columns
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
@@ -89,6 +91,30 @@ def test_archives_of_other_writers_are_read():
     assert "ends inside" in cut_off.problem
 
 
+def test_an_archive_read_in_sections_gives_the_rows_of_one_read_whole(spark, tmp_path):
+    """Sections begin in a dictionary, in damage, in a payload that holds frames, and after a second dictionary."""
+
+    def with_dictionary(seeds):
+        records = [encode_record(HEADERS, prose(seed, 50).encode()) for seed in seeds]
+        dictionary = zstandard.train_dictionary(20_000, records)
+        return dictionary_frame(dictionary.as_bytes()) + b"".join(frame(own, dict_data=dictionary) for own in records)
+
+    noise = random.Random(0).randbytes
+    nesting = frame(encode_record(HEADERS, b"".join(noise(1500) + frame(noise(50)) for _ in range(8))))
+    assert nesting.count(frame(b"")[:4]) > 1
+    pieces = with_dictionary(range(200)), nesting, noise(9000), frame(RECORD), with_dictionary(range(200, 250))
+    (tmp_path / "large.warc.zst").write_bytes(b"".join(pieces) + frame(RECORD)[:20])
+    (tmp_path / "small.warc.zst").write_bytes(frame(RECORD))
+
+    def rows(**options):
+        found = read_archives(spark, str(tmp_path), **options).select("*", F.spark_partition_id()).collect()
+        return sorted((row[:-1] for row in found), key=lambda row: row[:2]), {row[-1] for row in found}
+
+    (whole, _), (shared, tasks) = rows(), rows(section_bytes=4000)
+    assert Counter(row[-1] is None for row in whole) == {True: 253, False: 2}
+    assert shared == whole and len(tasks) > 4
+
+
 def test_a_damaged_record_fails_the_index(spark, tmp_path):
     (tmp_path / "broken.warc.zst").write_bytes(frame(RECORD)[:-9])
     with pytest.raises(Exception, match="broken.warc.zst: 0: the archive ends"):
