@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 from catalogflow.llm.arrays import Ragged, combined, ragged, ranges, shingle_hashes, slices, text_slices
 from catalogflow.llm.columns import SPACES, WORD, let, or_empty, spare_name, spliced
 from catalogflow.llm.compact_windows import signed_windows, window_overlaps
-from catalogflow.operators.joins import with_group_figures
+from catalogflow.operators.joins import salted_join, with_group_figures
 from catalogflow.storage.scratch import pin, scratch_scope
 
 # A document is its id and a checksum of its text, since an id may come with several texts.
 _DOCUMENT = ["doc_id", "text_hash"]
 
+# A much-quoted document is copied, so that one copy hands out about this many shingles.
+SHINGLES_PER_COPY = 2**20
+
 
 class Search(NamedTuple):
     """What counts as a repeat, and how hard to look for it.
@@ -188,7 +191,9 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, search: Search) -> D
     requests = candidates.select("candidate", F.inline(F.array(*both)))
     tokens = texts.mapInArrow(tokenize, "doc_id long, text_hash int, tokens array<int>")
     excerpt = F.slice("tokens", F.col("first") + 1, F.col("length")).alias("excerpt")
-    served = requests.join(tokens.hint("merge"), _DOCUMENT).select("candidate", "is_ours", excerpt)
+    copies = F.sum("length") / F.greatest(F.max(F.col("first") + F.col("length")), F.lit(SHINGLES_PER_COPY))
+    served = salted_join(requests, tokens, _DOCUMENT, copies, F.xxhash64("candidate"))
+    served = served.select("candidate", "is_ours", excerpt)
     sides = F.max_by("excerpt", "is_ours").alias("ours"), F.min_by("excerpt", "is_ours").alias("theirs")
     return candidates.join(served.groupBy("candidate").agg(*sides), "candidate")
 

@@ -106,6 +106,14 @@ def test_nearly_all_words_of_merely_similar_windows_are_found(spark):
     assert len(expected & found) >= 0.9 * len(expected) > 0
 
 
+def test_a_much_quoted_source_serves_all_its_quotations_from_several_copies(spark, monkeypatch):
+    monkeypatch.setattr("catalogflow.llm.passages.SHINGLES_PER_COPY", 500)
+    texts = {doc_id: f"{prose(doc_id + 1, 30)} {prose(0, 80)} {prose(doc_id + 1000, 30)}" for doc_id in range(200)}
+    found = repeated_passages(documents(spark, list(texts.items()))).collect()
+    assert_sound_and_complete(texts, found)
+    assert {row.doc_id for row in found if row.source_doc_id == 0} == set(range(1, 200))
+
+
 def test_odd_rows_and_the_removal_of_repeats(spark):
     passage, long = prose(1, 60), prose(2, 200_000)
     before, after = prose(3, 20), prose(4, 20)
