@@ -46,6 +46,37 @@ SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response',
 FROM referred
 """
 
+# What near_duplicate_groups returns, for DuckDB. It counts the overlap of every pair, so it suits small tables only.
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
+), shingles AS (
+    SELECT DISTINCT doc_id,
+        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS gram
+    FROM placed
+    QUALIFY place <= greatest(n_words - 3, 1)
+), sized AS (
+    SELECT doc_id, count(gram) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), members AS (
+    SELECT * FROM shingles JOIN sized USING (doc_id)
+), links AS (
+    SELECT ours.doc_id, theirs.doc_id AS other
+    FROM members ours JOIN members theirs USING (gram)
+    GROUP BY ours.doc_id, theirs.doc_id, ours.n_shingles, theirs.n_shingles
+    HAVING 100 * count(*) >= 85 * (ours.n_shingles + theirs.n_shingles - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id
+)
+SELECT doc_id, n_shingles, min(other) AS component_id FROM sized JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
 
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render, as ChatML, every logged conversation that no longer one continues."""

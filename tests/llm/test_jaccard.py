@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -14,9 +15,10 @@ from hypothesis import strategies as some
 from catalogflow.llm import jaccard
 from catalogflow.llm.arrays import shingle_hashes
 from catalogflow.llm.jaccard import drop_near_duplicates, similarity_components
+from catalogflow.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
 from catalogflow.llm.signature_trees import spanning_links
 from catalogflow.operators import joins
-from tests.helpers import groups_of
+from tests.helpers import groups_of, table_rows
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words_of
 
 
@@ -116,3 +118,14 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_the_sample_documents_and_odd_ones_are_grouped_as_the_sql_says(spark, shop_dir, tmp_path):
+    texts = [*(row["text"] for row in table_rows(shop_dir, "documents")), *ODD_TEXTS]
+    docs = documents(spark, list(enumerate(texts)))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    with duckdb.connect() as connection:
+        connection.register("documents", docs.toArrow())
+        expected = connection.sql(NEAR_DUPLICATE_GROUPS_SQL).fetchall()
+    assert any(doc_id != component_id for doc_id, _, component_id in expected)
+    assert sorted(map(tuple, near_duplicate_groups(spark, str(tmp_path)).collect())) == sorted(expected)
