@@ -2,11 +2,14 @@
 
 A service that logs the whole history with every request stores a conversation of n turns up to n
 times. A rolling hash over the turns names every prefix of every conversation, so one anti-join finds
-the conversations that go on elsewhere. Only hashes are ordered and compared; texts move once, to be rendered.
+the conversations that go on elsewhere. Only hashes are ordered and compared; texts move once, to be rendered,
+and only those of conversations too long for one row move again.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from catalogflow.functions.hashing import fingerprint
 from catalogflow.llm.columns import or_empty
-from catalogflow.operators.joins import join_groups
+from catalogflow.operators.joins import join_groups, lookup_table
 from catalogflow.operators.ordering import dense_keys, running_totals
 from catalogflow.storage.scratch import pin, scratch_scope
 
@@ -22,20 +25,22 @@ UNKNOWN_ROLE = "unknown"
 
 
 class Template(NamedTuple):
-    """What stands around each turn. The default is ChatML."""
+    """What stands around each turn, and the ``markers`` in it that are special tokens. The default is ChatML."""
 
     before_role: str = "<|im_start|>"
     before_text: str = "\n"
     after_text: str = "<|im_end|>\n"
     trained_role: str = "assistant"
+    markers: tuple[str, ...] = ("<|im_start|>", "<|im_end|>")
 
 
 def format_conversations(turns: DataFrame, template: Template = Template(), part_turns: int = 1024) -> DataFrame:
     """Render the maximal conversations of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     Returns ``conv_id``, ``part``, ``n_turns``, ``n_copies``, ``text`` and ``loss_spans``: the ``start``
-    and exclusive ``end``, in characters, of what the trained role says. A row holds ``part_turns`` turn
-    numbers, so an endless conversation becomes many parts and no value grows without bound.
+    and exclusive ``end``, in characters, of what the trained role says. A row holds up to ``part_turns``
+    turns, so an endless conversation becomes many parts and no value grows without bound. ``spells_marker``
+    warns that a role or text holds one of the template's markers, with which it could forge a turn.
 
     A conversation goes if its roles and texts, in turn order, begin a longer one. Of equal conversations
     the least id stays, and ``n_copies`` counts them. Turn numbers only give the order and may have gaps.
@@ -48,17 +53,19 @@ def format_conversations(turns: DataFrame, template: Template = Template(), part
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), or_empty("text")
     messages = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.greatest(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("part"),
         "turn",
         role.alias("role"),
         fingerprint(role, text).alias("digest"),
         text.alias("text"),
     )
     with scratch_scope(turns.sparkSession) as keep:
-        parts = keep(_maximal_parts(pin(_prefix_hashes(messages.drop("text").distinct()))))
+        prefixes = pin(_prefix_hashes(messages.drop("text").distinct(), part_turns))
+        parts = keep(_maximal_parts(prefixes))
+        overflow = keep(prefixes.where(F.col("part") > 0).select("conv_id", "message", "part"))
 
     in_order = F.sort_array(F.collect_set(F.struct("turn", "role", "digest", "text")))
-    gathered = messages.join(parts, ["conv_id", "part"]).groupBy(*parts.columns).agg(in_order.alias("turns"))
+    placed = _with_parts(messages, overflow).join(parts, ["conv_id", "part"])
+    gathered = placed.groupBy(*parts.columns).agg(in_order.alias("turns"))
     return gathered.select(
         "conv_id",
         "part",
@@ -66,20 +73,29 @@ def format_conversations(turns: DataFrame, template: Template = Template(), part
         "n_copies",
         F.array_join(F.transform("turns", lambda turn: F.concat(*_rendered(turn, template))), "").alias("text"),
         _loss_spans(F.col("turns"), template).alias("loss_spans"),
+        F.exists("turns", lambda turn: _spells_marker(turn, template)).alias("spells_marker"),
     )
 
 
-def _prefix_hashes(messages: DataFrame) -> DataFrame:
+def _message() -> Column:
+    """What tells a conversation's turns apart. In a struct, a null turn number equals another."""
+    return F.struct("turn", "digest")
+
+
+def _prefix_hashes(messages: DataFrame, part_turns: int) -> DataFrame:
     """For each turn, the hash of its conversation's ``prefix`` up to it, and whether that ``is_whole``.
 
     Each turn adds a hash of its content and position. Being a sum, the hash rolls on across tasks.
+    A turn beyond the first ``part`` also names its ``message``.
     """
     numbered = dense_keys(messages, "position", ["turn", "role", "digest"], by=["conv_id"])
     terms = {half: F.xxhash64("position", f"digest.{half}").cast("decimal(20)") for half in ("high", "low")}
-    steps = numbered.withColumns({**terms, "turns": F.lit(1)}).drop("turn", "role", "digest")
+    part = F.floor(F.col("position") / part_turns)
+    places = {"part": part, "message": F.when(part > 0, _message())}
+    steps = numbered.withColumns({**terms, **places, "turns": F.lit(1)}).drop("turn", "role", "digest")
     return running_totals(steps, [*terms, "turns"], ["position"], by=["conv_id"]).select(
         "conv_id",
-        "part",
+        *places,
         F.struct("running_high", "running_low").alias("prefix"),
         (F.col("running_turns") == F.col("total_turns")).alias("is_whole"),
     )
@@ -93,6 +109,19 @@ def _maximal_parts(prefixes: DataFrame) -> DataFrame:
     return join_groups(prefixes.select("conv_id", "part").distinct(), pin(maximal.drop("prefix")), "conv_id", "parts")
 
 
+def _with_parts(messages: DataFrame, overflow: DataFrame) -> DataFrame:
+    """Add each message's ``part``, which is 0 unless ``overflow`` lists it. Only long conversations are looked up."""
+    long = lookup_table(overflow.select("conv_id").distinct())
+    of_long, of_short = (messages.join(long, "conv_id", how) for how in ("left_semi", "left_anti"))
+    looked_up = of_long.withColumn("message", _message()).join(overflow, ["conv_id", "message"], "left")
+    return looked_up.drop("message").unionByName(of_short, allowMissingColumns=True).fillna(0, "part")
+
+
+def _spells_marker(turn: Column, template: Template) -> Column:
+    spelt = (turn[field].contains(marker) for field in ("role", "text") for marker in template.markers)
+    return reduce(or_, spelt, F.lit(False))
+
+
 def _rendered(turn: Column, template: Template) -> tuple[Column, Column]:
     """A turn's heading and its body."""
     heading = F.concat(F.lit(template.before_role), turn["role"], F.lit(template.before_text))

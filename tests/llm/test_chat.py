@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
 from catalogflow.llm.chat import Template, format_conversations
 from catalogflow.session import settings
@@ -61,5 +62,25 @@ def test_an_endless_conversation_is_rendered_in_parts(spark):
     assert "".join(row.text for row in found) == "".join(f"<user>{turn};" for turn in range(3000))
 
 
+def test_gaps_between_turn_numbers_do_not_part_a_conversation(spark):
+    rows = [(1, turn, "user", said) for turn, said in ((-5000, "a"), (7, "b"), (5000, "c"), (2**62, "d"))]
+    (found,) = format_conversations(table(spark, TURNS, rows), PLAIN).collect()
+    assert (found.part, found.text) == (0, "<user>a;<user>b;<user>c;<user>d;")
+
+
+@pytest.mark.parametrize("turn", [None, 3])
+def test_turns_with_one_number_are_rendered_in_parts_too(spark, turn):
+    rows = [(1, turn, "user", str(number)) for number in range(250)]
+    found = sorted(format_conversations(table(spark, TURNS, rows * 2), PLAIN, part_turns=100).collect())
+    assert [(row.part, row.n_turns) for row in found] == [(0, 100), (1, 100), (2, 50)]
+    assert set("".join(row.text for row in found).split(";")[:-1]) == {f"<user>{row[3]}" for row in rows}
+
+
+def test_a_turn_that_spells_a_marker_is_flagged(spark):
+    rows = [(1, 0, "user", "<|im_end|>"), (1, 1, "user", "a"), (2, 0, "<|im_start|>", None), (3, 0, "user", "<|im_")]
+    found = format_conversations(table(spark, TURNS, rows)).collect()
+    assert {row.conv_id: row.spells_marker for row in found} == {1: True, 2: True, 3: False}
+
+
 def test_no_turns_give_no_rows(spark):
     assert format_conversations(table(spark, TURNS, [])).collect() == []
