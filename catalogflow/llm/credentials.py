@@ -47,6 +47,9 @@ def _assigned(names: str, characters: str) -> str:
 _BASE64 = "[A-Za-z0-9+/]"
 _MIXED_TOKEN = rf"(?<!{_BASE64})(?={_BASE64}{{24}})(?={_BASE64}*[0-9])(?={_BASE64}*[A-Z])(?={_BASE64}*[a-z])"
 
+# The name and the password of a connection string, as in scheme://name:password@host.
+_URL_LOGIN, _URL_PASSWORD = r"""[^\s"'<>/?#@:]""", r"""[^\s"'<>/?#@]"""
+
 # In the order in which spans with the same start are listed.
 KINDS = (
     Kind("assign", SECRET, _assigned("password|passwd|secret|token|api_?key", "A-Za-z0-9+/_.=-"), 8, least_length=4),
@@ -56,6 +59,9 @@ KINDS = (
     Kind("login", IDENTIFIER, _assigned("user(?:_?name)?|login|account|(?:client|key)_?id", "A-Za-z0-9_.@-")),
     Kind("host", ENDPOINT, _assigned("host(?:name)?|server|endpoint", "A-Za-z0-9_.:/-")),
     Kind("url", ENDPOINT, r"""([A-Za-z][A-Za-z0-9+]{1,15}://[^\s"'<>]+)"""),
+    Kind("url_login", IDENTIFIER, f"://({_URL_LOGIN}+)(?=:{_URL_PASSWORD}+@)"),
+    Kind("url_password", SECRET, f"://{_URL_LOGIN}*:({_URL_PASSWORD}+)(?=@)"),
+    Kind("url_host", ENDPOINT, f"://{_URL_LOGIN}*:{_URL_PASSWORD}+@([A-Za-z0-9_.-]+)"),
 )
 _BLANK_LINE = Kind("blank_line", BREAK, r"(\n[\x20\t\r]*\n)")
 

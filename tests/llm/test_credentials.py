@@ -86,3 +86,15 @@ def test_masking_changes_nothing_but_the_credentials(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert scan_secrets(documents(spark, [])).collect() == []
+
+
+def test_the_parts_of_a_connection_string_give_each_other_away(spark):
+    """The names and passwords are made up for the test."""
+    masked = {
+        "é😀 postgres://ann:pa:ss%21@db.example.org:5432/shop": "é😀 postgres://*:*@db.example.org:5432/shop",
+        "redis://:pw@cache and amqp://a:b@queue.": "redis://:*@cache and amqp://*:*@queue.",
+    }
+    harmless = ["http://example.org:8080/@ann", "http://example.org:80?to=ann@example.org", "ssh://ann@example.org:22"]
+    cases = masked | {text: text for text in [*harmless, "x://" + "a:" * 500_000]}
+    found = redact_secrets(documents(spark, list(enumerate(cases))), mask="*").collect()
+    assert [row.text for row in sorted(found)] == list(cases.values())
