@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -59,9 +61,16 @@ def slices(batch: pa.RecordBatch, weights: pa.Array, size: int) -> Iterator[pa.R
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = 2**20) -> Iterator[pa.RecordBatch]:
-    """The :func:`slices` of batches by the bytes of their ``text``."""
-    for batch in batches:
-        yield from slices(batch, pc.binary_length(batch["text"]), size)
+    """The :func:`slices` of batches by the bytes of their ``text``. After the last, freed memory is handed back."""
+    yield from (part for batch in batches for part in slices(batch, pc.binary_length(batch["text"]), size))
+    release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep the most that each ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
 
 
 def utf8(texts: pa.Array) -> Ragged:
