@@ -4,7 +4,8 @@ Every window of ``min_words`` words has a min-hash signature in each of a few ba
 that share one travel as a single row (:mod:`catalogflow.llm.compact_windows`). A run is aligned with the
 first occurrence of its signature in the corpus, so a passage in n documents makes n - 1 candidates. Each
 candidate window is then verified by its exact Jaccard similarity. Windows that fail may still equal each
-other, and are matched by their whole content, so no word-for-word repeat is missed.
+other, and are matched by their whole content, so no word-for-word repeat is missed. Those that are still
+without a source are searched for among all other earlier holders of their signatures (:mod:`catalogflow.llm.variants`).
 """
 
 from __future__ import annotations
@@ -18,10 +19,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogflow.llm.arrays import Ragged, combined, ragged, ranges, shingle_hashes, slices, text_slices
-from catalogflow.llm.columns import SPACES, WORD, let, or_empty, spare_name, spliced
+from catalogflow.llm.arrays import (
+    Ragged,
+    combined,
+    opens_run,
+    ragged,
+    ranges,
+    release_freed_memory,
+    shingle_hashes,
+    slices,
+    text_slices,
+)
+from catalogflow.llm.columns import SPACES, WORD, having_keys, let, or_empty, spare_name, spliced
 from catalogflow.llm.compact_windows import signed_windows, window_overlaps
+from catalogflow.llm.variants import Excerpts
 from catalogflow.operators.joins import salted_join, with_group_figures
+from catalogflow.session import task_count
 from catalogflow.storage.scratch import pin, scratch_scope
 
 # A document is its id and a checksum of its text, since an id may come with several texts.
@@ -30,6 +43,18 @@ _DOCUMENT = ["doc_id", "text_hash"]
 # A much-quoted document is copied, so that one copy hands out about this many shingles.
 SHINGLES_PER_COPY = 2**20
 
+# The runs of a common signature meet in tiles with about this many on either side.
+RUNS_PER_TILE = 2**13
+
+# A long document's matches are looked up in blocks of this many windows.
+_BLOCK_WINDOWS = 2**9
+
+# The words of a match go from ``start`` to before ``end``. It stands for so many ``windows`` from ``window`` on.
+_MATCHES = (
+    "doc_id long, text_hash int, source_doc_id long, shift long, start long, end long, similarity double, "
+    "window long, windows long"
+)
+
 
 class Search(NamedTuple):
     """What counts as a repeat, and how hard to look for it.
@@ -73,13 +98,14 @@ def repeated_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
     texts = docs.where(F.col("doc_id").isNotNull()).select(*_identity(docs), or_empty("text").alias("text"))
     with scratch_scope(docs.sparkSession) as keep:
         with scratch_scope(docs.sparkSession) as keep_candidates:
-            candidates = keep_candidates(_candidates(texts, search))
-        schema = "doc_id long, text_hash int, source_doc_id long, shift long, start long, end long, similarity double"
+            runs = keep_candidates(_later_runs(texts, search))
+        candidates = pin(_candidates(runs))
         excerpts = _with_excerpts(candidates, texts, search)
-        verified = pin(excerpts.mapInArrow(partial(_verify, search), f"{schema}, digest long"))
+        verified = pin(excerpts.mapInArrow(partial(_verify, search), f"{_MATCHES}, digest long"))
 
         alike, unlike = verified.where("digest IS NULL").drop("digest"), verified.where("digest IS NOT NULL")
-        found = alike.unionByName(_equal_windows(unlike))
+        found = alike.unionByName(pin(_equal_windows(unlike)))
+        found = found.unionByName(_other_variants(runs, found, texts, search))
         passages = _merged(found, [*_DOCUMENT, "source_doc_id", "shift"], F.min("similarity").alias("similarity"))
         return keep(
             passages.select(
@@ -154,34 +180,46 @@ def _sign(search: Search, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
             yield pa.record_batch({"signature": signature.view(np.int64), **owners, **places})
 
 
-def _candidates(texts: DataFrame, search: Search) -> DataFrame:
-    """Runs of windows, by their starts, that may repeat a source's windows ``shift`` words further on."""
+def _later_runs(texts: DataFrame, search: Search) -> DataFrame:
+    """Each signature's runs of windows but the first, which is their source and lies ``shift`` words further on."""
     schema = "signature long, doc_id long, text_hash int, start int, end int, centre int"
     windows = pin(texts.mapInArrow(partial(_sign, search), schema))
     is_shared = (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
     shared = pin(with_group_figures(windows, "signature", is_shared, having=F.col("is_shared")))
 
-    aligned = with_group_figures(shared, "signature", F.min(F.struct(*_DOCUMENT, "centre")).alias("source")).select(
+    figures = F.min(F.struct(*_DOCUMENT, "centre")).alias("source"), (F.count("*") > 2).alias("has_others")
+    aligned = with_group_figures(shared, "signature", *figures).select(
+        "signature",
         *_DOCUMENT,
         F.col("source.doc_id").alias("source_doc_id"),
         F.col("source.text_hash").alias("source_hash"),
         (F.col("source.centre") - F.col("centre")).cast("long").alias("shift"),
         "start",
         "end",
+        "centre",
+        "has_others",
     )
-    aligned = aligned.where("source_doc_id != doc_id OR source_hash != text_hash OR shift != 0")
-    runs = _merged(aligned, [*_DOCUMENT, "source_doc_id", "source_hash", "shift"])
-    return runs.withColumn("candidate", F.monotonically_increasing_id())
+    return aligned.where("source_doc_id != doc_id OR source_hash != text_hash OR shift != 0")
 
 
-def _with_excerpts(candidates: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
-    """Add the shingles under each candidate, ``ours`` and ``theirs``. A source's other shingles aren't copied."""
+def _candidates(runs: DataFrame) -> DataFrame:
+    """Runs of windows, by their starts, that may repeat a source's windows ``shift`` words further on."""
+    united = _merged(runs, [*_DOCUMENT, "source_doc_id", "source_hash", "shift"])
+    return united.withColumn("candidate", F.monotonically_increasing_id())
+
 
+def _tokens(texts: DataFrame, search: Search) -> DataFrame:
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             hashes, offsets = shingle_hashes(batch["text"], search.shingle_words)
             yield batch.select(_DOCUMENT).append_column("tokens", Ragged(hashes.astype(np.int32), offsets).to_arrow())
 
+    return texts.mapInArrow(tokenize, "doc_id long, text_hash int, tokens array<int>")
+
+
+def _with_excerpts(candidates: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+    """Add the shingles under each candidate, ``ours`` and ``theirs``. A source's other shingles aren't copied."""
+
     def request(is_ours: bool, doc_id: str, text_hash: str, shift: Column) -> Column:
         first, end = F.greatest(F.col("start") + shift, F.lit(0)), F.col("end") + shift + search.span - 1
         wanted = F.struct(F.lit(is_ours), doc_id, text_hash, first, end - first)
@@ -189,7 +227,7 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, search: Search) -> D
 
     both = request(True, *_DOCUMENT, F.lit(0)), request(False, "source_doc_id", "source_hash", F.col("shift"))
     requests = candidates.select("candidate", F.inline(F.array(*both)))
-    tokens = texts.mapInArrow(tokenize, "doc_id long, text_hash int, tokens array<int>")
+    tokens = _tokens(texts, search)
     excerpt = F.slice("tokens", F.col("first") + 1, F.col("length")).alias("excerpt")
     copies = F.sum("length") / F.greatest(F.max(F.col("first") + F.col("length")), F.lit(SHINGLES_PER_COPY))
     served = salted_join(requests, tokens, _DOCUMENT, copies, F.xxhash64("candidate"))
@@ -213,22 +251,26 @@ def _verify(search: Search, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
         common, union = window_overlaps(ours.values, theirs, search.span)
         is_alike[paired] = 100 * common[paired] >= search.min_percent * union[paired]
 
-        def rows(first: np.ndarray, words: np.ndarray, similarity: np.ndarray, digest: pa.Array) -> pa.RecordBatch:
+        def rows(
+            run: tuple[np.ndarray, ...], first: np.ndarray, words: np.ndarray, similarity: np.ndarray, digest: pa.Array
+        ) -> pa.RecordBatch:
             row = np.searchsorted(ours.offsets, first, "right") - 1
             named = {name: batch[name].take(row) for name in (*_DOCUMENT, "source_doc_id", "shift")}
             word = first - ours.offsets[row] + start[row]
-            figures = {"start": word, "end": word + words, "similarity": similarity, "digest": digest}
-            return pa.record_batch(named | figures)
+            figures = {"start": word, "end": word + words, "similarity": similarity}
+            covered = {"window": word - first + run[0], "windows": run[1] - run[0] + 1}
+            return pa.record_batch(named | figures | covered | {"digest": digest})
 
         windows = ranges(ours.offsets[:-1], ours.lengths - search.span + 1)
         alike, unlike = windows[is_alike[windows]], windows[~is_alike[windows]]
         digest = combined(ours.values[unlike + step].astype(np.uint64) for step in range(search.span))
-        yield rows(unlike, search.min_words, np.ones(len(unlike)), pa.array(digest.view(np.int64)))
+        yield rows((unlike, unlike), unlike, search.min_words, np.ones(len(unlike)), pa.array(digest.view(np.int64)))
         if len(alike):
             runs = np.flatnonzero((np.diff(alike, prepend=-2) > 1) | np.isin(alike, ours.offsets))
-            first, last = _trimmed(alike[runs], np.maximum.reduceat(alike, runs), ours.values == theirs, search)
+            run = alike[runs], np.maximum.reduceat(alike, runs)
+            first, last = _trimmed(*run, ours.values == theirs, search)
             similarity = np.minimum.reduceat(common[alike] / union[alike], runs)
-            yield rows(first, last - first + search.shingle_words, similarity, pa.nulls(len(runs), pa.int64()))
+            yield rows(run, first, last - first + search.shingle_words, similarity, pa.nulls(len(runs), pa.int64()))
 
 
 def _trimmed(first: np.ndarray, last: np.ndarray, agrees: np.ndarray, search: Search) -> tuple[np.ndarray, np.ndarray]:
@@ -246,3 +288,120 @@ def _equal_windows(windows: DataFrame) -> DataFrame:
     matched = with_group_figures(windows, "digest", *figures, having=F.col("source.doc_id") < F.col("last_doc_id"))
     source = {"source_doc_id": F.col("source.doc_id"), "shift": F.col("source.start") - F.col("start")}
     return matched.withColumns(source).where("source_doc_id < doc_id").drop("digest", "source", "last_doc_id")
+
+
+def _other_variants(runs: DataFrame, found: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+    """Give each window that isn't ``found`` the earliest of its signatures' other holders that is alike."""
+    runs = runs.where("has_others").select("signature", *_DOCUMENT, "start", "end", "centre")
+    runs = pin(_with_unmatched(runs, found, search))
+    asks = F.size("unmatched") > 0
+    figures = (
+        F.min("doc_id").alias("first_holder"),
+        F.max(F.when(asks, F.col("doc_id"))).alias("last_asker"),
+        F.ceil(F.count_if(asks) / RUNS_PER_TILE).alias("asker_tiles"),
+        F.ceil(F.count("*") / RUNS_PER_TILE).alias("holder_tiles"),
+    )
+    runs = with_group_figures(runs, "signature", *figures, having=F.col("first_holder") < F.col("last_asker"))
+    runs = pin(runs.where("doc_id <= last_asker").drop("first_holder", "last_asker"))
+
+    tokens = _tokens(having_keys(texts, texts["doc_id"], runs.select("doc_id").distinct()), search)
+    first = F.greatest(F.col("centre") - search.span + 1, F.lit(0))
+    excerpts = runs.join(tokens.dropDuplicates(_DOCUMENT).hint("merge"), _DOCUMENT)
+    excerpts = excerpts.withColumn("tokens", F.slice("tokens", first + 1, F.col("centre") + search.span - first))
+    tiled = _tiled(excerpts).repartition(task_count(runs.sparkSession), "tile")
+    matches = tiled.sortWithinPartitions("tile", *_DOCUMENT, "centre").mapInArrow(
+        partial(_match_tiles, search), f"{_MATCHES}, source_hash int"
+    )
+    earliest = F.min(F.struct("source_doc_id", "source_hash", "shift", "start", "end", "similarity")).alias("match")
+    matches = matches.groupBy(*_DOCUMENT, "window", "windows").agg(earliest)
+    return matches.select("*", "match.*").drop("match", "source_hash")
+
+
+def _with_unmatched(runs: DataFrame, found: DataFrame, search: Search) -> DataFrame:
+    """Replace each run's bounds by its ``unmatched`` windows, counted from the first that could cover its centre."""
+
+    def block(window: Column) -> Column:
+        return F.floor(window / _BLOCK_WINDOWS)
+
+    def is_unmatched(window: Column) -> Column:
+        is_matched = F.exists("matched", lambda match: (match["start"] <= window) & (window < match["end"]))
+        return F.col("matched").isNull() | ~is_matched
+
+    start, end = F.col("start"), F.col("end")
+    matched = found.withColumns({"start": F.col("window"), "end": F.col("window") + F.col("windows")})
+    matched = _merged(matched, _DOCUMENT)
+    matched = matched.withColumn("block", F.explode(F.sequence(block(start - search.span), block(end))))
+    matched = matched.groupBy(*_DOCUMENT, "block").agg(F.collect_list(F.struct(start, end)).alias("matched"))
+    joined = runs.withColumn("block", block(start)).join(matched.hint("merge"), [*_DOCUMENT, "block"], "left")
+    unmatched = F.filter(F.sequence(start, end - 1), is_unmatched)
+    unmatched = F.transform(unmatched, lambda window: window - F.col("centre") + search.span - 1)
+    return joined.select("signature", *_DOCUMENT, "centre", unmatched.alias("unmatched"))
+
+
+def _tiled(excerpts: DataFrame) -> DataFrame:
+    """Copy runs so that each with unmatched windows meets every holder of its signature in exactly one ``tile``."""
+
+    def tile(asker: Column, holder: Column) -> Column:
+        return F.struct(asker.alias("asker"), holder.alias("holder"))
+
+    counts = F.col("asker_tiles"), F.col("holder_tiles")
+    asker, holder = (F.pmod(F.xxhash64(*_DOCUMENT, "centre"), count) for count in counts)
+    askers, holders = (F.sequence(F.lit(0), count - 1) for count in counts)
+    holding = F.transform(askers, lambda other: tile(other, holder))
+    asking = F.transform(holders, lambda other: tile(asker, other))
+    tiles = F.when(F.size("unmatched") > 0, F.array_union(holding, asking)).otherwise(holding)
+    return excerpts.withColumn("tile", F.explode(tiles)).select(
+        F.xxhash64("signature", "tile").alias("tile"),
+        *_DOCUMENT,
+        "centre",
+        "tokens",
+        F.when(F.col("tile.asker") == asker, F.col("unmatched")).otherwise(F.array()).alias("unmatched"),
+        (F.col("tile.holder") == holder).alias("is_holder"),
+    )
+
+
+def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup batches that are sorted by ``tile``, so that no tile is parted."""
+    waiting = []
+    for batch in batches:
+        last = np.flatnonzero(opens_run(batch["tile"].to_numpy())).max(initial=0)
+        if last:
+            yield from pa.Table.from_batches([*waiting, batch.slice(0, last)]).combine_chunks().to_batches()
+            waiting = []
+        elif waiting and batch["tile"][:1] != waiting[-1]["tile"][:1]:
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+            waiting = []
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+
+
+def _match_tiles(search: Search, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each unmatched window and each tile that holds a source for it."""
+    for batch in _whole_tiles(batch for batch in batches if batch.num_rows):
+        tile, doc_id, text_hash = (batch[name].to_numpy() for name in ("tile", *_DOCUMENT))
+        origin = batch["centre"].to_numpy().astype(np.int64) - search.span + 1
+        tokens, unmatched = ragged(batch["tokens"]), ragged(batch["unmatched"])
+        excerpts = Excerpts(tokens, np.maximum(-origin, 0), tile, doc_id, search.span, search.min_percent)
+        askers = np.repeat(np.arange(batch.num_rows), unmatched.lengths)
+        holders = np.flatnonzero(batch["is_holder"].to_numpy(zero_copy_only=False))
+        for row, column, source in excerpts.matches(askers, unmatched.values, holders):
+            common, union = excerpts.overlaps(row, column, source)
+            agrees = excerpts.windows[row, column] == excerpts.windows[source, column]
+            window, begin = origin[row] + column, np.arange(len(row)) * search.span
+            first, last = (window + place - begin for place in _trimmed(begin, begin, agrees.ravel(), search))
+            yield pa.record_batch(
+                {
+                    "doc_id": doc_id[row],
+                    "text_hash": text_hash[row],
+                    "source_doc_id": doc_id[source],
+                    "shift": origin[source] - origin[row],
+                    "start": first,
+                    "end": last + search.shingle_words,
+                    "similarity": common / union,
+                    "window": window,
+                    "windows": np.ones_like(window),
+                    "source_hash": text_hash[source],
+                }
+            )
+    release_freed_memory()

@@ -1,15 +1,17 @@
 """Repeated passages, against looking at every window."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as some
 
-from catalogflow.llm.arrays import Ragged, offsets_of
-from catalogflow.llm.compact_windows import compact_windows, window_overlaps
+from catalogflow.llm.arrays import Ragged, offsets_of, shingle_hashes
+from catalogflow.llm.compact_windows import compact_windows, signed_windows, window_overlaps
 from catalogflow.llm.passages import Search, remove_passages, repeated_passages
 from catalogflow.llm.queries import duplicate_passages
 from catalogflow.sources.tables import read_table
@@ -106,6 +108,54 @@ def test_nearly_all_words_of_merely_similar_windows_are_found(spark):
     assert len(expected & found) >= 0.9 * len(expected) > 0
 
 
+def changed(passage, places, mark):
+    """A made-up variant of the passage, whose new words are in no variant with another mark."""
+    return " ".join(f"{mark}x{place}" if place in places else word for place, word in enumerate(passage.split()))
+
+
+def window_signatures(texts, search=Search()):
+    """For texts of equal length: the signatures by text, window and band."""
+    tokens = shingle_hashes(pa.array(texts), search.shingle_words)
+    seeds = np.arange(search.bands * search.band_hashes).reshape(search.bands, -1)
+    signed = (signed_windows(tokens, search.span, band) for band in seeds)
+    bands = [np.repeat(signature, runs.last - runs.first + 1) for signature, runs in signed]
+    return np.stack(bands, axis=1).reshape(len(texts), -1, search.bands).tolist()
+
+
+def test_a_near_copy_is_found_when_another_variant_comes_first(spark):
+    variants = [{20}, set(), {40}]
+    texts = {doc_id: changed(prose(doc_id // 3, 60), variants[doc_id % 3], doc_id) for doc_id in range(300)}
+    docs = documents(spark, list(texts.items()))
+    found, undisturbed = (repeated_passages(rows).collect() for rows in (docs, docs.where("doc_id % 3 > 0")))
+    assert_sound_and_complete(texts, found)
+    assert len(undisturbed) >= 90 and {row for row in found if row.doc_id % 3 == 2} == set(undisturbed)
+
+
+@pytest.mark.parametrize("runs_per_tile", [None, 300])
+def test_near_copies_are_found_in_families_of_thousands(spark, monkeypatch, runs_per_tile):
+    """Windows are alike if the changes of both texts together spoil at most five of their shingles."""
+    if runs_per_tile:
+        monkeypatch.setattr("catalogflow.llm.passages.RUNS_PER_TILE", runs_per_tile)
+    draw, alike, signed_alike, earlier = random.Random(0), set(), set(), defaultdict(lambda: defaultdict(set))
+    changes = [draw.sample(range(60), draw.choice((1, 1, 2))) for _ in range(6000)]
+    texts = [changed(prose(doc_id % 3, 60), places, doc_id) for doc_id, places in enumerate(changes)]
+    for doc_id, (places, windows) in enumerate(zip(changes, window_signatures(texts))):
+        spoilt = sum(1 << shingle for shingle in range(56) if any(0 <= place - shingle < 5 for place in places))
+        for start, signatures in enumerate(windows):
+            ours, variants = spoilt >> start & 2**46 - 1, earlier[doc_id % 3, start]
+            sources = [held for theirs, held in variants.items() if (ours | theirs).bit_count() <= 5]
+            words = [(doc_id, word) for word in range(start + 5, start + 45)]
+            alike.update(words if sources else ())
+            signed_alike.update(words if any(held.intersection(signatures) for held in sources) else ())
+            variants[ours].update(signatures)
+
+    passages = repeated_passages(documents(spark, list(enumerate(texts)))).collect()
+    found = {(row.doc_id, word) for row in passages for word in range(row.start_word, row.end_word)}
+    recalled, wanted, lost_despite_signature = len(alike & found), len(alike), len(signed_alike - found)
+    assert recalled >= 0.99 * wanted > 0 and lost_despite_signature == 0
+    assert {row.doc_id for row in passages} <= {doc_id for doc_id, _ in alike}
+
+
 def test_a_much_quoted_source_serves_all_its_quotations_from_several_copies(spark, monkeypatch):
     monkeypatch.setattr("catalogflow.llm.passages.SHINGLES_PER_COPY", 500)
     texts = {doc_id: f"{prose(doc_id + 1, 30)} {prose(0, 80)} {prose(doc_id + 1000, 30)}" for doc_id in range(200)}
