@@ -29,9 +29,8 @@ BLOCK_CHARS = 2**21
 class Matching(NamedTuple):
     """What counts as a leak.
 
-    A long item is covered by passages of ``passage_chars`` characters that overlap by half or more, so that
-    any excerpt of one and a half times that length is found too. A passage has leaked if a stretch of a
-    document differs from it by at most ``error_percent`` edits per hundred characters. Items under
+    Any ``passage_chars`` characters of an item, wherever they start, or all of a shorter item have leaked if a
+    stretch of a document differs from it by at most ``error_percent`` edits per hundred characters. Items under
     ``min_chars`` occur by chance and are no evidence. ``q`` is the length of the grams that the filter counts.
     """
 
@@ -48,6 +47,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     and exclusive ``end`` in code points and the ``edits``. Of equally good matches the first counts. Case is
     ignored, and any run of white space is one space. A clean document has no row.
 
+    The numbered passages overlap by half or more. An excerpt that starts between two of them is reported
+    under the earlier one, unless the document has a row for holding one of the two itself.
+
     Null and empty texts match nothing, on either side, and long ones are searched whole. Null ids are
     reported as they are. Repeated documents are each reported; repeated items count once. Other columns
     are ignored, and an empty table on either side gives no rows.
@@ -72,7 +74,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     with scratch_scope(spark) as keep:
         passages = items.mapInArrow(partial(_cut, matching), f"{item}, passage int, text string")
         passages = dense_keys(pin(passages), "number", ["item_id", "passage", "text"])
-        block_size = max(BLOCK_CHARS // matching.passage_chars, 1)
+        block_size = max(BLOCK_CHARS // ((3 * matching.passage_chars + 1) // 2), 1)
         leaks = spark.createDataFrame([], schema).limit(0)
         for first in range(0, passages.count(), block_size):
             rows = passages.where(F.col("number").between(first, first + block_size - 1)).toArrow().combine_chunks()
@@ -83,6 +85,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
 
 
 def _cut(matching: Matching, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each passage comes with the text up to the end of the next, so that every excerpt lies whole in one."""
     size = matching.passage_chars
     for batch in batches:
         passages = []
@@ -90,7 +93,8 @@ def _cut(matching: Matching, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
             if len(text) >= matching.min_chars:
                 last = max(len(text) - size, 0)
                 starts = np.linspace(0, last, 1 - (-2 * last // size), dtype=int)
-                passages += [(row, number, text[start : start + size]) for number, start in enumerate(starts)]
+                bounds = zip(starts, np.append(starts[1:], last) + size)
+                passages += [(row, number, text[start:end]) for number, (start, end) in enumerate(bounds)]
         if passages:
             rows, numbers, texts = map(list, zip(*passages))
             ids = batch["item_id"].take(rows)
@@ -99,7 +103,8 @@ def _cut(matching: Matching, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
 
 def _search(block: Broadcast, matching: Matching, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     passages, folding = block.value
-    index = PassageIndex(passages["text"].to_pylist(), matching.error_percent, matching.q, folding)
+    texts = passages["text"].to_pylist()
+    index = PassageIndex(texts, matching.error_percent, matching.q, folding, matching.passage_chars)
     for batch in text_slices(batches):
         row, passage, start, end, edits = index.search(batch["text"].to_pylist())
         owners = {name: batch[name].take(row) for name in ("doc_id", "key")}

@@ -29,15 +29,22 @@ def folding_table() -> np.ndarray:
 
 
 class PassageIndex:
-    """The q-grams of some passages, whose white space must be single spaces, by a hash of their folded letters."""
+    """The q-grams of some passages, whose white space must be single spaces, by a hash of their folded letters.
 
-    def __init__(self, passages: Sequence[str], error_percent: int, q: int, folding: np.ndarray):
+    A passage that is longer than ``window``, by half at most, stands for all its windows of that length. The last
+    of them must open another passage, and is reported there.
+    """
+
+    def __init__(
+        self, passages: Sequence[str], error_percent: int, q: int, folding: np.ndarray, window: int | None = None
+    ):
         self.q, self.folding = q, folding
         self.lengths = np.fromiter(map(len, passages), np.int64)
         self.offsets, self.letters = offsets_of(self.lengths), self._folded("".join(passages))
+        self.windows = self.lengths if window is None else np.minimum(self.lengths, window)
         # In a very short passage the budget shrinks, so that a match keeps one q-gram at least.
-        self.budgets = np.minimum(self.lengths * error_percent // 100, self.lengths // q - 1)
-        self.needed = self.lengths + 1 - q * (self.budgets + 1)
+        self.budgets = np.minimum(self.windows * error_percent // 100, self.windows // q - 1)
+        self.needed = self.windows + 1 - q * (self.budgets + 1)
 
         self.slot_bits = min(len(self.letters).bit_length() + 5, 24)
         counts = self.lengths - q + 1
@@ -52,6 +59,7 @@ class PassageIndex:
     def search(self, texts: Sequence[str]) -> np.ndarray:
         """The best match of each passage in each text that has one, the leftmost of equally good ones.
 
+        That is the match of its first window or, if neither that nor the last has one, of any window between them.
         Returns five rows: the text's number, the passage's, the start and end in the text, and the edits.
         """
         # Texts lie further apart than any budget reaches, so no match spans two.
@@ -62,15 +70,29 @@ class PassageIndex:
         surplus = np.flatnonzero(is_space[1:] & is_space[:-1]) + 1
         letters = np.delete(letters, surplus)
 
-        bands = np.unique(np.concatenate([np.zeros(0, np.int64), *self._full_bands(letters)]))
-        lots = np.array_split(bands[np.argsort(self.lengths[bands >> 32])], len(bands) // _BANDS_AT_ONCE + 1)
-        passage, start, end, edits = np.concatenate([self._aligned(letters, lot) for lot in lots], axis=1)
-
         removed_before = surplus - np.arange(len(surplus))
-        start, end = (place + np.searchsorted(removed_before, place, "right") for place in (start, end))
-        text = np.searchsorted(starts, (start + end) // 2, "right") - 1
-        start, end = (np.clip(place - starts[text], 0, sizes[text]) for place in (start, end))
-        found = np.stack((text, passage, start, end, edits))[:, np.lexsort((end, edits, passage, text))]
+
+        def matches(bands: np.ndarray, skip: np.ndarray) -> np.ndarray:
+            band, start, end, edits = self._aligned_in_lots(letters, bands, skip, self.windows[bands >> 32])
+            start, end = (place + np.searchsorted(removed_before, place, "right") for place in (start, end))
+            text = np.searchsorted(starts, (start + end) // 2, "right") - 1
+            start, end = (np.clip(place - starts[text], 0, sizes[text]) for place in (start, end))
+            return np.stack((text, band >> 32, start, end, edits, band))
+
+        # All windows of a passage cover its middle, so none matches where the middle is over the budget.
+        bands = np.unique(np.concatenate([np.zeros(0, np.int64), *self._full_bands(letters)]))
+        slides = self.lengths - self.windows
+        bands = self._aligned_in_lots(letters, bands, slides[bands >> 32], (self.windows - slides)[bands >> 32])[0]
+        first = matches(bands, np.zeros_like(bands))
+        bands = bands[slides[bands >> 32] > 0]
+        outer = np.hstack((first, matches(bands, slides[bands >> 32])))
+        bands = np.setdiff1d(bands, outer[5])
+        counts = slides[bands >> 32] - 1
+        inner = matches(np.repeat(bands, counts), ranges(1, counts))
+        inner = inner[:, ~np.isin(inner[0] << 32 | inner[1], outer[0] << 32 | outer[1])]
+
+        text, passage, _, end, edits = found = np.hstack((first, inner))[:5]
+        found = found[:, np.lexsort((end, edits, passage, text))]
         return found[:, opens_run(found[0]) | opens_run(found[1])]
 
     def _folded(self, text: str) -> np.ndarray:
@@ -101,19 +123,26 @@ class PassageIndex:
             in_band[:-1] += in_band[1:] * (np.diff(strips) == 1)
             yield strips[in_band >= self.needed.take(strips >> 32)]
 
-    def _aligned(self, letters: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """Edit distances within the bands, widened by the budget; the passage, start, end and edits of the matches.
+    def _aligned_in_lots(
+        self, letters: np.ndarray, bands: np.ndarray, skip: np.ndarray, length: np.ndarray
+    ) -> np.ndarray:
+        lots = np.array_split(np.argsort(length, kind="stable"), len(bands) // _BANDS_AT_ONCE + 1)
+        return np.hstack([self._aligned(letters, bands[lot], skip[lot], length[lot]) for lot in lots])
+
+    def _aligned(self, letters: np.ndarray, bands: np.ndarray, skip: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Edit distances within the bands, widened by the budget; the band, start, end and edits of the matches.
 
+        What is aligned are the ``length`` letters of each passage that follow its first ``skip``.
         All bands advance together, one letter of their passages at a time. A cell holds the edits so far
         times the width, plus the diagonal on which its alignment began.
         """
         passage = bands >> 32
-        length, budget = self.lengths[passage], self.budgets[passage]
-        lowest = (bands & 0xFFFFFFFF) * (budget + 1) - self.lengths.max() - budget
+        budget = self.budgets[passage]
+        lowest = (bands & 0xFFFFFFFF) * (budget + 1) - self.lengths.max() - budget + skip
         width, rows = 4 * int(budget.max(initial=0)) + 2, length.max(initial=0)
         at = lowest + np.arange(width + rows)[:, None]
         text = np.where(at >= 0, letters.take(at, mode="clip"), _NO_CHARACTER)
-        wanted = self.letters.take(self.offsets[passage] + np.arange(rows)[:, None], mode="clip")
+        wanted = self.letters.take(self.offsets[passage] + skip + np.arange(rows)[:, None], mode="clip")
 
         diagonals = np.arange(width, dtype=np.int32)[:, None]
         cells = final = np.repeat(diagonals, len(bands), axis=1)
@@ -124,4 +153,4 @@ class PassageIndex:
             np.copyto(final, cells, where=length == row + 1)
         best = np.argmin(final // width, axis=0)
         edits, began = np.divmod(final[best, np.arange(len(bands))], width)
-        return np.stack((passage, lowest + began, lowest + best + length, edits))[:, edits <= budget]
+        return np.stack((bands, lowest + began, lowest + best + length, edits))[:, edits <= budget]

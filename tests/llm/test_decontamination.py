@@ -57,6 +57,26 @@ def test_the_filter_loses_no_match(monkeypatch, q, percent, hits_at_once):
     assert all(least_edits(passages[p], texts[t][start:end], False) == edits for t, p, start, end, edits in found)
 
 
+def test_an_excerpt_is_found_wherever_it_starts(spark):
+    essay = prose(1, 60)
+    excerpts = [(start, essay[start : start + 96]) for start in range(len(essay) - 95)]
+    docs, items = documents(spark, excerpts), table(spark, ITEMS, [(1, essay)])
+    found, planted = len({row.doc_id for row in find_leaks(docs, items).collect()}), len(excerpts)
+    assert found == planted
+    assert drop_contaminated(docs, items).isEmpty()
+
+
+def test_no_misspelt_window_is_lost():
+    draw = random.Random(0)
+    item = "".join(draw.choices("abcd", k=60))
+    starts = [draw.randrange(31) for _ in range(100)]
+    texts = [misspelt(item[start : start + 30], draw, draw.randint(0, 8)) for start in starts]
+    windows = [item[start : start + 30] for start in range(31)]
+    expected = {t for t, text in enumerate(texts) if any(least_edits(window, text) <= 3 for window in windows)}
+    index = PassageIndex([item[:45], item[15:], item[30:]], 10, 4, folding_table(), window=30)
+    assert set(index.search(texts)[0]) == expected and 0 < len(expected) < len(texts)
+
+
 def test_the_leaks_in_the_sample_documents_are_found(spark, shop_dir):
     docs, items = (table_rows(shop_dir, name) for name in ("documents", "benchmark"))
     quoted = {(doc["doc_id"], item["item_id"]) for doc in docs for item in items if item["text"] in doc["text"]}
