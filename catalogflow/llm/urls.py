@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import string
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogflow.llm.columns import or_empty, spare_name
@@ -24,6 +25,9 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _WILDCARDS = {"[0-9A-Fa-f][0-9A-Fa-f-]{15,}": "{id}", "[0-9]+": "{n}"}
 
+# Paths that go on for this many more levels leap to their next fork. That saves jobs and changes no template.
+_LEVELS_PER_LEAP = 3
+
 
 class Rule(NamedTuple):
     """A verdict for the paths that start with ``path``, on ``host`` and all its subdomains."""
@@ -36,7 +40,7 @@ class Rule(NamedTuple):
 class TreeSettings(NamedTuple):
     """How the template tree is grown and judged.
 
-    The last of the ``levels`` holds all the rest of a path. A branch stands alone from ``min_labels``
+    The tree is as deep as the paths are. A branch stands alone from ``min_labels``
     labels and a chi-square of ``significance`` on (10.83 is p = 0.001). A template's purity is its share of
     bad labels after adding ``smoothing`` good ones, and it is rejected from ``min_purity`` on.
     """
@@ -62,7 +66,7 @@ def judge_urls(
     """
     host, path = (F.regexp_extract(or_empty("url"), _HOST_AND_PATH, group) for group in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    shape = F.struct(host.alias("host"), _segments(path, tree.levels).alias("segments"))
+    shape = F.struct(host.alias("host"), _segments(path).alias("segments"))
     with scratch_scope(pages.sparkSession) as keep:
         labels = pages.select(shape.alias("shape"), is_bad.alias("is_bad"))
         counts = F.count("*").alias("urls"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")
@@ -93,26 +97,56 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*map(if_it_fits, longest_first), F.lit(None).cast("struct<name:string,verdict:string>"))
 
 
-def _segments(path: Column, levels: int) -> Column:
+def _segments(path: Column) -> Column:
     for pattern, wildcard in _WILDCARDS.items():
         path = F.regexp_replace(path, pattern, wildcard)
-    return F.array_remove(F.split(F.btrim(path, F.lit("/")), "/+", levels), "")
+    return F.array_remove(F.split(F.btrim(path, F.lit("/")), "/+"), "")
 
 
 def _with_templates(shapes: DataFrame, tree: TreeSettings) -> DataFrame:
     """Walk all hosts' trees down together; ``steps`` is the way that each shape has taken."""
     shapes = pin(shapes.withColumn("steps", F.array().cast("array<string>")))
-    for level in range(shapes.agg(F.max(F.size("shape.segments"))).first()[0] or 0):
-        segment = F.get("shape.segments", level)
-        parent = F.struct("shape.host", "steps", segment.isNull().alias("ended"))
-        placed = shapes.withColumn("branch", F.struct(parent.alias("parent"), segment.alias("segment")))
-        moved = join_groups(placed, pin(_merged_branches(placed, tree)), "branch", "shapes")
-        shapes = pin(moved.withColumn("steps", F.concat("steps", "step")).select(*shapes.columns))
-    return shapes
+    goes_on = F.size("steps") < F.size("shape.segments")
+    ended = [shapes.where(~goes_on)]
+    while not (walking := shapes.where(goes_on)).isEmpty():
+        advance = _with_step if len(ended) % (_LEVELS_PER_LEAP + 1) else _with_leap
+        shapes = pin(advance(walking, tree).withColumn("steps", F.concat("steps", "step")).select(*shapes.columns))
+        ended.append(shapes.where(~goes_on))
+    return reduce(DataFrame.unionByName, ended)
+
+
+def _with_step(shapes: DataFrame, tree: TreeSettings) -> DataFrame:
+    """Add the ``step`` that takes each shape one level down."""
+    parent, segment = F.struct("shape.host", "steps"), F.get("shape.segments", F.size("steps"))
+    placed = shapes.withColumn("branch", F.struct(parent.alias("parent"), segment.alias("segment")))
+    return join_groups(placed, pin(_merged_branches(placed, tree)), "branch", "shapes")
+
+
+def _with_leap(shapes: DataFrame, tree: TreeSettings) -> DataFrame:
+    """Add a ``step`` over all the levels that need no test.
+
+    Up to the next fork, segments keep their names as far as enough labels ``reach``. Beyond that reach no
+    branch can stand alone, so the rest of each path is wildcards.
+    """
+    rest = F.slice("shape.segments", F.size("steps") + 1, F.size("shape.segments"))
+    placed = shapes.withColumns({"node": F.struct("shape.host", "steps"), "rest": rest})
+    differs = F.zip_with("rest", "greatest", lambda ours, theirs: ours != theirs)
+    fork = F.nullif(F.array_position(differs, True), F.lit(0)).cast("int")
+    compared = with_group_figures(placed, "node", F.max("rest").alias("greatest"))
+    sums = F.count("*").alias("shapes"), F.sum("labelled").alias("labelled"), F.min(fork).alias("fork")
+    depths = compared.groupBy("node", F.size("rest").alias("depth")).agg(*sums)
+    deeper = F.sum("labelled").over(Window.partitionBy("node").orderBy(F.desc("depth")))
+    depths = depths.withColumn("reach", F.when(deeper >= tree.min_labels, F.col("depth")).otherwise(0))
+    figures = F.sum("shapes").alias("shapes"), F.min("fork").alias("fork"), F.max("reach").alias("reach")
+    placed = join_groups(placed, pin(depths.groupBy("node").agg(*figures)), "node", "shapes")
+
+    to_fork = F.slice("rest", 1, F.col("fork") - 1)
+    to_end = F.transform("rest", lambda segment, level: F.when(level < F.col("reach"), segment).otherwise("*"))
+    return placed.withColumn("step", F.when(F.col("fork") <= F.col("reach"), to_fork).otherwise(to_end))
 
 
 def _merged_branches(placed: DataFrame, tree: TreeSettings) -> DataFrame:
-    """Each ``branch`` with its next ``step``: its own segment, the wildcard, or none if the path has ended."""
+    """Each ``branch`` with its next ``step``: its own segment or the wildcard."""
     sums = F.count("*").alias("shapes"), F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")
     branches = placed.groupBy("branch").agg(*sums).withColumn("parent", F.col("branch.parent"))
     family = F.count("*").alias("children"), F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad")
@@ -123,7 +157,7 @@ def _merged_branches(placed: DataFrame, tree: TreeSettings) -> DataFrame:
     chi_square = F.try_divide((F.col("bad") - labelled * rate) ** 2, labelled * rate * (1 - rate) * (1 - share))
     stands_alone = (labelled >= tree.min_labels) & ((F.col("children") == 1) | (chi_square >= tree.significance))
     step = F.array(F.when(stands_alone, F.col("branch.segment")).otherwise("*"))
-    return branches.select("branch", "shapes", F.when(F.col("parent.ended"), F.array()).otherwise(step).alias("step"))
+    return branches.select("branch", "shapes", step.alias("step"))
 
 
 def _with_purity(shapes: DataFrame, smoothing: float) -> DataFrame:

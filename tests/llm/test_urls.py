@@ -60,6 +60,18 @@ def test_templates_carry_labels_over_to_unlabelled_urls_of_their_host(spark, mon
     assert (unlabelled["http://tiny.org/b"].purity, unlabelled["http://farm.com/99"].purity) == (3 / 5, 30 / 32)
 
 
+def test_a_junk_family_is_rejected_at_any_depth(spark):
+    rows, expected = [], {f"http://bare.org{'/a' * 9}": ("/*" * 9, "allow")}
+    for host, stem in ("deep.org", "/a/b/c/d/e"), ("deeper.org", "/a" * 500):
+        for kind, verdict in ("tag", "block"), ("post", "allow"):
+            rows += [(f"http://{host}{stem}/{kind}/{name}", kind == "tag") for name in prose(1, 30).split()]
+            expected[f"http://{host}{stem}/{kind}/unseen"] = (f"{stem}/{kind}/*", verdict)
+    rows += [(f"http://chain.org{'/a' * depth}", False) for depth in range(1, 101)]
+    expected[f"http://chain.org{'/a' * 99}"] = ("/a" * 96 + "/*" * 3, "allow")
+    judged = judge_urls(table(spark, LABELLED, rows + [(url, None) for url in expected]), [], F.col("junk"))
+    assert {row.url: (row.template, row.verdict) for row in judged.where("junk IS NULL").collect()} == expected
+
+
 def test_a_page_is_thin_by_the_text_that_it_shows(spark):
     words = prose(0, 60)
     cases = {None: None, "": True, f"<script>{words}</script><!-- {words} -->a": True, f"<p>{words}</p>": False}
