@@ -7,10 +7,13 @@ S3, GCS or Azure, with the credentials of the executor's environment.
 
 from __future__ import annotations
 
+import os
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from functools import partial, reduce
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,9 +21,15 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from catalogflow.session import task_count
 from catalogflow.storage import files
+from catalogflow.storage.scratch import pin
+
+# A task hands on a folder's entries in batches of at most this many.
+ENTRIES_PER_BATCH = 10_000
 
 _LISTING = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "byte_count": pa.int64()})
+_ENTRIES = _LISTING.append(pa.field("is_file", pa.bool_()))
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -43,13 +52,38 @@ def new_file(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_path``, ``modified_at`` and ``byte_count`` of every file below a folder, whatever its name."""
-    uri = files.qualified(spark, folder)
+    """The ``file_path``, ``modified_at`` and ``byte_count`` of every file below a folder, whatever its name.
+
+    The tree is listed and pinned level by level, and each level's folders are spread over the tasks.
+    """
+    listed = partial(_listed, files.qualified(spark, folder), ENTRIES_PER_BATCH)
+    folders, levels = spark.range(1, numPartitions=1).selectExpr("'' AS file_path"), []
+    while True:
+        entries = pin(folders.mapInArrow(listed, from_arrow_schema(_ENTRIES)))
+        levels.append(entries.where("is_file").drop("is_file"))
+        folders = entries.where("NOT is_file").select("file_path")
+        if folders.isEmpty():
+            return reduce(DataFrame.unionByName, levels)
+        folders = folders.repartition(task_count(spark), "file_path")
+
+
+def _listed(uri: str, size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = locate(uri)
+    folders = (posixpath.join(root, path) for batch in batches for path in batch["file_path"].to_pylist())
+    rows = (
+        (posixpath.relpath(entry.path, root), entry.mtime, entry.size, entry.is_file)
+        for folder in folders
+        for entry in _entries(system, folder.rstrip("/") or "/")
+        if entry.type in (fs.FileType.File, fs.FileType.Directory)
+    )
+    while lot := list(islice(rows, size)):
+        yield pa.record_batch(list(map(list, zip(*lot))), _ENTRIES)
 
-    def listed(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = locate(uri)
-        found = [entry for entry in system.get_file_info(fs.FileSelector(root, recursive=True)) if entry.is_file]
-        paths = [posixpath.relpath(entry.path, root) for entry in found]
-        yield pa.record_batch([paths, [entry.mtime for entry in found], [entry.size for entry in found]], _LISTING)
 
-    return spark.range(1, numPartitions=1).mapInArrow(listed, from_arrow_schema(_LISTING))
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """What lies directly in a folder; nothing if it has gone. A mount is streamed, as PyArrow lists a folder whole."""
+    if isinstance(system, fs.LocalFileSystem):
+        with suppress(FileNotFoundError), os.scandir(folder) as names:
+            yield from (system.get_file_info(name.path) for name in names)
+    else:
+        yield from system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
