@@ -72,7 +72,8 @@ def scan_secrets(docs: DataFrame, reach: int = 200, output: str = "secrets") ->
     Each has its ``kind``, ``role``, ``start`` and exclusive ``end`` in code points, and is ``linked`` if it
     is reported only because of a partner at most ``reach`` characters away. A secret's partner is an
     identifier or an endpoint, and theirs is a secret. Matches of one kind are leftmost and don't overlap;
-    those of different kinds may. They are ordered by start, and then as in ``KINDS``.
+    those of different kinds may. They are ordered by start, and then as in ``KINDS``. The span of an assigned
+    value is the value alone; ``match_start`` says where the whole match begins, with the name before the value.
 
     Every row stays, repeats and null ids too. Null and empty texts have no parts, and long ones are
     scanned whole. Other columns pass through, but for one that is already called ``output``.
@@ -111,6 +112,16 @@ def redact_secrets(docs: DataFrame, reach: int = 200, mask: str = MASK) -> DataF
     return scan_secrets(docs, reach, found).withColumn("text", text).drop(found)
 
 
+def with_whole_assignments(spans: Column) -> Column:
+    """The spans of :func:`scan_secrets` with each ``assign`` widened to its name, and put in order again."""
+
+    def widened(span: Column) -> Column:
+        start = F.when(span["kind"] == "assign", span["match_start"]).otherwise(span["start"])
+        return _sortable(span.withField("start", start))
+
+    return F.sort_array(F.transform(spans, widened))["span"]
+
+
 def _matches(kind: Kind) -> Column:
     """For each match, how far its end lies beyond that of the one before, and the length of its span."""
     whole, span = (F.regexp_extract_all("text", F.lit(kind.pattern), group) for group in (0, 1))
@@ -126,6 +137,7 @@ def _matches(kind: Kind) -> Column:
             number.alias("number"),
             (F.length(piece["before"]) + F.length(piece["whole"])).alias("advance"),
             F.when(length >= kind.least_length, length).alias("length"),
+            F.length(piece["whole"]).alias("match_length"),
             F.coalesce(is_evident, F.lit(False)).alias("evident"),
         )
 
@@ -143,7 +155,8 @@ def _located_parts(suspects: DataFrame) -> DataFrame:
         .withColumn("end", end)
         .withColumns({"start": F.col("end") - F.col("length"), "scope": scope})
         .where(F.col("start").isNotNull() & (F.col("role") != BREAK))
-        .select("key", "scope", "kind", "role", "start", "end", "evident")
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
+        .select("key", "scope", "kind", "role", "start", "end", "evident", "match_start")
     )
 
 
@@ -163,8 +176,12 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
     return linked.drop("stretch").distinct()
 
 
+def _sortable(span: Column) -> Column:
+    rank = F.array_position(F.lit([*(kind.name for kind in KINDS), "short"]), span["kind"])
+    return F.struct(span["start"].alias("start"), rank.alias("rank"), span.alias("span"))
+
+
 def _listed(parts: DataFrame) -> DataFrame:
-    rank = F.array_position(F.lit([*(kind.name for kind in KINDS), "short"]), F.col("kind"))
-    span = F.struct("kind", "role", "start", "end", (~F.col("evident")).alias("linked"))
-    in_order = F.sort_array(F.collect_list(F.struct("start", rank, span.alias("span"))))
+    span = F.struct("kind", "role", "start", "end", (~F.col("evident")).alias("linked"), "match_start")
+    in_order = F.sort_array(F.collect_list(_sortable(span)))
     return parts.groupBy("key").agg(in_order["span"].alias("spans"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.llm.chat import format_conversations
-from catalogflow.llm.credentials import scan_secrets
+from catalogflow.llm.credentials import scan_secrets, with_whole_assignments
 from catalogflow.llm.decontamination import find_leaks
 from catalogflow.llm.jaccard import similarity_components
 from catalogflow.llm.packing import pack_pieces
@@ -91,7 +91,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's credential spans as ``kind:start:end``; count and digest those that need no partner."""
+    """List each document's credential spans as ``kind:start:end``; count and digest those that need no partner.
+
+    An ``assign`` span is the whole match, from the name to the end of the value.
+    """
 
     def listed(spans: Column) -> Column:
         spelt = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
@@ -101,7 +104,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(evident, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     evident = F.filter("secrets", lambda span: ~span["linked"])
-    return scan_secrets(read_table(spark, data_dir, DOCUMENTS)).select(
+    scanned = scan_secrets(read_table(spark, data_dir, DOCUMENTS))
+    return scanned.withColumn("secrets", with_whole_assignments(F.col("secrets"))).select(
         "doc_id",
         *map(count, ("assign", "access", "hex")),
         F.sha2(listed(evident), 256).alias("base_sha256"),

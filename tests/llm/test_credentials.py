@@ -19,7 +19,7 @@ BASE = {
 
 def base_spans(text):
     found = [
-        (match.start(1), rank, kind, match.end(1))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, (pattern, least)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -50,6 +50,13 @@ def test_base_spans_equal_those_of_plain_regular_expressions(spark, tmp_path):
         assert [span for span in listed if span.startswith(tuple(BASE))] == base_spans(text)
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    documents(spark, [(1, f'😀 token = "{HEX}"')]).write.parquet(str(tmp_path / "documents.parquet"))
+    [found] = secret_findings(spark, str(tmp_path)).collect()
+    assert found.spans == "assign:2:43,hex:11:43"
+    assert found.base_sha256 == hashlib.sha256(b"assign:2:43,hex:11:43").hexdigest()
+
+
 def test_weak_parts_are_reported_only_beside_a_complement(spark):
     cases = {
         "user=ann": [],
