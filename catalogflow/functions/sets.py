@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# An item gets a column in the matrix product if one pair of sets in so many shares it, up to so many columns.
+_PAIRS_PER_DENSE_HIT, _MOST_DENSE_ITEMS = 500, 1024
+_HITS_AT_ONCE = 2**20
+
 
 def hashed(items: Column) -> Column:
     """The items as 64-bit hashes, which are far cheaper to shuffle and compare than text."""
@@ -24,6 +31,41 @@ def jaccard(first: Column, second: Column, shared: Column | None = None) -> Colu
     return F.try_divide(shared, F.size(first) + F.size(second) - shared)
 
 
+def shared_count_blocks(first: pa.ChunkedArray, second: pa.ChunkedArray, height: int) -> Iterator[np.ndarray]:
+    """Inside a task: how many items each ``first`` set shares with each ``second``, in matrices of ``height`` rows.
+
+    Common items are counted by a matrix product, and all the others from lists of the sets that hold them.
+    """
+    ours, theirs = (np.repeat(np.arange(len(sets)), pc.list_value_length(sets).to_numpy()) for sets in (first, second))
+    members = np.concatenate([pc.list_flatten(sets).to_numpy() for sets in (first, second)])
+    items, numbers = np.unique(members, return_inverse=True)
+    our_items, their_items = np.split(numbers, [len(ours)])
+    holders = np.bincount(their_items, minlength=len(items))
+    hits = np.bincount(our_items, minlength=len(items)) * holders
+    dense = np.argsort(-hits)[:_MOST_DENSE_ITEMS]
+    dense = dense[hits[dense] * _PAIRS_PER_DENSE_HIT >= len(first) * len(second)]
+    column = np.full(len(items), -1)
+    column[dense] = np.arange(len(dense))
+
+    # All items without a column of their own land in the last one, which the product leaves out.
+    left, right = (np.zeros((len(sets), len(dense) + 1), np.float32) for sets in (first, second))
+    left[ours, column[our_items]] = right[theirs, column[their_items]] = 1
+    is_sparse = (column[our_items] < 0) & (holders[our_items] > 0)
+    ours, our_items = ours[is_sparse], our_items[is_sparse]
+    lists, list_ends = theirs[np.argsort(their_items)], np.cumsum(holders)
+    step = max(_HITS_AT_ONCE // holders[our_items].max(initial=1), 1)
+
+    for top in range(0, len(first), height):
+        counts = left[top : top + height, :-1] @ right[:, :-1].T
+        begin, end = np.searchsorted(ours, (top, top + height))
+        for lot in (slice(at, min(at + step, end)) for at in range(begin, end, step)):
+            lengths = holders[our_items[lot]]
+            places = np.repeat(list_ends[our_items[lot]] - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+            cells = np.repeat(ours[lot] - top, lengths) * len(second) + lists[places]
+            np.add.at(counts.reshape(-1), cells, np.float32(1))
+        yield counts
+
+
 def band_hashes(items: Column, bands: int, width: int) -> Column:
     """For a non-empty set of :func:`hashed` items: one hash per band, each of ``width`` MinHash values.
 

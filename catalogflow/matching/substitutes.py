@@ -1,24 +1,27 @@
 """Suggest listed products in place of those that have left the shop.
 
-The search is exact. An inverted index lists each category's products by ingredient and by word. A
-departed product is first scored against its rarest lists, which shows how good its fifth-best substitute
-is at least. It then goes down its lists, rarest first, only as long as a product that is on none of the
-earlier ones could still reach that score. Long lists are cut into tiles on both sides.
+The search is exact: a departed product is scored against every listed one of its category. Categories are
+cut into tiles of bounded size on both sides. A task scores a tile's pairs as matrices, without making a row of
+each, and passes on only those that can be among a product's best. A window then ranks these across the tiles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalogflow.functions.measures import is_real_price
-from catalogflow.functions.sets import hashed, jaccard, shared_count
+from catalogflow.functions.sets import hashed, shared_count_blocks
 from catalogflow.functions.sizes import rough_amount
 from catalogflow.functions.text import folded, ingredient_list, words
+from catalogflow.operators import joins
 from catalogflow.operators.calendar import latest_snapshot_name
 from catalogflow.operators.cleaning import clean
-from catalogflow.operators.joins import every_tile, join_groups, own_tile, spread_join
 from catalogflow.operators.survivors import one_row_per_product
+from catalogflow.session import task_count
 from catalogflow.sources.tables import SNAPSHOTS, read_table
 from catalogflow.storage.scratch import pin, scratch_scope
 
@@ -30,10 +33,17 @@ WEIGHTS = {
     "size_similarity": 0.1,
 }
 
-# Bounds and scores are summed in different orders, so a tie may be off by this much.
-_ROUNDING = 1e-9
+# Scores that a task works out in single and in double precision may be off by this much.
+_ROUGH_ROUNDING, _ROUNDING = 1e-4, 1e-12
+
+# A pair costs far less in a matrix than in a join, so a tile's side is this many times as long.
+_TILE_FACTOR = 16
+_ROWS_PER_TASK, _PAIRS_AT_ONCE = 2**16, 2**19
 _TRAITS = ("shelf", "ingredients", "words", "word_count", "amount", "price")
 
+# What a score is made of. A gap is the distance between two logarithms.
+_MEASURES = ("ingredient_similarity", "description_similarity", "price_gap", "size_gap")
+
 
 def substitute_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five listed products of the same category for each that the latest snapshot lacks."""
@@ -51,8 +61,9 @@ def suggest_substitutes(snapshots: DataFrame) -> DataFrame:
     cleaned = clean(snapshots)
     last_seen = cleaned.groupBy("id").agg(F.max("snapshot").alias("snapshot"))
     with scratch_scope(snapshots.sparkSession) as keep:
-        gone = pin(last_seen.join(snapshots.where(is_latest).select("id").distinct(), "id", "left_anti"))
-        last_rows = cleaned.where(is_latest).unionByName(cleaned.join(gone, ["id", "snapshot"], "left_semi"))
+        gone = joins.lookup_table(last_seen.join(snapshots.where(is_latest).select("id").distinct(), "id", "left_anti"))
+        marked = cleaned.join(gone.withColumn("_is_last", F.lit(True)), ["id", "snapshot"], "left")
+        last_rows = marked.where(is_latest | F.col("_is_last")).drop("_is_last")
         profiles = pin(_without_lone_words(pin(_profiles(last_rows))))
         return keep(_best_substitutes(departed=profiles.where(~is_latest), listed=profiles.where(is_latest)))
 
@@ -94,104 +105,97 @@ def _best_substitutes(departed: DataFrame, listed: DataFrame) -> DataFrame:
     # Of listed products that are alike in every trait, only the lowest ids can ever be suggested.
     place_among_copies = F.row_number().over(Window.partitionBy(*_TRAITS).orderBy("id"))
     listed = pin(listed.withColumn("place", place_among_copies).where(F.col("place") <= SUGGESTIONS).drop("place"))
-    lists = pin(_lists_to_try(departed, listed))
-
-    first_tries = _ranked(_meetings(lists.where("is_first_try"), departed, listed))
-    floors = first_tries.where(F.col("position") == SUGGESTIONS).select(F.col("product_id").alias("id"), "score")
-    needed = F.col("bound") >= F.zeroifnull("score") - _ROUNDING
-    # Lists overlap. If the needed ones are longer together than the category's, that alone is read.
-    own = Window.partitionBy("id")
-    overlong = F.sum(F.when(needed, F.col("offers"))).over(own) >= F.max("offers").over(own)
-    chosen = F.when(overlong, F.col("is_shelf")).otherwise(needed)
-    judged = lists.join(floors, "id", "left").withColumn("chosen", chosen)
-    return _ranked(_meetings(pin(judged.where("chosen")), departed, listed))
-
-
-def _terms(profiles: DataFrame) -> DataFrame:
-    """Each ``id`` with the ``term`` of every list it belongs on, and the most that sharing the term is ``worth``.
-
-    The list that ``is_shelf`` holds the whole category, and is worth what price and size can add.
-    """
-
-    def entries(kind: str, items: Column, worth: Column) -> Column:
-        def entry(item: Column) -> Column:
-            term = F.xxhash64("shelf", F.lit(kind), item)
-            return F.struct(term.alias("term"), F.lit(kind == "shelf").alias("is_shelf"), worth.alias("worth"))
-
-        return F.transform(items, entry)
-
-    ingredients, description, price, size = map(F.lit, WEIGHTS.values())
-    unlisted = price * F.col("price").isNotNull().cast("int") + size * F.col("amount").isNotNull().cast("int")
-    terms = F.concat(
-        entries("ingredient", F.col("ingredients"), F.try_divide(ingredients, F.size("ingredients"))),
-        entries("word", F.col("words"), F.try_divide(description, "word_count")),
-        entries("shelf", F.array(F.lit(0)), unlisted),
-    )
-    return profiles.select("id", F.inline(terms))
-
-
-def _lists_to_try(departed: DataFrame, listed: DataFrame) -> DataFrame:
-    """Each departed product's lists with their length in ``offers``.
-
-    ``bound`` is the best score of a product that is on none of its rarer lists. The lists up to the first
-    that is long enough for all suggestions are the ``is_first_try``.
-    """
-    sought = _terms(departed)
-    visits = _terms(listed).select("term", F.lit(True).alias("listed")).union(sought.select("term", F.lit(False)))
-    counts = F.count_if("listed").alias("offers"), F.count_if(~F.col("listed")).alias("seekers")
-    sizes = visits.groupBy("term").agg(*counts)
-    rarest_first = Window.partitionBy("id").orderBy("offers", "is_shelf", "term")
-    longest_before = F.max("offers").over(rarest_first.rowsBetween(Window.unboundedPreceding, -1))
-    bound = F.sum("worth").over(Window.partitionBy("id")) - F.sum("worth").over(rarest_first) + F.col("worth")
-    lists = join_groups(sought, pin(sizes.where("offers > 0 AND seekers > 0")), "term", "seekers")
-    return lists.withColumns({"bound": bound, "is_first_try": F.zeroifnull(longest_before) < SUGGESTIONS})
-
-
-def _meetings(chosen: DataFrame, departed: DataFrame, listed: DataFrame) -> DataFrame:
-    """Pairs of profiles, ``gone`` and ``offer``, on the chosen lists. A task's unit is a tile of each side."""
-    seekers, offers = F.col("seekers"), F.col("offers")
-    demand = chosen.groupBy("term", "offers").agg(F.count("*").alias("seekers"))
-    demand = pin(demand.withColumn("rows", seekers + offers))
-    gone = join_groups(chosen.select("id", "term"), demand, "term", "rows").join(departed, "id")
-    gone = gone.withColumn("row", own_tile(F.col("id"), seekers)).withColumn("column", every_tile(offers))
-    offered = join_groups(_terms(listed), demand, "term", "rows").join(listed, "id")
-    offered = offered.withColumn("column", own_tile(F.col("id"), offers)).withColumn("row", every_tile(seekers))
-    keys = ["term", "row", "column"]
-    return spread_join(
-        gone.select(*keys, F.struct(*departed.columns).alias("gone")),
-        offered.select(*keys, F.struct(*listed.columns).alias("offer")),
-        keys,
+    return _ranked(_shortlists(departed, listed))
+
+
+def _shortlists(departed: DataFrame, listed: DataFrame) -> DataFrame:
+    """The best pairs of each tile. A departed and a listed product of one category meet in exactly one."""
+    is_listed, side = F.col("is_listed"), joins.TILE_SIDE * _TILE_FACTOR
+    both = departed.withColumn("is_listed", F.lit(False)).unionByName(listed.withColumn("is_listed", F.lit(True)))
+    both = both.select(
+        *("id", "name", "snapshot", "is_listed", "ingredients", "words", "word_count"),
+        F.xxhash64("shelf").alias("shelf"),
+        F.size("ingredients").alias("ingredient_count"),
+        F.log("price").alias("log_price"),
+        F.log("amount").alias("log_amount"),
     )
+    grid = F.ceil(F.count_if(~is_listed) / side).alias("rows"), F.ceil(F.count_if(is_listed) / side).alias("columns")
+    rows, columns = F.col("rows"), F.col("columns")
+    sized = joins.with_group_figures(both, "shelf", *grid, having=rows * columns > 0)
+
+    copies = F.when(is_listed, rows).otherwise(columns)
+    tasks = max(task_count(listed.sparkSession), sized.agg(F.zeroifnull(F.sum(copies))).first()[0] // _ROWS_PER_TASK)
+    row = F.when(is_listed, F.col("copy")).otherwise(F.pmod(F.xxhash64("id"), rows))
+    column = F.when(is_listed, F.pmod(F.xxhash64("id"), columns)).otherwise(F.col("copy"))
+    tiled = sized.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    tiled = tiled.select(*both.columns, (row * columns + column).alias("tile"))
+    # A category's tiles are dealt in turn, since a hash would give some tasks several and others none.
+    tiled = tiled.withColumn("task", ((F.pmod("shelf", F.lit(tasks)) + F.col("tile")) % tasks).cast("int"))
+    schema = (
+        "product_id {id}, product_name {name}, last_snapshot {snapshot}, substitute_id {id}, substitute_name {name}, "
+        + ", ".join(f"{name} double" for name in _MEASURES)
+    ).format(**dict(both.dtypes))
+    return tiled.repartitionById(tasks, "task").groupBy("task", "shelf", "tile").applyInArrow(_shortlist, schema)
+
+
+def _shortlist(tile: pa.Table) -> pa.Table:
+    """The pairs that are, or but for rounding may be, among each departed product's best in a tile."""
+    gone, offers = tile.filter(pc.invert(tile["is_listed"])), tile.filter(tile["is_listed"]).sort_by("id")
+    # An unknown price or size lies infinitely far from any other.
+    ours, theirs = _figures(gone, np.inf), _figures(offers, -np.inf)
+    rough_ours, rough_theirs = ours.astype(np.float32)[:, :, None], theirs.astype(np.float32)
+    height, last = max(_PAIRS_AT_ONCE // len(offers), 1), min(SUGGESTIONS, len(offers))
+    blocks = (shared_count_blocks(gone[name], offers[name], height) for name in ("ingredients", "words"))
+    found = []
+    for top, *shared in zip(range(0, len(gone), height), *blocks):
+        rough = _scores(*_measures(shared, rough_ours[:, top : top + height], rough_theirs))
+        floor = np.partition(rough, -last)[:, -last, None] - _ROUGH_ROUNDING
+        row, column = np.divmod(np.flatnonzero(rough >= floor), len(offers))
+        exact = np.stack(_measures([counts[row, column] for counts in shared], ours[:, top + row], theirs[:, column]))
+        kept = _contenders(row, exact, last)
+        found.append((top + row[kept], column[kept], exact[:, kept]))
+    row, column, exact = map(np.hstack, zip(*found))
+    products = gone.select(["id", "name", "snapshot"]).take(row)
+    substitutes = offers.select(["id", "name"]).take(column)
+    names = ["product_id", "product_name", "last_snapshot", "substitute_id", "substitute_name", *_MEASURES]
+    return pa.table([*products.columns, *substitutes.columns, *exact], names=names)
+
+
+def _figures(profiles: pa.Table, unknown: float) -> np.ndarray:
+    names = "ingredient_count", "word_count", "log_price", "log_amount"
+    figures = np.stack([profiles[name].to_numpy() for name in names])
+    return np.where(np.isfinite(figures), figures, unknown)
+
+
+def _measures(shared: list[np.ndarray], ours: np.ndarray, theirs: np.ndarray) -> list[np.ndarray]:
+    """The ``_MEASURES`` of pairs, from their shared ingredients and words and the :func:`_figures` of either side."""
+    likeness = [count / (np.maximum(first, 1) + second - count) for count, first, second in zip(shared, ours, theirs)]
+    return likeness + [np.abs(first - second) for first, second in zip(ours[2:], theirs[2:])]
+
+
+def _scores(ingredients: np.ndarray, description: np.ndarray, *gaps: np.ndarray) -> np.ndarray:
+    likeness = ingredients, description, *(np.exp(-gap) for gap in gaps)
+    return sum(value * weight for value, weight in zip(likeness, WEIGHTS.values()))
+
+
+def _contenders(row: np.ndarray, measures: np.ndarray, last: int) -> np.ndarray:
+    """The pairs that reach the ``last`` best score of their row; of those with equal measures, the first ``last``."""
+    score = _scores(*measures)
+    order = np.lexsort((*measures, -score, row))
+    row, score, measures = row[order], score[order], measures[:, order]
+    is_kept = score >= score[np.searchsorted(row, row) + last - 1] - _ROUNDING
+    is_kept[last:] &= (row[last:] != row[:-last]) | (measures[:, last:] != measures[:, :-last]).any(axis=0)
+    return order[is_kept]
 
 
 def _ranked(pairs: DataFrame) -> DataFrame:
-    """Score the pairs where they meet, so that only each task's best are shuffled, and keep the overall best."""
-    shared_words = shared_count(F.col("gone.words"), F.col("offer.words"))
-    all_words = F.col("gone.word_count") + F.col("offer.word_count") - shared_words
-    likeness = {
-        "ingredient_similarity": jaccard(F.col("gone.ingredients"), F.col("offer.ingredients")),
-        "description_similarity": F.try_divide(shared_words, all_words),
-        "price_similarity": _ratio(F.col("gone.price"), F.col("offer.price")),
-        "size_similarity": _ratio(F.col("gone.amount"), F.col("offer.amount")),
-    }
-    # A pair that meets on several lists takes one position.
-    position = F.dense_rank().over(Window.partitionBy("product_id").orderBy(F.desc("score"), "substitute_id"))
+    """Score the pairs and keep each product's best. Two prices or sizes are as alike as the smaller over the larger."""
+    ratios = {f"{name}_similarity": F.exp(-F.col(f"{name}_gap")) for name in ("price", "size")}
+    position = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("score"), "substitute_id"))
     return (
-        pairs.select(
-            F.col("gone.id").alias("product_id"),
-            F.col("gone.name").alias("product_name"),
-            F.col("gone.snapshot").alias("last_snapshot"),
-            F.col("offer.id").alias("substitute_id"),
-            F.col("offer.name").alias("substitute_name"),
-            *(F.zeroifnull(value).alias(name) for name, value in likeness.items()),
-        )
+        pairs.withColumns(ratios)
+        .drop("price_gap", "size_gap")
         .withColumn("score", sum(F.col(name) * weight for name, weight in WEIGHTS.items()))
         .withColumn("position", position)
         .where(F.col("position") <= SUGGESTIONS)
-        .distinct()
     )
-
-
-def _ratio(first: Column, second: Column) -> Column:
-    """The smaller of two positive numbers over the larger; null if either is unknown."""
-    return F.nanvl(F.exp(-F.abs(F.log(first) - F.log(second))), F.lit(None))

@@ -6,9 +6,11 @@ import re
 import unicodedata
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from catalogflow.functions import sets
 from catalogflow.matching import substitutes
 from catalogflow.matching.formulas import similar_formula_pairs
 from catalogflow.matching.identity import brand_spelling_groups, product_identity_groups
@@ -194,3 +196,30 @@ def test_copies_under_coined_names_are_offered_by_their_lowest_ids(spark, tmp_pa
         (place, place): 500 for place in range(1, SUGGESTIONS + 1)
     }
     assert {row["description_similarity"] for row in found} == {2 / 4}
+
+
+def test_pairs_that_cannot_be_among_the_best_never_become_rows(spark, tmp_path, monkeypatch):
+    rank, counts, draw = substitutes._ranked, [], random.Random(3)
+
+    def counted(pairs):
+        counts.append(pairs.count())
+        return rank(pairs)
+
+    def loosely_alike(number):
+        formula = ",".join(map(str, [*draw.sample(range(40), 10), *draw.sample(range(40, 400), 3)]))
+        return reading(24 if number % 10 else 0, id=number, ingredients=formula, price=draw.uniform(5, 50))
+
+    monkeypatch.setattr(substitutes, "_ranked", counted)
+    data_dir = write_tables(tmp_path, catalog_snapshots=[loosely_alike(number) for number in range(1000)])
+    assert_suggests_the_best_of_each_category(spark, data_dir)
+    assert sum(counts) == 100 * SUGGESTIONS
+
+
+def test_shared_items_are_counted_exactly_in_blocks(monkeypatch):
+    monkeypatch.setattr(sets, "_MOST_DENSE_ITEMS", 3)
+    monkeypatch.setattr(sets, "_HITS_AT_ONCE", 50)
+    draw = random.Random(5)
+    first, second = ([draw.sample(range(-9, 30), draw.randrange(12)) for _ in range(count)] for count in (37, 61))
+    blocks = sets.shared_count_blocks(pa.chunked_array([first]), pa.chunked_array([second[:9], second[9:]]), 8)
+    expected = [[len(set(ours) & set(theirs)) for theirs in second] for ours in first]
+    assert [row for block in blocks for row in block.tolist()] == expected
