@@ -13,7 +13,7 @@ from catalogflow.errors import TrainingError
 from catalogflow.functions.sets import hashed
 from catalogflow.functions.text import ingredient_list, normalized, words
 from catalogflow.learning.holdout import Predictions, evaluate, is_held_out
-from catalogflow.operators.joins import lookup_table, with_group_figures
+from catalogflow.operators.joins import MOST_BROADCAST_ROWS, with_group_figures
 from catalogflow.session import task_count
 from catalogflow.sources.tables import FULL_EXPORT, read_table
 from catalogflow.storage.scratch import pin
@@ -21,6 +21,9 @@ from catalogflow.storage.scratch import pin
 # The share of a label's terms that is taken to follow the language of the whole catalogue instead.
 SMOOTHING = 0.1
 
+# A task scores products with about this many terms in all, however large the catalogue is.
+TERMS_PER_TASK = 500_000
+
 # Weights are whole millionths, so that no sum depends on the order of its terms.
 _PRECISION = 10**6
 
@@ -46,15 +49,8 @@ def predict_categories(export: DataFrame) -> Predictions:
     if commonest is None:
         raise TrainingError("there is no labelled product to learn from")
 
-    asked = rows.where(~is_learned).join(training.select("id").distinct(), "id", "left_anti")
-    evidence = (
-        asked.select("id", F.explode("terms").alias("term"))
-        .distinct()
-        .repartition(task_count(export.sparkSession), "id")
-        .join(lookup_table(_weights(training, labels, all_terms)), "term")
-        .groupBy("id", "label")
-        .agg(F.sum("weight").alias("evidence"))
-    )
+    asked = pin(rows.where(~is_learned).join(training.select("id").distinct(), "id", "left_anti"))
+    evidence = _evidence(asked, pin(_weights(training, labels, all_terms)))
     score = F.col("evidence") + F.log("rows") * _PRECISION
     best = evidence.join(labels, "label").groupBy("id").agg(F.max(F.struct(score, "category")).alias("best"))
     products = asked.groupBy("id").agg(F.collect_set("category").alias("labels")).join(best, "id", "left")
@@ -84,4 +80,32 @@ def _weights(training: DataFrame, labels: DataFrame, all_terms: int) -> DataFram
     counts = with_group_figures(pin(seen.groupBy("term", "label").count()), "term", F.sum("count").alias("uses"))
     lift = (F.col("count") / F.col("label_terms")) / (F.col("uses") / all_terms)
     weight = F.log1p(lift * (1 - SMOOTHING) / SMOOTHING) * _PRECISION
-    return counts.join(labels, "label").select("term", "label", weight.cast("long").alias("weight"))
+    return counts.join(labels, "label").select("term", "label", "uses", weight.cast("long").alias("weight"))
+
+
+def _evidence(asked: DataFrame, weights: DataFrame) -> DataFrame:
+    """The sum of the weights of each ``id``'s terms under each ``label``, added up where the product lies.
+
+    A task that got a common term would hold sums for nearly every product and label. So the weights of the
+    commonest terms are sent to the products, and only the other terms travel to their weights.
+    """
+    all_terms = asked.agg(F.zeroifnull(F.sum(F.size("terms")))).first()[0]
+    tasks = max(task_count(asked.sparkSession), -(-all_terms // TERMS_PER_TASK))
+    terms = asked.repartition(tasks, "id").select("id", F.explode("terms").alias("term")).distinct()
+
+    is_common = _is_common(weights)
+    common, rare = weights.where(is_common), weights.where(~is_common)
+    summed = terms.join(F.broadcast(common), "term").groupBy("id", "label").agg(F.sum("weight").alias("weight"))
+    other_terms = terms.join(F.broadcast(common.select("term").distinct()), "term", "left_anti")
+    fetched = other_terms.join(rare.hint("merge"), "term").select("id", "label", "weight")
+    return summed.union(fetched).repartition(tasks, "id").groupBy("id", "label").agg(F.sum("weight").alias("evidence"))
+
+
+def _is_common(weights: DataFrame) -> Column:
+    """A condition that holds for the most used terms, as far as all their weights fit in a broadcast."""
+    level, fitting = F.floor(4 * F.log2("uses")), 0
+    for value, count in sorted(weights.groupBy(level).count().collect(), reverse=True):
+        fitting += count
+        if fitting > MOST_BROADCAST_ROWS:
+            return level > value
+    return F.lit(True)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from catalogflow.errors import TrainingError
+from catalogflow.learning import categories as category_model
 from catalogflow.learning.categories import category_prediction, predict_categories
 from catalogflow.learning.premium import brand_premiums, brand_price_premium
 from catalogflow.learning.regression import (
@@ -61,6 +62,18 @@ def test_the_rarest_of_thousands_of_labels_can_be_predicted(spark, tmp_path):
     assert sorted(found) == [(0, False, "c2099"), (5, True, "c7"), (10, True, "c0")]
 
 
+def test_more_products_are_scored_by_more_tasks_even_if_the_weights_fit_no_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(category_model, "MOST_BROADCAST_ROWS", 5)
+    monkeypatch.setattr(category_model, "TERMS_PER_TASK", 100)
+    asked = spark.range(1, 1001).select("id", F.array(F.lit(0), "id").alias("terms"))
+    terms = spark.range(1001).selectExpr("id AS term", "explode(array(1L, 2L, 3L)) AS label")
+    weights = terms.selectExpr("*", "if(term = 0, 1000, 3) AS uses", "term + label AS weight")
+    sums = category_model._evidence(asked, weights).withColumn("task", F.spark_partition_id()).collect()
+    expected = [(key, label, key + 2 * label) for key in range(1, 1001) for label in (1, 2, 3)]
+    assert sorted(row[:3] for row in sums) == expected
+    assert max(Counter(row.task for row in sums).values()) < 3 * 80
+
+
 def test_prices_are_predicted_for_held_out_products(spark, data_dir):
     rows = rows_of(price_prediction(spark, data_dir))
     expected = [(row["id"], row["currentPrice"]) for row in sql_rows(data_dir, f"{PRICED} AND id % 5 = 0")]
