@@ -1,6 +1,7 @@
 """Building small frames and comparing results."""
 
 import math
+import time
 from datetime import datetime
 from pathlib import Path
 
@@ -71,6 +72,20 @@ def files_below(folder):
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def rows_that_await_their_file(spark, folder):
+    """Numbers from one task. The last is -1 if a new Parquet file was begun below the folder before it, else -2."""
+    earlier = set(folder.rglob("*.parquet"))
+
+    def numbers(batches):
+        yield from (pa.record_batch({"id": batch["id"]}) for batch in batches)
+        deadline = time.monotonic() + 20
+        while not (begun := set(folder.rglob("*.parquet")) - earlier) and time.monotonic() < deadline:
+            time.sleep(0.05)
+        yield pa.record_batch({"id": [-1 if begun else -2]})
+
+    return spark.range(100_000, numPartitions=1).mapInArrow(numbers, "id long")
+
+
 def write_files(folder, files):
     for name, content in files.items():
         Path(folder, name).parent.mkdir(parents=True, exist_ok=True)

@@ -1,10 +1,12 @@
 """Comparing processed datasets with their remote copies, and mending those."""
 
 import math
+from contextlib import ExitStack
 
 from catalogflow.plans.reconcile import reconcile
-from catalogflow.storage.datasets import dataset_path, overwrite
-from tests.helpers import files_below
+from catalogflow.session import settings
+from catalogflow.storage.datasets import Dataset, dataset_path, overwrite, publish
+from tests.helpers import files_below, rows_that_await_their_file
 
 ROWS = [("a", None, math.nan), ("a", None, math.nan), (None, "b", 1.0)]
 
@@ -33,3 +35,22 @@ def test_only_copies_that_differ_are_published_again(spark, tmp_path):
     ]
     assert {row.status for row in reconcile(spark, processed, remote).collect()} == {"equal"}
     assert (files_below(processed), files_below(dataset_path(remote, "equal"))) == untouched
+
+
+def test_a_copy_is_replaced_without_holding_its_rows_back(spark, tmp_path):
+    remote = tmp_path / "remote"
+    overwrite(spark.range(3), dataset_path(str(remote), "day"))
+    dataset = Dataset("day", rows_that_await_their_file(spark, remote))
+    copy = publish(dataset, str(tmp_path / "processed"), str(remote)).rows
+    assert copy.selectExpr("min(id)", "count(*)").first() == (-1, 100_001)
+
+
+def test_repairs_that_overlap_keep_a_setting_until_the_last_one_ends(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    earlier = spark.conf.get(key)
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(settings(spark, {key: 7}))
+        second.enter_context(settings(spark, {key: 7}))
+        first.close()
+        assert spark.conf.get(key) == "7"
+    assert spark.conf.get(key) == earlier
