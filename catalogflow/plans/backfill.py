@@ -16,6 +16,7 @@ from catalogflow.sources.tables import SNAPSHOTS, read_table
 from catalogflow.storage import files
 from catalogflow.storage.datasets import (
     DATASET,
+    MOST_OPEN_DATASETS,
     dataset_path,
     is_complete,
     overwrite_datasets,
@@ -26,7 +27,7 @@ from catalogflow.storage.scratch import pin, work_folder
 
 log = logging.getLogger(__name__)
 
-SNAPSHOTS_PER_WRITE = 32
+SNAPSHOTS_PER_WRITE = MOST_OPEN_DATASETS
 
 
 def backfill(snapshots: DataFrame, processed: str, per_write: int = SNAPSHOTS_PER_WRITE) -> DataFrame:

@@ -14,10 +14,11 @@ from catalogflow.operators.calendar import snapshot_names
 from catalogflow.operators.cleaning import clean
 from catalogflow.sources.tables import FULL_EXPORT, SNAPSHOTS, read_clean
 from catalogflow.storage import files
+from catalogflow.storage.datasets import DATASET, overwrite_datasets
 from catalogflow.storage.merged_table import MergedTable, bucket_of
 from catalogflow.storage.scratch import pin, scratch_scope, shared_folder
 from tests.awkward import reading
-from tests.helpers import assert_same_rows, column_of, files_below, frame, sql_rows
+from tests.helpers import assert_same_rows, column_of, files_below, frame, rows_that_await_their_file, sql_rows
 
 
 def summed(rows):
@@ -137,3 +138,10 @@ def test_a_reload_rewrites_only_snapshots_with_late_rows(spark, tmp_path):
     for _ in range(2):
         assert column_of(reload_snapshots(rows, rows.where(late), str(tmp_path)), "product_id") == [1, 2, 3]
     assert punctual and files_below(tmp_path / "dataset=snapshot_site_2024-03-01") == punctual
+
+
+def test_rows_of_many_datasets_are_written_as_they_come(spark, tmp_path):
+    rows = rows_that_await_their_file(spark, tmp_path).withColumn(DATASET, F.pmod("id", F.lit(14)).cast("string"))
+    overwrite_datasets(rows, str(tmp_path), [str(number) for number in range(14)])
+    stored = spark.read.parquet(str(tmp_path)).where(F.col(DATASET) == F.pmod("id", F.lit(14)))
+    assert stored.agg(F.min("id"), F.count("*")).first() == (-1, 100_001)
