@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from catalogflow.llm import decontamination
 from catalogflow.llm.queries import TOKENIZER
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, table, with_clashing_columns
 from tests.llm.test_decontamination import ITEMS
@@ -59,3 +60,18 @@ def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, name):
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents(spark, []))).collect() == []
+
+
+def test_documents_reach_python_in_small_batches(spark, tmp_path, monkeypatch):
+    search = decontamination._search
+    seen, in_large_batches = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def weighed(batch):
+        seen.add(batch.num_rows)
+        in_large_batches.add(batch.num_rows * (batch.nbytes > 2**22))
+        return batch
+
+    monkeypatch.setattr(decontamination, "_search", lambda *given: search(*given[:-1], map(weighed, given[-1])))
+    docs = spark.range(1000, numPartitions=1).selectExpr("id AS doc_id", "repeat(id || ' word ', 1000) AS text")
+    assert corpus_pipeline.decontaminate(spark, docs, write_tables(spark, tmp_path, docs)).count() == 1000
+    assert (seen.value, in_large_batches.value) == (1000, 0)
