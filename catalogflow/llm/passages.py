@@ -33,7 +33,7 @@ from catalogflow.llm.arrays import (
 from catalogflow.llm.columns import SPACES, WORD, having_keys, let, or_empty, spare_name, spliced
 from catalogflow.llm.compact_windows import signed_windows, window_overlaps
 from catalogflow.llm.variants import Excerpts
-from catalogflow.operators.joins import salted_join, with_group_figures
+from catalogflow.operators.joins import MOST_BROADCAST_ROWS, salted_join, with_group_figures
 from catalogflow.session import task_count
 from catalogflow.storage.scratch import pin, scratch_scope
 
@@ -46,9 +46,15 @@ SHINGLES_PER_COPY = 2**20
 # The runs of a common signature meet in tiles with about this many on either side.
 RUNS_PER_TILE = 2**13
 
+# A signature is common if it has more than so many runs in this share of the texts. No result depends on which are.
+COMMON_RUNS, PROBED_SHARE = 8, 1 / 64
+
 # A long document's matches are looked up in blocks of this many windows.
 _BLOCK_WINDOWS = 2**9
 
+_RUNS = "signature long, doc_id long, text_hash int, start int, end int, centre int"
+_SOURCES = "source_doc_id long, source_hash int, shift long, has_others boolean"
+
 # The words of a match go from ``start`` to before ``end``. It stands for so many ``windows`` from ``window`` on.
 _MATCHES = (
     "doc_id long, text_hash int, source_doc_id long, shift long, start long, end long, similarity double, "
@@ -97,8 +103,7 @@ def repeated_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
         raise ValueError("a window must be at least as long as a shingle")
     texts = docs.where(F.col("doc_id").isNotNull()).select(*_identity(docs), or_empty("text").alias("text"))
     with scratch_scope(docs.sparkSession) as keep:
-        with scratch_scope(docs.sparkSession) as keep_candidates:
-            runs = keep_candidates(_later_runs(texts, search))
+        runs = _later_runs(texts, search)
         candidates = pin(_candidates(runs))
         excerpts = _with_excerpts(candidates, texts, search)
         verified = pin(excerpts.mapInArrow(partial(_verify, search), f"{_MATCHES}, digest long"))
@@ -181,25 +186,51 @@ def _sign(search: Search, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _later_runs(texts: DataFrame, search: Search) -> DataFrame:
-    """Each signature's runs of windows but the first, which is their source and lies ``shift`` words further on."""
-    schema = "signature long, doc_id long, text_hash int, start int, end int, centre int"
-    windows = pin(texts.mapInArrow(partial(_sign, search), schema))
-    is_shared = (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
-    shared = pin(with_group_figures(windows, "signature", is_shared, having=F.col("is_shared")))
-
-    figures = F.min(F.struct(*_DOCUMENT, "centre")).alias("source"), (F.count("*") > 2).alias("has_others")
-    aligned = with_group_figures(shared, "signature", *figures).select(
-        "signature",
-        *_DOCUMENT,
-        F.col("source.doc_id").alias("source_doc_id"),
-        F.col("source.text_hash").alias("source_hash"),
-        (F.col("source.centre") - F.col("centre")).cast("long").alias("shift"),
-        "start",
-        "end",
-        "centre",
-        "has_others",
-    )
-    return aligned.where("source_doc_id != doc_id OR source_hash != text_hash OR shift != 0")
+    """Each signature's runs of windows but the first, which is their source and lies ``shift`` words further on.
+
+    One shuffle brings a signature's runs together. Those of a common one are scattered instead, and get their
+    source from an aggregate, so that no task has them all.
+    """
+    sign, is_common = partial(_sign, search), F.col("is_common")
+    probed = texts.sample(PROBED_SHARE, seed=0).mapInArrow(sign, _RUNS).groupBy("signature").count()
+    common = pin(probed.where(F.col("count") > COMMON_RUNS).orderBy(F.desc("count")).limit(MOST_BROADCAST_ROWS))
+    runs = texts.mapInArrow(sign, _RUNS).join(F.broadcast(common), "signature", "left")
+    runs = runs.withColumn("is_common", F.col("count").isNotNull()).drop("count")
+    runs = runs.repartition("signature", F.when(is_common, F.xxhash64("doc_id", "start")))
+    runs = pin(runs.sortWithinPartitions("signature").mapInArrow(_align, f"{_RUNS}, is_common boolean, {_SOURCES}"))
+
+    figures = F.min(F.struct(*_DOCUMENT, "centre")).alias("source"), F.max("doc_id").alias("last_doc_id")
+    is_shared = F.col("source.doc_id") < F.col("last_doc_id")
+    scattered = runs.where(is_common)
+    scattered = with_group_figures(scattered, "signature", *figures, F.count("*").alias("runs"), having=is_shared)
+    source = {
+        "source_doc_id": F.col("source.doc_id"),
+        "source_hash": F.col("source.text_hash"),
+        "shift": (F.col("source.centre") - F.col("centre")).cast("long"),
+        "has_others": F.col("runs") > 2,
+    }
+    later = scattered.withColumns(source).where("source_doc_id != doc_id OR source_hash != text_hash OR shift != 0")
+    return runs.where(~is_common).union(pin(later.select(*runs.columns))).drop("is_common")
+
+
+def _align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The later runs of signatures that several documents hold, with their source; and all runs of common ones."""
+    for batch in _whole_groups(batches, "signature"):
+        doc_id, text_hash, centre = (batch[name].to_numpy().astype(np.int64) for name in (*_DOCUMENT, "centre"))
+        opens = opens_run(batch["signature"].to_numpy())
+        firsts, group = np.flatnonzero(opens), np.cumsum(opens) - 1
+        source_id, last_id = (extreme.reduceat(doc_id, firsts)[group] for extreme in (np.minimum, np.maximum))
+        place = np.where(doc_id == source_id, text_hash << 32 | centre, np.iinfo(np.int64).max)
+        source = np.minimum.reduceat(place, firsts)[group]
+        is_later = (source_id < last_id) & (place != source)
+        kept = np.flatnonzero(is_later | batch["is_common"].to_numpy(zero_copy_only=False))
+        sources = {
+            "source_doc_id": source_id[kept],
+            "source_hash": (source[kept] >> 32).astype(np.int32),
+            "shift": (source[kept] & 0xFFFFFFFF) - centre[kept],
+            "has_others": np.diff(firsts, append=len(group))[group[kept]] > 2,
+        }
+        yield pa.record_batch(dict(zip(batch.schema.names, batch.take(kept).columns)) | sources)
 
 
 def _candidates(runs: DataFrame) -> DataFrame:
@@ -360,15 +391,15 @@ def _tiled(excerpts: DataFrame) -> DataFrame:
     )
 
 
-def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup batches that are sorted by ``tile``, so that no tile is parted."""
+def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Regroup batches that are sorted by ``key``, so that the rows of no key are parted."""
     waiting = []
-    for batch in batches:
-        last = np.flatnonzero(opens_run(batch["tile"].to_numpy())).max(initial=0)
+    for batch in (batch for batch in batches if batch.num_rows):
+        last = np.flatnonzero(opens_run(batch[key].to_numpy())).max(initial=0)
         if last:
             yield from pa.Table.from_batches([*waiting, batch.slice(0, last)]).combine_chunks().to_batches()
             waiting = []
-        elif waiting and batch["tile"][:1] != waiting[-1]["tile"][:1]:
+        elif waiting and batch[key][:1] != waiting[-1][key][:1]:
             yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
             waiting = []
         waiting.append(batch.slice(last))
@@ -378,7 +409,7 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _match_tiles(search: Search, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each unmatched window and each tile that holds a source for it."""
-    for batch in _whole_tiles(batch for batch in batches if batch.num_rows):
+    for batch in _whole_groups(batches, "tile"):
         tile, doc_id, text_hash = (batch[name].to_numpy() for name in ("tile", *_DOCUMENT))
         origin = batch["centre"].to_numpy().astype(np.int64) - search.span + 1
         tokens, unmatched = ragged(batch["tokens"]), ragged(batch["unmatched"])

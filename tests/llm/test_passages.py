@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as some
 
+from catalogflow.llm import passages as passage_search
 from catalogflow.llm.arrays import Ragged, offsets_of, shingle_hashes
 from catalogflow.llm.compact_windows import compact_windows, signed_windows, window_overlaps
 from catalogflow.llm.passages import Search, remove_passages, repeated_passages
@@ -182,3 +183,15 @@ def test_odd_rows_and_the_removal_of_repeats(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "too short"), (3, "too short")]])
 def test_tables_without_a_window_give_no_rows(spark, rows):
     assert repeated_passages(documents(spark, rows)).collect() == []
+
+
+def test_runs_get_the_same_sources_whether_or_not_their_signature_counts_as_common(spark, monkeypatch):
+    rows = [(number // 2 - 20, edited(prose(number % 3, 120), number, number % 4)) for number in range(90)]
+    rows += [(100 + number, f"{prose(50 + number // 2, 80)} " * 2) for number in range(9)]
+    texts = documents(spark, rows + rows[::5]).selectExpr("doc_id", "hash(text) AS text_hash", "text")
+    monkeypatch.setattr(passage_search, "PROBED_SHARE", 1.0)
+    found = []
+    for common_runs in (0, 8, 10**6):
+        monkeypatch.setattr(passage_search, "COMMON_RUNS", common_runs)
+        found.append(Counter(passage_search._later_runs(texts, Search()).collect()))
+    assert found[0] and found[0] == found[1] == found[2]
