@@ -15,6 +15,9 @@ import numpy as np
 
 from catalogflow.llm.arrays import Ragged, combined, mixed, offsets_of, opens_run, ranges
 
+# About so many hashes of a window count as low, and leaves are pruned so many times. No result depends on either.
+_LOW_HASHES, _PRUNINGS = 5, 3
+
 
 class Windows(NamedTuple):
     """Runs of windows, which start from ``first`` to ``last`` and share the min-hash at ``centre``."""
@@ -30,24 +33,44 @@ def compact_windows(hashes: Ragged, span: int) -> Windows:
     Among equal hashes the leftmost is the parent. They are all split off in one step, so that a
     repetitive text makes no deep tree.
     """
-    nodes = [np.zeros((3, 0), np.int64)]
+    nodes, contenders = [np.zeros((3, 0), np.int64)], _contenders(hashes.values, span)
+    before = np.repeat(np.arange(len(contenders) + 1), np.diff(contenders, prepend=-1, append=len(hashes.values)))
     starts, ends = hashes.offsets[:-1], hashes.offsets[1:]
     while (is_wide := ends - starts >= span).any():
         starts, ends = starts[is_wide], ends[is_wide]
-        places, offsets = ranges(starts, ends - starts), offsets_of(ends - starts)
+        counts = before[ends] - before[starts]
+        places, offsets = contenders[ranges(before[starts], counts)], offsets_of(counts)
         values = hashes.values[places]
-        least = np.flatnonzero(values == np.repeat(np.minimum.reduceat(values, offsets[:-1]), ends - starts))
+        least = np.flatnonzero(values == np.repeat(np.minimum.reduceat(values, offsets[:-1]), counts))
         stretch, centre = np.searchsorted(offsets, least, "right") - 1, places[least]
 
         is_leftmost = opens_run(stretch)
-        left = np.where(is_leftmost, starts[stretch], np.roll(centre, 1) + 1)
+        left = np.where(is_leftmost, starts[stretch], centre[np.arange(-1, len(centre) - 1)] + 1)
         nodes.append(np.stack((np.maximum(left, centre - span + 1), np.minimum(centre, ends[stretch] - span), centre)))
-        starts, ends = np.concatenate((left, centre[np.roll(is_leftmost, -1)] + 1)), np.concatenate((centre, ends))
+        rightmost = centre[np.append(is_leftmost[1:], True)]
+        starts, ends = np.concatenate((left, rightmost + 1)), np.concatenate((centre, ends))
     found = np.concatenate(nodes, axis=1)
     found = found[:, found[0] <= found[1]]
     return Windows(*found[:, np.argsort(found[0])])
 
 
+def _contenders(hashes: np.ndarray, span: int) -> np.ndarray:
+    """Places that include every window's least 32-bit hash, so that the trees need look at no others.
+
+    A high hash can be one only where a window fits between low ones, and no hash can between two nearby lesser ones.
+    """
+    contends = hashes < min(2**32 * _LOW_HASHES // span, 2**32 - 1)
+    starts = np.concatenate(([0], np.flatnonzero(contends) + 1))
+    gaps = np.diff(starts, append=len(hashes) + 1) - 1
+    contends[ranges(starts[gaps >= span], gaps[gaps >= span])] = True
+    places = np.flatnonzero(contends)
+    for _ in range(_PRUNINGS):
+        values, stays = hashes[places], np.ones(len(places), bool)
+        stays[1:-1] = (values[1:-1] <= np.maximum(values[:-2], values[2:])) | (places[2:] - places[:-2] > span)
+        places = places.compress(stays)
+    return places
+
+
 def signed_windows(tokens: Ragged, span: int, seeds: Iterable[int]) -> tuple[np.ndarray, Windows]:
     """Interval-join the compact windows of several hash functions: each run agrees in all, and gets a signature."""
     multipliers = mixed(np.fromiter(seeds, np.uint64) + 1) | 1
@@ -65,16 +88,22 @@ def signed_windows(tokens: Ragged, span: int, seeds: Iterable[int]) -> tuple[np.
 
 def window_overlaps(ours: np.ndarray, theirs: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
     """The sizes of the intersection and the union of two aligned sequences' windows, for each start."""
-    places = np.arange(len(ours), dtype=np.uint64)
+    places, differing = np.arange(len(ours), dtype=np.uint64), np.flatnonzero(ours != theirs)
     ours, theirs = (tokens.view(np.uint32).astype(np.uint64) << 32 | places for tokens in (ours, theirs))
 
-    def distinct(occurrences: np.ndarray) -> np.ndarray:
-        """An occurrence counts for the windows that hold it but not the one before it."""
+    def held(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """How many of these stretches each window holds."""
+        steps = np.zeros(len(places) + 1, np.int64)
+        np.add.at(steps, np.maximum(last - span + 1, 0), 1)
+        np.subtract.at(steps, first + 1, 1)
+        return np.cumsum(steps[:-1])
+
+    def repeats(occurrences: np.ndarray) -> np.ndarray:
+        """An occurrence is a repeat in the windows that hold the one before it too."""
         ordered = np.sort(occurrences)
-        since_last = np.concatenate(([span], np.minimum(np.diff(ordered), span).astype(np.int64)))
-        ends = (ordered & 0xFFFFFFFF).astype(np.int64) + 1
-        opened, closed = (np.bincount(at, minlength=len(places) + 1) for at in (np.maximum(ends - since_last, 0), ends))
-        return np.cumsum(opened - closed)[:-1]
+        near = np.flatnonzero(np.diff(ordered) < span)
+        return held(*((ordered[at] & 0xFFFFFFFF).astype(np.int64) for at in (near, near + 1)))
 
-    union = distinct(np.concatenate((ours, theirs)))
-    return distinct(ours) + distinct(theirs) - union, union
+    size = np.minimum(np.arange(len(places), 0, -1), span)
+    union = size + held(differing, differing) - repeats(np.concatenate((ours, theirs[differing])))
+    return 2 * size - repeats(ours) - repeats(theirs) - union, union

@@ -10,12 +10,14 @@ without a source are searched for among all other earlier holders of their signa
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ from catalogflow.llm.arrays import (
 from catalogflow.llm.columns import SPACES, WORD, having_keys, let, or_empty, spare_name, spliced
 from catalogflow.llm.compact_windows import signed_windows, window_overlaps
 from catalogflow.llm.variants import Excerpts
-from catalogflow.operators.joins import MOST_BROADCAST_ROWS, salted_join, with_group_figures
+from catalogflow.operators.joins import MOST_BROADCAST_ROWS, MOST_LARGE_GROUPS, salted_join, with_group_figures
 from catalogflow.session import task_count
 from catalogflow.storage.scratch import pin, scratch_scope
 
@@ -49,10 +51,16 @@ RUNS_PER_TILE = 2**13
 # A signature is common if it has more than so many runs in this share of the texts. No result depends on which are.
 COMMON_RUNS, PROBED_SHARE = 8, 1 / 64
 
+# Runs are brought together in buckets of about this many, which a task takes one at a time.
+RUNS_PER_BUCKET = 2**18
+
 # A long document's matches are looked up in blocks of this many windows.
 _BLOCK_WINDOWS = 2**9
 
 _RUNS = "signature long, doc_id long, text_hash int, start int, end int, centre int"
+_PACKED_RUN = np.dtype(
+    [("signature", "<i8"), ("doc_id", "<i8"), ("text_hash", "<i4"), ("start", "<i4"), ("end", "<i4"), ("centre", "<i4")]
+)
 _SOURCES = "source_doc_id long, source_hash int, shift long, has_others boolean"
 
 # The words of a match go from ``start`` to before ``end``. It stands for so many ``windows`` from ``window`` on.
@@ -106,11 +114,13 @@ def repeated_passages(docs: DataFrame, search: Search = Search()) -> DataFrame:
         runs = _later_runs(texts, search)
         candidates = pin(_candidates(runs))
         excerpts = _with_excerpts(candidates, texts, search)
-        verified = pin(excerpts.mapInArrow(partial(_verify, search), f"{_MATCHES}, digest long"))
+        outcomes = f"{_MATCHES}, digests array<long>, is_inner boolean"
+        verified = pin(excerpts.mapInArrow(partial(_verify, search), outcomes))
 
-        alike, unlike = verified.where("digest IS NULL").drop("digest"), verified.where("digest IS NOT NULL")
-        found = alike.unionByName(pin(_equal_windows(unlike)))
-        found = found.unionByName(_other_variants(runs, found, texts, search))
+        alike = verified.where("digests IS NULL AND NOT is_inner").drop("digests", "is_inner")
+        unlike, inner = verified.where("digests IS NOT NULL"), verified.where("is_inner")
+        found = alike.unionByName(pin(_equal_windows(unlike, search)))
+        found = found.unionByName(_other_variants(runs, found, inner, texts, search))
         passages = _merged(found, [*_DOCUMENT, "source_doc_id", "shift"], F.min("similarity").alias("similarity"))
         return keep(
             passages.select(
@@ -188,49 +198,84 @@ def _sign(search: Search, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
 def _later_runs(texts: DataFrame, search: Search) -> DataFrame:
     """Each signature's runs of windows but the first, which is their source and lies ``shift`` words further on.
 
-    One shuffle brings a signature's runs together. Those of a common one are scattered instead, and get their
-    source from an aggregate, so that no task has them all.
+    One shuffle brings a signature's runs together in a bucket. Those of a common one are scattered instead, so that
+    no task has them all, and look their source up in a broadcast table with one row for each common signature.
     """
-    sign, is_common = partial(_sign, search), F.col("is_common")
-    probed = texts.sample(PROBED_SHARE, seed=0).mapInArrow(sign, _RUNS).groupBy("signature").count()
-    common = pin(probed.where(F.col("count") > COMMON_RUNS).orderBy(F.desc("count")).limit(MOST_BROADCAST_ROWS))
-    runs = texts.mapInArrow(sign, _RUNS).join(F.broadcast(common), "signature", "left")
-    runs = runs.withColumn("is_common", F.col("count").isNotNull()).drop("count")
-    runs = runs.repartition("signature", F.when(is_common, F.xxhash64("doc_id", "start")))
-    runs = pin(runs.sortWithinPartitions("signature").mapInArrow(_align, f"{_RUNS}, is_common boolean, {_SOURCES}"))
+    probed = texts.sample(PROBED_SHARE, seed=0).mapInArrow(partial(_sign, search), _RUNS)
+    probed = pin(probed.groupBy("signature").count())
+    common = probed.where(F.col("count") > COMMON_RUNS).orderBy(F.desc("count")).limit(MOST_BROADCAST_ROWS)
+    common = np.array([row.signature for row in common.select("signature").collect()], np.int64)
+    expected, tasks = (probed.agg(F.sum("count")).first()[0] or 1) / PROBED_SHARE, task_count(texts.sparkSession)
+    buckets = tasks * math.ceil(expected / RUNS_PER_BUCKET / tasks)
+
+    packed = texts.mapInArrow(partial(_pack, search, common, buckets), "bucket int, is_common boolean, runs binary")
+    packed = packed.repartitionById(tasks, "bucket").groupBy("bucket", "is_common")
+    runs = pin(packed.applyInArrow(_align, f"{_RUNS}, is_common boolean, {_SOURCES}"))
 
     figures = F.min(F.struct(*_DOCUMENT, "centre")).alias("source"), F.max("doc_id").alias("last_doc_id")
-    is_shared = F.col("source.doc_id") < F.col("last_doc_id")
-    scattered = runs.where(is_common)
-    scattered = with_group_figures(scattered, "signature", *figures, F.count("*").alias("runs"), having=is_shared)
+    sources = pin(runs.where("is_common").groupBy("signature").agg(*figures, F.count("*").alias("runs")))
     source = {
         "source_doc_id": F.col("source.doc_id"),
         "source_hash": F.col("source.text_hash"),
         "shift": (F.col("source.centre") - F.col("centre")).cast("long"),
         "has_others": F.col("runs") > 2,
     }
-    later = scattered.withColumns(source).where("source_doc_id != doc_id OR source_hash != text_hash OR shift != 0")
-    return runs.where(~is_common).union(pin(later.select(*runs.columns))).drop("is_common")
-
-
-def _align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The later runs of signatures that several documents hold, with their source; and all runs of common ones."""
-    for batch in _whole_groups(batches, "signature"):
-        doc_id, text_hash, centre = (batch[name].to_numpy().astype(np.int64) for name in (*_DOCUMENT, "centre"))
-        opens = opens_run(batch["signature"].to_numpy())
-        firsts, group = np.flatnonzero(opens), np.cumsum(opens) - 1
-        source_id, last_id = (extreme.reduceat(doc_id, firsts)[group] for extreme in (np.minimum, np.maximum))
-        place = np.where(doc_id == source_id, text_hash << 32 | centre, np.iinfo(np.int64).max)
-        source = np.minimum.reduceat(place, firsts)[group]
-        is_later = (source_id < last_id) & (place != source)
-        kept = np.flatnonzero(is_later | batch["is_common"].to_numpy(zero_copy_only=False))
-        sources = {
-            "source_doc_id": source_id[kept],
-            "source_hash": (source[kept] >> 32).astype(np.int32),
-            "shift": (source[kept] & 0xFFFFFFFF) - centre[kept],
-            "has_others": np.diff(firsts, append=len(group))[group[kept]] > 2,
-        }
-        yield pa.record_batch(dict(zip(batch.schema.names, batch.take(kept).columns)) | sources)
+    is_later = (F.col("source.doc_id") < F.col("last_doc_id")) & (F.col("source") != F.struct(*_DOCUMENT, "centre"))
+    later = runs.join(F.broadcast(sources), "signature", "left").where(~F.col("is_common") | is_later)
+    later = later.withColumns({name: F.coalesce(value, name) for name, value in source.items()})
+    return later.select(*runs.columns).drop("is_common")
+
+
+def _pack(
+    search: Search, common: np.ndarray, buckets: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The texts' runs, many of one bucket to a row. Most repeat nothing, and so never cost a row of their own."""
+    for signed in _lots(_sign(search, batches), RUNS_PER_BUCKET):
+        runs = np.rec.fromarrays([column.to_numpy() for column in signed.columns], _PACKED_RUN)
+        is_common = pc.is_in(signed["signature"], pa.array(common)).to_numpy()
+        key = runs["signature"].astype(np.uint64)
+        key[is_common] = combined(runs[name][is_common].astype(np.uint64) for name in ("signature", "doc_id", "start"))
+        parcel = (key % buckets).astype(np.int32) * 2 + is_common
+        order = np.argsort(parcel)
+        firsts = np.flatnonzero(opens_run(parcel[order]))
+        bucket, is_scattered = np.divmod(parcel[order[firsts]], 2)
+        parcels = [part.tobytes() for part in np.split(runs.take(order).view(np.uint8), firsts[1:] * runs.itemsize)]
+        yield pa.record_batch({"bucket": bucket, "is_common": is_scattered > 0, "runs": parcels})
+
+
+def _lots(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Gather batches until they have so many rows. The last lot may have fewer, but none is empty."""
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        count += batch.num_rows
+        if count >= rows:
+            yield pa.Table.from_batches(waiting)
+            waiting, count = [], 0
+    if count:
+        yield pa.Table.from_batches(waiting)
+
+
+def _align(bucket: pa.Table) -> pa.Table:
+    """The later runs of signatures that several documents hold, with their source; or all runs of common ones."""
+    runs, is_common = np.frombuffer(b"".join(bucket["runs"].to_pylist()), _PACKED_RUN), bucket["is_common"][0].as_py()
+    runs = runs.take(np.argsort(runs["signature"]))
+    doc_id, text_hash, centre = (runs[name].astype(np.int64) for name in (*_DOCUMENT, "centre"))
+    opens = opens_run(runs["signature"])
+    firsts, group = np.flatnonzero(opens), np.cumsum(opens) - 1
+    source_id, last_id = (extreme.reduceat(doc_id, firsts)[group] for extreme in (np.minimum, np.maximum))
+    place = np.where(doc_id == source_id, text_hash << 32 | centre, np.iinfo(np.int64).max)
+    source = np.minimum.reduceat(place, firsts)[group]
+    is_later = (source_id < last_id) & (place != source)
+    kept = np.flatnonzero(is_later | is_common)
+    sources = {
+        "is_common": np.full(len(kept), is_common),
+        "source_doc_id": source_id[kept],
+        "source_hash": (source[kept] >> 32).astype(np.int32),
+        "shift": (source[kept] & 0xFFFFFFFF) - centre[kept],
+        "has_others": np.diff(firsts, append=len(group))[group[kept]] > 2,
+    }
+    return pa.table({name: runs[name][kept] for name in _PACKED_RUN.names} | sources)
 
 
 def _candidates(runs: DataFrame) -> DataFrame:
@@ -241,7 +286,7 @@ def _candidates(runs: DataFrame) -> DataFrame:
 
 def _tokens(texts: DataFrame, search: Search) -> DataFrame:
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, 2**18):
             hashes, offsets = shingle_hashes(batch["text"], search.shingle_words)
             yield batch.select(_DOCUMENT).append_column("tokens", Ragged(hashes.astype(np.int32), offsets).to_arrow())
 
@@ -262,13 +307,18 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, search: Search) -> D
     excerpt = F.slice("tokens", F.col("first") + 1, F.col("length")).alias("excerpt")
     copies = F.sum("length") / F.greatest(F.max(F.col("first") + F.col("length")), F.lit(SHINGLES_PER_COPY))
     served = salted_join(requests, tokens, _DOCUMENT, copies, F.xxhash64("candidate"))
-    served = served.select("candidate", "is_ours", excerpt)
+    ends_text = F.col("is_ours") & (F.col("first") + F.col("length") == F.size("tokens"))
+    served = served.select("candidate", "is_ours", excerpt, ends_text.alias("ends_text"))
     sides = F.max_by("excerpt", "is_ours").alias("ours"), F.min_by("excerpt", "is_ours").alias("theirs")
-    return candidates.join(served.groupBy("candidate").agg(*sides), "candidate")
+    return candidates.join(served.groupBy("candidate").agg(*sides, F.max("ends_text").alias("ends_text")), "candidate")
 
 
 def _verify(search: Search, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each run of windows that are alike, and one with its content's ``digest`` for each that isn't."""
+    """A row for each run of windows that are alike, and one with their contents' ``digests`` for each other run.
+
+    A row that ``is_inner`` stands for shingles instead, which lie so deep in a word-for-word copy that every window
+    over them does too.
+    """
     for batch in (part for batch in batches for part in slices(batch, batch["ours"].value_lengths(), 2**17)):
         ours, source = ragged(batch["ours"]), ragged(batch["theirs"])
         start, shift = batch["start"].to_numpy(), batch["shift"].to_numpy()
@@ -283,25 +333,58 @@ def _verify(search: Search, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
         is_alike[paired] = 100 * common[paired] >= search.min_percent * union[paired]
 
         def rows(
-            run: tuple[np.ndarray, ...], first: np.ndarray, words: np.ndarray, similarity: np.ndarray, digest: pa.Array
+            run: tuple[np.ndarray, ...],
+            first: np.ndarray,
+            words: np.ndarray,
+            similarity: np.ndarray,
+            digests: Ragged | None = None,
+            is_inner: bool = False,
         ) -> pa.RecordBatch:
             row = np.searchsorted(ours.offsets, first, "right") - 1
             named = {name: batch[name].take(row) for name in (*_DOCUMENT, "source_doc_id", "shift")}
             word = first - ours.offsets[row] + start[row]
             figures = {"start": word, "end": word + words, "similarity": similarity}
             covered = {"window": word - first + run[0], "windows": run[1] - run[0] + 1}
-            return pa.record_batch(named | figures | covered | {"digest": digest})
+            listed = pa.nulls(len(row), pa.list_(pa.int64())) if digests is None else digests.to_arrow()
+            kind = {"digests": listed, "is_inner": np.full(len(row), is_inner)}
+            return pa.record_batch(named | figures | covered | kind)
+
+        def in_runs(windows: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+            runs = np.flatnonzero((np.diff(windows, prepend=-2) > 1) | np.isin(windows, ours.offsets))
+            return runs, (windows[runs], np.maximum.reduceat(windows, runs))
+
+        agrees, is_copied = ours.values == theirs, np.zeros(len(theirs), bool)
+        is_copied[ranges(aligned_from, source.lengths * is_foreign)] = True
+        ends_text = batch["ends_text"].to_numpy(zero_copy_only=False)
+        inner = _inner_shingles(Ragged(is_copied & agrees, ours.offsets), start == 0, ends_text, search.span)
+        yield rows(inner, inner[0], inner[1] - inner[0] + search.shingle_words, np.ones(len(inner[0])), is_inner=True)
 
         windows = ranges(ours.offsets[:-1], ours.lengths - search.span + 1)
         alike, unlike = windows[is_alike[windows]], windows[~is_alike[windows]]
         digest = combined(ours.values[unlike + step].astype(np.uint64) for step in range(search.span))
-        yield rows((unlike, unlike), unlike, search.min_words, np.ones(len(unlike)), pa.array(digest.view(np.int64)))
+        runs, run = in_runs(unlike)
+        digests = Ragged(digest.view(np.int64), np.append(runs, len(unlike)))
+        yield rows(run, run[0], run[1] - run[0] + search.min_words, np.ones(len(runs)), digests)
         if len(alike):
-            runs = np.flatnonzero((np.diff(alike, prepend=-2) > 1) | np.isin(alike, ours.offsets))
-            run = alike[runs], np.maximum.reduceat(alike, runs)
-            first, last = _trimmed(*run, ours.values == theirs, search)
+            runs, run = in_runs(alike)
+            first, last = _trimmed(*run, agrees, search)
             similarity = np.minimum.reduceat(common[alike] / union[alike], runs)
-            yield rows(run, first, last - first + search.shingle_words, similarity, pa.nulls(len(runs), pa.int64()))
+            yield rows(run, first, last - first + search.shingle_words, similarity)
+
+
+def _inner_shingles(
+    is_copied: Ragged, begins_text: np.ndarray, ends_text: np.ndarray, span: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last of each stretch of shingles over which all windows of their text are wholly copied."""
+    copied, bounds = np.concatenate(([False], is_copied.values, [False])), is_copied.offsets
+    before, after = copied[:-1], copied[1:]
+    opens, closes = after & ~before, before & ~after
+    opens[bounds], closes[bounds] = after[bounds], before[bounds]
+    starts, ends = np.flatnonzero(opens), np.flatnonzero(closes)
+    row = np.searchsorted(bounds, starts, "right") - 1
+    first = np.where(begins_text[row] & (starts == bounds[row]), starts, starts + span - 1)
+    last = np.where(ends_text[row] & (ends == bounds[row + 1]), ends - 1, ends - span)
+    return first[first <= last], last[first <= last]
 
 
 def _trimmed(first: np.ndarray, last: np.ndarray, agrees: np.ndarray, search: Search) -> tuple[np.ndarray, np.ndarray]:
@@ -313,18 +396,27 @@ def _trimmed(first: np.ndarray, last: np.ndarray, agrees: np.ndarray, search: Se
     return first, last
 
 
-def _equal_windows(windows: DataFrame) -> DataFrame:
-    """Give windows the first one with the same ``digest`` as their source, if that is in another document."""
+def _equal_windows(unlike: DataFrame, search: Search) -> DataFrame:
+    """Give windows the first one with the same digest as their source, if that is in another document."""
+    windows = unlike.select(*_DOCUMENT, "window", F.posexplode("digests").alias("step", "digest"))
+    windows = windows.select(*_DOCUMENT, (F.col("window") + F.col("step")).alias("start"), "digest")
     figures = F.min(F.struct("doc_id", "start")).alias("source"), F.max("doc_id").alias("last_doc_id")
     matched = with_group_figures(windows, "digest", *figures, having=F.col("source.doc_id") < F.col("last_doc_id"))
-    source = {"source_doc_id": F.col("source.doc_id"), "shift": F.col("source.start") - F.col("start")}
-    return matched.withColumns(source).where("source_doc_id < doc_id").drop("digest", "source", "last_doc_id")
+    match = {
+        "source_doc_id": F.col("source.doc_id"),
+        "shift": F.col("source.start") - F.col("start"),
+        "end": F.col("start") + search.min_words,
+        "similarity": F.lit(1.0),
+        "window": F.col("start"),
+        "windows": F.lit(1).cast("long"),
+    }
+    return matched.withColumns(match).where("source_doc_id < doc_id").drop("digest", "source", "last_doc_id")
 
 
-def _other_variants(runs: DataFrame, found: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
+def _other_variants(runs: DataFrame, found: DataFrame, inner: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
     """Give each window that isn't ``found`` the earliest of its signatures' other holders that is alike."""
     runs = runs.where("has_others").select("signature", *_DOCUMENT, "start", "end", "centre")
-    runs = pin(_with_unmatched(runs, found, search))
+    runs = pin(_with_unmatched(runs, found, inner, search))
     asks = F.size("unmatched") > 0
     figures = (
         F.min("doc_id").alias("first_holder"),
@@ -339,7 +431,7 @@ def _other_variants(runs: DataFrame, found: DataFrame, texts: DataFrame, search:
     first = F.greatest(F.col("centre") - search.span + 1, F.lit(0))
     excerpts = runs.join(tokens.dropDuplicates(_DOCUMENT).hint("merge"), _DOCUMENT)
     excerpts = excerpts.withColumn("tokens", F.slice("tokens", first + 1, F.col("centre") + search.span - first))
-    tiled = _tiled(excerpts).repartition(task_count(runs.sparkSession), "tile")
+    tiled = _tiled(excerpts.join(F.broadcast(_first_tiles(runs)), "signature", "left"))
     matches = tiled.sortWithinPartitions("tile", *_DOCUMENT, "centre").mapInArrow(
         partial(_match_tiles, search), f"{_MATCHES}, source_hash int"
     )
@@ -348,47 +440,70 @@ def _other_variants(runs: DataFrame, found: DataFrame, texts: DataFrame, search:
     return matches.select("*", "match.*").drop("match", "source_hash")
 
 
-def _with_unmatched(runs: DataFrame, found: DataFrame, search: Search) -> DataFrame:
-    """Replace each run's bounds by its ``unmatched`` windows, counted from the first that could cover its centre."""
+def _with_unmatched(runs: DataFrame, found: DataFrame, inner: DataFrame, search: Search) -> DataFrame:
+    """Replace each run's bounds by its ``unmatched`` windows, counted from the first that could cover its centre.
+
+    A run whose centre is ``inner`` to a copy is left out: it has no unmatched window, and whatever is like one of
+    its windows is as much like an earlier document's.
+    """
 
     def block(window: Column) -> Column:
         return F.floor(window / _BLOCK_WINDOWS)
 
-    def is_unmatched(window: Column) -> Column:
-        is_matched = F.exists("matched", lambda match: (match["start"] <= window) & (window < match["end"]))
-        return F.col("matched").isNull() | ~is_matched
-
-    start, end = F.col("start"), F.col("end")
-    matched = found.withColumns({"start": F.col("window"), "end": F.col("window") + F.col("windows")})
-    matched = _merged(matched, _DOCUMENT)
-    matched = matched.withColumn("block", F.explode(F.sequence(block(start - search.span), block(end))))
-    matched = matched.groupBy(*_DOCUMENT, "block").agg(F.collect_list(F.struct(start, end)).alias("matched"))
-    joined = runs.withColumn("block", block(start)).join(matched.hint("merge"), [*_DOCUMENT, "block"], "left")
-    unmatched = F.filter(F.sequence(start, end - 1), is_unmatched)
-    unmatched = F.transform(unmatched, lambda window: window - F.col("centre") + search.span - 1)
+    def holds(stretches: str, first: Column, last: Column) -> Column:
+        held = F.exists(stretches, lambda stretch: (stretch["start"] <= first) & (last < stretch["end"]))
+        return F.coalesce(held, F.lit(False))
+
+    start, end, centre, is_inner = F.col("start"), F.col("end"), F.col("centre"), F.col("is_inner")
+    known = found.withColumn("is_inner", F.lit(False))
+    known = known.unionByName(inner.select(*found.columns, F.lit(True).alias("is_inner")))
+    known = known.withColumns({"start": F.col("window"), "end": F.col("window") + F.col("windows")})
+    known = _merged(known.repartition(*_DOCUMENT), [*_DOCUMENT, "is_inner"])
+    known = known.withColumn("block", F.explode(F.sequence(block(start - search.span), block(end))))
+    known = known.groupBy(*_DOCUMENT, "block").agg(
+        F.collect_list(F.when(~is_inner, F.struct(start, end))).alias("matched"),
+        F.collect_list(F.when(is_inner, F.struct(start, end))).alias("inner"),
+    )
+    joined = runs.withColumn("block", block(start)).join(known.hint("merge"), [*_DOCUMENT, "block"], "left")
+    origin = centre - search.span + 1
+    windows = F.sequence(start - origin, end - 1 - origin)
+    unmatched = F.filter(windows, lambda window: ~holds("matched", origin + window, origin + window))
+    touches = holds("matched", end - 1, start)
+    unmatched = F.when(holds("matched", start, end - 1), F.array()).when(touches, unmatched).otherwise(windows)
+    joined = joined.where(~holds("inner", centre, centre))
     return joined.select("signature", *_DOCUMENT, "centre", unmatched.alias("unmatched"))
 
 
+def _first_tiles(runs: DataFrame) -> DataFrame:
+    """Number the tiles of the signatures with the most runs, to deal them out in turn. A hash would heap some up."""
+    tiles, by_size = F.max(F.col("asker_tiles") * F.col("holder_tiles")), (F.desc("runs"), "signature")
+    sizes = runs.groupBy("signature").agg(F.count("*").alias("runs"), tiles.alias("tiles"))
+    first_tile = F.sum("tiles").over(Window.orderBy(*by_size)) - F.col("tiles")
+    return sizes.orderBy(*by_size).limit(MOST_LARGE_GROUPS).select("signature", first_tile.alias("first_tile"))
+
+
 def _tiled(excerpts: DataFrame) -> DataFrame:
-    """Copy runs so that each with unmatched windows meets every holder of its signature in exactly one ``tile``."""
-
-    def tile(asker: Column, holder: Column) -> Column:
-        return F.struct(asker.alias("asker"), holder.alias("holder"))
-
-    counts = F.col("asker_tiles"), F.col("holder_tiles")
-    asker, holder = (F.pmod(F.xxhash64(*_DOCUMENT, "centre"), count) for count in counts)
-    askers, holders = (F.sequence(F.lit(0), count - 1) for count in counts)
-    holding = F.transform(askers, lambda other: tile(other, holder))
-    asking = F.transform(holders, lambda other: tile(asker, other))
-    tiles = F.when(F.size("unmatched") > 0, F.array_union(holding, asking)).otherwise(holding)
-    return excerpts.withColumn("tile", F.explode(tiles)).select(
-        F.xxhash64("signature", "tile").alias("tile"),
+    """Copy runs so that each with unmatched windows meets every holder of its signature in exactly one ``tile``.
+
+    The first copies go to the tiles in which a run is held, and any further ones to the rest in which it asks.
+    """
+    askers, holders, copy = F.col("asker_tiles"), F.col("holder_tiles"), F.col("copy")
+    asker, holder = (F.pmod(F.xxhash64(*_DOCUMENT, "centre"), count) for count in (askers, holders))
+    copies = askers + F.when(F.size("unmatched") > 0, holders - 1).otherwise(0)
+    is_holder = copy < askers
+    tile = F.when(is_holder, copy).otherwise(asker), (holder + F.greatest(copy - askers + 1, F.lit(0))) % holders
+    tasks = task_count(excerpts.sparkSession)
+    number = F.coalesce("first_tile", F.col("signature") % tasks) + tile[0] * holders + tile[1]
+    tiled = excerpts.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1))).select(
+        F.pmod(number, tasks).cast("int").alias("task"),
+        F.xxhash64("signature", *tile).alias("tile"),
         *_DOCUMENT,
         "centre",
         "tokens",
-        F.when(F.col("tile.asker") == asker, F.col("unmatched")).otherwise(F.array()).alias("unmatched"),
-        (F.col("tile.holder") == holder).alias("is_holder"),
+        F.when(tile[0] == asker, F.col("unmatched")).otherwise(F.array()).alias("unmatched"),
+        is_holder.alias("is_holder"),
     )
+    return tiled.repartitionById(tasks, "task").drop("task")
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -56,7 +56,8 @@ class Excerpts:
 
         Excerpts that repeat a shingle are indexed apart, since their smaller sets would weaken the bound for all.
         """
-        parts = self.group, self.begin, self.end, *self.tokens.T
+        weights = mixed(np.arange(1, 2 * self.span, dtype=np.uint64)) | 1
+        parts = self.group, self.begin, self.end, self.tokens.view(np.uint32) @ weights
         digest = combined(mixed(part[holders].astype(np.uint64)) for part in parts)
         holders = holders[np.unique(digest, return_index=True)[1]]
         postings = np.sort((self.tokens[holders].astype(np.int64) << 32 | holders[:, None])[self.is_filled[holders]])
@@ -95,11 +96,16 @@ class Excerpts:
         """The stretches of the postings that hold all matches: the window's number, the start and the end of each."""
         rows, row = np.unique(row, return_inverse=True)
         keys = self.tokens[rows].astype(np.int64) << 32
-        begin = np.searchsorted(postings, keys | self.group_first[rows, None])
-        end = np.searchsorted(postings, keys | self.document_first[rows, None])
+        bounds = keys | np.stack((self.group_first[rows], self.document_first[rows]))[:, :, None]
+        in_order = np.argsort(bounds[1], axis=None)
+        for bound in bounds.reshape(2, -1):
+            bound[in_order] = np.searchsorted(postings, bound[in_order])
+        begin, end = bounds
         rarity = (end - begin) << 32 | self.tokens[rows].view(np.uint32)
 
-        asking = np.flatnonzero((end > begin).any(axis=1)[row])
+        shared = np.cumsum(np.pad(end > begin, ((0, 0), (1, 0))), axis=1, dtype=np.int32)
+        shared = shared[row, column + self.span] - shared[row, column]
+        asking = np.flatnonzero(100 * shared >= self.min_percent * least_size)
         rarity = sliding_window_view(rarity, self.span, axis=1)[row[asking], column[asking]]
         ordered = np.sort(rarity)
         is_new = np.diff(ordered, prepend=-1) > 0

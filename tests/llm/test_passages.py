@@ -55,6 +55,18 @@ def test_compact_windows_give_each_window_its_leftmost_minimum(texts, span):
     assert found == [(start, start + hashes.values[start : start + span].argmin()) for start in starts]
 
 
+@pytest.mark.parametrize("span", [1, 5, 9, 46])
+@pytest.mark.parametrize("least, step", [(0, 1), (0, 2**28), (2**31, 1), (2**32 - 1, 1)])
+def test_compact_windows_miss_no_minimum_among_high_or_equal_hashes(span, least, step):
+    draw = np.random.default_rng(span)
+    offsets = offsets_of(draw.integers(0, 400, 60))
+    hashes = Ragged((draw.integers(least, 2**32, offsets[-1]) // step * step).astype(np.uint32), offsets)
+    runs = zip(*compact_windows(hashes, span))
+    found = [(start, centre) for first, last, centre in runs for start in range(first, last + 1)]
+    starts = [start for begin, end in zip(offsets, offsets[1:]) for start in range(begin, end - span + 1)]
+    assert found == [(start, start + hashes.values[start : start + span].argmin()) for start in starts]
+
+
 @examples(database=None, deadline=None)
 @given(some.lists(some.tuples(some.integers(-3, 3), some.integers(-3, 3)), min_size=1), some.integers(1, 8))
 def test_overlaps_are_those_of_the_windows_as_sets(pairs, span):
@@ -195,3 +207,30 @@ def test_runs_get_the_same_sources_whether_or_not_their_signature_counts_as_comm
         monkeypatch.setattr(passage_search, "COMMON_RUNS", common_runs)
         found.append(Counter(passage_search._later_runs(texts, Search()).collect()))
     assert found[0] and found[0] == found[1] == found[2]
+
+
+def test_runs_get_the_same_sources_however_small_their_buckets(spark, monkeypatch):
+    rows = [(number - 20, edited(prose(number % 3, 120), number, number % 4)) for number in range(60)]
+    texts = documents(spark, rows).selectExpr("doc_id", "hash(text) AS text_hash", "text")
+    monkeypatch.setattr(passage_search, "PROBED_SHARE", 1.0)
+    expected = Counter(passage_search._later_runs(texts, Search()).collect())
+    monkeypatch.setattr(passage_search, "RUNS_PER_BUCKET", 10)
+    assert expected and Counter(passage_search._later_runs(texts, Search()).collect()) == expected
+
+
+def test_more_copies_of_a_text_add_nothing_to_the_search_among_its_variants(spark, monkeypatch):
+    tiled, tile_rows = passage_search._tiled, []
+
+    def counted(excerpts):
+        tile_rows.append(tiled(excerpts).count())
+        return tiled(excerpts)
+
+    monkeypatch.setattr(passage_search, "_tiled", counted)
+    monkeypatch.setattr(passage_search, "RUNS_PER_TILE", 16)
+    variants = {1000 + place: changed(prose(0, 120), {place, place + 9}, place) for place in range(0, 100, 5)}
+    for copies in (10, 400):
+        texts = dict.fromkeys(range(copies), prose(0, 120)) | variants
+        found = repeated_passages(documents(spark, list(texts.items()))).collect()
+        assert_sound_and_complete(texts, found)
+        assert {row.doc_id for row in found} == set(texts) - {0}
+    assert tile_rows[0] == tile_rows[1] > 0
