@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,15 @@ DATASETS_PER_JOB = 16
 _REPORT = "dataset string, status string, missing_rows long, surplus_rows long, final_rows long"
 
 
+class _Comparison(NamedTuple):
+    """The state in which a copy was found, and the size of its original."""
+
+    status: str
+    missing: int
+    surplus: int
+    original_rows: int
+
+
 def reconcile(spark: SparkSession, processed: str, remote: str) -> DataFrame:
     """Compare each finished processed dataset with its copy, and replace the copies that aren't equal.
 
@@ -49,15 +59,18 @@ def _reconciled(spark: SparkSession, paths: dict[str, str], processed: str, remo
     copies = _finished(spark, {name: dataset_path(remote, name) for name in originals})
     differences = _differences(originals, copies) if originals else {}
 
-    def settle(name: str) -> tuple:
-        missing, surplus = differences.get(name, (0, 0))
-        status = ABSENT if name not in copies else DIFFERS if missing or surplus else EQUAL
-        if status == EQUAL:
-            return name, status, 0, 0, copies[name].count()
+    def repair(name: str) -> DataFrame:
+        status, missing, surplus, original_rows = differences[name]
         log.warning("The copy of %s lacks %d rows and has %d too many (%s)", name, missing, surplus, status)
-        return name, status, missing, surplus, publish(Dataset(name, originals[name]), processed, remote).rows.count()
+        return publish(Dataset(name, originals[name]), processed, remote, row_count=original_rows).rows
 
-    return side_by_side(spark, *(partial(settle, name) for name in originals))
+    damaged = [name for name, found in differences.items() if found.status != EQUAL]
+    repaired = side_by_side(spark, *(partial(repair, name) for name in damaged))
+    recounted = _row_counts(dict(zip(damaged, repaired))) if damaged else {}
+    return [
+        (name, found.status, found.missing, found.surplus, recounted.get(name, found.original_rows))
+        for name, found in differences.items()
+    ]
 
 
 def _finished(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
@@ -65,15 +78,32 @@ def _finished(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame
     return dict(zip(paths, side_by_side(spark, *(partial(read_parquet, spark, path) for path in paths.values()))))
 
 
-def _differences(originals: dict[str, DataFrame], copies: dict[str, DataFrame]) -> dict[str, tuple[int, int]]:
-    """The rows that each copy lacks and has too many. Only fingerprints are shuffled, and a repeated one once."""
+def _differences(originals: dict[str, DataFrame], copies: dict[str, DataFrame]) -> dict[str, _Comparison]:
+    """Compare all datasets with their copies in one pass. Only fingerprints are shuffled, and a repeated one once."""
+    numbers = {name: number for number, name in enumerate(originals)}
 
     def entries(name: str, rows: DataFrame, sign: int) -> DataFrame:
-        columns = sorted(rows.dtypes)
+        # Without a copy every row is missing, whatever it holds, so no column is read.
+        columns = sorted(rows.dtypes) if name in copies else []
         row = fingerprint(F.lit(str(columns)), *(F.col(quoted(column)) for column, _ in columns))
-        return rows.select(F.lit(name).alias("name"), row.alias("row"), F.lit(sign).alias("sign"))
+        return rows.select(F.lit(numbers[name]).alias("number"), row.alias("row"), F.lit(sign).alias("sign"))
 
     ledger = [entries(name, rows, sign) for side, sign in ((originals, -1), (copies, 1)) for name, rows in side.items()]
-    balances = reduce(DataFrame.union, ledger).groupBy("name", "row").agg(F.sum("sign").alias("balance"))
-    totals = balances.groupBy("name").agg(*(F.sum(F.greatest(sign * F.col("balance"), F.lit(0))) for sign in (-1, 1)))
-    return {name: (missing, surplus) for name, missing, surplus in totals.collect()}
+    by_row = reduce(DataFrame.union, ledger).groupBy("number", "row")
+    balances = by_row.agg(F.sum("sign").alias("balance"), F.count_if(F.col("sign") < 0).alias("in_original"))
+    unmatched = (F.sum(F.greatest(sign * F.col("balance"), F.lit(0))) for sign in (-1, 1))
+    summed = balances.groupBy("number").agg(*unmatched, F.sum("in_original"))
+    totals = {number: counts for number, *counts in summed.collect()}
+
+    def comparison(name: str) -> _Comparison:
+        missing, surplus, original_rows = totals.get(numbers[name], (0, 0, 0))
+        status = ABSENT if name not in copies else DIFFERS if missing or surplus else EQUAL
+        return _Comparison(status, missing, surplus, original_rows)
+
+    return {name: comparison(name) for name in originals}
+
+
+def _row_counts(datasets: dict[str, DataFrame]) -> dict[str, int]:
+    """How many rows each dataset holds, from one aggregate that reads no column."""
+    names = reduce(DataFrame.union, (rows.select(F.lit(name).alias("name")) for name, rows in datasets.items()))
+    return dict.fromkeys(datasets, 0) | dict(names.groupBy("name").count().collect())

@@ -2,6 +2,7 @@
 
 import math
 import time
+import uuid
 from datetime import datetime
 from pathlib import Path
 
@@ -67,6 +68,18 @@ def plan_of(result):
         return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def jobs_run_by(spark, action):
+    """How many Spark jobs an action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def files_below(folder):
     """Every file below a folder, with the time of its last change."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

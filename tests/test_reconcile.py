@@ -2,15 +2,30 @@
 
 import math
 from contextlib import ExitStack
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 
 from catalogflow.plans.reconcile import reconcile
 from catalogflow.session import settings
 from catalogflow.storage.datasets import Dataset, dataset_path, overwrite, publish
-from tests.helpers import files_below, rows_that_await_their_file
+from tests.helpers import files_below, jobs_run_by, rows_that_await_their_file
 
 ROWS = [("a", None, math.nan), ("a", None, math.nan), (None, "b", 1.0)]
 
 
+def store_ids(zone, datasets):
+    for name, ids in datasets.items():
+        folder = Path(dataset_path(str(zone), name))
+        folder.mkdir(parents=True)
+        with open(folder / "part-0.parquet", "wb") as file:
+            pq.write_table(pa.table({"id": pa.array(ids, pa.int64())}), file)
+        (folder / "_SUCCESS").touch()
+    return str(zone)
+
+
 def test_only_copies_that_differ_are_published_again(spark, tmp_path):
     def store(rows, zone, name):
         frame = spark.createDataFrame(rows, "first string, second string, price double").coalesce(2)
@@ -37,6 +52,34 @@ def test_only_copies_that_differ_are_published_again(spark, tmp_path):
     assert (files_below(processed), files_below(dataset_path(remote, "equal"))) == untouched
 
 
+def test_empty_datasets_nulls_and_repeats_are_counted(spark, tmp_path):
+    originals = {"both empty": [], "emptied": [], "lost": [1, 1], "": [None, None], "50% a/b": [None, 2, 2]}
+    copies = {"both empty": [], "emptied": [1, None], "lost": [], "": [None], "50% a/b": [2, None, 2]}
+    processed = store_ids(tmp_path / "processed", originals | {"unsent": [None, None, 3], "unsent empty": []})
+    remote = store_ids(tmp_path / "remote", copies)
+
+    assert sorted(reconcile(spark, processed, remote).collect()) == [
+        ("", "differs", 1, 0, 2),
+        ("50% a/b", "equal", 0, 0, 3),
+        ("both empty", "equal", 0, 0, 0),
+        ("emptied", "differs", 0, 2, 0),
+        ("lost", "differs", 2, 0, 2),
+        ("unsent", "absent", 3, 0, 3),
+        ("unsent empty", "absent", 0, 0, 0),
+    ]
+    assert {row.status for row in reconcile(spark, processed, remote).collect()} == {"equal"}
+
+
+@pytest.mark.parametrize("copy, writes", [([1, 2], 0), ([1], 1)], ids=["equal", "short"])
+def test_a_further_dataset_adds_jobs_only_for_its_schemas_and_its_repair(spark, tmp_path, copy, writes):
+    def jobs(names):
+        processed = store_ids(tmp_path / names / "processed", dict.fromkeys(names, [1, 2]))
+        remote = store_ids(tmp_path / names / "remote", dict.fromkeys(names, copy))
+        return jobs_run_by(spark, lambda: reconcile(spark, processed, remote))
+
+    assert jobs("ab") - jobs("a") == 2 + writes
+
+
 def test_a_copy_is_replaced_without_holding_its_rows_back(spark, tmp_path):
     remote = tmp_path / "remote"
     overwrite(spark.range(3), dataset_path(str(remote), "day"))
