evolve_catalog_schema: split each CSV record once

Symptom: Appending sources spent nearly all its CPU in the two stages that parse and clean their records.
Evidence: Those stages took 53 of 63 task seconds on the large input. Spark pushed the cleaning's required-values filter below the parsing and copied the record split into it 60 times. The cache also held every record's header and raw fields beside its typed columns.
Fix: Cache the parsed rows and clean them afterwards, so that the filter reads typed columns. A source's own cells come from extra_columns, which the parsing gives already.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1300 -> 538 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 1.67 GB, longest task 45 -> 6 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 6158 -> 1474 s, shuffle 1.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 21.92 -> 10.03 GB, longest task 267 -> 23 s, peak JVM execution memory of a task 104 -> 104 MB; with hot keys, at 1 GB of input CPU 647 -> 561 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 1.67 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from catalogflow.functions import csv_text
 from catalogflow.operators.cleaning import clean
 from catalogflow.operators.expectations import summarize
 from catalogflow.schemas import CLEAN_COLUMNS, DERIVED_FROM, NEEDED_FOR_CLEANING, RENAMED, quoted, raw_name
@@ -65,11 +64,11 @@ class GrowingCatalog:
 
     def _add(self, records: DataFrame, headers: DataFrame) -> None:
         batch = f"batch-{len(self._batches())}"
-        with cached(clean(catalog_rows(records, "header", "fields").drop("extra_columns"))) as cleaned:
+        # Cleaning follows the cache, or Spark would split a record anew for every term of the cleaning's filter.
+        with cached(catalog_rows(records).drop("record_no")) as parsed:
+            cleaned = clean(parsed)
             sources = pin(_with_refusals(headers, cleaned))
-            names = F.transform("header", F.lower)
-            places = {name: F.array_position(names, F.lower(F.lit(name))) - 1 for name in _extra_names(sources)}
-            extras = [csv_text.cell(F.get("fields", place.cast("int"))).alias(name) for name, place in places.items()]
+            extras = [_extra_cell(name).alias(name) for name in _extra_names(sources)]
             rows = cleaned.join(_accepted(sources), "source", "left_semi").select("source", *CLEAN_COLUMNS, *extras)
             overwrite(rows, files.join(self.path, "rows", batch))
         refused = overwrite(sources, files.join(self.path, "sources", batch)).where(F.size("refused_for") > 0)
@@ -127,6 +126,12 @@ def _extra_names(sources: DataFrame) -> list[str]:
     return [first.name for first in sorted(first for _, first in firsts.collect())]
 
 
+def _extra_cell(name: str) -> Column:
+    """A row's first extra cell under this name, in any case; null if its source has no such column."""
+    named = F.filter("extra_columns", lambda extra: F.lower(extra["name"]) == F.lower(F.lit(name)))
+    return F.get(named, 0)["value"]
+
+
 def _with_refusals(headers: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Add ``refused_for``: the needed columns that are absent or there under both names, and the failed checks."""
 

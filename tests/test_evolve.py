@@ -1,11 +1,15 @@
 """The table that grows by sources and their columns."""
 
+import re
+
+from catalogflow.plans import evolve
 from catalogflow.plans.evolve import GrowingCatalog, evolve_catalog_schema
 from catalogflow.plans.sql import CLEAN_CATALOG_SQL
 from catalogflow.schemas import CLEAN_COLUMNS, DERIVED_FROM, NEEDED_FOR_CLEANING, RAW_CATALOG, raw_name
+from catalogflow.storage.datasets import overwrite
 from tests import plain_csv
 from tests.awkward import write_tables
-from tests.helpers import assert_same_rows, files_below, sql_rows, table_rows, write_files
+from tests.helpers import assert_same_rows, files_below, plan_of, sql_rows, table_rows, write_files
 
 HEADER = "id,brand,category,name,size,rating,number_of_reviews,love,price,value_price"
 
@@ -62,3 +66,41 @@ def test_only_accepted_sources_add_rows_and_columns(spark, tmp_path):
     }
     table.append(write_files(landing, {"a.csv": delivery(1), "d.csv": delivery(4)}))
     assert sorted(row.id for row in table.read().collect()) == [1, 3, 4]
+
+
+def test_odd_records_keep_their_extra_cells(spark, tmp_path):
+    # Made up for the test: repeated, short and incomplete records, under a header that names a column twice.
+    product = "A,B,C,5 ml,4,1,2,8,10"
+    repeated = [f'1,{product},"x, ""y""",second,7'] * 2
+    odd = [f",{product},NA,second", f"2,{product}", "3,,B,C,5 ml,4,1,2,8,10,x", "4,A,B,C,5 ml,9,1,2,free,10,x"]
+    landed = {
+        "a.csv": "\n".join([f"{HEADER},Note,note,id", *repeated, *odd]).encode(),
+        "b.csv": delivery(5, f"{HEADER},,extra_columns,NOTE", ",nameless,own, z "),
+        "c.csv": delivery(6),
+        "d.csv": b"",
+    }
+    table = GrowingCatalog(spark, str(tmp_path / "table"))
+    table.append(write_files(tmp_path / "landing", landed))
+
+    stored = table.read()
+    assert stored.columns == ["source", *CLEAN_COLUMNS, "Note", "extra_columns"]
+    assert stored.select("id", "Note", "extra_columns").orderBy("id").collect() == [
+        (None, None, None),
+        (1, 'x, "y"', None),
+        (1, 'x, "y"', None),
+        (2, None, None),
+        (5, " z ", "own"),
+        (6, None, None),
+    ]
+
+
+def test_no_filter_splits_a_record_again(spark, tmp_path, monkeypatch):
+    def explained(rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        return overwrite(rows, *arguments, **options)
+
+    plans, split = [], "regexp_extract_all(concat(,, text"
+    monkeypatch.setattr(evolve, "overwrite", explained)
+    GrowingCatalog(spark, str(tmp_path / "table")).append(write_files(tmp_path / "landing", {"a.csv": delivery(1)}))
+    assert any(split in plan for plan in plans)
+    assert sum(condition.count(split) for plan in plans for condition in re.findall("Condition : (.*)", plan)) == 0
