@@ -28,8 +28,8 @@ _NOT_EXTRA = sorted({name.lower() for name in ("", *RAW_RECORDS.names, *CLEAN_CO
 class GrowingCatalog:
     """The clean rows of all accepted sources, with a text column for each header name that the catalogue lacks.
 
-    Each call of :meth:`append` adds a folder to ``rows``, and then one to ``sources`` that makes it count. Stored
-    rows are never rewritten: a column that came later is null in them. Names that differ only in case are one
+    Each call of :meth:`append` adds a folder to ``rows`` and one to ``sources``, whose marker makes both count.
+    Stored rows are never rewritten: a column that came later is null in them. Names that differ only in case are one
     column. A name that is empty, or that of a catalogue column in another case, is not taken over.
     """
 
@@ -54,9 +54,7 @@ class GrowingCatalog:
         with scratch_scope(self.spark):
             listing, judged = landed_files(self.spark, landing), self.sources()
             listing = listing if only is None else listing.where(only)
-            listing = listing.join(judged, ["file_path", "modified_at"], "left_anti")
-            listing = listing.join(_accepted(judged), "file_path", "left_anti")
-            listing = pin(listing)
+            listing = pin(_unsettled(listing, judged))
             delivered = Landing.of(listing, landing).loaded()
             headers = pin(delivered.files().join(listing, "file_path").select(*judged.drop("refused_for").columns))
             if not headers.isEmpty():
@@ -64,14 +62,16 @@ class GrowingCatalog:
 
     def _add(self, records: DataFrame, headers: DataFrame) -> None:
         batch = f"batch-{len(self._batches())}"
+        sources_path = files.join(self.path, "sources", batch)
         # Cleaning follows the cache, or Spark would split a record anew for every term of the cleaning's filter.
         with cached(catalog_rows(records).drop("record_no")) as parsed:
             cleaned = clean(parsed)
-            sources = pin(_with_refusals(headers, cleaned))
+            sources = overwrite(_with_refusals(headers, cleaned), sources_path, mark=False)
             extras = [_extra_cell(name).alias(name) for name in _extra_names(sources)]
             rows = cleaned.join(_accepted(sources), "source", "left_semi").select("source", *CLEAN_COLUMNS, *extras)
             overwrite(rows, files.join(self.path, "rows", batch))
-        refused = overwrite(sources, files.join(self.path, "sources", batch)).where(F.size("refused_for") > 0)
+        files.touch(self.spark, files.join(sources_path, MARKER))
+        refused = sources.where(~_is_accepted())
         for reasons, count, example in refused.groupBy("refused_for").agg(F.count("*"), F.min("source")).collect():
             log.error("%d sources were refused, such as %s: %s", count, example, "; ".join(reasons))
 
@@ -115,8 +115,19 @@ def column_origins(table: GrowingCatalog) -> DataFrame:
     )
 
 
+def _is_accepted() -> Column:
+    return F.size("refused_for") == 0
+
+
 def _accepted(sources: DataFrame) -> DataFrame:
-    return sources.where(F.size("refused_for") == 0)
+    return sources.where(_is_accepted())
+
+
+def _unsettled(listing: DataFrame, judged: DataFrame) -> DataFrame:
+    """The listed files that were neither accepted before nor refused as they are now."""
+    known = judged.select("file_path", "modified_at", _is_accepted().alias("accepted"))
+    settled = known["accepted"] | (listing["modified_at"] == known["modified_at"])
+    return listing.join(known, (listing["file_path"] == known["file_path"]) & settled, "left_anti")
 
 
 def _extra_names(sources: DataFrame) -> list[str]:

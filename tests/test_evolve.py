@@ -2,11 +2,14 @@
 
 import re
 
+import pytest
+
 from catalogflow.plans import evolve
 from catalogflow.plans.evolve import GrowingCatalog, evolve_catalog_schema
 from catalogflow.plans.sql import CLEAN_CATALOG_SQL
 from catalogflow.schemas import CLEAN_COLUMNS, DERIVED_FROM, NEEDED_FOR_CLEANING, RAW_CATALOG, raw_name
 from catalogflow.storage.datasets import overwrite
+from catalogflow.storage.scratch import pin
 from tests import plain_csv
 from tests.awkward import write_tables
 from tests.helpers import assert_same_rows, files_below, plan_of, sql_rows, table_rows, write_files
@@ -104,3 +107,32 @@ def test_no_filter_splits_a_record_again(spark, tmp_path, monkeypatch):
     GrowingCatalog(spark, str(tmp_path / "table")).append(write_files(tmp_path / "landing", {"a.csv": delivery(1)}))
     assert any(split in plan for plan in plans)
     assert sum(condition.count(split) for plan in plans for condition in re.findall("Condition : (.*)", plan)) == 0
+
+
+def test_earlier_verdicts_are_read_once_and_new_ones_need_no_scratch_copy(spark, tmp_path, monkeypatch):
+    def explained(rows):
+        pinned.append((rows.columns, plan_of(rows)))
+        return pin(rows)
+
+    table, landing, pinned = GrowingCatalog(spark, str(tmp_path / "table")), tmp_path / "landing", []
+    table.append(write_files(landing, {"a.csv": delivery(1)}))
+    monkeypatch.setattr(evolve, "pin", explained)
+    table.append(write_files(landing, {"b.csv": delivery(2)}))
+    assert sum(plan.count("/sources/batch-0") for _, plan in pinned) == 1
+    assert not any("refused_for" in columns for columns, _ in pinned)
+
+
+def test_sources_count_only_once_their_rows_are_stored(spark, tmp_path, monkeypatch):
+    def failing(rows, path, **options):
+        if path.endswith("/rows/batch-0"):
+            raise OSError("the store is away")
+        return overwrite(rows, path, **options)
+
+    table = GrowingCatalog(spark, str(tmp_path / "table"))
+    landing = write_files(tmp_path / "landing", {"a.csv": delivery(1, f"{HEADER},note", ",x")})
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="the store is away"):
+        patch.setattr(evolve, "overwrite", failing)
+        table.append(landing)
+    assert table.sources().isEmpty()
+    table.append(landing)
+    assert table.read().select("id", "note").collect() == [(1, "x")]
